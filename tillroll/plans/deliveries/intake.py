@@ -79,6 +79,20 @@ def ingest_files(files: DataFrame, output_root: str | None) -> LineStore:
     return store
 
 
+def stored_months(store: LineStore) -> DataFrame:
+    """Lines, orders, customers and revenue of each month that can be read from a store."""
+    return (
+        store.read()
+        .groupBy("year", "month")
+        .agg(
+            F.count("*").alias("line_count"),
+            F.countDistinct("invoice_no").alias("orders"),
+            F.countDistinct("customer_id").alias("customers"),
+            F.sum("total_price").alias("revenue"),
+        )
+    )
+
+
 def run_validate_csv_files(
     spark: SparkSession, data_dir: str, output_root: str | None = None
 ) -> DataFrame:
@@ -101,12 +115,4 @@ def run_ingest_csv_files(
     spark: SparkSession, data_dir: str, output_root: str | None = None
 ) -> DataFrame:
     """Store the delivered files' clean lines by month, and describe each stored month."""
-    stored = ingest_files(read_deliveries(spark, data_dir), output_root).read()
-    return as_doubles(
-        stored.groupBy("year", "month").agg(
-            F.count("*").alias("line_count"),
-            F.countDistinct("invoice_no").alias("orders"),
-            F.countDistinct("customer_id").alias("customers"),
-            F.sum("total_price").alias("revenue"),
-        )
-    )
+    return as_doubles(stored_months(ingest_files(read_deliveries(spark, data_dir), output_root)))

@@ -54,6 +54,14 @@ def track_revenue_by_country(
     return table.read()
 
 
+def resume_revenue_by_country(feed: DataFrame, job_dir: str, pace: Pace = LIVE) -> DataFrame:
+    """Resume ``track_revenue_by_country``, and show its totals beside those at which it stopped."""
+    at_stop = country_table(feed.sparkSession, job_dir).read()
+    # A batch that the stop interrupted is written again, so these rows are set aside first.
+    at_stop = materialize(at_stop.toDF("country", "revenue_at_stop", "transactions_at_stop"))
+    return at_stop.join(track_revenue_by_country(feed, job_dir, pace), "country", "right").fillna(0)
+
+
 def track_daily_revenue(feed: DataFrame, job_dir: str, pace: Pace = LIVE) -> DataFrame:
     """Keep revenue per invoice day and country; a late line corrects the day that it belongs to."""
     table = daily_table(feed.sparkSession, job_dir)
