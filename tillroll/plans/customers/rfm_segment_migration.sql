@@ -2,7 +2,7 @@
 WITH scored AS (
     SELECT
         customer_id,
-        sum(total_price) AS monetary,
+        sum(if(origin = 'feed', total_price, 0)) AS added,
         ntile(4) OVER (ORDER BY max(invoice_date)::DATE NULLS LAST, customer_id) AS r_score,
         ntile(4) OVER (ORDER BY count(DISTINCT invoice_no), customer_id) AS f_score,
         ntile(4) OVER (ORDER BY sum(total_price), customer_id) AS m_score
@@ -13,7 +13,7 @@ SELECT
     earlier.segment AS segment_before,
     segment_rules.segment AS segment_after,
     count(*) AS customers,
-    sum(scored.monetary - coalesce(earlier.monetary, 0)::DECIMAL(38, 2))::DOUBLE AS added_revenue
+    sum(added)::DOUBLE AS added_revenue
 FROM scored
 JOIN segment_rules USING (r_score, f_score, m_score)
 LEFT JOIN rfm_segments AS earlier USING (customer_id)
