@@ -21,6 +21,6 @@ def aggregate_at_grains(
     label = F.coalesce(
         *[F.when(F.grouping_id() == grouping_id(grain), name) for name, grain in grains.items()]
     )
-    grouped = frame.groupingSets(list(grains.values()), *columns)
+    grouped = frame.groupingSets([list(grain) for grain in grains.values()], *columns)
     totals = grouped.agg(*aggregates, label.alias("grain"))
     return totals.select("grain", *totals.columns[:-1])

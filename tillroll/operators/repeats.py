@@ -1,0 +1,23 @@
+"""Remove repeated rows, however many copies one of them has."""
+
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+
+def without_repeats(rows: DataFrame) -> DataFrame:
+    """The distinct rows of a table or a stream; nulls are equal.
+
+    In a batch every task drops its own copies before the shuffle. Spark leaves that step out of a
+    stream, where all copies of a row would then meet in one task, so it is added here.
+    """
+
+    def distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    if rows.isStreaming:
+        rows = rows.mapInArrow(distinct_per_batch, rows.schema.toNullable())
+    return rows.dropDuplicates()

@@ -22,6 +22,7 @@ from tillroll.functions.parsing import (
     empty_to_null,
     is_cancellation,
 )
+from tillroll.operators.repeats import without_repeats
 from tillroll.sources.schema import LINE_COLUMNS
 from tillroll.sources.tables import read_history
 
@@ -83,7 +84,7 @@ def clean_lines(raw: DataFrame) -> DataFrame:
     Lines are compared once parsed, so the prices ``2,5`` and ``2.50`` are equal. A missing
     invoice number, stock code, date or country doesn't reject a line.
     """
-    return with_total_price(accepted_lines(raw.select(*LINE_COLUMNS)).dropDuplicates())
+    return with_total_price(without_repeats(accepted_lines(raw.select(*LINE_COLUMNS))))
 
 
 def cancelled_lines(raw: DataFrame) -> DataFrame:

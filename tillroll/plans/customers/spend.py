@@ -7,6 +7,7 @@ from tillroll.functions.money import as_doubles, mean_in_cents, ratio
 from tillroll.operators.ordering import tile, with_position
 from tillroll.operators.top import top_rows
 from tillroll.plans.cleaning.lines import clean_history
+from tillroll.plans.sales.rollups import count_lines
 
 DECILES = 10
 
@@ -16,7 +17,7 @@ def top_customers(lines: DataFrame, n: int = 10) -> DataFrame:
     customers = lines.groupBy("customer_id").agg(
         F.sum("total_price").alias("revenue"),
         F.countDistinct("invoice_no").alias("orders"),
-        F.count("*").alias("lines"),
+        count_lines(lines).alias("lines"),
     )
     avg_line = mean_in_cents(F.col("revenue"), F.col("lines")).alias("avg_line")
     best = top_rows(customers, n, "revenue", ["customer_id"])

@@ -1,6 +1,6 @@
 """The whole batch: clean an export once, compute every core report from it, and publish."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -17,25 +17,20 @@ from tillroll.plans.products.bestsellers import (
     top_products_by_revenue,
 )
 from tillroll.plans.sales.charts import chart_feeds
-from tillroll.plans.sales.kpis import global_kpis
+from tillroll.plans.sales.kpis import kpis_of_rollups
 from tillroll.plans.sales.revenue import monthly_revenue, revenue_by_country, revenue_by_weekday
+from tillroll.plans.sales.rollups import order_rows, product_rows, stored_rollups
 from tillroll.session import side_by_side
 from tillroll.sources.csv_files import FEED_FORMAT, CsvFormat
 from tillroll.sources.folders import materialize, publish
 
-PUBLISHED = {
-    "rfm_segments": rfm_segments,
-    "monthly_revenue": monthly_revenue,
-    "top_products": top_products_by_revenue,
-    "top_products_by_country": top_products_by_country,
-    "revenue_by_country": revenue_by_country,
-}
-HANDED_BACK = {
-    "global_kpis": global_kpis,
-    "revenue_by_weekday": revenue_by_weekday,
-    "top_products_by_quantity": top_products_by_quantity,
-    "top_customers": top_customers,
-}
+PUBLISHED = (
+    "monthly_revenue",
+    "top_products",
+    "top_products_by_country",
+    "rfm_segments",
+    "revenue_by_country",
+)
 
 
 @dataclass(frozen=True)
@@ -55,26 +50,37 @@ def batch_job(
     charts: bool = True,
     csv_format: CsvFormat = FEED_FORMAT,
 ) -> BatchResults:
-    """Analyse a CSV export and replace the five ``PUBLISHED`` folders below ``output_root``."""
-    export = clean_export(spark, export_path, csv_format)
-
-    def compute(name: str) -> DataFrame:
-        if name in PUBLISHED:
-            return publish(PUBLISHED[name](export.lines), output_root, name)
-        return _finish(HANDED_BACK[name](export.lines))
+    """Analyse a CSV export and replace the five ``PUBLISHED`` folders below ``output_root``.
 
-    results = side_by_side(spark, {name: partial(compute, name) for name in PUBLISHED | HANDED_BACK})
+    The files are read once and so are the clean lines. The other reports are handed back.
+    """
+    export = clean_export(spark, export_path, csv_format)
+    rollups = stored_rollups(export.lines)
+    orders, products = order_rows(rollups), product_rows(rollups)
+    core_reports = {
+        "rfm_segments": partial(rfm_segments, orders),
+        "global_kpis": partial(kpis_of_rollups, rollups),
+        "monthly_revenue": partial(monthly_revenue, orders),
+        "revenue_by_weekday": partial(revenue_by_weekday, orders),
+        "revenue_by_country": partial(revenue_by_country, orders),
+        "top_customers": partial(top_customers, orders),
+        "top_products": partial(top_products_by_revenue, products),
+        "top_products_by_quantity": partial(top_products_by_quantity, products),
+        "top_products_by_country": partial(top_products_by_country, products),
+    }
+    results = _compute(spark, core_reports, output_root)
     published = {name: results.pop(name) for name in PUBLISHED}
 
-    derived = {"rfm_segment_summary": rfm_segment_summary(published["rfm_segments"])}
+    derived = {"rfm_segment_summary": partial(rfm_segment_summary, published["rfm_segments"])}
     if charts:
-        derived["charts"] = chart_feeds(
+        derived["charts"] = partial(
+            chart_feeds,
             published["monthly_revenue"],
             published["top_products"],
             published["revenue_by_country"],
             published["rfm_segments"],
         )
-    results |= side_by_side(spark, {name: partial(_finish, plan) for name, plan in derived.items()})
+    results |= _compute(spark, derived, output_root)
     feeds = results.pop("charts", None)
     return BatchResults(export, published, results, feeds)
 
@@ -93,5 +99,13 @@ def folder_totals(published: Mapping[str, DataFrame]) -> DataFrame:
     return as_doubles(reduce(DataFrame.unionByName, [totals(*item) for item in published.items()]))
 
 
-def _finish(report: DataFrame) -> DataFrame:
-    return materialize(as_doubles(report))
+def _compute(
+    spark: SparkSession, reports: Mapping[str, Callable[[], DataFrame]], output_root: str
+) -> dict[str, DataFrame]:
+    """Run reports side by side, each into its published folder or else into a work table."""
+
+    def store(name: str) -> DataFrame:
+        result = as_doubles(reports[name]())
+        return publish(result, output_root, name) if name in PUBLISHED else materialize(result)
+
+    return side_by_side(spark, {name: partial(store, name) for name in reports})

@@ -10,7 +10,7 @@ from tillroll.plans.cleaning.lines import clean_history
 from tillroll.plans.customers.rfm import rfm_segment_summary, rfm_segments
 from tillroll.plans.products.bestsellers import top_products_by_revenue
 from tillroll.plans.sales.revenue import monthly_revenue, revenue_by_country
-from tillroll.sources.folders import materialize
+from tillroll.plans.sales.rollups import order_rows, product_rows, stored_rollups
 
 BARS = 10
 
@@ -45,10 +45,11 @@ def _series(
 
 def run_chart_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four chart series of the history."""
-    lines = materialize(clean_history(spark, data_dir).drop("unit_price"))
+    rollups = stored_rollups(clean_history(spark, data_dir))
+    orders = order_rows(rollups)
     return chart_feeds(
-        monthly_revenue(lines),
-        top_products_by_revenue(lines),
-        revenue_by_country(lines),
-        rfm_segments(lines),
+        monthly_revenue(orders),
+        top_products_by_revenue(product_rows(rollups)),
+        revenue_by_country(orders),
+        rfm_segments(orders),
     )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.money import as_doubles, display_count, display_money, mean_in_cents
 from tillroll.plans.cleaning.lines import clean_history
+from tillroll.plans.sales.rollups import ORDERS, roll_up
 
 DISPLAYED = {
     "revenue": display_money,
@@ -18,16 +19,21 @@ DISPLAYED = {
 def global_kpis(lines: DataFrame) -> DataFrame:
     """One row: revenue, distinct orders, customers and products, mean line and mean order value.
 
-    For the mean order value the lines without an invoice number are one more order. The mean
-    follows from the totals, so there is no second aggregation per order.
+    For the mean order value the lines without an invoice number are one more order.
     """
-    totals = lines.agg(
-        F.sum("total_price").alias("revenue"),
+    return kpis_of_rollups(roll_up(lines, ["invoice_no", "customer_id"], ["stock_code"]))
+
+
+def kpis_of_rollups(rollups: DataFrame) -> DataFrame:
+    """``global_kpis`` from the rollups. Three distinct counts would quadruple the lines."""
+    is_order = F.col("grain") == ORDERS
+    totals = rollups.agg(
+        F.sum(F.when(is_order, F.col("total_price"))).alias("revenue"),
         F.countDistinct("invoice_no").alias("orders"),
         F.countDistinct("customer_id").alias("customers"),
         F.countDistinct("stock_code").alias("products"),
-        F.count("*").alias("lines"),
-        F.max(F.col("invoice_no").isNull().cast("int")).alias("unnumbered_orders"),
+        F.sum(F.when(is_order, F.col("line_count"))).alias("lines"),
+        F.some(is_order & F.col("invoice_no").isNull()).cast("int").alias("unnumbered_orders"),
     )
     all_orders = F.col("orders") + F.col("unnumbered_orders")
     return totals.select(

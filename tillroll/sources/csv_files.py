@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.sources.folders import watching
+from tillroll.sources.folders import own_staging, watching
 from tillroll.sources.schema import CSV_NAMES, RAW_LINE_SCHEMA
 
 
@@ -77,7 +77,7 @@ def append_csv_lines(raw: DataFrame, folder: str, csv_format: CsvFormat = FEED_F
                 for header, value in fields.items()
             }
     named = raw.select(*[value.alias(header) for header, value in fields.items()])
-    named.write.mode("append").options(**csv_format.options).csv(folder)
+    named.write.mode("append").options(**csv_format.options, **own_staging()).csv(folder)
 
 
 def read_delivered_folder(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,7 +4,11 @@ Intermediate results are written as Parquet below ``spark.checkpoint.dir``. Unli
 they outlive any executor, and later steps read only the columns that they need.
 """
 
+import secrets
 import tempfile
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 from uuid import uuid4
 
@@ -18,6 +22,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # A write option for tables that go by the ``_SUCCESS`` file, which some clusters switch off.
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
+_short_lived: ContextVar[list[str] | None] = ContextVar("short_lived", default=None)
+
 
 def hadoop_path(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop file system that serves a path, and the path as its object."""
@@ -49,15 +55,18 @@ def output_folder(spark: SparkSession, output_root: str | None, name: str) -> st
     return f"{output_root or fresh_folder(spark, 'output')}/{name}"
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute a frame once into a work table, which cuts its lineage.
 
-    The table is removed when the application ends.
+    The table is removed when the application ends, or with its ``short_lived_work_tables`` block.
     """
     spark = frame.sparkSession
     own_folder = fresh_folder(spark, "work")
-    frame.write.parquet(own_folder)
-    _remove_at_exit(spark, own_folder)
+    frame.write.partitionBy(*partition_by).parquet(own_folder)
+    if (made_in_block := _short_lived.get()) is None:
+        _remove_at_exit(spark, own_folder)
+    else:
+        made_in_block.append(own_folder)
     return spark.read.schema(frame.schema).parquet(own_folder)
 
 
@@ -68,6 +77,28 @@ def materialize_with(frame: DataFrame, **figures: Column) -> tuple[DataFrame, di
     return materialize(frame.observe(observation, *named)), observation.get
 
 
+@contextmanager
+def short_lived_work_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the work tables made inside a block at its end; a job that never ends needs this."""
+    made_in_block: list[str] = []
+    outside = _short_lived.set(made_in_block)
+    try:
+        yield
+    finally:
+        _short_lived.reset(outside)
+        for own_folder in made_in_block:
+            file_system, located = hadoop_path(spark, own_folder)
+            file_system.delete(located, True)
+
+
+def own_staging() -> dict[str, int]:
+    """A write option that keeps an append from publishing what a killed one left behind.
+
+    Hadoop stages every write to a folder in the same place, and commits all that it finds there.
+    """
+    return {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
+
+
 def publish(result: DataFrame, output_root: str | None, name: str) -> DataFrame:
     """Replace the Parquet folder ``name`` with a result, and return what can be read from it."""
     spark = result.sparkSession

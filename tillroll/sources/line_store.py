@@ -9,7 +9,7 @@ from tillroll.functions.dates import year_and_month
 from tillroll.functions.money import MONEY_TYPE
 from tillroll.functions.parsing import PRICE_TYPE
 from tillroll.operators.lookup import Lookup, join_nulls_equal
-from tillroll.sources.folders import MARK_SUCCESS, hadoop_path, materialize
+from tillroll.sources.folders import MARK_SUCCESS, hadoop_path, materialize, own_staging
 from tillroll.sources.schema import LINE_COLUMNS
 
 CLEAN_LINE_SCHEMA = f"""
@@ -66,7 +66,8 @@ class LineStore:
         rows = lines.select(*LINE_COLUMNS, total_price, *self.labels, *year_and_month())
         # Rebalancing splits a large month between tasks and gives a small one a single file.
         writer = rows.hint("rebalance", "year", "month").write.partitionBy("year", "month")
-        writer.mode(mode).options(**MARK_SUCCESS, partitionOverwriteMode="static").parquet(self.path)
+        options = {**MARK_SUCCESS, **own_staging(), "partitionOverwriteMode": "static"}
+        writer.mode(mode).options(**options).parquet(self.path)
 
 
 def _month_number(year: Column, month: Column) -> Column:

@@ -73,7 +73,10 @@ class VersionedTable:
 
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Insert or update ``rows``, one per key, and leave all other rows as they are stored."""
-        if len(_since_last_full(self._versions(version))) <= self.max_changes:
+        earlier = _since_last_full(self._versions(version))
+        if not earlier:
+            self.replace(rows, version)
+        elif len(earlier) <= self.max_changes:
             self._write(rows, Version(version, CHANGES))
         else:
             self.replace(self._overlay(self.read(before=version), materialize(rows)), version)
@@ -105,8 +108,9 @@ class VersionedTable:
         """Remove the folders that this object wrote before its last ``keep`` whole tables."""
         fulls = [version for version in self._written_here if version.kind == FULL]
         while len(fulls) > keep and self._written_here[0] < fulls[-keep]:
-            file_system, own_folder = hadoop_path(self.spark, self._folder(self._written_here.pop(0)))
-            file_system.delete(own_folder, True)
+            own_folder = self._folder(self._written_here.pop(0))
+            file_system, located = hadoop_path(self.spark, own_folder)
+            file_system.delete(located, True)
 
 
 def _since_last_full(versions: list[Version]) -> list[Version]:

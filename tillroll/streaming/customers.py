@@ -4,15 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import MONEY_TYPE, as_doubles
-from tillroll.operators.lookup import Lookup
-from tillroll.plans.cleaning.lines import clean_lines
-from tillroll.plans.customers.rfm import customer_totals
-from tillroll.sources.folders import output_folder
-from tillroll.sources.line_store import LineStore
-from tillroll.sources.schema import LINE_COLUMNS
-from tillroll.sources.tables import read_history, stream_feed
+from tillroll.operators.repeats import without_repeats
+from tillroll.plans.cleaning.lines import accepted_lines, with_total_price
+from tillroll.sources.folders import output_folder, watching
+from tillroll.sources.schema import LINE_COLUMNS, RAW_LINE_SCHEMA
+from tillroll.sources.tables import stream_feed, stream_history
 from tillroll.sources.versioned import VersionedTable
-from tillroll.streaming.running import DRAIN, LIVE, Pace, for_each_batch
+from tillroll.streaming.running import DRAIN, LARGE_STATE, LIVE, Pace, for_each_batch
 
 COLUMNS = f"customer_id string, last_purchase timestamp, frequency bigint, monetary {MONEY_TYPE}"
 ORDER = ["customer_id", "invoice_no"]
@@ -24,50 +22,48 @@ def customer_table(spark: SparkSession, job_dir: str) -> VersionedTable:
 
 
 def track_customers(
-    feed: DataFrame, raw_history: DataFrame, job_dir: str, pace: Pace = LIVE
+    feed: DataFrame, history: DataFrame, job_dir: str, pace: Pace = LIVE
 ) -> DataFrame:
     """Keep each customer's last purchase, order count and spend, by the batch cleaning rules.
 
-    The feed replays lines of any age, so the job must remember the whole history. That is too
-    much for a state store; it lies in the job's own ``LineStore``, filled on the first start.
-
-    A batch writes its customers first and its lines second. If it is repeated after the first
-    step, it skips that step and appends whichever lines are still missing.
+    The feed replays lines of any age, so the job must remember the whole history. Searching a
+    stored table for them would scan that table on every trigger. Instead ``history`` is a stream
+    too, which the first start drains on its own, filling both the table and the state store.
+    From then on a batch costs a few state lookups per line, whatever the size of the history.
     """
     spark = feed.sparkSession
-    table, seen = customer_table(spark, job_dir), LineStore(spark, f"{job_dir}/seen_lines")
-    if table.next_version() == 0:
-        seen.replace(clean_lines(raw_history))
-        table.replace(customer_totals(seen.read()), 0)
+    table = customer_table(spark, job_dir)
 
-    def apply(raw: DataFrame, batch_id: int) -> None:
-        new_lines, version = seen.unseen(clean_lines(raw)), batch_id + 1
-        if table.next_version() <= version:
-            table.upsert(_updated_customers(table.read(), new_lines, seen.read()), version)
-        seen.append(new_lines)
+    def follow(arrivals: DataFrame, at: Pace) -> None:
+        totals = _running_totals(history.unionByName(arrivals.select(*LINE_COLUMNS)))
+        for_each_batch(totals, "update", table.upsert, job_dir, at, LARGE_STATE)
 
-    for_each_batch(feed.select(*LINE_COLUMNS), "append", apply, job_dir, pace)
+    if table.next_version() == 0:
+        # A checkpoint fixes the number of sources, so an empty one holds the feed's place.
+        follow(watching(spark).schema(RAW_LINE_SCHEMA).parquet(f"{job_dir}/no_feed/*"), DRAIN)
+    follow(feed, pace)
     return as_doubles(table.read())
 
 
-def _updated_customers(customers: DataFrame, new_lines: DataFrame, seen: DataFrame) -> DataFrame:
-    """The new rows of the customers with new lines; an order that began earlier isn't new."""
-    orders = Lookup(new_lines.select(*ORDER).dropna().distinct(), ORDER)
-    continued = (
-        orders.matching(seen.select(*ORDER).distinct())
-        .groupBy("customer_id")
-        .agg((-F.count("*")).alias("frequency"))
+def _running_totals(raw: DataFrame) -> DataFrame:
+    """A stream cannot count distinct orders, so every line also enters as its bare order.
+
+    Removing repeats then lets each line and each order through once, and plain sums do the rest.
+    """
+    is_line = F.col("is_line")
+    details = {name: F.when(is_line, F.col(name)) for name in LINE_COLUMNS if name not in ORDER}
+    lines_and_orders = (
+        accepted_lines(raw)
+        .withColumn("is_line", F.explode(F.lit([True, False])))
+        .withColumns(details)
     )
-    added = Lookup(customer_totals(new_lines), ["customer_id"])
     return (
-        added.matching(customers)
-        .unionByName(added.table)
-        .unionByName(continued, allowMissingColumns=True)
+        with_total_price(without_repeats(lines_and_orders))
         .groupBy("customer_id")
         .agg(
-            F.max("last_purchase").alias("last_purchase"),
-            F.sum("frequency").alias("frequency"),
-            F.sum("monetary").alias("monetary"),
+            F.max("invoice_date").alias("last_purchase"),
+            F.count_if(~is_line & F.col("invoice_no").isNotNull()).alias("frequency"),
+            F.sum("total_price").alias("monetary"),
         )
     )
 
@@ -77,5 +73,5 @@ def run_stream_customer_upsert(
 ) -> DataFrame:
     """Start a customer table from the history and stream the feed table into it."""
     job_dir = output_folder(spark, output_root, "live_customers")
-    feed, history = stream_feed(spark, data_dir), read_history(spark, data_dir)
+    feed, history = stream_feed(spark, data_dir), stream_history(spark, data_dir)
     return track_customers(feed, history, job_dir, DRAIN)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillroll.session import overridden
+from tillroll.sources.folders import short_lived_work_tables
 
 OnPublish = Callable[[DataFrame], None]
 
@@ -49,7 +50,12 @@ def for_each_batch(
     settings: Mapping[str, str] | None = None,
 ) -> None:
     """Run ``handle(rows, batch_id)`` on every batch; after a failure it gets that batch again."""
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
+
+    def handle_and_tidy_up(rows: DataFrame, batch_id: int) -> None:
+        with short_lived_work_tables(rows.sparkSession):
+            handle(rows, batch_id)
+
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle_and_tidy_up)
     _run(stream.sparkSession, writer, job_dir, pace, settings or {})
 
 
