@@ -49,8 +49,9 @@ class Lookup:
         if self.is_small:
             return join_nulls_equal(rows, F.broadcast(self.table), self.keys, how)
         salts = self._salts_per_key(rows)
-        # The salt is a function of the row, so a repeated task sends it to the same place.
-        salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+        # A repeated task gives each row the same salt again. The task's number is in it so that
+        # even the copies of a single row are spread.
+        salted = rows.withColumn("_salt", F.pmod(F.hash("*", F.spark_partition_id()), salts))
         copied = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         return join_nulls_equal(salted, copied, [*self.keys, "_salt"], how).drop("_salt")
 

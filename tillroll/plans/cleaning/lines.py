@@ -87,6 +87,17 @@ def clean_lines(raw: DataFrame) -> DataFrame:
     return with_total_price(without_repeats(accepted_lines(raw.select(*LINE_COLUMNS))))
 
 
+def clean_together(raw_history: DataFrame, raw_feed: DataFrame) -> DataFrame:
+    """The clean lines of both tables, with ``in_history`` and the feed's first ``arrived_at``."""
+    history = raw_history.select(*LINE_COLUMNS, F.lit(True).alias("in_history"))
+    feed = raw_feed.select(*LINE_COLUMNS, F.lit(False).alias("in_history"), "arrived_at")
+    return with_total_price(
+        accepted_lines(history.unionByName(feed, allowMissingColumns=True))
+        .groupBy(*LINE_COLUMNS)
+        .agg(F.some("in_history").alias("in_history"), F.min("arrived_at").alias("arrived_at"))
+    )
+
+
 def cancelled_lines(raw: DataFrame) -> DataFrame:
     """The distinct usable lines of cancellations, with their ``units`` whatever the sign."""
     cancellations = raw.filter(F.col("invoice_no").startswith(CANCELLATION_PREFIX) & is_complete())

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.money import as_doubles, sum_where
 from tillroll.operators.lookup import Lookup
 from tillroll.operators.top import top_ranks
-from tillroll.plans.cleaning.lines import accepted_lines, clean_history, with_total_price
+from tillroll.plans.cleaning.lines import clean_history, clean_together
 from tillroll.plans.customers.rfm import (
     rfm_measures,
     rfm_segments,
@@ -15,7 +15,6 @@ from tillroll.plans.customers.rfm import (
 )
 from tillroll.plans.products.bestsellers import PRODUCT
 from tillroll.sources.folders import materialize
-from tillroll.sources.schema import LINE_COLUMNS
 from tillroll.sources.tables import read_feed, read_history
 
 
@@ -35,20 +34,13 @@ def rfm_segments_by_country(lines: DataFrame) -> DataFrame:
     return with_segment(with_quartile_scores(customers, ["country"])).drop("rfm_score")
 
 
-def rfm_segment_migration(raw_history: DataFrame, raw_feed: DataFrame) -> DataFrame:
+def rfm_segment_migration(lines: DataFrame) -> DataFrame:
     """How customers move between segments once the feed is added to the history.
 
-    ``segment_before`` is null for new customers. Both tables are cleaned in one pass that
-    remembers which lines the history had, and both segmentations share one sort.
+    Takes the lines of ``clean_together``. ``segment_before`` is null for new customers. Both
+    segmentations share one sort.
     """
-    history = raw_history.select(*LINE_COLUMNS, F.lit(True).alias("in_history"))
-    feed = raw_feed.select(*LINE_COLUMNS, F.lit(False).alias("in_history"))
-    lines = (
-        accepted_lines(history.unionByName(feed))
-        .groupBy(*LINE_COLUMNS)
-        .agg(F.max("in_history").alias("in_history"))
-    )
-    orders = _stored_orders(with_total_price(lines), "in_history")
+    orders = _stored_orders(lines, "in_history")
     before = rfm_measures(orders.filter("in_history")).withColumn("after", F.lit(False))
     after = rfm_measures(orders).withColumn("after", F.lit(True))
     is_after, spend = F.col("after"), F.col("monetary")
@@ -98,8 +90,8 @@ def run_rfm_segments_by_country(spark: SparkSession, data_dir: str) -> DataFrame
 
 def run_rfm_segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The moves between segments that the feed causes."""
-    history, feed = read_history(spark, data_dir), read_feed(spark, data_dir)
-    return as_doubles(rfm_segment_migration(history, feed))
+    lines = clean_together(read_history(spark, data_dir), read_feed(spark, data_dir))
+    return as_doubles(rfm_segment_migration(lines))
 
 
 def run_top_products_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:

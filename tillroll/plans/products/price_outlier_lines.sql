@@ -1,13 +1,7 @@
--- uses: clean_lines
-WITH medians AS (
-    SELECT stock_code, list(unit_price ORDER BY unit_price)[(count(*) + 1) // 2] AS median
-    FROM clean_lines
-    GROUP BY stock_code
-    HAVING count(*) >= 10
-)
+-- uses: clean_lines, median_prices
 SELECT
     invoice_no, stock_code, description, quantity, invoice_date, unit_price::DOUBLE AS unit_price,
     customer_id, country, median::DOUBLE AS median_price
 FROM clean_lines
-JOIN medians USING (stock_code)
+JOIN median_prices USING (stock_code)
 WHERE unit_price > 5 * median OR 5 * unit_price < median

@@ -1,15 +1,17 @@
 """What products sold for over time, and the lines whose price looks mistyped."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import utc_day
 from tillroll.functions.money import as_doubles
 from tillroll.operators.lookup import Lookup
 from tillroll.operators.ordering import exact_percentiles
-from tillroll.plans.cleaning.lines import clean_history, coded, dated
-from tillroll.sources.folders import materialize
-from tillroll.sources.schema import LINE_COLUMNS
+from tillroll.plans.cleaning.lines import accepted_lines, clean_history, clean_lines, coded, dated
+from tillroll.sources.tables import read_history
+
+OUTLIER_FACTOR = 5
+MIN_PRICED_LINES = 10
 
 
 def product_price_history(lines: DataFrame) -> DataFrame:
@@ -42,20 +44,29 @@ def product_price_history(lines: DataFrame) -> DataFrame:
     )
 
 
-def price_outlier_lines(lines: DataFrame, factor: int = 5, min_lines: int = 10) -> DataFrame:
-    """The lines priced more than ``factor`` times above or below their code's exact median.
-
-    Codes with fewer than ``min_lines`` lines have no usual price to speak of.
-    """
-    judged = materialize(coded(lines).select(*LINE_COLUMNS))
-    medians = (
-        exact_percentiles(judged, "unit_price", [50], ["stock_code"])
+def median_prices(lines: DataFrame, min_lines: int = MIN_PRICED_LINES) -> DataFrame:
+    """The exact ``median_price`` of each code; one with fewer lines has no usual price."""
+    return (
+        exact_percentiles(coded(lines), "unit_price", [50], ["stock_code"])
         .filter(F.col("size") >= min_lines)
         .select("stock_code", F.col("p50").alias("median_price"))
     )
+
+
+def is_price_outlier(factor: int = OUTLIER_FACTOR) -> Column:
+    """Whether a line is priced more than ``factor`` times above or below its ``median_price``."""
     price, median = F.col("unit_price"), F.col("median_price")
-    is_outlier = (price > median * factor) | (price * factor < median)
-    return Lookup(medians, ["stock_code"]).attach(judged).filter(is_outlier)
+    return (price > median * factor) | (price * factor < median)
+
+
+def price_outlier_lines(raw: DataFrame, factor: int = OUTLIER_FACTOR) -> DataFrame:
+    """The clean lines that are priced far from their code's median.
+
+    The raw lines are scanned a second time to find them. That is cheaper than storing all clean
+    lines, since only the few outliers then have their repeats removed.
+    """
+    medians = Lookup(median_prices(clean_lines(raw)), ["stock_code"])
+    return medians.attach(accepted_lines(raw)).filter(is_price_outlier(factor)).distinct()
 
 
 def run_product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,4 +76,4 @@ def run_product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_price_outlier_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history's clean lines that are priced far from their product's usual price."""
-    return as_doubles(price_outlier_lines(clean_history(spark, data_dir)))
+    return as_doubles(price_outlier_lines(read_history(spark, data_dir)))

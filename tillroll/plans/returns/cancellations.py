@@ -1,18 +1,23 @@
 """Net revenue, cancellation rates, and the purchase behind each cancelled line.
 
-Every report takes the purchases of ``clean_lines`` and the lines of ``cancelled_lines``.
+Every report takes the purchases of ``clean_lines`` and the lines of ``cancelled_lines``. Those that
+only look at the purchases behind cancellations also take ``accepted_lines``, which saves removing
+the repeats of all the others.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import utc_day, year_and_month
 from tillroll.functions.money import as_doubles, line_amount, ratio, to_cents
 from tillroll.operators.as_of import join_as_of
-from tillroll.plans.cleaning.lines import accepted_lines, cancelled_lines, clean_lines, coded
+from tillroll.operators.lookup import Lookup
+from tillroll.plans.cleaning.lines import accepted_lines, cancelled_lines, clean_lines, coded, dated
 from tillroll.sources.folders import materialize
 from tillroll.sources.tables import read_history
 
+HOLDING = ["customer_id", "stock_code"]
+
 
 def net_revenue_by_month(purchases: DataFrame, cancelled: DataFrame) -> DataFrame:
     """Monthly revenue before and after cancellations, each line going by its own date."""
@@ -51,9 +56,8 @@ def match_cancellations(purchases: DataFrame, cancelled: DataFrame) -> DataFrame
     Among simultaneous purchases the greatest invoice number wins. Quantities play no part, nor do
     repeated purchase lines, and one purchase can explain many cancellations.
     """
-    keys = ["customer_id", "stock_code"]
-    bought = purchases.select(*keys, "invoice_date", "invoice_no")
-    return join_as_of(materialize(cancelled), bought, keys, "invoice_date").select(
+    bought = purchases.select(*HOLDING, "invoice_date", "invoice_no")
+    return join_as_of(materialize(cancelled), bought, HOLDING, "invoice_date").select(
         "invoice_no",
         "stock_code",
         "customer_id",
@@ -65,6 +69,36 @@ def match_cancellations(purchases: DataFrame, cancelled: DataFrame) -> DataFrame
     )
 
 
+def unbacked_cancellations(purchases: DataFrame, cancelled: DataFrame) -> DataFrame:
+    """Customers and codes of which more units were cancelled than had been bought by then.
+
+    Each bought unit backs one cancelled unit, and never an earlier one, so a refund that was given
+    twice shows up here. Undated purchases count as the earliest; undated cancellations don't count.
+    """
+    returns = materialize(coded(dated(cancelled)).select(*HOLDING, "invoice_date", "units"))
+    moment = [*HOLDING, "invoice_date"]
+    bought = Lookup(returns.select(*HOLDING).distinct(), HOLDING).matching(purchases).distinct()
+    # One entry per minute at most, so the clock bounds what the window sees of any holding.
+    timeline = (
+        bought.select(*moment, F.col("quantity").alias("bought"), F.lit(0).alias("units"))
+        .unionByName(returns.withColumn("bought", F.lit(0)))
+        .groupBy(*moment)
+        .agg(F.sum("bought").alias("bought"), F.sum("units").alias("cancelled"))
+    )
+    so_far = Window.partitionBy(*HOLDING).orderBy(F.asc_nulls_first("invoice_date"))
+    return (
+        timeline.withColumn("excess", F.sum(F.col("cancelled") - F.col("bought")).over(so_far))
+        .groupBy(*HOLDING)
+        .agg(
+            F.sum("bought").alias("units_bought"),
+            F.sum("cancelled").alias("units_cancelled"),
+            F.max("excess").alias("unbacked_units"),
+            F.min(F.when(F.col("excess") > 0, F.col("invoice_date"))).alias("first_unbacked"),
+        )
+        .filter(F.col("unbacked_units") > 0)
+    )
+
+
 def run_net_revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history's monthly revenue after subtracting cancellations."""
     raw = read_history(spark, data_dir)
@@ -81,3 +115,9 @@ def run_match_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history's cancelled lines, each with the purchase that it most likely undoes."""
     raw = read_history(spark, data_dir)
     return match_cancellations(accepted_lines(raw), cancelled_lines(raw))
+
+
+def run_unbacked_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history's refunds for more units than the customer had bought."""
+    raw = read_history(spark, data_dir)
+    return unbacked_cancellations(clean_lines(raw), cancelled_lines(raw))
