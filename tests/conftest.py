@@ -8,6 +8,9 @@ from tests.support import awkward_feed, awkward_history, write_shop
 from tillroll.operators.lookup import BROADCAST_SETTING
 from tillroll.session import build_session, overridden
 
+# The tests run thousands of tiny jobs, which the optimizing compiler only slows down.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -18,6 +21,8 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": QUICK_JVM,
+        "spark.buffer.pageSize": "2m",
         "spark.ui.showConsoleProgress": "false",
     }
     with build_session("local[*]", settings) as session:

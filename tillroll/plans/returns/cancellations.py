@@ -120,4 +120,4 @@ def run_match_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_unbacked_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history's refunds for more units than the customer had bought."""
     raw = read_history(spark, data_dir)
-    return unbacked_cancellations(clean_lines(raw), cancelled_lines(raw))
+    return unbacked_cancellations(accepted_lines(raw), cancelled_lines(raw))

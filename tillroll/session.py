@@ -11,25 +11,37 @@ from pyspark.sql import SparkSession
 Result = TypeVar("Result")
 
 # No result depends on these: the library works in any session.
-DEFAULT_SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.session.timeZone": "UTC",
+START_SETTINGS = {
     "spark.ui.enabled": "false",
-    # A megabyte of Parquet holds about 100,000 lines to parse, which is worth a task.
-    "spark.sql.files.openCostInBytes": "1m",
     # Recording the Python call site of every column expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The batch job alone generates more than the 100 classes that Spark keeps compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+DEFAULT_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # A megabyte of Parquet holds about 100,000 lines. That is worth a task, and three million
+    # are what a task can search for repeats without spilling.
+    "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.files.maxPartitionBytes": "32m",
 }
 
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or get a session; without ``master`` it is the one that spark-submit names."""
+    """Start or get a session; without ``master`` it is the one that spark-submit names.
+
+    ``DEFAULT_SETTINGS`` apply where neither ``settings`` nor spark-submit say otherwise.
+    """
     builder = SparkSession.builder.appName("tillroll")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**START_SETTINGS, **(settings or {})}).getOrCreate()
+    for name, value in DEFAULT_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
