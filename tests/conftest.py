@@ -4,28 +4,22 @@ import os
 
 import pytest
 
-from tests.support import awkward_feed, awkward_history, write_shop
+from tests.support import TEST_SETTINGS, awkward_feed, awkward_history, write_shop
 from tillroll.operators.lookup import BROADCAST_SETTING
 from tillroll.session import build_session, overridden
 
-# The tests run thousands of tiny jobs, which the optimizing compiler only slows down.
-QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A local session far from UTC, so that any dependence on the session's zone shows."""
     settings = {
-        "spark.sql.shuffle.partitions": "8",
+        **TEST_SETTINGS,
         "spark.sql.session.timeZone": "Pacific/Chatham",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-        "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": QUICK_JVM,
-        "spark.buffer.pageSize": "2m",
-        "spark.ui.showConsoleProgress": "false",
     }
-    with build_session("local[*]", settings) as session:
+    # Tasks get a second attempt, as on a cluster.
+    with build_session("local[*, 2]", settings) as session:
         session.sparkContext.setLogLevel("ERROR")
         yield session
 

@@ -22,6 +22,17 @@ FILE_FIELDS = [
 ]
 FEED_START = datetime(2024, 12, 31, 21, 30)
 
+TEST_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.driver.memory": "4g",
+    # The tests run thousands of tiny jobs, which large pages and the optimizing compiler slow down.
+    "spark.buffer.pageSize": "2m",
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+    ),
+}
+
 
 class Line(NamedTuple):
     """A raw invoice line that is clean unless told otherwise."""

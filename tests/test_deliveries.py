@@ -15,8 +15,9 @@ from tests.support import (
     rows,
     write_shop,
 )
-from tillroll.catalog import self_contained
+from tillroll.catalog import self_contained, sql_statement
 from tillroll.plans.deliveries import scan
+from tillroll.plans.deliveries.channels import run_channel_overlap
 from tillroll.plans.deliveries.intake import (
     run_ingest_csv_files,
     run_scan_csv_by_header,
@@ -123,6 +124,20 @@ def test_ingesting_twice_stores_each_clean_line_once(spark, shop, tmp_path):
     assert list(tmp_path.glob("delivered_lines/year=2024/month=3/*.parquet"))
 
 
+def test_the_second_channel_is_set_against_each_segment(spark, shop_dir, tmp_path):
+    lines = [line[1:] for file in deliveries(shop_dir) for line in file.lines_by_header()]
+    own, channel = (
+        query_shop(shop, sql_statement("rfm_segments")).to_pandas().set_index("customer_id")
+        for shop in (shop_dir, write_shop(tmp_path, lines))
+    )
+    customers = own.join(channel.monetary.rename("spend"), how="outer").fillna({"segment": ""})
+    expected = [
+        (segment or None, len(of), of.spend.count(), *of[["monetary", "spend"]].sum().round(2))
+        for segment, of in customers.groupby("segment")
+    ]
+    assert rows(run_channel_overlap(spark, shop_dir)) == rows(expected)
+
+
 def test_the_stream_lands_fields_by_position(spark, shop):
     expected = [line for file in deliveries(shop) for line in file.lines(range(8))]
     assert rows(run_stream_scan_csv(spark, shop)) == rows(expected)

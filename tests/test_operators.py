@@ -18,9 +18,10 @@ from tillroll.operators.components import smallest_connected
 from tillroll.operators.deviations import with_deviations
 from tillroll.operators.lookup import Lookup
 from tillroll.operators.ordering import exact_percentiles, tile, with_position, with_running_totals
-from tillroll.operators.sampling import poisson_weight, sample_with_replacement
+from tillroll.operators.sampling import independent_samples, poisson_weight, sample_with_replacement
 from tillroll.operators.top import top_ranks, top_rows
 from tillroll.session import overridden
+from tillroll.sources.folders import materialize
 
 
 def frame(spark, columns, data):
@@ -102,6 +103,11 @@ class TestLookup:
         self.check_joins(lookup, measured)
         assert largest_task_share(lookup.attach(measured)) < 0.6
 
+    def test_even_the_copies_of_one_row_are_spread(self, spark, labels, as_if_large):
+        copies = materialize(spark.range(3000, numPartitions=12).select(F.lit("hot").alias("team")))
+        with overridden(spark, {"spark.sql.files.minPartitionNum": "12"}):
+            assert largest_task_share(Lookup(labels, ["team"]).attach(copies)) < 0.6
+
     def test_size_is_measured_decoded_not_compressed(self, spark):
         repetitive = spark.range(10_000).withColumn("text", F.repeat(F.lit("x"), 9_000))
         assert not Lookup(repetitive, ["id"]).is_small
@@ -212,6 +218,11 @@ class TestSampling:
     def test_a_small_table_gives_as_many_draws_as_it_has_rows(self, spark):
         assert sample_with_replacement(spark.range(3), 200, seed=0).count() == 3
 
+    def test_samples_drawn_together_differ_and_are_each_complete(self, spark):
+        drawn = rows(independent_samples(spark.range(30), samples=2, draws=200, seed=0))
+        assert [row[:2] for row in drawn] == [(of, at) for of in (1, 2) for at in range(1, 31)]
+        assert [row[2] for row in drawn[:30]] != [row[2] for row in drawn[30:]]
+
     def test_poisson_weights_have_mean_and_variance_one(self, spark):
         weights = spark.range(200_000).select(poisson_weight(F.xxhash64("id")).alias("weight"))
         moments = weights.agg(F.avg("weight"), F.var_pop("weight")).first()

@@ -1,11 +1,13 @@
 """Every report with a SQL file beside it returns what that SQL returns in DuckDB."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.support import assert_same_result, query_shop
 from tillroll.catalog import reports, sql_files, sql_statement
 
 STATED_IN_SQL = [name for name in reports() if name in sql_files()]
+UNSCALABLE_OPERATORS = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"]
 
 
 def check(spark, name, shop):
@@ -22,9 +24,25 @@ def test_awkward_shop(spark, awkward_dir, name):
     check(spark, name, awkward_dir)
 
 
+@pytest.fixture
+def explained_writes(monkeypatch):
+    """Print the plan of every frame that is written, work tables included."""
+    really_create = DataFrameWriter.__init__
+
+    def explain_and_create(writer, frame):
+        frame.explain()
+        really_create(writer, frame)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", explain_and_create)
+
+
 @pytest.mark.parametrize("name", reports())
-def test_empty_shop(spark, empty_dir, name):
+def test_empty_shop_and_plans(spark, empty_dir, explained_writes, capsys, name):
+    result = reports()[name](spark, empty_dir)
+    result.explain()
+    plans = capsys.readouterr().out
+    assert [operator for operator in UNSCALABLE_OPERATORS if operator in plans] == []
     if name in STATED_IN_SQL:
-        check(spark, name, empty_dir)
+        assert_same_result(result, query_shop(empty_dir, sql_statement(name)))
     else:
-        assert reports()[name](spark, empty_dir).collect() == []
+        assert result.collect() == []

@@ -2,6 +2,7 @@
 
 import csv
 import random
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -11,7 +12,7 @@ from tillroll.plans.cleaning.lines import clean_lines
 from tillroll.plans.jobs.exports import run_csv_chunk_export
 from tillroll.session import overridden
 from tillroll.sources.csv_files import LOSSLESS_FORMAT, append_csv_lines, read_csv_lines
-from tillroll.sources.folders import materialize, publish, shared_root
+from tillroll.sources.folders import materialize, publish, shared_root, short_lived_work_tables
 from tillroll.sources.line_store import LineStore
 from tillroll.sources.schema import CSV_NAMES
 from tillroll.sources.tables import read_history
@@ -66,6 +67,13 @@ class TestCsv:
         assert all(path.read_bytes() == content for path, content in earlier.items())
         assert rows(read_csv_lines(spark, str(tmp_path))) == [Line("1"), Line("2")]
 
+    def test_appending_does_not_publish_what_a_killed_write_left_behind(self, spark, tmp_path):
+        staged = tmp_path / "_temporary" / "0" / "task_202401010000_0001_m_000000"
+        staged.mkdir(parents=True)
+        (staged / "part-00000.csv").write_text(";".join(HEADER) + "\n" + ";".join(Line()))
+        append_csv_lines(raw_frame(spark, [Line()]), str(tmp_path))
+        assert rows(read_csv_lines(spark, str(tmp_path))) == [Line()]
+
     def test_columns_of_an_export_are_found_by_name(self, spark, tmp_path):
         line = Line(description="CAFÉ £ MUG")
         text = ";".join(["Channel", *HEADER[::-1]]) + "\n" + ";".join(["web", *line[::-1]])
@@ -84,6 +92,13 @@ class TestFolders:
         files = materialize(spark.range(5)).inputFiles()
         assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
 
+    def test_a_block_removes_only_the_work_tables_made_inside_it(self, spark):
+        lasting = materialize(spark.range(5))
+        with short_lived_work_tables(spark):
+            passing = Path(materialize(lasting).inputFiles()[0].removeprefix("file:"))
+            assert passing.exists()
+        assert not passing.parent.exists() and lasting.count() == 5
+
     def test_a_cluster_never_falls_back_to_a_local_folder(self):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
         with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -111,7 +126,7 @@ class TestVersionedTable:
             table.upsert(self.row(spark, name, version), version)
             expected[name] = version
             assert dict(rows(table.read())) == expected
-        assert list(tmp_path.glob("full-*"))
+        assert len(list(tmp_path.glob("full-*"))) == 2
         assert rows(table.read(before=2)) == [("a", 0), (None, 1)]
 
     def test_an_unfinished_write_is_invisible_and_can_be_repeated(self, spark, table, tmp_path):
@@ -145,6 +160,10 @@ class TestLineStore:
         arrivals = clean_lines(raw_frame(spark, [self.MARCH, self.UNDATED, Line("new")]))
         assert rows(store.unseen(arrivals).select("invoice_no")) == [("new",)]
 
+    def test_unseen_lines_are_found_when_too_many_to_broadcast(self, spark, store, as_if_large):
+        arrivals = clean_lines(raw_frame(spark, [self.MAY, self.UNDATED, Line("new")]))
+        assert rows(store.unseen(arrivals).select("invoice_no")) == [("new",)]
+
     def test_replacing_drops_other_months_in_any_overwrite_mode(self, spark, store):
         with overridden(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
             store.replace(clean_lines(raw_frame(spark, [self.MAY])))

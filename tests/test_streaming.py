@@ -19,10 +19,12 @@ from tests.support import (
     write_shop,
 )
 from tillroll.catalog import reports, sql_files, sql_statement
+from tillroll.plans.cleaning.lines import clean_history
+from tillroll.plans.customers.rfm import customer_totals
 from tillroll.sources.csv_files import append_csv_lines, watch_csv_lines
-from tillroll.sources.line_store import LineStore
 from tillroll.sources.tables import stream_feed
 from tillroll.sources.versioned import VersionedTable
+from tillroll.streaming.customers import customer_table
 from tillroll.streaming.revenue import (
     country_table,
     resume_revenue_by_country,
@@ -53,32 +55,46 @@ def test_a_restart_neither_loses_nor_repeats_lines(spark, shop, tmp_path, name):
 
 
 @pytest.mark.parametrize(
-    ("name", "table_type", "write"),
+    ("name", "write", "failing_batch"),
     [
-        ("stream_daily_revenue", VersionedTable, "upsert"),
-        ("stream_top_products", VersionedTable, "replace"),
-        ("stream_revenue_by_segment", VersionedTable, "replace"),
-        ("stream_customer_upsert", VersionedTable, "upsert"),
-        ("stream_customer_upsert", LineStore, "append"),
+        ("stream_daily_revenue", "upsert", 0),
+        ("stream_top_products", "replace", 0),
+        ("stream_revenue_by_segment", "replace", 0),
+        ("stream_price_alerts", "upsert", 0),
+        ("stream_customer_upsert", "upsert", 0),
+        ("stream_customer_upsert", "upsert", 1),
     ],
 )
 def test_a_batch_that_fails_after_writing_counts_once(
-    spark, shop, tmp_path, monkeypatch, name, table_type, write
+    spark, shop, tmp_path, monkeypatch, name, write, failing_batch
 ):
-    really_write = getattr(table_type, write)
+    really_write = getattr(VersionedTable, write)
 
-    def write_and_fail(*arguments):
-        really_write(*arguments)
-        raise OSError("power cut")
+    def write_and_fail(table, changed, batch_id):
+        really_write(table, changed, batch_id)
+        if batch_id == failing_batch:
+            raise OSError("power cut")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
-        patch.setattr(table_type, write, write_and_fail)
+        patch.setattr(VersionedTable, write, write_and_fail)
         reports()[name](spark, shop, str(tmp_path))
     deliver_the_rest(shop)
     result = reports()[name](spark, shop, str(tmp_path))
     assert_same_result(result, query_shop(shop, sql_statement(name)))
 
 
+def test_customers_start_from_the_history_and_never_read_it_again(spark, shop, tmp_path):
+    reports()["stream_customer_upsert"](spark, shop, str(tmp_path))
+    at_start = customer_table(spark, f"{tmp_path}/live_customers").read(before=1)
+    assert rows(at_start) == rows(customer_totals(clean_history(spark, shop)))
+
+    deliver_the_rest(shop)
+    expected = query_shop(shop, sql_statement("stream_customer_upsert"))
+    for path in tmp_path.glob("in/invoice_lines.parquet/*"):
+        path.write_text("made unreadable for this test")
+    assert_same_result(reports()["stream_customer_upsert"](spark, shop, str(tmp_path)), expected)
+
+
 def test_the_whole_country_table_is_published_after_every_batch(spark, shop, tmp_path):
     deliver_the_rest(shop)
     published = []

@@ -4,7 +4,6 @@ import argparse
 import inspect
 import logging
 import secrets
-import time
 from collections.abc import Sequence
 from functools import partial
 
@@ -14,7 +13,7 @@ from tillroll.catalog import reports
 from tillroll.functions.money import as_doubles
 from tillroll.plans.deliveries.intake import ingest_files, stored_months
 from tillroll.plans.jobs.batch import BatchResults
-from tillroll.plans.jobs.exports import CHUNK_LINES, send_sample_chunk
+from tillroll.plans.jobs.exports import CHUNK_LINES, send_sample_chunks
 from tillroll.plans.jobs.shop import shop_job
 from tillroll.plans.sales.kpis import kpi_report
 from tillroll.session import build_session
@@ -108,10 +107,15 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def _send(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Feed a watched folder with random chunks of an export, to try a stream."""
     csv_format = CsvFormat(arguments.encoding)
-    raw = read_csv_lines(spark, arguments.export, csv_format)
-    for chunk in range(arguments.chunks):
-        time.sleep(arguments.interval if chunk else 0)
-        send_sample_chunk(raw, arguments.watch, arguments.seed + chunk, arguments.lines, csv_format)
+    send_sample_chunks(
+        read_csv_lines(spark, arguments.export, csv_format),
+        arguments.watch,
+        chunks=arguments.chunks,
+        interval_seconds=arguments.interval,
+        seed=arguments.seed,
+        lines=arguments.lines,
+        csv_format=csv_format,
+    )
 
 
 def _ingest(spark: SparkSession, arguments: argparse.Namespace) -> None:

@@ -1,0 +1,15 @@
+"""SQL's ``CASE``, built from a list of rules."""
+
+from collections.abc import Iterable
+from typing import Any
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def first_match(rules: Iterable[tuple[Column, Any]], default: Any = None) -> Column:
+    """The value of the first rule whose condition is true, or else ``default``."""
+    case = None
+    for condition, value in rules:
+        case = F.when(condition, value) if case is None else case.when(condition, value)
+    return F.lit(default) if case is None else case.otherwise(default)

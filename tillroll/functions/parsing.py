@@ -15,7 +15,7 @@ PRICE_TYPE = "decimal(18,6)"
 # The export's formats: whole numbers, numbers with a decimal comma or point, dd/MM/yyyy HH:mm.
 WHOLE_NUMBER = r"^ *+[+-]?+\d++ *+\z"
 DECIMAL_NUMBER = r"^ *+[+-]?+(?:\d++[.,]?+\d*+|[.,]\d++)(?:[eE][+-]?0*\d{1,3})? *+\z"
-MOMENT = r"^(?!00)[0-3]\d/(?:0[1-9]|1[0-2])/(?!0000)\d{4} (?:[01]\d|2[0-3]):[0-5]\d\z"
+MOMENT = r"^\d\d/\d\d/(?!0000)\d\d\d\d (?:[01]\d|2[0-3]):[0-5]\d\z"
 
 CANCELLATION_PREFIX = "C"
 
@@ -41,8 +41,13 @@ def parse_price(text: Column) -> Column:
 
 def parse_moment(text: Column) -> Column:
     """A real moment written exactly ``dd/MM/yyyy HH:mm``, as UTC in every session time zone."""
-    day = F.concat_ws("-", text.substr(7, 4), text.substr(4, 2), text.substr(1, 2)).try_cast("date")
-    minutes = text.substr(12, 2).try_cast("int") * 60 + text.substr(15, 2).try_cast("int")
+
+    def digits(start: int, length: int) -> Column:
+        # Cutting bytes saves counting the characters again for every part.
+        return text.cast("binary").substr(start, length).cast("string")
+
+    day = F.concat_ws("-", digits(7, 4), digits(4, 2), digits(1, 2)).try_cast("date")
+    minutes = digits(12, 2).try_cast("int") * 60 + digits(15, 2).try_cast("int")
     seconds = F.unix_date(day).cast("long") * SECONDS_PER_DAY + minutes * 60
     return F.when(text.rlike(MOMENT), F.timestamp_seconds(seconds))
 

@@ -5,6 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.cases import first_match
+
 
 def aggregate_at_grains(
     frame: DataFrame, grains: Mapping[str, Sequence[str]], *aggregates: Column
@@ -18,9 +20,7 @@ def aggregate_at_grains(
     def grouping_id(grain: Sequence[str]) -> int:
         return sum(1 << bit for bit, name in enumerate(reversed(columns)) if name not in grain)
 
-    label = F.coalesce(
-        *[F.when(F.grouping_id() == grouping_id(grain), name) for name, grain in grains.items()]
-    )
+    label = first_match((F.grouping_id() == grouping_id(of), name) for name, of in grains.items())
     grouped = frame.groupingSets([list(grain) for grain in grains.values()], *columns)
     totals = grouped.agg(*aggregates, label.alias("grain"))
     return totals.select("grain", *totals.columns[:-1])

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType, StructType
 
@@ -16,6 +16,11 @@ BYTES_PER_FIELD = 24
 BUCKETS_PER_TASK = 8
 
 
+def fits_broadcast(spark: SparkSession, size: int) -> bool:
+    """Whether so many decoded bytes are within ``spark.tillroll.broadcastBytes``."""
+    return size <= int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def join_nulls_equal(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -41,8 +46,7 @@ class Lookup:
             table, rows=F.count("*"), size=F.sum(_row_bytes(table.schema))
         )
         self.row_count: int = measured["rows"]
-        limit = table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))
-        self.is_small: bool = (measured["size"] or 0) <= int(limit)
+        self.is_small = fits_broadcast(table.sparkSession, measured["size"] or 0)
 
     def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Add the table's other columns to ``rows``; ``how="left"`` keeps rows without a match."""
@@ -60,13 +64,19 @@ class Lookup:
         return self.attach(rows, "left_semi")
 
     def _salts_per_key(self, rows: DataFrame) -> Column:
-        """Into how many parts to split a key, from the row counts of a fixed set of hash buckets."""
+        """Into how many parts to split a row's key.
+
+        Rows are counted per hash bucket of their key, so a fixed number of counts is collected
+        however many keys there are. A bucket with more than one task's share is split into parts
+        of an average bucket's size.
+        """
         tasks = shuffle_partitions(rows.sparkSession)
         buckets = tasks * BUCKETS_PER_TASK
         bucket = F.pmod(F.xxhash64(*self.keys), F.lit(buckets)).cast("int")
         sizes = dict(rows.groupBy(bucket).count().collect())
         total = sum(sizes.values())
-        hot = {at: ceil(size * buckets / total) for at, size in sizes.items() if size * tasks > total}
+        shares = {at: size / total for at, size in sizes.items()}
+        hot = {at: ceil(share * buckets) for at, share in shares.items() if share * tasks > 1}
         if not hot:
             return F.lit(1)
         salts = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))

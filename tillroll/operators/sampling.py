@@ -8,6 +8,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.cases import first_match
+
 MAX_DRAWS = 1_000_000
 BUCKETS = 65_536
 # A Poisson weight with mean 1 reaches this less than once in a billion.
@@ -15,18 +17,23 @@ MAX_WEIGHT = 12
 
 
 def sample_with_replacement(frame: DataFrame, draws: int, seed: int) -> DataFrame:
-    """Draw min(``draws``, row count) rows uniformly and independently, numbered in ``draw_no``.
+    """Draw min(``draws``, row count) rows uniformly and independently, numbered in ``draw_no``."""
+    return independent_samples(frame, 1, draws, seed).drop("sample_no")
+
+
+def independent_samples(frame: DataFrame, samples: int, draws: int, seed: int) -> DataFrame:
+    """Several samples with replacement for the price of one, numbered from 1 in ``sample_no``.
 
     The table is scanned twice and never sorted. The first scan counts the rows of each hash
     bucket, which turns a random row number into a bucket and a place in it. The second one
     shuffles only the buckets that were hit, with equal rows reduced to a count.
     """
-    if not 0 <= draws <= MAX_DRAWS:
-        raise ValueError(f"draws must be between 0 and {MAX_DRAWS}, not {draws}")
+    if min(samples, draws) < 0 or samples * draws > MAX_DRAWS:
+        raise ValueError(f"{samples} times {draws} draws are not between 0 and {MAX_DRAWS}")
     bucketed = frame.withColumn("_bucket", F.pmod(F.xxhash64(*frame.columns), F.lit(BUCKETS)))
     sizes = bucketed.groupBy("_bucket").count().toArrow().sort_by("_bucket")
-    # One row of three numbers per draw, so MAX_DRAWS bounds what is broadcast.
-    picks = frame.sparkSession.createDataFrame(_pick_places(sizes, draws, seed))
+    # One row of four numbers per draw, so MAX_DRAWS bounds what is broadcast.
+    picks = frame.sparkSession.createDataFrame(_pick_places(sizes, samples, draws, seed))
     hit = bucketed.join(F.broadcast(picks), "_bucket", "left_semi")
     so_far = Window.partitionBy("_bucket").orderBy(*frame.columns)
     spans = (
@@ -37,25 +44,27 @@ def sample_with_replacement(frame: DataFrame, draws: int, seed: int) -> DataFram
     return (
         spans.join(F.broadcast(picks), "_bucket")
         .filter(F.col("_place").between(F.col("_end") - F.col("_copies"), F.col("_end") - 1))
-        .select("draw_no", *frame.columns)
+        .select("sample_no", "draw_no", *frame.columns)
     )
 
 
 def poisson_weight(hashed: Column) -> Column:
     """How often a row occurs in a bootstrap resample: Poisson with mean 1, from a 64-bit hash."""
     at_most = accumulate(exp(-1) / factorial(times) for times in range(MAX_WEIGHT))
-    steps = [F.when(hashed < int((share - 0.5) * 2**64), times) for times, share in enumerate(at_most)]
-    return F.coalesce(*steps, F.lit(MAX_WEIGHT))
+    steps = [(hashed < int((share - 0.5) * 2**64), times) for times, share in enumerate(at_most)]
+    return first_match(steps, default=MAX_WEIGHT)
 
 
-def _pick_places(bucket_sizes: pa.Table, draws: int, seed: int) -> pa.Table:
+def _pick_places(bucket_sizes: pa.Table, samples: int, draws: int, seed: int) -> pa.Table:
     sizes = bucket_sizes["count"].to_numpy()
     ends, rows = np.cumsum(sizes), int(sizes.sum())
-    row_numbers = np.random.default_rng(seed).integers(rows, size=min(draws, rows))
+    draw_numbers = np.arange(1, min(draws, rows) + 1)
+    row_numbers = np.random.default_rng(seed).integers(rows, size=samples * len(draw_numbers))
     hit = np.searchsorted(ends, row_numbers, side="right")
     return pa.table(
         {
-            "draw_no": np.arange(1, len(hit) + 1),
+            "sample_no": np.repeat(np.arange(1, samples + 1), len(draw_numbers)),
+            "draw_no": np.tile(draw_numbers, samples),
             "_bucket": bucket_sizes["_bucket"].to_numpy()[hit],
             "_place": row_numbers - (ends - sizes)[hit],
         }

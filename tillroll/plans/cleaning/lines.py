@@ -15,6 +15,7 @@ amount rounded per line    yes    no
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.cases import first_match
 from tillroll.functions.money import as_doubles, line_amount, to_cents
 from tillroll.functions.parsing import (
     CANCELLATION_PREFIX,
@@ -60,7 +61,7 @@ def rejection_reason(quantity: Column, unit_price: Column) -> Column:
         "bad_quantity": quantity > 0,
         "bad_price": unit_price > 0,
     }
-    return F.coalesce(*[F.when(kept, None).otherwise(reason) for reason, kept in rules.items()])
+    return first_match((~kept.eqNullSafe(True), reason) for reason, kept in rules.items())
 
 
 def with_total_price(lines: DataFrame) -> DataFrame:

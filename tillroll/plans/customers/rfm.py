@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.cases import first_match
 from tillroll.functions.dates import utc_day
 from tillroll.functions.money import MONEY_TYPE, as_doubles, mean_in_cents
 from tillroll.operators.ordering import tile, with_position
@@ -76,13 +77,12 @@ def with_segment(scored: DataFrame) -> DataFrame:
     """Add ``rfm_score``, the sum of the three scores, and the first ``segment`` that fits."""
     recency, frequency, monetary = map(F.col, SCORES.values())
     total = recency + frequency + monetary
-    rules = {
-        CHAMPIONS: total >= 10,
-        AT_RISK: (frequency >= 3) & (monetary >= 3) & (recency <= 2),
-        LOST: total <= 5,
-    }
-    segment = F.coalesce(*[F.when(fits, name) for name, fits in rules.items()], F.lit(REGULAR))
-    return scored.withColumns({"rfm_score": total, "segment": segment})
+    rules = [
+        (total >= 10, CHAMPIONS),
+        ((frequency >= 3) & (monetary >= 3) & (recency <= 2), AT_RISK),
+        (total <= 5, LOST),
+    ]
+    return scored.withColumns({"rfm_score": total, "segment": first_match(rules, REGULAR)})
 
 
 def rfm_segments(lines: DataFrame) -> DataFrame:

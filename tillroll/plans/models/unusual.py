@@ -13,6 +13,7 @@ Each signal is a distance from such a norm in standard deviations:
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.cases import first_match
 from tillroll.functions.money import as_doubles
 from tillroll.operators.deviations import with_deviations
 from tillroll.operators.lookup import Lookup
@@ -38,11 +39,13 @@ def unusual_orders(lines: DataFrame, review_score: float = REVIEW_SCORE) -> Data
         "breadth": F.col("log_lines_z"),
         "country": F.when(first_country, F.sqrt(2 * F.log1p("peers"))),
     }
-    strongest = F.greatest(*[F.struct(F.col(of).alias("z"), F.lit(of).alias("of")) for of in signals])
-    line_codes = {"price": "oddest_price.stock_code", "quantity": "oddest_quantity.stock_code"}
+    strongest = first_match((F.col(name) == F.greatest(*signals), name) for name in signals)
+    suspect_code = first_match(
+        (F.col("reason") == of, F.col(f"oddest_{of}.stock_code")) for of in ("price", "quantity")
+    )
     scored = (
         orders.withColumns({name: F.greatest(z, F.lit(0.0)) for name, z in signals.items()})
-        .withColumn("reason", strongest["of"])
+        .withColumn("reason", strongest)
         .select(
             "invoice_no",
             "customer_id",
@@ -51,9 +54,7 @@ def unusual_orders(lines: DataFrame, review_score: float = REVIEW_SCORE) -> Data
             "order_total",
             F.round(F.sqrt(sum(F.col(name) ** 2 for name in signals)), 4).alias("score"),
             "reason",
-            F.coalesce(
-                *[F.when(F.col("reason") == of, F.col(code)) for of, code in line_codes.items()]
-            ).alias("stock_code"),
+            suspect_code.alias("stock_code"),
         )
         .withColumn("needs_review", F.col("score") >= review_score)
     )
@@ -86,7 +87,8 @@ def _with_customer_norms(orders: DataFrame) -> DataFrame:
     }
     place = ["customer_id", "country"]
     countries = Lookup(orders.groupBy(*place).agg(F.count("*").alias("orders_there")), place)
-    return countries.attach(with_deviations(orders.withColumns(habits), "customer_id", list(habits)))
+    judged = with_deviations(orders.withColumns(habits), "customer_id", list(habits))
+    return countries.attach(judged)
 
 
 def run_unusual_orders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.cases import first_match
 from tillroll.functions.dates import month_start
 from tillroll.functions.money import as_doubles, ratio
 from tillroll.operators.lookup import Lookup
@@ -79,13 +80,13 @@ def product_abc_classes(lines: DataFrame) -> DataFrame:
     ranked = with_running_totals(codes, ["revenue", "codes"], [F.desc("revenue"), "stock_code"])
     running, total = F.col("running_revenue"), F.col("total_revenue")
     ahead = running - F.col("revenue")
-    classes = [F.when(ahead * 100 < total * limit, name) for name, limit in ABC_LIMITS.items()]
+    classes = [(ahead * 100 < total * limit, name) for name, limit in ABC_LIMITS.items()]
     return ranked.select(
         "stock_code",
         "revenue",
         F.col("running_codes").alias("pos"),
         ratio(running, total).alias("cumulative_share"),
-        F.coalesce(*classes, F.lit(LAST_CLASS)).alias("abc_class"),
+        first_match(classes, LAST_CLASS).alias("abc_class"),
     )
 
 

@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.cases import first_match
 from tillroll.functions.money import sum_where
 from tillroll.functions.parsing import PARSERS, empty_to_null
 from tillroll.sources.schema import LINE_COLUMNS
@@ -22,11 +23,8 @@ def raw_column_profile(sources: Mapping[str, DataFrame]) -> DataFrame:
         [_value_counts(raw).withColumn("source", F.lit(name)) for name, raw in sources.items()],
     )
     value, rows = F.col("value"), F.col("rows")
-    fails_to_parse = F.coalesce(
-        *[
-            F.when(F.col("column_name") == name, parse(value).isNull())
-            for name, parse in PARSERS.items()
-        ]
+    fails_to_parse = first_match(
+        (F.col("column_name") == name, parse(value).isNull()) for name, parse in PARSERS.items()
     )
     return values.groupBy("source", "column_name").agg(
         F.sum(rows).alias("row_count"),

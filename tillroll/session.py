@@ -24,6 +24,8 @@ DEFAULT_SETTINGS = {
     # are what a task can search for repeats without spilling.
     "spark.sql.files.openCostInBytes": "1m",
     "spark.sql.files.maxPartitionBytes": "32m",
+    # The small first-level hash map of an aggregation only costs time when most keys are distinct.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
 }
 
 

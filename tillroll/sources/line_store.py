@@ -8,8 +8,14 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import year_and_month
 from tillroll.functions.money import MONEY_TYPE
 from tillroll.functions.parsing import PRICE_TYPE
-from tillroll.operators.lookup import Lookup, join_nulls_equal
-from tillroll.sources.folders import MARK_SUCCESS, hadoop_path, materialize, own_staging
+from tillroll.operators.lookup import BYTES_PER_FIELD, fits_broadcast, join_nulls_equal
+from tillroll.sources.folders import (
+    MARK_SUCCESS,
+    hadoop_path,
+    materialize,
+    materialize_with,
+    own_staging,
+)
 from tillroll.sources.schema import LINE_COLUMNS
 
 CLEAN_LINE_SCHEMA = f"""
@@ -46,12 +52,16 @@ class LineStore:
     def unseen(self, lines: DataFrame) -> DataFrame:
         """Those of the clean ``lines`` that equal no stored line, fixed in a work table.
 
-        An anti join against the store would shuffle the store. Searching the store for the
-        arrivals only scans it as long as they are few, and leaves a small anti join.
+        As long as the hashes of the arrivals can be broadcast, only the stored lines with such a
+        hash are shuffled for the comparison. Both sides hold each line once, so it has no hot key.
         """
-        arrivals = Lookup(lines, LINE_COLUMNS)
-        replayed = arrivals.matching(self.read_months_of(arrivals.table).select(*LINE_COLUMNS))
-        return materialize(join_nulls_equal(arrivals.table, replayed, LINE_COLUMNS, "left_anti"))
+        arrivals, measured = materialize_with(lines, rows=F.count("*"))
+        stored = self.read_months_of(arrivals).select(*LINE_COLUMNS)
+        if fits_broadcast(self.spark, measured["rows"] * BYTES_PER_FIELD):
+            line_hash = F.xxhash64(*LINE_COLUMNS)
+            hashes = F.broadcast(arrivals.select(line_hash.alias("arrived")))
+            stored = stored.join(hashes, line_hash == F.col("arrived"), "left_semi")
+        return materialize(join_nulls_equal(arrivals, stored, LINE_COLUMNS, "left_anti"))
 
     def replace(self, lines: DataFrame) -> None:
         """Make the clean ``lines`` the whole content."""

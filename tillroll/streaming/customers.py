@@ -10,7 +10,7 @@ from tillroll.sources.folders import output_folder, watching
 from tillroll.sources.schema import LINE_COLUMNS, RAW_LINE_SCHEMA
 from tillroll.sources.tables import stream_feed, stream_history
 from tillroll.sources.versioned import VersionedTable
-from tillroll.streaming.running import DRAIN, LARGE_STATE, LIVE, Pace, for_each_batch
+from tillroll.streaming.running import BULK_STATE, DRAIN, LARGE_STATE, LIVE, Pace, for_each_batch
 
 COLUMNS = f"customer_id string, last_purchase timestamp, frequency bigint, monetary {MONEY_TYPE}"
 ORDER = ["customer_id", "invoice_no"]
@@ -33,19 +33,17 @@ def track_customers(
     """
     spark = feed.sparkSession
     table = customer_table(spark, job_dir)
-
-    def follow(arrivals: DataFrame, at: Pace) -> None:
-        totals = _running_totals(history.unionByName(arrivals.select(*LINE_COLUMNS)))
-        for_each_batch(totals, "update", table.upsert, job_dir, at, LARGE_STATE)
-
     if table.next_version() == 0:
         # A checkpoint fixes the number of sources, so an empty one holds the feed's place.
-        follow(watching(spark).schema(RAW_LINE_SCHEMA).parquet(f"{job_dir}/no_feed/*"), DRAIN)
-    follow(feed, pace)
+        no_feed = watching(spark).schema(RAW_LINE_SCHEMA).parquet(f"{job_dir}/no_feed/*")
+        start = _running_totals(history, no_feed)
+        for_each_batch(start, "update", table.upsert, job_dir, DRAIN, BULK_STATE)
+    totals = _running_totals(history, feed)
+    for_each_batch(totals, "update", table.upsert, job_dir, pace, LARGE_STATE)
     return as_doubles(table.read())
 
 
-def _running_totals(raw: DataFrame) -> DataFrame:
+def _running_totals(history: DataFrame, feed: DataFrame) -> DataFrame:
     """A stream cannot count distinct orders, so every line also enters as its bare order.
 
     Removing repeats then lets each line and each order through once, and plain sums do the rest.
@@ -53,7 +51,7 @@ def _running_totals(raw: DataFrame) -> DataFrame:
     is_line = F.col("is_line")
     details = {name: F.when(is_line, F.col(name)) for name in LINE_COLUMNS if name not in ORDER}
     lines_and_orders = (
-        accepted_lines(raw)
+        accepted_lines(history.unionByName(feed.select(*LINE_COLUMNS)))
         .withColumn("is_line", F.explode(F.lit([True, False])))
         .withColumns(details)
     )

@@ -16,13 +16,18 @@ OnPublish = Callable[[DataFrame], None]
 SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
 
 # For state that grows with the data: on disk instead of the heap, checkpointed by its changes.
+ROCKSDB = "spark.sql.streaming.stateStore.rocksdb"
 LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{ROCKSDB}.changelogCheckpointing.enabled": "true",
+    f"{ROCKSDB}.trackTotalNumberOfRows": "false",
 }
 
+# For filling such a state in one go, which the next start should load instead of replaying it.
+BULK_STATE = {**LARGE_STATE, f"{ROCKSDB}.changelogCheckpointing.enabled": "false"}
+
 
 @dataclass(frozen=True)
 class Pace:
