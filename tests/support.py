@@ -155,7 +155,7 @@ def ordered_rows(result):
 
 
 def rows(result):
-    """The rows of a result or a list of tuples, in an order that doesn't depend on the given one."""
+    """The rows of a result or a list of tuples, sorted with nulls last."""
     listed = result if isinstance(result, list) else ordered_rows(result)
     return sorted(listed, key=lambda row: [(value is None, value) for value in row])
 

@@ -34,7 +34,7 @@ LINES = [*KEPT, *REPEATS, *REJECTED]
 def test_a_clean_line_is_typed_and_priced_exactly(spark):
     cleaned = clean_lines(raw_frame(spark, [Line(quantity="3", unit_price="0,335")]))
     moment, price, total = datetime(2024, 3, 15, 10, 30), Decimal("0.335"), Decimal("1.01")
-    assert rows(cleaned) == [("1000", "300001", "TEAL MUG", 3, moment, price, "7", "Brevonia", total)]
+    assert rows(cleaned) == [(*Line(quantity=3, invoice_date=moment, unit_price=price), total)]
 
 
 def test_rejects_and_repeats_add_nothing(spark):

@@ -34,8 +34,10 @@ def test_quantity(check):
 
 
 def test_price(check):
-    readable = {"2,40": "2.4", " 2.4 ": "2.4", ",5": ".5", "5,": "5", "-1": "-1", "4,20E-02": ".042"}
-    unreadable = ["", ",", "NaN", "Infinity", "1.180,00", "£2", "2d", "0x1p3", "1e99", "1e-99999999"]
+    readable = {"2,40": "2.4", " 2.4 ": "2.4", ",5": ".5", "5,": "5", "-1": "-1"}
+    readable["4,20E-02"] = ".042"
+    unreadable = ["", ",", "NaN", "Infinity", "1.180,00", "£2", "2d", "0x1p3"]
+    unreadable += ["1e99", "1e-99999999"]
     expected = {text: Decimal(value) for text, value in readable.items()}
     check(parse_price, expected | dict.fromkeys([None, *unreadable]))
 

@@ -95,7 +95,9 @@ class TestUpkeep:
 
         return run
 
-    def test_a_merge_can_be_resumed_and_repeated(self, spark, awkward_dir, tmp_path, run_with_a_stop):
+    def test_a_merge_can_be_resumed_and_repeated(
+        self, spark, awkward_dir, tmp_path, run_with_a_stop
+    ):
         expected = query_shop(awkward_dir, sql_statement("merge_feed_into_history"))
         assert_same_result(run_with_a_stop(run_merge_feed_into_history), expected)
         files = set(tmp_path.rglob("*.parquet"))
@@ -141,7 +143,8 @@ class TestCommandLine:
         assert "|2024|3|4|4|1|2000.00|" in printed.replace(" ", "")
 
     def test_a_report_is_shown_and_stored(self, spark, call, awkward_dir, tmp_path):
-        assert "raw_lines" in call(f"report cleaning_funnel --tables {awkward_dir} --output {tmp_path}")
+        printed = call(f"report cleaning_funnel --tables {awkward_dir} --output {tmp_path}")
+        assert "raw_lines" in printed
         assert spark.read.parquet(f"{tmp_path}/cleaning_funnel").count() == 1
 
     def test_conflicting_modes_are_refused(self, call):

@@ -115,8 +115,8 @@ class TestLookup:
 
 def test_as_of_join_finds_the_latest_and_then_greatest_event(spark, as_if_large):
     rng = random.Random(1)
-    keys, times = ["hot"] * 5 + ["a", "b", None], [None, *range(30)]
-    events = [(rng.choice(keys), rng.choice(times), rng.choice([None, "x", "y"])) for _ in range(90)]
+    keys, times, tags = ["hot"] * 5 + ["a", "b", None], [None, *range(30)], [None, "x", "y"]
+    events = [(rng.choice(keys), rng.choice(times), rng.choice(tags)) for _ in range(90)]
     asks = [(rng.choice([*keys, "new"]), rng.choice(times)) for _ in range(200)]
 
     def match(key, time):
@@ -127,7 +127,8 @@ def test_as_of_join_finds_the_latest_and_then_greatest_event(spark, as_if_large)
         ]
         return max(earlier, key=lambda event: (event[0], event[1] or ""), default=(None, None))
 
-    joined = join_as_of(frame(spark, "key at", asks), frame(spark, "key at tag", events), ["key"], "at")
+    asking, happened = frame(spark, "key at", asks), frame(spark, "key at tag", events)
+    joined = join_as_of(asking, happened, ["key"], "at")
     actual = joined.select("key", "at", F.col("match.at").alias("matched_at"), "match.tag")
     assert rows(actual) == rows([(*ask, *match(*ask)) for ask in asks])
 

@@ -61,7 +61,7 @@ def run_without_broadcasts(shop, event_log):
 
 @pytest.fixture(scope="module")
 def largest_tasks(tmp_path_factory):
-    """Per report, the most shuffled rows that one task got; the event log needs its own session."""
+    """Per report, the most shuffled rows that one task got, from a session's event log."""
     shop, event_log = tmp_path_factory.mktemp("skewed"), tmp_path_factory.mktemp("events")
     for part in range(FILES):
         lines = [skewed_line(part * LINES // FILES + at) for at in range(LINES // FILES)]

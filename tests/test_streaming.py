@@ -99,7 +99,9 @@ def test_the_whole_country_table_is_published_after_every_batch(spark, shop, tmp
     deliver_the_rest(shop)
     published = []
     feed = stream_feed(spark, shop, files_per_batch=1)
-    totals = track_revenue_by_country(feed, str(tmp_path), DRAIN, lambda t: published.append(rows(t)))
+    totals = track_revenue_by_country(
+        feed, str(tmp_path), DRAIN, on_publish=lambda table: published.append(rows(table))
+    )
     assert_same_result(totals, query_shop(shop, sql_statement("stream_revenue_by_country")))
     assert len(published) == 2 and published[0] != published[1] == rows(totals)
 

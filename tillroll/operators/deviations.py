@@ -21,7 +21,9 @@ def with_deviations(table: DataFrame, key: str, measures: Sequence[str]) -> Data
     count and two sums, so groups of any size cost the same. ``table`` is read twice.
     """
     sums = [
-        F.sum(F.col(name) ** power).alias(f"{name}_{power}") for name in measures for power in (1, 2)
+        F.sum(F.col(name) ** power).alias(f"{name}_{power}")
+        for name in measures
+        for power in (1, 2)
     ]
     norms = Lookup(table.groupBy(key).agg(F.count("*").alias("rows"), *sums), [key])
     overall = norms.table.agg(*[_overall(name).alias(name) for name in measures]).first()

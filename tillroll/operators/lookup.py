@@ -1,7 +1,6 @@
 """Many-to-one joins in which one key may hold a large share of the rows."""
 
 from collections.abc import Sequence
-from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,8 +35,7 @@ class Lookup:
     """A table with one row per key, computed once and measured, ready to be joined to many rows.
 
     It is broadcast if its decoded size is within ``spark.tillroll.broadcastBytes``. Beyond that
-    both sides are shuffled, and the keys that hold more than one task's share of the rows are
-    salted. Null is a key like any other.
+    both sides are shuffled, and the keys with many rows are salted. Null is a key like any other.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
@@ -67,20 +65,16 @@ class Lookup:
         """Into how many parts to split a row's key.
 
         Rows are counted per hash bucket of their key, so a fixed number of counts is collected
-        however many keys there are. A bucket with more than one task's share is split into parts
-        of an average bucket's size.
+        however many keys there are. The keys of a bucket with n times the average get n parts.
         """
         tasks = shuffle_partitions(rows.sparkSession)
         buckets = tasks * BUCKETS_PER_TASK
         bucket = F.pmod(F.xxhash64(*self.keys), F.lit(buckets)).cast("int")
         sizes = dict(rows.groupBy(bucket).count().collect())
-        total = sum(sizes.values())
-        shares = {at: size / total for at, size in sizes.items()}
-        hot = {at: ceil(share * buckets) for at, share in shares.items() if share * tasks > 1}
-        if not hot:
-            return F.lit(1)
-        salts = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
-        return F.coalesce(F.try_element_at(salts, bucket), F.lit(1))
+        average = max(sum(sizes.values()) / buckets, 1)
+        parts = [max(round(sizes.get(at, 0) / average), 1) for at in range(buckets)]
+        # As text the list reaches Spark in one call, and is folded into a constant array there.
+        return F.split(F.lit(",".join(map(str, parts))), ",").cast("array<int>")[bucket]
 
 
 def _row_bytes(schema: StructType) -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.lookup import Lookup
+from tillroll.session import shuffle_partitions
 from tillroll.sources.folders import materialize
 
 Order = Sequence[Column | str]
@@ -61,7 +62,14 @@ def with_running_totals(
     running = {
         f"running_{name}": F.col(f"running_{name}") + F.sum(name).over(so_far) for name in measures
     }
-    return Lookup(offsets, [*within, "_slice"]).attach(rows).withColumns(running).drop("_slice")
+    return (
+        Lookup(offsets, [*within, "_slice"])
+        .attach(rows)
+        # Hashing the slice numbers would give some tasks several slices and others none.
+        .repartitionById(shuffle_partitions(frame.sparkSession), "_slice")
+        .withColumns(running)
+        .drop("_slice")
+    )
 
 
 def tile(tiles: int) -> Column:

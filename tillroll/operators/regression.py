@@ -23,7 +23,7 @@ def fit_linear(
     weight: Column | None = None,
     intercept: bool = True,
 ) -> Column:
-    """The least-squares estimate of ``target``, or ``untrained`` if there is too little to learn."""
+    """The least-squares estimate of ``target``, or ``untrained`` with too little to learn."""
     estimator = GeneralizedLinearRegression(family="gaussian", fitIntercept=intercept)
     estimate = _fit(estimator, examples, features, target, weight)
     return untrained if estimate is None else estimate

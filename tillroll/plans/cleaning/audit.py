@@ -29,7 +29,9 @@ class CleanExport(NamedTuple):
     counts: dict[str, int]
 
 
-def clean_export(spark: SparkSession, path: str, csv_format: CsvFormat = FEED_FORMAT) -> CleanExport:
+def clean_export(
+    spark: SparkSession, path: str, csv_format: CsvFormat = FEED_FORMAT
+) -> CleanExport:
     """Load a CSV export, clean it and report its row counts, all in one pass over the files."""
     tally = with_total_price(_tally(read_csv_lines(spark, path, csv_format)))
     stored, counts = materialize_with(tally, **_funnel_counts())
@@ -66,7 +68,8 @@ def duplicate_lines(raw: DataFrame) -> DataFrame:
 def _tally(raw: DataFrame) -> DataFrame:
     """Each clean line with its number of ``copies``, and one blank row per rejection ``reason``."""
     reason = rejection_reason(F.col("quantity"), F.col("unit_price"))
-    if_accepted = [F.when(F.col("reason").isNull(), F.col(name)).alias(name) for name in LINE_COLUMNS]
+    accepted = F.col("reason").isNull()
+    if_accepted = [F.when(accepted, F.col(name)).alias(name) for name in LINE_COLUMNS]
     return (
         parse_lines(raw)
         .withColumn("reason", reason)

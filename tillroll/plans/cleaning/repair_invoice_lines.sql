@@ -37,8 +37,8 @@ repairs AS (
         raw,
         if(description IS NULL, usual_name, NULL) AS new_description,
         if(try_cast(bare_quantity AS INTEGER) IS NULL, NULL, bare_quantity) AS new_quantity,
-        if(invoice_date IS NULL, strftime(coalesce(other_date, agreed_date), '%d/%m/%Y %H:%M'), NULL)
-            AS new_date,
+        if(invoice_date IS NULL,
+            strftime(coalesce(other_date, agreed_date), '%d/%m/%Y %H:%M'), NULL) AS new_date,
         if(unit_price IS NULL AND isfinite(try_cast(replace(bare_price, ',', '.') AS DOUBLE)),
             bare_price, NULL) AS new_price,
         if(customer_id IS NULL, agreed_customer, NULL) AS new_customer,

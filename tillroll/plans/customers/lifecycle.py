@@ -38,8 +38,9 @@ def cohort_retention(lines: DataFrame) -> DataFrame:
 
 
 def customer_flow_by_month(lines: DataFrame) -> DataFrame:
-    """Every month's new, retained, won-back and lapsed customers, and new against repeat revenue."""
-    month_before = F.lag("month_start").over(Window.partitionBy("customer_id").orderBy("month_start"))
+    """Every month's new, retained, won-back and lapsed customers, and new and repeat revenue."""
+    own_months = Window.partitionBy("customer_id").orderBy("month_start")
+    month_before = F.lag("month_start").over(own_months)
     gap = F.col("months_away")
     monthly = materialize(
         _customer_months(lines)

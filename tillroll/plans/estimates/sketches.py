@@ -58,11 +58,12 @@ def approx_rfm_scores(lines: DataFrame) -> DataFrame:
     """
     customers = as_doubles(rfm_measures(lines))
     shares = [quartile / QUARTILES for quartile in range(1, QUARTILES)]
-    thresholds = customers.agg(*[_quantiles(F.col(of), shares).alias(of) for of in MEASURES]).first()
+    quartiles = [_quantiles(F.col(measure), shares).alias(measure) for measure in MEASURES]
+    thresholds = customers.agg(*quartiles).first()
 
     def thresholds_below(measure: str) -> Column:
-        passed = [F.when(F.col(measure) > limit, 1).otherwise(0) for limit in thresholds[measure] or []]
-        return sum(passed, F.lit(0))
+        limits = thresholds[measure] or []
+        return sum((F.when(F.col(measure) > limit, 1).otherwise(0) for limit in limits), F.lit(0))
 
     scores = {
         "r_score": QUARTILES - thresholds_below("recency"),

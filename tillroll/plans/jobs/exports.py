@@ -23,7 +23,7 @@ def send_sample_chunks(
     lines: int = CHUNK_LINES,
     csv_format: CsvFormat = FEED_FORMAT,
 ) -> None:
-    """Draw chunks of lines with replacement, and add them to a watched folder one file at a time."""
+    """Draw chunks of lines with replacement, and add them to a watched folder file by file."""
     drawn = materialize(independent_samples(raw, chunks, lines, seed))
     for number in range(1, chunks + 1):
         if number > 1:

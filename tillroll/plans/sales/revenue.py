@@ -46,8 +46,10 @@ def revenue_by_weekday(lines: DataFrame) -> DataFrame:
 
 def revenue_by_country(lines: DataFrame, n: int = 15) -> DataFrame:
     """The ``n`` countries with most revenue, with their distinct customers and orders."""
+    # Two distinct counts triple their input, so they get orders instead of lines.
     countries = (
-        _order_parts(lines, "country")
+        lines.groupBy("country", "customer_id", "invoice_no")
+        .agg(F.sum("total_price").alias("revenue"))
         .groupBy("country")
         .agg(
             F.sum("revenue").alias("revenue"),
@@ -84,11 +86,6 @@ def revenue_cube(lines: DataFrame) -> DataFrame:
     )
 
 
-def _order_parts(lines: DataFrame, *by: str) -> DataFrame:
-    """Two distinct counts triple their input, so they get orders instead of lines."""
-    return lines.groupBy(*by, "customer_id", "invoice_no").agg(F.sum("total_price").alias("revenue"))
-
-
 def run_monthly_revenue(
     spark: SparkSession, data_dir: str, output_root: str | None = None
 ) -> DataFrame:

@@ -12,6 +12,11 @@ from tillroll.sources.tables import stream_feed
 from tillroll.sources.versioned import VersionedTable
 from tillroll.streaming.running import DRAIN, LARGE_STATE, LIVE, Pace, for_each_batch
 
+TOP_COLUMNS = f"""
+    stock_code string, description string, revenue {MONEY_TYPE}, quantity bigint, pos int
+"""
+FREQUENT_COLUMNS = "stock_code string, estimated_lines bigint, total_lines bigint"
+
 # The sketch overstates a code by at most 0.022% of all lines and never understates it. Reporting
 # from 0.15% thus finds every code on 0.2% of the lines and none on fewer than 0.1%.
 TRACKED_CODES = 10_000
@@ -21,14 +26,12 @@ MAX_REPORTED = 1_000
 
 def top_products_table(spark: SparkSession, job_dir: str) -> VersionedTable:
     """The table that ``track_top_products`` publishes."""
-    columns = f"stock_code string, description string, revenue {MONEY_TYPE}, quantity bigint, pos int"
-    return VersionedTable(spark, f"{job_dir}/table", columns)
+    return VersionedTable(spark, f"{job_dir}/table", TOP_COLUMNS)
 
 
 def frequent_products_table(spark: SparkSession, job_dir: str) -> VersionedTable:
     """The table that ``track_frequent_products`` publishes."""
-    columns = "stock_code string, estimated_lines bigint, total_lines bigint"
-    return VersionedTable(spark, f"{job_dir}/table", columns)
+    return VersionedTable(spark, f"{job_dir}/table", FREQUENT_COLUMNS)
 
 
 def track_top_products(feed: DataFrame, job_dir: str, pace: Pace = LIVE, n: int = 10) -> DataFrame:
