@@ -2,6 +2,7 @@
 
 from datetime import date, datetime
 from decimal import Decimal
+from itertools import product
 
 import pyarrow as pa
 import pytest
@@ -55,6 +56,21 @@ def test_moment(check):
     check(parse_moment, readable | dict.fromkeys([None, "", *impossible, *other_layouts]))
 
 
+def test_a_moment_is_readable_exactly_if_the_calendar_has_it(check):
+    def real(*fields):
+        try:
+            return datetime(*fields)
+        except ValueError:
+            return None
+
+    years, times = (0, 1, 1900, 2000, 2023, 2024, 9999), ((0, 0), (23, 59), (12, 60), (29, 0))
+    expected = {
+        f"{day:02}/{month:02}/{year:04} {hour:02}:{minute:02}": real(year, month, day, hour, minute)
+        for year, month, day, (hour, minute) in product(years, range(14), range(33), times)
+    }
+    check(parse_moment, expected)
+
+
 def test_only_a_leading_capital_c_cancels(check):
     check(is_cancellation, {"C1": True, "C": True, "c1": False, " C1": False, None: False})
 

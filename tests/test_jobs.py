@@ -134,7 +134,8 @@ class TestCommandLine:
         folders = f"--export {export} --watch {tmp_path}/watched"
         call(f"send {folders} --chunks 2 --lines 3 --interval 0")
         assert len(list(tmp_path.glob("watched/*.csv"))) == 2
-        printed = call(f"run {folders} --output {tmp_path}/out --drain")
+        printed = call(f"run {folders} --output {tmp_path}/out --drain --save-charts")
+        assert "chart_feeds" in names_in(tmp_path / "out")
         assert "£2,000.00" in printed
         assert "|Côte|3000.0|6|" in printed.replace(" ", "")
 

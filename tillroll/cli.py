@@ -38,6 +38,13 @@ def build_parser() -> argparse.ArgumentParser:
     shown.add_argument("--rows", type=int, default=30, help="rows to print of each table")
     encoded = argparse.ArgumentParser(add_help=False)
     encoded.add_argument("--encoding", default=FEED_FORMAT.encoding, help="of the CSV files")
+    timed = argparse.ArgumentParser(add_help=False)
+    timed.add_argument(
+        "--interval", type=float, default=LIVE.interval_seconds, help="seconds between batches"
+    )
+    timed.add_argument(
+        "--time-limit", type=float, default=LIVE.time_limit_seconds, help="in seconds, 0 for none"
+    )
 
     parser = argparse.ArgumentParser(prog="tillroll", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -49,16 +56,16 @@ def build_parser() -> argparse.ArgumentParser:
         added.set_defaults(command=command)
         return added
 
-    run = add_command("run", _run, shown, encoded)
+    run = add_command("run", _run, shown, encoded, timed)
     run.add_argument("--export", help="CSV file or folder with the history")
     run.add_argument("--watch", help="folder in which the feed's CSV files arrive")
     run.add_argument("--output", required=True, help="folder for the results")
     mode = run.add_mutually_exclusive_group()
     mode.add_argument("--analysis-only", action="store_true", help="skip the stream")
     mode.add_argument("--streaming-only", action="store_true", help="skip the batch")
-    run.add_argument("--no-charts", action="store_true", help="skip the chart series")
-    run.add_argument("--interval", type=float, default=LIVE.interval_seconds, help="in seconds")
-    run.add_argument("--time-limit", type=float, default=LIVE.time_limit_seconds, help="0 for none")
+    charts = run.add_mutually_exclusive_group()
+    charts.add_argument("--no-charts", action="store_true", help="skip the chart series")
+    charts.add_argument("--save-charts", action="store_true", help="publish them as chart_feeds")
     run.add_argument("--drain", action="store_true", help="stream the files present, then stop")
 
     send = add_command("send", _send, encoded)
@@ -78,12 +85,14 @@ def build_parser() -> argparse.ArgumentParser:
         "report",
         _report,
         shown,
+        timed,
         epilog="\n".join(listing),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     report.add_argument("name", choices=reports(), metavar="NAME", help="one of those below")
     report.add_argument("--tables", required=True, help="folder with the shop's Parquet tables")
     report.add_argument("--output", help="folder for what the report publishes, and its result")
+    report.add_argument("--live", action="store_true", help="let a stream wait for new files")
     return parser
 
 
@@ -97,9 +106,9 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
         analysis_only=arguments.analysis_only,
         streaming_only=arguments.streaming_only,
         charts=not arguments.no_charts,
-        pace=DRAIN if arguments.drain else Pace(arguments.interval, arguments.time_limit or None),
+        pace=DRAIN if arguments.drain else _live_pace(arguments),
         csv_format=CsvFormat(arguments.encoding),
-        on_batch_done=partial(_show_batch, arguments.rows),
+        on_batch_done=partial(_hand_out_batch, arguments),
         on_publish=partial(_show, arguments.rows, "live_revenue_by_country"),
     )
 
@@ -127,15 +136,23 @@ def _ingest(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def _report(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run one report over the shop's tables."""
     run = reports()[arguments.name]
-    publishes = "output_root" in inspect.signature(run).parameters
-    result = run(spark, arguments.tables, *([arguments.output] if publishes else []))
-    if arguments.output and not publishes:
+    pace = _live_pace(arguments) if arguments.live else DRAIN
+    offered = {"output_root": arguments.output, "pace": pace}
+    options = {name: offered[name] for name in inspect.signature(run).parameters if name in offered}
+    result = run(spark, arguments.tables, **options)
+    if arguments.output and "output_root" not in options:
         result = publish(result, arguments.output, arguments.name)
     _show(arguments.rows, arguments.name, result)
 
 
-def _show_batch(rows: int, results: BatchResults) -> None:
-    preview = as_doubles(results.export.lines)
+def _live_pace(arguments: argparse.Namespace) -> Pace:
+    return Pace(arguments.interval, arguments.time_limit or None)
+
+
+def _hand_out_batch(arguments: argparse.Namespace, results: BatchResults) -> None:
+    if arguments.save_charts:
+        publish(results.charts, arguments.output, "chart_feeds")
+    rows, preview = arguments.rows, as_doubles(results.export.lines)
     _show(min(rows, 5), "clean_lines", preview)
     preview.printSchema()
     _show(rows, "kpi_report", kpi_report(results.reports["global_kpis"]))

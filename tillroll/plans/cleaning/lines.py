@@ -12,6 +12,8 @@ amount rounded per line    yes    no
 =========================  =====  ======
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,18 +32,22 @@ from tillroll.sources.tables import read_history
 
 def parse_lines(raw: DataFrame, dates: bool = True) -> DataFrame:
     """Give raw lines their types, dropping nothing; ``dates=False`` leaves the date as text."""
-    parsers = {name: parse for name, parse in PARSERS.items() if dates or name != "invoice_date"}
-    texts = [name for name in LINE_COLUMNS if name not in parsers]
-    typed = F.struct(*[parse(F.col(name)).alias(name) for name, parse in parsers.items()])
-    # Catalyst copies a projected expression into every filter on it. Emitting the typed values
-    # through a generator makes sure that each field is parsed once.
+    parsed = tuple(name for name in PARSERS if dates or name != "invoice_date")
+    texts = [name for name in LINE_COLUMNS if name not in parsed]
     return (
-        raw.select(*[name for name in raw.columns if name not in parsers], F.inline(F.array(typed)))
+        raw.select(*[name for name in raw.columns if name not in parsed], _parsed_once(parsed))
         .withColumns({name: empty_to_null(F.col(name)) for name in texts})
         .select(*raw.columns)
     )
 
 
+@cache
+def _parsed_once(fields: tuple[str, ...]) -> Column:
+    """The typed fields, from a generator: Catalyst would copy a projection into every filter."""
+    typed = F.struct(*[PARSERS[name](F.col(name)).alias(name) for name in fields])
+    return F.inline(F.array(typed))
+
+
 def is_complete() -> Column:
     """Whether a raw or parsed line names its customer and its product."""
     return (F.col("customer_id") != "") & (F.col("description") != "")

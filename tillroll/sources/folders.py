@@ -18,6 +18,7 @@ from pyspark.sql.streaming import DataStreamReader
 from tillroll.functions.money import as_doubles
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+BYTES_PER_BATCH = 256 * 1024**3
 
 # A write option for tables that go by the ``_SUCCESS`` file, which some clusters switch off.
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
@@ -109,9 +110,14 @@ def publish(result: DataFrame, output_root: str | None, name: str) -> DataFrame:
 
 
 def watching(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
-    """A stream reader that skips no file; by default Spark ignores those dated a week back."""
+    """A stream reader that skips no file, and works a backlog off in batches of a bounded size.
+
+    By default Spark ignores files that are dated a week back, and takes all others at once.
+    """
     reader = spark.readStream.option("maxFileAge", "36500d")
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
 
 
 def _remove_at_exit(spark: SparkSession, own_folder: str) -> None:

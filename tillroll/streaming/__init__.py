@@ -3,6 +3,7 @@
 A job takes a stream of raw lines and a ``job_dir``, in which it keeps both its checkpoint and the
 table that it publishes. Started again with the same folder it resumes, and neither loses a line
 nor counts one twice. It returns the published table once its ``Pace`` says to stop.
+``run_<name>(spark, data_dir)`` points a job at the shop's tables, by default until they are read.
 
 No job sets a watermark: lines arrive months late and must still count.
 """

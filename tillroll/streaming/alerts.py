@@ -39,9 +39,9 @@ def track_price_alerts(
 
 
 def run_stream_price_alerts(
-    spark: SparkSession, data_dir: str, output_root: str | None = None
+    spark: SparkSession, data_dir: str, output_root: str | None = None, pace: Pace = DRAIN
 ) -> DataFrame:
     """Stream the feed table into a list of lines priced far from the history's usual prices."""
     medians = median_prices(clean_history(spark, data_dir))
     job_dir = output_folder(spark, output_root, "live_price_alerts")
-    return track_price_alerts(stream_feed(spark, data_dir), medians, job_dir, DRAIN)
+    return track_price_alerts(stream_feed(spark, data_dir), medians, job_dir, pace)

@@ -17,7 +17,7 @@ ORDER = ["customer_id", "invoice_no"]
 
 
 def customer_table(spark: SparkSession, job_dir: str) -> VersionedTable:
-    """The table that ``track_customers`` publishes. Version 0 is the history."""
+    """The table that ``track_customers`` publishes; it begins with the history alone."""
     return VersionedTable(spark, f"{job_dir}/table", COLUMNS, ["customer_id"])
 
 
@@ -67,9 +67,9 @@ def _running_totals(history: DataFrame, feed: DataFrame) -> DataFrame:
 
 
 def run_stream_customer_upsert(
-    spark: SparkSession, data_dir: str, output_root: str | None = None
+    spark: SparkSession, data_dir: str, output_root: str | None = None, pace: Pace = DRAIN
 ) -> DataFrame:
     """Start a customer table from the history and stream the feed table into it."""
     job_dir = output_folder(spark, output_root, "live_customers")
     feed, history = stream_feed(spark, data_dir), stream_history(spark, data_dir)
-    return track_customers(feed, history, job_dir, DRAIN)
+    return track_customers(feed, history, job_dir, pace)

@@ -43,8 +43,8 @@ def track_feed_health(feed: DataFrame, job_dir: str, pace: Pace = LIVE) -> DataF
 
 
 def run_stream_feed_health(
-    spark: SparkSession, data_dir: str, output_root: str | None = None
+    spark: SparkSession, data_dir: str, output_root: str | None = None, pace: Pace = DRAIN
 ) -> DataFrame:
     """Stream the feed table into hourly counts of volume, rejects and lateness."""
     job_dir = output_folder(spark, output_root, "live_feed_health")
-    return track_feed_health(stream_feed(spark, data_dir), job_dir, DRAIN)
+    return track_feed_health(stream_feed(spark, data_dir), job_dir, pace)

@@ -26,24 +26,24 @@ def land_clean_lines(feed: DataFrame, job_dir: str, pace: Pace = LIVE) -> DataFr
 
 
 def run_stream_scan_csv(
-    spark: SparkSession, data_dir: str, output_root: str | None = None
+    spark: SparkSession, data_dir: str, output_root: str | None = None, pace: Pace = DRAIN
 ) -> DataFrame:
     """Stream the table of delivered files into a landing folder of raw lines."""
     job_dir = output_folder(spark, output_root, "landed_files")
-    return land_files(stream_deliveries(spark, data_dir), job_dir, DRAIN)
+    return land_files(stream_deliveries(spark, data_dir), job_dir, pace)
 
 
 def run_stream_valid_lines(
-    spark: SparkSession, data_dir: str, output_root: str | None = None
+    spark: SparkSession, data_dir: str, output_root: str | None = None, pace: Pace = DRAIN
 ) -> DataFrame:
     """Stream the feed table into a folder of the lines that the live figures count."""
     job_dir = output_folder(spark, output_root, "landed_valid_lines")
-    return land_valid_lines(stream_feed(spark, data_dir).drop("arrived_at"), job_dir, DRAIN)
+    return land_valid_lines(stream_feed(spark, data_dir).drop("arrived_at"), job_dir, pace)
 
 
 def run_stream_clean_lines(
-    spark: SparkSession, data_dir: str, output_root: str | None = None
+    spark: SparkSession, data_dir: str, output_root: str | None = None, pace: Pace = DRAIN
 ) -> DataFrame:
     """Stream the feed table into a folder of distinct clean lines."""
     job_dir = output_folder(spark, output_root, "landed_clean_lines")
-    return land_clean_lines(stream_feed(spark, data_dir), job_dir, DRAIN)
+    return land_clean_lines(stream_feed(spark, data_dir), job_dir, pace)

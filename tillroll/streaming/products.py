@@ -80,16 +80,16 @@ def track_frequent_products(feed: DataFrame, job_dir: str, pace: Pace = LIVE) ->
 
 
 def run_stream_top_products(
-    spark: SparkSession, data_dir: str, output_root: str | None = None
+    spark: SparkSession, data_dir: str, output_root: str | None = None, pace: Pace = DRAIN
 ) -> DataFrame:
     """Stream the feed table into a list of its ten best-earning products."""
     job_dir = output_folder(spark, output_root, "live_top_products")
-    return track_top_products(stream_feed(spark, data_dir), job_dir, DRAIN)
+    return track_top_products(stream_feed(spark, data_dir), job_dir, pace)
 
 
 def run_approx_frequent_products(
-    spark: SparkSession, data_dir: str, output_root: str | None = None
+    spark: SparkSession, data_dir: str, output_root: str | None = None, pace: Pace = DRAIN
 ) -> DataFrame:
     """Stream the feed table into estimates for the stock codes on most of its lines."""
     job_dir = output_folder(spark, output_root, "live_frequent_products")
-    return track_frequent_products(stream_feed(spark, data_dir), job_dir, DRAIN)
+    return track_frequent_products(stream_feed(spark, data_dir), job_dir, pace)

@@ -106,17 +106,17 @@ def _totals() -> list[Column]:
 
 
 def run_stream_daily_revenue(
-    spark: SparkSession, data_dir: str, output_root: str | None = None
+    spark: SparkSession, data_dir: str, output_root: str | None = None, pace: Pace = DRAIN
 ) -> DataFrame:
     """Stream the feed table into revenue per invoice day and country."""
     job_dir = output_folder(spark, output_root, "live_daily_revenue")
-    return track_daily_revenue(stream_feed(spark, data_dir), job_dir, DRAIN)
+    return track_daily_revenue(stream_feed(spark, data_dir), job_dir, pace)
 
 
 def run_stream_revenue_by_segment(
-    spark: SparkSession, data_dir: str, output_root: str | None = None
+    spark: SparkSession, data_dir: str, output_root: str | None = None, pace: Pace = DRAIN
 ) -> DataFrame:
     """Stream the feed table into revenue per segment that the history gives each customer."""
     segments = materialize(rfm_segments(clean_history(spark, data_dir)))
     job_dir = output_folder(spark, output_root, "live_revenue_by_segment")
-    return track_revenue_by_segment(stream_feed(spark, data_dir), segments, job_dir, DRAIN)
+    return track_revenue_by_segment(stream_feed(spark, data_dir), segments, job_dir, pace)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -45,6 +46,8 @@ class Pace:
 LIVE = Pace()
 DRAIN = Pace(time_limit_seconds=None, drain=True)
 
+_starting = Lock()
+
 
 def for_each_batch(
     stream: DataFrame,
@@ -88,8 +91,8 @@ def _run(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{pace.interval_seconds} seconds")
-    # A stream takes its own copy of the settings when it starts.
-    with overridden(spark, settings):
+    # A stream takes its own copy of the settings when it starts; two must not mix theirs up.
+    with _starting, overridden(spark, settings):
         query = writer.option("checkpointLocation", f"{job_dir}/checkpoint").start()
     try:
         query.awaitTermination(pace.time_limit_seconds)
