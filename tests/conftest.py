@@ -4,8 +4,7 @@ import os
 
 import pytest
 
-from tests.support import TEST_SETTINGS, awkward_feed, awkward_history, write_shop
-from tillroll.operators.lookup import BROADCAST_SETTING
+from tests.support import AS_IF_LARGE, TEST_SETTINGS, awkward_feed, awkward_history, write_shop
 from tillroll.session import build_session, overridden
 
 
@@ -26,14 +25,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make small data take the paths of large data: many slices, no broadcasts, salted joins."""
-    settings = {
-        BROADCAST_SETTING: "0",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.shuffle.partitions": "3",
-    }
-    with overridden(spark, settings):
+    """Make small data take the paths of large data."""
+    with overridden(spark, AS_IF_LARGE):
         yield
 
 

@@ -10,6 +10,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from tillroll.operators.lookup import BROADCAST_SETTING
 from tillroll.sources.schema import LINE_COLUMNS
 
 LINE_FIELDS = [(name, pa.string()) for name in LINE_COLUMNS]
@@ -22,6 +23,13 @@ FILE_FIELDS = [
 ]
 FEED_START = datetime(2024, 12, 31, 21, 30)
 
+# Small data takes the paths of large data: many slices, no broadcasts, salted joins.
+AS_IF_LARGE = {
+    BROADCAST_SETTING: "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "3",
+}
 TEST_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     "spark.ui.showConsoleProgress": "false",
@@ -144,12 +152,19 @@ def query_shop(shop, sql):
         return connection.sql(sql).to_arrow_table()
 
 
+def plan_of(frame):
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def as_arrow(result):
+    return result if isinstance(result, pa.Table) else result.toArrow()
+
+
 def ordered_rows(result):
     """The rows of a DataFrame or an Arrow table as tuples, with moments as naive UTC."""
-    table = result if isinstance(result, pa.Table) else result.toArrow()
     columns = [
         column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column
-        for column in table.columns
+        for column in as_arrow(result).columns
     ]
     return list(zip(*[column.to_pylist() for column in columns]))
 
@@ -162,7 +177,8 @@ def rows(result):
 
 def assert_same_result(actual, expected):
     """Equal columns and rows. Doubles may differ in their last bits, far less than by a cent."""
-    assert actual.columns == expected.column_names
+    actual = as_arrow(actual)
+    assert actual.column_names == expected.column_names
     actual_rows, expected_rows = rows(actual), rows(expected)
     assert len(actual_rows) == len(expected_rows)
     for actual_row, expected_row in zip(actual_rows, expected_rows):

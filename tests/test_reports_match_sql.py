@@ -1,48 +1,63 @@
-"""Every report with a SQL file beside it returns what that SQL returns in DuckDB."""
+"""Every report runs without a cross join or row-wise Python, and agrees with the SQL beside it."""
+
+from concurrent.futures import ThreadPoolExecutor
+from operator import itemgetter
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tests.support import assert_same_result, query_shop
+from tests.support import AS_IF_LARGE, assert_same_result, plan_of, query_shop
 from tillroll.catalog import reports, sql_files, sql_statement
-
-STATED_IN_SQL = [name for name in reports() if name in sql_files()]
+from tillroll.session import overridden
+
+SHOPS = [
+    ("shop_dir", "small"),
+    ("awkward_dir", "small"),
+    ("awkward_dir", "as_if_large"),
+    ("empty_dir", "small"),
+]
+CASES = [
+    (name, shop, size)
+    for name in reports()
+    for shop, size in SHOPS
+    if name in sql_files() or shop == "empty_dir"
+]
 UNSCALABLE_OPERATORS = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"]
 
 
-def check(spark, name, shop):
-    assert_same_result(reports()[name](spark, shop), query_shop(shop, sql_statement(name)))
-
-
-@pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_sample_shop(spark, shop_dir, name):
-    check(spark, name, shop_dir)
-
+def with_checked_plan(frame):
+    plan = plan_of(frame)
+    assert [operator for operator in UNSCALABLE_OPERATORS if operator in plan] == []
+    return frame
 
-@pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_awkward_shop(spark, awkward_dir, name):
-    check(spark, name, awkward_dir)
 
-
-@pytest.fixture
-def explained_writes(monkeypatch):
-    """Print the plan of every frame that is written, work tables included."""
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """Start the selected cases a few at a time, since one small report leaves most cores idle."""
     really_create = DataFrameWriter.__init__
 
-    def explain_and_create(writer, frame):
-        frame.explain()
-        really_create(writer, frame)
-
-    monkeypatch.setattr(DataFrameWriter, "__init__", explain_and_create)
-
-
-@pytest.mark.parametrize("name", reports())
-def test_empty_shop_and_plans(spark, empty_dir, explained_writes, capsys, name):
-    result = reports()[name](spark, empty_dir)
-    result.explain()
-    plans = capsys.readouterr().out
-    assert [operator for operator in UNSCALABLE_OPERATORS if operator in plans] == []
-    if name in STATED_IN_SQL:
-        assert_same_result(result, query_shop(empty_dir, sql_statement(name)))
+    def check_and_create(writer, frame):
+        really_create(writer, with_checked_plan(frame))
+
+    def run(name, data_dir, size):
+        session = spark.newSession()
+        with overridden(session, AS_IF_LARGE if size == "as_if_large" else {}):
+            return with_checked_plan(reports()[name](session, data_dir)).toArrow()
+
+    selected = [item.callspec.params for item in request.session.items if item.path == request.path]
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
+        patch.setattr(DataFrameWriter, "__init__", check_and_create)
+        yield {
+            (name, shop, size): pool.submit(run, name, request.getfixturevalue(shop), size)
+            for name, shop, size in map(itemgetter("name", "shop", "size"), selected)
+        }
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("name", "shop", "size"), CASES)
+def test_report(results, request, name, shop, size):
+    result = results[name, shop, size].result()
+    if name in sql_files():
+        assert_same_result(result, query_shop(request.getfixturevalue(shop), sql_statement(name)))
     else:
-        assert result.collect() == []
+        assert result.num_rows == 0

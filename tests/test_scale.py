@@ -8,9 +8,18 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from tests.support import FEED_FIELDS, FEED_START, LINE_FIELDS, TEST_SETTINGS, Line, add_part, rows
+from tests.support import (
+    AS_IF_LARGE,
+    FEED_FIELDS,
+    FEED_START,
+    LINE_FIELDS,
+    TEST_SETTINGS,
+    Line,
+    add_part,
+    rows,
+)
 from tillroll.catalog import reports
-from tillroll.operators.lookup import BROADCAST_SETTING, Lookup
+from tillroll.operators.lookup import Lookup
 from tillroll.operators.ordering import with_position
 from tillroll.plans.cleaning.lines import clean_history
 from tillroll.plans.products.bestsellers import top_products_by_country
@@ -22,6 +31,7 @@ AT_RISK_FROM_SKEW = [
     "order_value_percentiles",
     "price_outlier_lines",
     "match_cancellations",
+    "unbacked_cancellations",
     "repair_invoice_lines",
     "product_identity_groups",
     "product_pair_affinity",
@@ -44,9 +54,7 @@ def skewed_line(number):
 def run_without_broadcasts(shop, event_log):
     settings = {
         **TEST_SETTINGS,
-        BROADCAST_SETTING: "0",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        **AS_IF_LARGE,
         "spark.sql.shuffle.partitions": "16",
         "spark.eventLog.enabled": "true",
         "spark.eventLog.dir": event_log,

@@ -1,4 +1,4 @@
-"""SQL's ``CASE``, built from a list of rules."""
+"""Choose one of several values per row, by rules or by number."""
 
 from collections.abc import Iterable
 from typing import Any
@@ -13,3 +13,11 @@ def first_match(rules: Iterable[tuple[Column, Any]], default: Any = None) -> Col
     for condition, value in rules:
         case = F.when(condition, value) if case is None else case.when(condition, value)
     return F.lit(default) if case is None else case.otherwise(default)
+
+
+def number_at(numbers: Iterable[int], index: Column) -> Column:
+    """The whole number at ``index``, counted from 0, in a list with an entry per task or bucket.
+
+    As text the list reaches Spark in one call instead of thousands, and becomes a constant there.
+    """
+    return F.split(F.lit(",".join(map(str, numbers))), ",").cast("array<bigint>")[index]

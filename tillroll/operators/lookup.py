@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType, StructType
 
+from tillroll.functions.choices import number_at
 from tillroll.session import shuffle_partitions
 from tillroll.sources.folders import materialize_with
 
@@ -46,20 +47,25 @@ class Lookup:
         self.row_count: int = measured["rows"]
         self.is_small = fits_broadcast(table.sparkSession, measured["size"] or 0)
 
-    def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """Add the table's other columns to ``rows``; ``how="left"`` keeps rows without a match."""
+    def attach(self, rows: DataFrame, how: str = "inner", repeats_matter: bool = True) -> DataFrame:
+        """Add the table's other columns to ``rows``; ``how="left"`` keeps rows without a match.
+
+        Unless ``repeats_matter``, equal rows are reduced to one if they have to be shuffled.
+        """
         if self.is_small:
             return join_nulls_equal(rows, F.broadcast(self.table), self.keys, how)
         salts = self._salts_per_key(rows)
+        if not repeats_matter:
+            rows = rows.distinct()
         # A repeated task gives each row the same salt again. The task's number is in it so that
         # even the copies of a single row are spread.
         salted = rows.withColumn("_salt", F.pmod(F.hash("*", F.spark_partition_id()), salts))
         copied = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         return join_nulls_equal(salted, copied, [*self.keys, "_salt"], how).drop("_salt")
 
-    def matching(self, rows: DataFrame) -> DataFrame:
+    def matching(self, rows: DataFrame, repeats_matter: bool = True) -> DataFrame:
         """Those of ``rows`` whose key is in the table."""
-        return self.attach(rows, "left_semi")
+        return self.attach(rows, "left_semi", repeats_matter)
 
     def _salts_per_key(self, rows: DataFrame) -> Column:
         """Into how many parts to split a row's key.
@@ -73,8 +79,7 @@ class Lookup:
         sizes = dict(rows.groupBy(bucket).count().collect())
         average = max(sum(sizes.values()) / buckets, 1)
         parts = [max(round(sizes.get(at, 0) / average), 1) for at in range(buckets)]
-        # As text the list reaches Spark in one call, and is folded into a constant array there.
-        return F.split(F.lit(",".join(map(str, parts))), ",").cast("array<int>")[bucket]
+        return number_at(parts, bucket)
 
 
 def _row_bytes(schema: StructType) -> Column:

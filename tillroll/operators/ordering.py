@@ -6,36 +6,35 @@ slice is numbered on its own, and a small table of slice sizes says what came be
 """
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.choices import number_at
 from tillroll.operators.lookup import Lookup
 from tillroll.session import shuffle_partitions
 from tillroll.sources.folders import materialize
 
 Order = Sequence[Column | str]
 
+# monotonically_increasing_id counts a partition's rows in its lower 33 bits.
+IDS_PER_PARTITION = 2**33
+
 
 def with_position(frame: DataFrame, order: Order, within: Sequence[str] = ()) -> DataFrame:
     """Add ``pos``, the row's place in its group counted from 1, and the ``group_size``.
 
     ``order`` must break all ties if the positions are to be the same on every run.
     """
-    ordered = _in_slices(frame, order, within).sortWithinPartitions(*within, *order)
-    rows = materialize(ordered.withColumn("_serial", F.monotonically_increasing_id()))
-    slices = rows.groupBy(*within, "_slice").agg(
-        F.count("*").alias("rows"), F.min("_serial").alias("first_serial")
-    )
-    offsets = slices.select(
-        *within,
-        "_slice",
-        (_in_earlier_slices("rows", within) - F.col("first_serial") + 1).alias("_offset"),
-        F.sum("rows").over(Window.partitionBy(*within)).alias("group_size"),
+    numbered, row_count = _numbered(frame, [*within, *order])
+    if not within:
+        return numbered.withColumn("group_size", F.lit(row_count).cast("long"))
+    groups = numbered.groupBy(*within).agg(
+        F.min("pos").alias("_first_pos"), F.count("*").alias("group_size")
     )
-    placed = Lookup(offsets, [*within, "_slice"]).attach(rows)
-    position = F.col("_serial") + F.col("_offset")
-    return placed.select(*frame.columns, position.alias("pos"), "group_size")
+    placed = Lookup(groups, within).attach(numbered)
+    return placed.withColumn("pos", F.col("pos") - F.col("_first_pos") + 1).drop("_first_pos")
 
 
 def with_running_totals(
@@ -45,7 +44,7 @@ def with_running_totals(
 
     A running total includes its own row. ``order`` must break all ties.
     """
-    rows = materialize(_in_slices(frame, order, within))
+    rows = materialize(_in_slices(frame, [*within, *order]))
     slices = rows.groupBy(*within, "_slice").agg(*[F.sum(name).alias(name) for name in measures])
     whole_group = Window.partitionBy(*within)
     offsets = slices.select(
@@ -73,16 +72,21 @@ def with_running_totals(
 
 
 def tile(tiles: int) -> Column:
-    """SQL's ``ntile`` from the columns of ``with_position``: equal tiles, larger ones first."""
+    """SQL's ``ntile`` from ``pos`` and ``group_size``: equal tiles, larger ones first."""
     index, size = F.col("pos") - 1, F.col("group_size")
-    small_size, large_tiles = _whole_quotient(size, F.lit(tiles)), size % tiles
+    small_size, large_tiles = whole_quotient(size, tiles), size % tiles
     in_large_tile = index < large_tiles * (small_size + 1)
-    number = F.when(in_large_tile, _whole_quotient(index, small_size + 1)).otherwise(
-        _whole_quotient(index - large_tiles, F.greatest(small_size, F.lit(1)))
+    number = F.when(in_large_tile, whole_quotient(index, small_size + 1)).otherwise(
+        whole_quotient(index - large_tiles, F.greatest(small_size, F.lit(1)))
     )
     return (number + 1).cast("int")
 
 
+def whole_quotient(dividend: Column, divisor: Column | int) -> Column:
+    """Integer division, which stays exact where doubles don't."""
+    return F.call_function("div", dividend, F.lit(divisor))
+
+
 def exact_percentiles(
     frame: DataFrame, value: str, percents: Sequence[int], within: Sequence[str]
 ) -> DataFrame:
@@ -100,9 +104,21 @@ def exact_percentiles(
     return counted.groupBy(*within).agg(F.sum("rows").alias("size"), *map(percentile, percents))
 
 
-def _in_slices(frame: DataFrame, order: Order, within: Sequence[str]) -> DataFrame:
+def _numbered(frame: DataFrame, order: Order) -> tuple[DataFrame, int]:
+    """All rows with their ``pos``, and how many there are. One count per slice is collected."""
+    ordered = _in_slices(frame, order).sortWithinPartitions(*order)
+    place_in_slice = F.monotonically_increasing_id() % IDS_PER_PARTITION + 1
+    rows = materialize(ordered.withColumn("pos", place_in_slice))
+    sizes = dict(rows.groupBy("_slice").count().collect())
+    slices = range(max(sizes, default=0) + 1)
+    rows_before = list(accumulate((sizes.get(at, 0) for at in slices), initial=0))
+    position = number_at(rows_before, F.col("_slice")) + F.col("pos")
+    return rows.select(*frame.columns, position.alias("pos")), rows_before[-1]
+
+
+def _in_slices(frame: DataFrame, order: Order) -> DataFrame:
     """Range boundaries come from a sample, so this must be materialized before it is used twice."""
-    return frame.repartitionByRange(*within, *order).withColumn("_slice", F.spark_partition_id())
+    return frame.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id())
 
 
 def _in_earlier_slices(measure: str, within: Sequence[str]) -> Column:
@@ -110,7 +126,3 @@ def _in_earlier_slices(measure: str, within: Sequence[str]) -> Column:
         Window.partitionBy(*within).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     )
     return F.coalesce(F.sum(measure).over(earlier), F.lit(0))
-
-
-def _whole_quotient(dividend: Column, divisor: Column) -> Column:
-    return F.call_function("div", dividend, divisor)

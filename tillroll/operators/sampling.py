@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.cases import first_match
+from tillroll.functions.choices import first_match
 
 MAX_DRAWS = 1_000_000
 BUCKETS = 65_536

@@ -17,7 +17,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.cases import first_match
+from tillroll.functions.choices import first_match
 from tillroll.functions.money import as_doubles, line_amount, to_cents
 from tillroll.functions.parsing import (
     CANCELLATION_PREFIX,

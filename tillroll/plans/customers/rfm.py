@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.cases import first_match
+from tillroll.functions.choices import first_match
 from tillroll.functions.dates import utc_day
 from tillroll.functions.money import MONEY_TYPE, as_doubles, mean_in_cents
-from tillroll.operators.ordering import tile, with_position
+from tillroll.operators.ordering import tile, whole_quotient, with_position
 from tillroll.operators.top import top_rows
 from tillroll.plans.cleaning.lines import clean_history
 from tillroll.sources.folders import materialize_with, publish
@@ -60,11 +60,13 @@ def with_quartile_scores(customers: DataFrame, within: Sequence[str] = ()) -> Da
     entries = customers.withColumn("ranking", F.explode(F.lit(list(range(len(MEASURES))))))
     placed = with_position(
         entries.withColumns({measure: if_ranking(measure, F.col(measure)) for measure in MEASURES}),
-        order=[F.desc_nulls_last("recency"), "frequency", "monetary", "customer_id"],
-        within=[*within, "ranking"],
+        order=["ranking", F.desc_nulls_last("recency"), "frequency", "monetary", "customer_id"],
+        within=within,
     )
+    ranked = whole_quotient(F.col("group_size"), len(MEASURES))
     return (
-        placed.withColumn("score", tile(QUARTILES))
+        placed.withColumns({"pos": F.col("pos") - F.col("ranking") * ranked, "group_size": ranked})
+        .withColumn("score", tile(QUARTILES))
         .groupBy("customer_id", *within)
         .agg(
             *[F.max(measure).alias(measure) for measure in MEASURES],

@@ -13,7 +13,7 @@ Each signal is a distance from such a norm in standard deviations:
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.cases import first_match
+from tillroll.functions.choices import first_match
 from tillroll.functions.money import as_doubles
 from tillroll.operators.deviations import with_deviations
 from tillroll.operators.lookup import Lookup

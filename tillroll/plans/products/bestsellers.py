@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.cases import first_match
+from tillroll.functions.choices import first_match
 from tillroll.functions.dates import month_start
 from tillroll.functions.money import as_doubles, ratio
 from tillroll.operators.lookup import Lookup

@@ -66,7 +66,8 @@ def price_outlier_lines(raw: DataFrame, factor: int = OUTLIER_FACTOR) -> DataFra
     lines, since only the few outliers then have their repeats removed.
     """
     medians = Lookup(median_prices(clean_lines(raw)), ["stock_code"])
-    return medians.attach(accepted_lines(raw)).filter(is_price_outlier(factor)).distinct()
+    judged = medians.attach(accepted_lines(raw), repeats_matter=False)
+    return judged.filter(is_price_outlier(factor)).distinct()
 
 
 def run_product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:

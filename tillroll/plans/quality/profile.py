@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.cases import first_match
+from tillroll.functions.choices import first_match
 from tillroll.functions.money import sum_where
 from tillroll.functions.parsing import PARSERS, empty_to_null
 from tillroll.sources.schema import LINE_COLUMNS

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from tillroll.functions.money import as_doubles
+from tillroll.session import is_local
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 BYTES_PER_BATCH = 256 * 1024**3
@@ -38,7 +39,7 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     own_folder = f"file:{tempfile.mkdtemp(prefix='tillroll-')}"
     _remove_at_exit(spark, own_folder)

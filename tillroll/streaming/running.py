@@ -7,7 +7,7 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillroll.session import overridden
+from tillroll.session import is_local, overridden, shuffle_partitions
 from tillroll.sources.folders import short_lived_work_tables
 
 OnPublish = Callable[[DataFrame], None]
@@ -91,6 +91,10 @@ def _run(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{pace.interval_seconds} seconds")
+    if is_local(spark):
+        # Every partition is a state store to commit on every trigger; one per core is enough.
+        tasks = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+        settings = {"spark.sql.shuffle.partitions": str(tasks), **settings}
     # A stream takes its own copy of the settings when it starts; two must not mix theirs up.
     with _starting, overridden(spark, settings):
         query = writer.option("checkpointLocation", f"{job_dir}/checkpoint").start()
