@@ -1,15 +1,17 @@
-"""Reports that look for trouble find what is planted in a small shop, and nothing else."""
+"""Reports that look for patterns find what is planted in a small shop, and nothing else."""
 
 from datetime import date, datetime, timedelta
 
 import pytest
 
-from tests.support import Line, raw_frame, rows
+from tests.support import Line, query_shop, raw_frame, rows
+from tillroll.catalog import sql_statement
 from tillroll.plans.cleaning.lines import accepted_lines, cancelled_lines, clean_lines
 from tillroll.plans.cleaning.repair import repaired_lines
 from tillroll.plans.customers.aliases import customer_id_aliases
 from tillroll.plans.customers.second_purchase import second_purchase_curve
-from tillroll.plans.products.specialties import country_specialties
+from tillroll.plans.products.catalog import run_product_collections
+from tillroll.plans.products.specialties import country_specialties, seasonal_peaks
 from tillroll.plans.products.stockouts import suspected_stockouts
 from tillroll.plans.quality.volumes import unusual_trading_days
 from tillroll.plans.returns.cancellations import unbacked_cancellations
@@ -107,6 +109,28 @@ def test_a_specialty_needs_many_buyers_in_one_country(cleaned):
     ]
 
 
+def test_a_season_returns_but_an_offer_does_not(cleaned):
+    rushes = {"steady": [], "seasonal": [70, 435], "offered": [100]}
+    lines = [on(n, invoice_no=str(n), stock_code=code) for n in range(0, 729, 3) for code in rushes]
+    lines += [
+        on(number, invoice_no=f"rush {order}", stock_code=code)
+        for code, numbers in rushes.items()
+        for number in numbers
+        for order in range(30)
+    ]
+    assert [row[:3] for row in rows(seasonal_peaks(cleaned(lines)))] == [("seasonal", 3, 2)]
+
+
+def test_collections_from_baskets_agree_with_the_series_in_product_names(spark, shop_dir):
+    products = query_shop(shop_dir, sql_statement("product_catalog")).to_pandas()
+    grouped = run_product_collections(spark, shop_dir).filter("group_size > 1").toPandas()
+    members = grouped.merge(products)
+    series = members.description.str.upper().str.split().str[0]
+    in_own_series = series.groupby(members.group_code).agg(lambda of: of.value_counts().max())
+    assert len(members) > len(products) / 2
+    assert in_own_series.sum() > 0.9 * len(members)
+
+
 def test_a_purchase_backs_one_later_cancellation(spark):
     histories = {"fair": "PC", "twice": "PCC", "early": "CP"}
     lines = [

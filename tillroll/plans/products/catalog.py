@@ -7,8 +7,12 @@ from tillroll.functions.money import as_doubles
 from tillroll.operators.components import smallest_connected
 from tillroll.operators.lookup import Lookup
 from tillroll.plans.cleaning.lines import clean_history, coded
+from tillroll.plans.products.affinity import product_pair_affinity
 from tillroll.sources.folders import materialize
 
+COLLECTION_CONFIDENCE = 0.2
+COLLECTION_LIFT = 2
+
 
 def product_catalog(lines: DataFrame) -> DataFrame:
     """One record per stock code: its usual name, selling period, latest price and revenue.
@@ -59,9 +63,32 @@ def product_identity_groups(lines: DataFrame) -> DataFrame:
     )
     named = names.filter(F.col("name") != "").drop("revenue")
     first_codes = Lookup(named.groupBy("name").agg(F.min("stock_code").alias("first")), ["name"])
-    roots = smallest_connected(first_codes.attach(named).select("stock_code", "first"))
+    return _linked_groups(names, first_codes.attach(named).select("stock_code", "first"))
+
+
+def product_collections(
+    lines: DataFrame,
+    min_confidence: float = COLLECTION_CONFIDENCE,
+    min_lift: float = COLLECTION_LIFT,
+) -> DataFrame:
+    """Group the stock codes that sell as a set, which gives the range its categories.
+
+    Two codes are linked if each is in at least ``min_confidence`` of the other's baskets, and
+    links chain. ``min_lift`` keeps bestsellers that merely meet everywhere from joining them all.
+    """
+    sales = materialize(
+        coded(lines).select("invoice_no", "stock_code", F.col("total_price").alias("revenue"))
+    )
+    is_mutual = F.least("confidence_ab", "confidence_ba") >= min_confidence
+    links = product_pair_affinity(sales).filter(is_mutual & (F.col("lift") >= min_lift))
+    return _linked_groups(sales, links.select("code_a", "code_b"))
+
+
+def _linked_groups(sales: DataFrame, links: DataFrame) -> DataFrame:
+    """Each code of ``sales`` with its group's smallest code, size and revenue; it may be alone."""
+    roots = smallest_connected(links)
     members = materialize(
-        names.groupBy("stock_code")
+        sales.groupBy("stock_code")
         .agg(F.sum("revenue").alias("revenue"))
         .join(roots.withColumnRenamed("node", "stock_code"), "stock_code", "left")
         .select("stock_code", F.coalesce("root", "stock_code").alias("group_code"), "revenue")
@@ -80,3 +107,8 @@ def run_product_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_product_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history's stock codes grouped into products, with each group's revenue."""
     return as_doubles(product_identity_groups(clean_history(spark, data_dir)))
+
+
+def run_product_collections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history's stock codes grouped into the sets that are bought together."""
+    return as_doubles(product_collections(clean_history(spark, data_dir)))

@@ -1,39 +1,83 @@
-"""What each country likes more than the others do. Its bestsellers are mostly everyone's."""
+"""Where and when a product sells better than the rest of the range would lead one to expect.
+
+Bestseller lists look much the same in every country and month. The ``lift`` shows the differences:
+it is a code's share in one country or month, divided by its share in all of them.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.dates import month_start
 from tillroll.functions.money import ratio
 from tillroll.operators.lookup import Lookup
 from tillroll.operators.top import top_ranks
-from tillroll.plans.cleaning.lines import accepted_lines, coded
+from tillroll.plans.cleaning.lines import accepted_lines, coded, dated
 from tillroll.sources.folders import materialize_with
 from tillroll.sources.tables import read_history
 
+PEAK_LIFT = 1.5
+PEAK_ORDERS = 10
+
 
 def country_specialties(lines: DataFrame, n: int = 5, min_buyers: int = 5) -> DataFrame:
     """Each country's stock codes down to rank ``n`` by ``lift``, as far as that is above 1.
 
-    The lift is the code's share of the country's purchases over its share of all purchases. A
-    purchase is a customer who bought a code in a country, however often, so one wholesaler doesn't
-    make a national taste. Codes with fewer than ``min_buyers`` there are not ranked.
+    Shares go by distinct ``buyers``, so one wholesaler doesn't make a national taste. Codes with
+    fewer than ``min_buyers`` in a country are not ranked there.
     """
-    buyers, overall = materialize_with(
+    buyers = (
         coded(lines)
         .groupBy("country", "stock_code")
-        .agg(F.countDistinct("customer_id").alias("buyers")),
-        purchases=F.sum("buyers"),
+        .agg(F.countDistinct("customer_id").alias("buyers"))
+    )
+    is_liked = (F.col("buyers") >= min_buyers) & (F.col("lift") > 1)
+    liked = _with_lift(buyers, "buyers", "country").filter(is_liked)
+    return top_ranks(liked, n, "lift", ["country"])
+
+
+def seasonal_peaks(
+    lines: DataFrame, min_lift: float = PEAK_LIFT, min_orders: int = PEAK_ORDERS
+) -> DataFrame:
+    """The calendar months to stock up for: those in which a code peaked in at least two ``years``.
+
+    A peak has ``min_lift`` and ``min_orders``. Asking for it twice tells a season from a launch or
+    an offer. ``orders`` and ``lowest_lift`` cover the years with a peak.
+    """
+    monthly = (
+        coded(dated(lines))
+        .groupBy("stock_code", month_start())
+        .agg(F.countDistinct("invoice_no").alias("orders"))
+    )
+    return (
+        _with_lift(monthly, "orders", "month_start")
+        .filter((F.col("lift") >= min_lift) & (F.col("orders") >= min_orders))
+        .groupBy("stock_code", F.month("month_start").alias("month"))
+        .agg(
+            F.count("*").alias("years"),
+            F.sum("orders").alias("orders"),
+            F.min("lift").alias("lowest_lift"),
+        )
+        .filter(F.col("years") > 1)
     )
-    ranked = buyers.filter(F.col("buyers") >= min_buyers)
-    for key in ("country", "stock_code"):
-        totals = buyers.groupBy(key).agg(F.sum("buyers").alias(f"of_{key}"))
-        ranked = Lookup(totals, [key]).attach(ranked)
-    share_of_code = ratio(F.col("buyers"), F.col("of_stock_code"))
-    share_of_all = ratio(F.col("of_country"), F.lit(overall["purchases"]))
-    lifts = ranked.select(*buyers.columns, (share_of_code / share_of_all).alias("lift"))
-    return top_ranks(lifts.filter(F.col("lift") > 1), n, "lift", ["country"])
+
+
+def _with_lift(counts: DataFrame, measure: str, setting: str) -> DataFrame:
+    """Add the ``lift`` to a table with one ``measure`` per stock code and ``setting``."""
+    stored, overall = materialize_with(counts, total=F.sum(measure))
+    with_totals = stored
+    for key in (setting, "stock_code"):
+        totals = stored.groupBy(key).agg(F.sum(measure).alias(f"of_{key}"))
+        with_totals = Lookup(totals, [key]).attach(with_totals)
+    share_of_code = ratio(F.col(measure), F.col("of_stock_code"))
+    share_of_all = ratio(F.col(f"of_{setting}"), F.lit(overall["total"]))
+    return with_totals.select(*counts.columns, ratio(share_of_code, share_of_all).alias("lift"))
 
 
 def run_country_specialties(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products that are most over-represented in each country of the history."""
     return country_specialties(accepted_lines(read_history(spark, data_dir), dates=False))
+
+
+def run_seasonal_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The months of the year in which each product of the history repeatedly peaked."""
+    return seasonal_peaks(accepted_lines(read_history(spark, data_dir)))
