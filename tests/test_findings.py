@@ -9,6 +9,7 @@ from tillroll.catalog import sql_statement
 from tillroll.plans.cleaning.lines import accepted_lines, cancelled_lines, clean_lines
 from tillroll.plans.cleaning.repair import repaired_lines
 from tillroll.plans.customers.aliases import customer_id_aliases
+from tillroll.plans.customers.rfm import rfm_measures
 from tillroll.plans.customers.second_purchase import second_purchase_curve
 from tillroll.plans.products.catalog import run_product_collections
 from tillroll.plans.products.specialties import country_specialties, seasonal_peaks
@@ -63,6 +64,11 @@ def test_spellings_of_one_number_are_aliases(cleaned):
     assert rows(aliases) == rows([(text, 1, 5, "120", 4, 20) for text in ids[:4]])
 
 
+def test_recency_holds_for_a_year_typed_centuries_too_early(cleaned):
+    lines = [Line(invoice_date=f"{of}/10/1582 12:00", customer_id=of) for of in ("01", "10")]
+    assert [row[:2] for row in rows(rfm_measures(cleaned(lines)))] == [("01", 9), ("10", 0)]
+
+
 def test_a_customer_too_new_to_return_does_not_lower_the_curve(cleaned):
     visits = {"quick": [0, 10, 11], "slow": [0, 40], "never": [0], "new": [20]}
     lines = [on(number, customer_id=who) for who in visits for number in visits[who]]

@@ -178,9 +178,10 @@ class TestClusters:
         by_segment = points - points.groupby(segments.segment).transform("mean")
         assert (own**2).sum() < (by_segment**2).to_numpy().sum()
 
+    @pytest.mark.parametrize("twins", [0, 30])
     @pytest.mark.parametrize("quantities", [[1], [1, 50], [1, 2, 3, 1_000_000]])
-    def test_there_are_fewer_only_with_fewer_distinct_points(self, spark, quantities):
-        orders = [quantities[0]] * 30 + quantities
+    def test_there_are_fewer_only_with_fewer_distinct_points(self, spark, quantities, twins):
+        orders = [quantities[0]] * twins + quantities
         raw = [Line(quantity=str(units), customer_id=str(at)) for at, units in enumerate(orders)]
         clusters = customer_clusters(clean_lines(raw_frame(spark, raw)))
         found = clusters.select("monetary", "cluster", F.round("distance", 9)).distinct()

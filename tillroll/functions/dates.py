@@ -6,9 +6,14 @@ from pyspark.sql import functions as F
 SECONDS_PER_DAY = 86_400
 
 
+def day_number(moment: str = "invoice_date") -> Column:
+    """The day of a timestamp column, counted from 1970."""
+    return F.floor(F.unix_seconds(moment) / SECONDS_PER_DAY).cast("int")
+
+
 def utc_day(moment: str = "invoice_date") -> Column:
     """The calendar day of a timestamp column."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / SECONDS_PER_DAY).cast("int"))
+    return F.date_from_unix_date(day_number(moment))
 
 
 def utc_hour(moment: str) -> Column:

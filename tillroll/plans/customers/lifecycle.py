@@ -7,7 +7,7 @@ bounds what a task sees of even the largest customer.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import month_start, months_apart, utc_day
+from tillroll.functions.dates import day_number, month_start, months_apart
 from tillroll.functions.money import as_doubles, ratio, sum_where
 from tillroll.operators.periods import calendar_of, on_calendar
 from tillroll.plans.cleaning.lines import accepted_lines, clean_history, dated
@@ -75,9 +75,9 @@ def repurchase_intervals(lines: DataFrame) -> DataFrame:
     day_before = F.lag("day").over(Window.partitionBy("customer_id").orderBy("day"))
     rhythms = (
         dated(lines)
-        .select("customer_id", utc_day().alias("day"))
+        .select("customer_id", day_number().alias("day"))
         .distinct()
-        .withColumn("gap", F.datediff("day", day_before))
+        .withColumn("gap", F.col("day") - day_before)
         .groupBy("customer_id")
         .agg(
             F.count("*").alias("purchase_days"),
@@ -88,7 +88,7 @@ def repurchase_intervals(lines: DataFrame) -> DataFrame:
         )
     )
     customers, overall = materialize_with(rhythms, last_day=F.max("last_day"))
-    recency = F.datediff(F.lit(overall["last_day"]).cast("date"), "last_day")
+    recency = overall["last_day"] - F.col("last_day")
     return (
         customers.filter(F.col("purchase_days") > 1)
         .withColumns({"recency": recency, "overdue": recency > F.col("max_gap")})

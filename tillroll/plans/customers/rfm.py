@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.choices import first_match
-from tillroll.functions.dates import utc_day
+from tillroll.functions.dates import day_number
 from tillroll.functions.money import MONEY_TYPE, as_doubles, mean_in_cents
 from tillroll.operators.ordering import tile, whole_quotient, with_position
 from tillroll.operators.top import top_rows
@@ -40,9 +40,9 @@ def rfm_measures(lines: DataFrame) -> DataFrame:
     ``recency`` counts calendar days up to the latest purchase of all; it is null for a customer
     without a readable date.
     """
-    last_day = utc_day("last_purchase")
+    last_day = day_number("last_purchase")
     customers, overall = materialize_with(customer_totals(lines), last_day=F.max(last_day))
-    recency = F.datediff(F.lit(overall["last_day"]).cast("date"), last_day)
+    recency = overall["last_day"] - last_day
     return customers.select("customer_id", recency.alias("recency"), "frequency", "monetary")
 
 

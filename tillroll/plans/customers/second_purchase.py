@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import utc_day
+from tillroll.functions.dates import day_number
 from tillroll.functions.money import ratio
 from tillroll.plans.cleaning.lines import accepted_lines, dated
 from tillroll.sources.folders import materialize_with
@@ -37,7 +37,7 @@ def _waits(lines: DataFrame) -> DataFrame:
     own_days = Window.partitionBy("customer_id").orderBy("day")
     customers, overall = materialize_with(
         dated(lines)
-        .select("customer_id", utc_day().alias("day"))
+        .select("customer_id", day_number().alias("day"))
         .distinct()
         .withColumn("next_day", F.lead("day").over(own_days))
         .groupBy("customer_id")
@@ -48,10 +48,10 @@ def _waits(lines: DataFrame) -> DataFrame:
         ),
         last_day=F.max("last_day"),
     )
-    end_of_wait = F.coalesce("second_day", F.lit(overall["last_day"]).cast("date"))
+    end_of_wait = F.coalesce("second_day", F.lit(overall["last_day"]))
     return customers.select(
-        F.trunc("first_day", "quarter").alias("cohort_quarter"),
-        F.datediff(end_of_wait, "first_day").alias("days"),
+        F.trunc(F.date_from_unix_date("first_day"), "quarter").alias("cohort_quarter"),
+        (end_of_wait - F.col("first_day")).alias("days"),
         F.col("second_day").isNotNull().alias("came_back"),
     )
 

@@ -59,11 +59,11 @@ def _assign(points: DataFrame, count: int, groups: int, seed: int) -> tuple[Data
     # MLlib draws its starting points per partition, so the layout must follow from the data alone.
     tasks = max(MIN_TASKS, ceil(count / POINTS_PER_TASK))
     training = vectors.repartition(tasks, "customer_id").sortWithinPartitions("customer_id")
+    # The default solver fails on fewer customers than groups.
+    k_means = KMeans(k=groups, tol=1e-2, solver="row", predictionCol="label")
     for attempt in range(ATTEMPTS):
-        k_means = KMeans(
-            k=groups, seed=seed + attempt, initSteps=2 + attempt, tol=1e-2, predictionCol="label"
-        )
-        assigned = k_means.fit(training).transform(vectors)
+        model = k_means.setSeed(seed + attempt).setInitSteps(2 + attempt).fit(training)
+        assigned = model.transform(vectors)
         centres = (
             assigned.groupBy("label")
             .agg(F.avg("monetary").alias("spend"), *[_stable(F.avg(of)).alias(of) for of in AXES])

@@ -10,7 +10,7 @@ from math import ceil, exp, sqrt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import utc_day
+from tillroll.functions.dates import day_number
 from tillroll.functions.money import sum_where
 from tillroll.operators.regression import fit_linear
 from tillroll.plans.cleaning.lines import clean_history, coded, dated
@@ -27,7 +27,7 @@ FIRST_MONDAY = -3
 
 def product_demand_forecast(lines: DataFrame) -> DataFrame:
     """Forecast and actual units of each test week, for every code that sold before those weeks."""
-    day = F.unix_date(utc_day())
+    day = day_number()
     week = F.floor((day - FIRST_MONDAY) / 7).cast("int").alias("week")
     sales, overall = materialize_with(
         coded(dated(lines))

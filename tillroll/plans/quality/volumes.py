@@ -1,14 +1,13 @@
 """Whether as much data arrives as usual, and how long it takes to be complete."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import utc_day
-from tillroll.functions.money import as_doubles, ratio
+from tillroll.functions.money import as_doubles, ratio, sum_where
 from tillroll.operators.ordering import with_running_totals
-from tillroll.operators.periods import calendar_of, on_calendar
 from tillroll.plans.cleaning.lines import accepted_lines, clean_together, dated
-from tillroll.sources.folders import materialize
+from tillroll.sources.folders import materialize_with
 from tillroll.sources.tables import read_feed, read_history
 
 BASELINE_WEEKS = 8
@@ -22,23 +21,24 @@ def unusual_trading_days(lines: DataFrame, deviations: float = ALERT_DEVIATIONS)
     eight weeks are not judged. The square root of a count scatters by about a half at any level,
     which gives one ``deviation`` scale for small and large countries.
     """
-    daily = materialize(
+    daily, span = materialize_with(
         dated(lines)
-        .groupBy("country", utc_day().alias("sale_day"))
-        .agg(F.countDistinct("invoice_no").alias("orders"))
-    )
-    weeks_before = (
-        Window.partitionBy("country", F.weekday("sale_day"))
-        .orderBy("sale_day")
-        .rowsBetween(-BASELINE_WEEKS, -1)
-    )
-    usual = F.when(
-        F.count("*").over(weeks_before) == BASELINE_WEEKS,
-        F.percentile("orders", 0.5).over(weeks_before),
+        .groupBy("country", utc_day().alias("day"))
+        .agg(F.countDistinct("invoice_no").alias("orders")),
+        first=F.min(F.unix_date("day")) + 7 * BASELINE_WEEKS,
+        last=F.max(F.unix_date("day")),
     )
+    # Each day is passed on to the weeks after it. Unlike a calendar without gaps, that costs
+    # nothing for the empty centuries before a mistyped year.
+    weeks = list(range(BASELINE_WEEKS + 1))
+    own, *earlier = (sum_where(F.col("weeks_on") == week, F.col("orders")) for week in weeks)
+    in_order = F.sort_array(F.array(*earlier))
+    median = (in_order[(BASELINE_WEEKS - 1) // 2] + in_order[BASELINE_WEEKS // 2]) / 2
     return (
-        on_calendar(calendar_of(daily, "sale_day", "day", ["country"]), daily)
-        .withColumn("usual_orders", usual)
+        daily.withColumn("weeks_on", F.explode(F.lit(weeks)))
+        .groupBy("country", F.date_add("day", 7 * F.col("weeks_on")).alias("sale_day"))
+        .agg(own.alias("orders"), median.alias("usual_orders"))
+        .filter(F.unix_date("sale_day").between(span["first"], span["last"]))
         .withColumn("deviation", 2 * (F.sqrt("orders") - F.sqrt("usual_orders")))
         .filter(F.abs("deviation") >= deviations)
     )

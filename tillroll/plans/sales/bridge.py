@@ -20,8 +20,8 @@ def revenue_bridge(lines: DataFrame) -> DataFrame:
         coded(dated(lines))
         .groupBy(month_start(), "stock_code")
         .agg(F.sum("quantity").alias("units"), F.sum("total_price").alias("revenue")),
-        first=F.min(F.add_months("month_start", 12)),
-        last=F.max("month_start"),
+        first=F.min(F.unix_date(F.add_months("month_start", 12))),
+        last=F.max(F.unix_date("month_start")),
     )
     year_before = sales.select(
         F.add_months("month_start", 12).alias("month_start"),
@@ -34,7 +34,7 @@ def revenue_bridge(lines: DataFrame) -> DataFrame:
     continued = now.isNotNull() & before.isNotNull()
     return (
         sales.join(year_before, ["month_start", "stock_code"], "full")
-        .filter(F.col("month_start").between(span["first"], span["last"]))
+        .filter(F.unix_date("month_start").between(span["first"], span["last"]))
         .groupBy("month_start")
         .agg(
             sum_where(before.isNotNull(), before).alias("revenue_before"),
