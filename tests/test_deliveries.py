@@ -11,11 +11,13 @@ from tests.support import (
     add_part,
     assert_same_result,
     file_rows,
+    plan_of,
     query_shop,
     rows,
     write_shop,
 )
 from tillroll.catalog import self_contained, sql_statement
+from tillroll.plans.cleaning.lines import clean_lines
 from tillroll.plans.deliveries import scan
 from tillroll.plans.deliveries.channels import run_channel_overlap
 from tillroll.plans.deliveries.intake import (
@@ -151,6 +153,12 @@ def test_a_restarted_stream_lands_only_new_files(spark, tmp_path):
     assert rows(run_stream_scan_csv(spark, shop, str(tmp_path))) == rows(expected)
 
 
+def test_filters_on_the_fields_do_not_split_the_lines_again(spark, shop_dir):
+    lines = scan.lines_by_header(read_deliveries(spark, shop_dir))
+    splits = [plan_of(frame).count("split(") for frame in (lines, clean_lines(lines))]
+    assert 0 < splits[1] == splits[0]
+
+
 def test_a_huge_file_is_shared_between_tasks(spark, tmp_path):
     count = 100_000
     huge = "\n".join([HEADER, *[";".join(Line(str(n))) for n in range(count)]]).encode()

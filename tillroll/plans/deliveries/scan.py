@@ -38,9 +38,8 @@ def with_header(files: DataFrame) -> DataFrame:
         .when(F.sort_array(known) == F.sort_array(expected), BY_NAME)
         .otherwise(UNUSABLE)
     )
-    # The generator keeps a filter on the status from decoding the file again for every clause.
     return (
-        files.withColumn("first_line", F.explode(F.array(first_line)))
+        files.withColumn("first_line", _once(first_line))
         .withColumn("header", split_fields(F.lower("first_line")))
         .withColumn("header_status", status)
         .drop("first_line")
@@ -59,11 +58,11 @@ def records(files: DataFrame, *carried: str, large_bytes: int = LARGE_FILE_BYTES
     of lines and dealt out, so that one huge delivery doesn't hold up a single task.
     """
     is_large = F.octet_length("file_bytes") > large_bytes
-    lines = non_blank_lines(_text()).alias("lines")
+    lines = _once(non_blank_lines(_text())).alias("lines")
     whole = (
         files.filter(~is_large)
         .select(*carried, lines)
-        .withColumn("lines", F.slice("lines", 2, F.size("lines")))
+        .select(*carried, F.explode(F.slice("lines", 2, F.size("lines"))).alias("line"))
     )
     starts = F.sequence(F.lit(2), F.size("lines") + 2, F.lit(LINES_PER_BLOCK))
     blocks = F.transform(starts, lambda start: F.slice("lines", start, LINES_PER_BLOCK))
@@ -72,13 +71,10 @@ def records(files: DataFrame, *carried: str, large_bytes: int = LARGE_FILE_BYTES
         .select(*carried, lines)
         .select(*carried, F.posexplode(blocks).alias("block", "lines"))
         .repartition(shuffle_partitions(files.sparkSession), *carried, "block")
-        .drop("block")
-    )
-    return (
-        whole.unionByName(dealt_out)
         .select(*carried, F.explode("lines").alias("line"))
-        .select(*carried, split_fields(F.col("line")).alias("fields"))
     )
+    fields = _once(split_fields(F.col("line"))).alias("fields")
+    return whole.unionByName(dealt_out).select(*carried, fields)
 
 
 def lines_by_header(files: DataFrame) -> DataFrame:
@@ -99,6 +95,11 @@ def lines_by_position(files: DataFrame) -> DataFrame:
     )
 
 
+def _once(costly: Column) -> Column:
+    """The same value from a generator: Catalyst would copy a projection into every filter on it."""
+    return F.explode(F.array(costly))
+
+
 def _text() -> Column:
     return F.decode("file_bytes", FEED_FORMAT.encoding)
 
