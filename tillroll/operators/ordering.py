@@ -46,6 +46,7 @@ def with_running_totals(
     """
     rows = materialize(_in_slices(frame, [*within, *order]))
     slices = rows.groupBy(*within, "_slice").agg(*[F.sum(name).alias(name) for name in measures])
+    # The windows of the offsets see one row per slice, however large the group is.
     whole_group = Window.partitionBy(*within)
     offsets = slices.select(
         *within,

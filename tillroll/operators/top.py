@@ -13,6 +13,7 @@ def top_rows(frame: DataFrame, n: int, measure: str, keys: Sequence[str]) -> Dat
     """
     order = [F.desc(measure), *map(F.asc_nulls_first, keys)]
     best = frame.orderBy(*order).limit(n)
+    # This window sees those n rows only.
     return best.withColumn("pos", F.row_number().over(Window.orderBy(*order)))
 
 

@@ -63,6 +63,7 @@ def with_quartile_scores(customers: DataFrame, within: Sequence[str] = ()) -> Da
         order=["ranking", F.desc_nulls_last("recency"), "frequency", "monetary", "customer_id"],
         within=within,
     )
+    # The rankings are equally long and follow each other, which gives the place within each.
     ranked = whole_quotient(F.col("group_size"), len(MEASURES))
     return (
         placed.withColumns({"pos": F.col("pos") - F.col("ranking") * ranked, "group_size": ranked})
