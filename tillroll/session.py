@@ -17,6 +17,8 @@ START_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The batch job alone generates more than the 100 classes that Spark keeps compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Observed figures arrive through this queue, which drops events when a large stage fills it.
+    "spark.scheduler.listenerbus.eventqueue.shared.capacity": "200000",
 }
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
