@@ -21,7 +21,10 @@ def join_as_of(rows: DataFrame, events: DataFrame, keys: Sequence[str], time: st
     moments = rows.select(*keys, time).dropna()
     asked_for = Lookup(moments.select(*keys).distinct(), keys)
     payload = [name for name in events.columns if name not in (*keys, time)]
-    candidates = asked_for.matching(events.filter(F.col(time).isNotNull()), repeats_matter=False)
+    candidates = events.filter(F.col(time).isNotNull())
+    if asked_for.is_small:
+        # Events of other keys change nothing. Dropping them early pays only without a shuffle.
+        candidates = asked_for.matching(candidates)
     timeline = (
         candidates.select(*keys, time, F.struct(time, *payload).alias("event"))
         .unionByName(moments.withColumn("asked", F.lit(True)), allowMissingColumns=True)

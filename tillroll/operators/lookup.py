@@ -47,25 +47,27 @@ class Lookup:
         self.row_count: int = measured["rows"]
         self.is_small = fits_broadcast(table.sparkSession, measured["size"] or 0)
 
-    def attach(self, rows: DataFrame, how: str = "inner", repeats_matter: bool = True) -> DataFrame:
+    def attach(
+        self, rows: DataFrame, how: str = "inner", stored_keys: DataFrame | None = None
+    ) -> DataFrame:
         """Add the table's other columns to ``rows``; ``how="left"`` keeps rows without a match.
 
-        Unless ``repeats_matter``, equal rows are reduced to one if they have to be shuffled.
+        The result is the same at every size. A shuffle first counts the keys of ``rows``; if those
+        are costly to compute, ``stored_keys`` names a table in which the same keys are frequent.
         """
         if self.is_small:
             return join_nulls_equal(rows, F.broadcast(self.table), self.keys, how)
-        salts = self._salts_per_key(rows)
-        if not repeats_matter:
-            rows = rows.distinct()
+        salts = self._salts_per_key(rows if stored_keys is None else stored_keys)
         # A repeated task gives each row the same salt again. The task's number is in it so that
         # even the copies of a single row are spread.
-        salted = rows.withColumn("_salt", F.pmod(F.hash("*", F.spark_partition_id()), salts))
+        hashable = [name for name, kind in rows.dtypes if "map<" not in kind]
+        salted = rows.withColumn("_salt", F.pmod(F.hash(*hashable, F.spark_partition_id()), salts))
         copied = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         return join_nulls_equal(salted, copied, [*self.keys, "_salt"], how).drop("_salt")
 
-    def matching(self, rows: DataFrame, repeats_matter: bool = True) -> DataFrame:
+    def matching(self, rows: DataFrame) -> DataFrame:
         """Those of ``rows`` whose key is in the table."""
-        return self.attach(rows, "left_semi", repeats_matter)
+        return self.attach(rows, "left_semi")
 
     def _salts_per_key(self, rows: DataFrame) -> Column:
         """Into how many parts to split a row's key.

@@ -66,7 +66,7 @@ def price_outlier_lines(raw: DataFrame, factor: int = OUTLIER_FACTOR) -> DataFra
     lines, since only the few outliers then have their repeats removed.
     """
     medians = Lookup(median_prices(clean_lines(raw)), ["stock_code"])
-    judged = medians.attach(accepted_lines(raw), repeats_matter=False)
+    judged = medians.attach(coded(accepted_lines(raw)), stored_keys=raw)
     return judged.filter(is_price_outlier(factor)).distinct()
 
 

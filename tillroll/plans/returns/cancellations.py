@@ -78,7 +78,8 @@ def unbacked_cancellations(purchases: DataFrame, cancelled: DataFrame) -> DataFr
     returns = materialize(coded(dated(cancelled)).select(*HOLDING, "invoice_date", "units"))
     moment = [*HOLDING, "invoice_date"]
     holdings = Lookup(returns.select(*HOLDING).distinct(), HOLDING)
-    bought = holdings.matching(purchases, repeats_matter=False).distinct()
+    # Other holdings have no excess. Dropping them early pays only without a shuffle.
+    bought = (holdings.matching(purchases) if holdings.is_small else purchases).distinct()
     # One entry per minute at most, so the clock bounds what the window sees of any holding.
     timeline = (
         bought.select(*moment, F.col("quantity").alias("bought"), F.lit(0).alias("units"))

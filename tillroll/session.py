@@ -17,8 +17,6 @@ START_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The batch job alone generates more than the 100 classes that Spark keeps compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Observed figures arrive through this queue, which drops events when a large stage fills it.
-    "spark.scheduler.listenerbus.eventqueue.shared.capacity": "200000",
 }
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -29,6 +27,8 @@ DEFAULT_SETTINGS = {
     # The small first-level hash map of an aggregation only costs time when most keys are distinct.
     "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
 }
+# For a chain of large shuffles with work tables between them, of which only one need be on disk.
+FREE_SHUFFLES_EARLY = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def build_session(
@@ -55,7 +55,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the session runs on one machine instead of a cluster."""
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 @contextmanager

@@ -6,13 +6,13 @@ they outlive any executor, and later steps read only the columns that they need.
 
 import secrets
 import tempfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from tillroll.functions.money import as_doubles
@@ -65,18 +65,24 @@ def materialize(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame
     spark = frame.sparkSession
     own_folder = fresh_folder(spark, "work")
     frame.write.partitionBy(*partition_by).parquet(own_folder)
-    if (made_in_block := _short_lived.get()) is None:
-        _remove_at_exit(spark, own_folder)
-    else:
-        made_in_block.append(own_folder)
+    _remove_later(spark, own_folder)
     return spark.read.schema(frame.schema).parquet(own_folder)
 
 
 def materialize_with(frame: DataFrame, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """``materialize`` that also returns named aggregates of the rows, taken while writing them."""
-    observation = Observation()
-    named = [figure.alias(name) for name, figure in figures.items()]
-    return materialize(frame.observe(observation, *named)), observation.get
+    """``materialize`` that also returns named aggregates, taken from the written table."""
+    table = materialize(frame)
+    (found,) = table.agg(*[figure.alias(name) for name, figure in figures.items()]).collect()
+    return table, found.asDict()
+
+
+def computed_apart(spark: SparkSession, job: Callable[..., DataFrame], *arguments: Any) -> DataFrame:
+    """The result of ``job(*arguments)`` as a work table; those that it needed on the way go now."""
+    with short_lived_work_tables(spark):
+        result = materialize(job(*arguments))
+        own_folder = _short_lived.get().pop()
+    _remove_later(spark, own_folder)
+    return result
 
 
 @contextmanager
@@ -121,6 +127,13 @@ def watching(spark: SparkSession, files_per_batch: int | None = None) -> DataStr
     return reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
 
 
+def _remove_later(spark: SparkSession, own_folder: str) -> None:
+    if (made_in_block := _short_lived.get()) is None:
+        _remove_at_exit(spark, own_folder)
+    else:
+        made_in_block.append(own_folder)
+
+
 def _remove_at_exit(spark: SparkSession, own_folder: str) -> None:
     file_system, located = hadoop_path(spark, own_folder)
     file_system.deleteOnExit(located)
