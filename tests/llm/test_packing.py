@@ -19,7 +19,7 @@ from tests.support import rows
 from tillroll.llm import tokenizing
 from tillroll.llm.packing import TOKENIZER_NAME, Packer, assemble_sequences, best_fit, run_packing
 
-PIECES = [*"aZé'.,!5 \n\u00a0\u0301\x1cΣ😀", "'ll", "<|endoftext|>", "word"]
+PIECES = [*"aZéÀíßÿ×'.,!5 \n\u00a0\u0301\x1cΣ😀", "'ll", "<|endoftext|>", "word"]
 
 
 def tokenizer_file(name=TOKENIZER_NAME):

@@ -1,6 +1,8 @@
 """Turn documents into token ids, cut into pieces that fit a sequence."""
 
+from codecs import charmap_decode
 from collections.abc import Iterator
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -15,20 +17,29 @@ from tillroll.llm.columns import text_or_empty
 from tillroll.llm.words import chunks, split_words
 
 ID_TYPE = np.dtype("<u4")
+ID_LISTS = pa.list_(pa.uint32())
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
 
 CACHED_WORDS = 1_000_000
 WORDS_PER_CALL = 2_000
 TEXT_BYTES_PER_STEP = 4 * 1024**2
 # Texts with the spacing, punctuation and characters on which tokenizers tend to differ.
-PROBES = ["It's  here,\tsee:\n\nA.B., c...d,5 e.'s  'll x,́ É é ΟΔΟΣ. Σ", " 12 3 <a> 日本 語. 😀 "]
+PROBES = [
+    "It's  here,\tSee:\n\nA.B., c...d,5 e.'s  'll x,\u0301 É e\u0301 ΟΔΟΣ. Σ",
+    " 12 3 <a> 日本 語. 😀 Quizzically JUMPING camelCase Größe ÀÇÊÑØÞ àçíñøÿ ",
+]
+# A word of Latin-1 letters is in its normal form once it is in lower case, and has nowhere to split.
+PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+$"
+# Byte-level models write the unprintable bytes, in their order, as the characters from U+0100 on.
+UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+BYTE_SYMBOLS = "".join(chr(256 + UNPRINTABLE.index(b) if b in UNPRINTABLE else b) for b in range(256))
 
 
 class Encoder:
     """A tokenizer of the ``tokenizers`` library that works out each distinct word only once.
 
-    That is right for a tokenizer that drops white space and never joins a letter to a full stop or
-    comma after it. Any other shows itself on the ``PROBES``, and is given whole texts.
+    That is right for an uncased byte-level tokenizer that drops white space and splits at the ends
+    of runs of letters. Any other shows itself on the ``PROBES``, and is given whole texts.
     """
 
     def __init__(self, definition: str):
@@ -44,12 +55,12 @@ class Encoder:
         return self._encode_words(texts) if self.by_word else self._encode_texts(texts)
 
     def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], ID_LISTS)
 
     def _encode_texts(self, texts: pa.Array) -> pa.ListArray:
         encode = self._tokenizer.encode
         ids = [encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
-        return pa.array(ids, self._ids.type)
+        return pa.array(ids, ID_LISTS)
 
     def _encode_words(self, texts: pa.Array) -> pa.ListArray:
         words = split_words(texts)
@@ -59,26 +70,39 @@ class Encoder:
         stops = stops[after_letter & ~np.isin(stops, words.text_starts)]
         starts, ends = (np.sort(np.append(cuts, stops), kind="stable") for cuts in words[-2:])
         encoded = words._replace(starts=starts, ends=ends).strings().dictionary_encode()
+        is_plain = pc.match_substring_regex(encoded.dictionary, PLAIN_WORD)
+        spellings = pc.if_else(is_plain, pc.utf8_lower(encoded.dictionary), encoded.dictionary)
 
-        if len(self._words) > CACHED_WORDS:
-            self._forget()
-        entry = pc.index_in(encoded.dictionary, self._words).fill_null(-1).to_numpy().copy()
-        new = np.flatnonzero(entry < 0)
-        entry[new] = len(self._words) + np.arange(len(new))
-        self._learn(encoded.dictionary.take(new))
-
-        ids = self._ids.take(entry[encoded.indices.to_numpy()])
+        ids = self._look_up(spellings, is_plain).take(encoded.indices)
         first_words = np.searchsorted(starts, words.text_starts)
         return list_array(ids.offsets.to_numpy()[first_words], ids.values)
 
-    def _learn(self, words: pa.Array) -> None:
-        learned = [self._ids]
-        for at in range(0, len(words), WORDS_PER_CALL):
-            some = words[at : at + WORDS_PER_CALL].to_pylist()
+    def _look_up(self, words: pa.Array, is_plain: pa.Array) -> pa.ListArray:
+        """The ids of each word, from a cache that starts afresh when it is full."""
+        if len(self._words) > CACHED_WORDS:
+            self._forget()
+        entry = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
+        new, is_plain = words.filter(entry < 0), is_plain.filter(entry < 0)
+        plain, others = new.filter(is_plain).unique(), new.filter(pc.invert(is_plain))
+        learned = pa.concat_arrays([plain, others])
+        entry[entry < 0] = len(self._words) + pc.index_in(new, learned).to_numpy()
+        self._words = pa.concat_arrays([self._words, learned])
+        self._ids = pa.concat_arrays([self._ids, *self._by_model(plain), *self._in_full(others)])
+        return self._ids.take(entry)
+
+    def _by_model(self, plain: pa.Array) -> Iterator[pa.ListArray]:
+        """Skip normalizing and splitting, which cost twice as much as the model itself."""
+        tokenize = self._tokenizer.model.tokenize
+        for some in batched(plain.to_pylist(), WORDS_PER_CALL):
+            symbols, _ = charmap_decode(" ".join(some).encode(), "strict", BYTE_SYMBOLS)
+            spelled = symbols.split(BYTE_SYMBOLS[ord(" ")])
+            yield pa.array([[token.id for token in tokenize(word)] for word in spelled], ID_LISTS)
+
+    def _in_full(self, words: pa.Array) -> Iterator[pa.ListArray]:
+        for some in batched(words.to_pylist(), WORDS_PER_CALL):
             tokens = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
             counts = np.bincount(np.array(tokens.word_ids, np.intp), minlength=len(some))
-            learned.append(list_array(offsets_of(counts), np.array(tokens.ids, ID_TYPE)))
-        self._words, self._ids = pa.concat_arrays([self._words, words]), pa.concat_arrays(learned)
+            yield list_array(offsets_of(counts), np.array(tokens.ids, ID_TYPE))
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id: int) -> DataFrame:
