@@ -33,10 +33,27 @@ LINES = [*KEPT, *REPEATS, *REJECTED]
 
 def test_a_clean_line_is_typed_and_priced_exactly(spark):
     cleaned = clean_lines(raw_frame(spark, [Line(quantity="3", unit_price="0,335")]))
-    moment, price, total = datetime(2024, 3, 15, 10, 30), Decimal("0.335"), Decimal("1.01")
+    moment, price, total = datetime(2024, 3, 15, 10, 30), 0.335, Decimal("1.01")
     assert rows(cleaned) == [(*Line(quantity=3, invoice_date=moment, unit_price=price), total)]
 
 
+def test_huge_tiny_and_finely_priced_lines_stay_apart_and_are_rounded_once(spark):
+    totals = {
+        ("3", "1e12"): "3000000000000",
+        ("2147483647", "99999999999999,9"): "214748364699999785251635.30",
+        ("1", "12345678901,235"): "12345678901.24",
+        ("2000000000", "4E-7"): "800",
+        ("1", "1e-300"): "0",
+        ("100000", "1,0000001"): "100000.01",
+        ("100000", "1,0000002"): "100000.02",
+        ("1", "0,0049996"): "0",
+        ("1", "0,004999999999996"): "0",
+    }
+    cleaned = clean_lines(raw_frame(spark, [Line(quantity=n, unit_price=p) for n, p in totals]))
+    expected = [(float(p.replace(",", ".")), Decimal(total)) for (_, p), total in totals.items()]
+    assert rows(cleaned.select("unit_price", "total_price")) == rows(expected)
+
+
 def test_rejects_and_repeats_add_nothing(spark):
     cleaned = rows(clean_lines(raw_frame(spark, LINES[::-1] * 3)))
     assert len(cleaned) == len(KEPT)

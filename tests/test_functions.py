@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.support import ordered_rows
 from tillroll.functions.csv_text import non_blank_lines, split_fields
 from tillroll.functions.dates import month_label, utc_day, utc_hour, year_and_month
-from tillroll.functions.money import display_count, display_money, mean_in_cents, to_cents
+from tillroll.functions.money import display_count, display_money, mean_in_cents, to_cents, times
 from tillroll.functions.parsing import is_cancellation, parse_moment, parse_price, parse_quantity
 from tillroll.session import overridden
 
@@ -36,10 +36,10 @@ def test_quantity(check):
 
 def test_price(check):
     readable = {"2,40": "2.4", " 2.4 ": "2.4", ",5": ".5", "5,": "5", "-1": "-1"}
-    readable["4,20E-02"] = ".042"
+    readable |= {"4,20E-02": ".042", "1e12": "1e12", "4E-7": "4e-7", "1,0000001": "1.0000001"}
     unreadable = ["", ",", "NaN", "Infinity", "1.180,00", "£2", "2d", "0x1p3"]
     unreadable += ["1e99", "1e-99999999"]
-    expected = {text: Decimal(value) for text, value in readable.items()}
+    expected = {text: float(value) for text, value in readable.items()}
     check(parse_price, expected | dict.fromkeys([None, *unreadable]))
 
 
@@ -77,7 +77,7 @@ def test_only_a_leading_capital_c_cancels(check):
 
 def test_halves_round_away_from_zero(check):
     expected = {"1,005": Decimal("1.01"), "0,285": Decimal("0.29"), "-2,675": Decimal("-2.68")}
-    check(lambda text: to_cents(parse_price(text)), expected)
+    check(lambda text: to_cents(times(F.lit(1), parse_price(text))), expected)
 
 
 @pytest.mark.parametrize(

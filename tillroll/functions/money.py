@@ -1,21 +1,41 @@
 """Exact money.
 
-Amounts stay decimals from the parsed price to the last aggregate, so a total doesn't depend on
+Amounts stay decimals from the single line to the last aggregate, so a total doesn't depend on
 how the rows were partitioned or in which order they were added. They become doubles only when a
 result is handed out.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 MONEY_TYPE = "decimal(38,2)"
+AMOUNT_TYPE = "decimal(35,10)"
 CURRENCY_SIGN = "£"
 
 
+def times(units: Column, price: Column) -> Column:
+    """Whole units times the decimal that a parsed price was written as.
+
+    Digits beyond the tenth decimal are cut and not rounded, so rounding to cents stays exact.
+    """
+    units, millionths = units.cast("decimal(10,0)"), F.rint(price * 1e6)
+    # Usual prices skip the detour over text that casting a double to a decimal takes.
+    is_usual = (millionths / 1e6 == price) & (F.abs(price) < 1e9)
+    usual = units * millionths.cast("long").cast("decimal(15,0)") * Decimal("0.000001")
+    fine = units * price.cast("decimal(27,20)")
+    return (
+        F.when(is_usual, usual.cast(AMOUNT_TYPE))
+        .when(F.abs(price) < 1e7, (fine - fine % Decimal("0.0000000001")).cast(AMOUNT_TYPE))
+        .otherwise((units * price.cast("decimal(25,10)")).cast(AMOUNT_TYPE))
+    )
+
+
 def line_amount(units: str = "quantity") -> Column:
     """Units times price, not rounded."""
-    return F.col(units) * F.col("unit_price")
+    return times(F.col(units), F.col("unit_price"))
 
 
 def to_cents(amount: Column) -> Column:

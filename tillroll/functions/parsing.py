@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import SECONDS_PER_DAY
 
-PRICE_TYPE = "decimal(18,6)"
+PRICE_TYPE = "double"
+# From here on a double no longer tells tenths apart, and exact totals would outgrow 38 digits.
+PRICE_LIMIT = 1e15
 
 # The export's formats: whole numbers, numbers with a decimal comma or point, dd/MM/yyyy HH:mm.
 WHOLE_NUMBER = r"^ *+[+-]?+\d++ *+\z"
@@ -31,12 +33,14 @@ def parse_quantity(text: Column) -> Column:
 
 
 def parse_price(text: Column) -> Column:
-    """A finite number with a decimal comma or point, as an exact decimal.
+    """A number with a decimal comma or point, with any number of decimals, as the nearest double.
 
-    Digits beyond the sixth decimal are rounded; more than twelve whole digits are unreadable.
+    One of ``PRICE_LIMIT`` or more is no amount of money; its line is rejected as a bad price.
     """
     with_point = F.replace(text, F.lit(","), F.lit("."))
-    return F.when(text.rlike(DECIMAL_NUMBER), with_point.try_cast(PRICE_TYPE))
+    number = F.when(text.rlike(DECIMAL_NUMBER), with_point.try_cast(PRICE_TYPE))
+    # Adding 0 turns the price "-0,00" into a plain zero.
+    return F.when(F.abs(number) < PRICE_LIMIT, number + 0.0)
 
 
 def parse_moment(text: Column) -> Column:

@@ -17,7 +17,8 @@ typed AS (
             THEN try_strptime(invoice_date, '%d/%m/%Y %H:%M') END AS invoice_date,
         CASE WHEN regexp_full_match(
                 unit_price, ' *[+-]?([0-9]+[.,]?[0-9]*|[.,][0-9]+)([eE][+-]?[0-9]+)? *')
-            THEN try_cast(replace(unit_price, ',', '.') AS DECIMAL(18, 6)) END AS unit_price,
+                AND abs(try_cast(replace(unit_price, ',', '.') AS DOUBLE)) < 1e15
+            THEN try_cast(replace(unit_price, ',', '.') AS DOUBLE) END AS unit_price,
         nullif(customer_id, '') AS customer_id,
         nullif(country, '') AS country
     FROM raw
@@ -25,6 +26,6 @@ typed AS (
 SELECT
     *,
     coalesce(starts_with(invoice_no, 'C'), false) AS is_cancelled,
-    quantity * unit_price::DECIMAL(28, 6) AS amount,
+    quantity * unit_price::VARCHAR::DECIMAL(28, 10) AS amount,
     round(amount, 2) AS total_price
 FROM typed

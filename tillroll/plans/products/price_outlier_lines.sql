@@ -4,4 +4,5 @@ SELECT
     customer_id, country, median::DOUBLE AS median_price
 FROM clean_lines
 JOIN median_prices USING (stock_code)
-WHERE unit_price > 5 * median OR 5 * unit_price < median
+WHERE greatest(unit_price, median)::VARCHAR::DECIMAL(28, 10)
+    > 5 * least(unit_price, median)::VARCHAR::DECIMAL(28, 10)

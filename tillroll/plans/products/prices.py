@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import utc_day
-from tillroll.functions.money import as_doubles
+from tillroll.functions.money import as_doubles, times
 from tillroll.operators.lookup import Lookup
 from tillroll.operators.ordering import exact_percentiles
 from tillroll.plans.cleaning.lines import accepted_lines, clean_history, clean_lines, coded, dated
@@ -55,8 +55,8 @@ def median_prices(lines: DataFrame, min_lines: int = MIN_PRICED_LINES) -> DataFr
 
 def is_price_outlier(factor: int = OUTLIER_FACTOR) -> Column:
     """Whether a line is priced more than ``factor`` times above or below its ``median_price``."""
-    price, median = F.col("unit_price"), F.col("median_price")
-    return (price > median * factor) | (price * factor < median)
+    low, high = (pick("unit_price", "median_price") for pick in (F.least, F.greatest))
+    return times(F.lit(1), high) > times(F.lit(factor), low)
 
 
 def price_outlier_lines(raw: DataFrame, factor: int = OUTLIER_FACTOR) -> DataFrame:

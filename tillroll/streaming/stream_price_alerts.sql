@@ -4,4 +4,5 @@ SELECT DISTINCT
     customer_id, country, total_price::DOUBLE AS total_price, median::DOUBLE AS median_price
 FROM accepted_lines
 JOIN median_prices USING (stock_code)
-WHERE origin = 'feed' AND (unit_price > 5 * median OR 5 * unit_price < median)
+WHERE origin = 'feed' AND greatest(unit_price, median)::VARCHAR::DECIMAL(28, 10)
+    > 5 * least(unit_price, median)::VARCHAR::DECIMAL(28, 10)
