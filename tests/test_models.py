@@ -1,6 +1,9 @@
 """The models beat simple baselines on held-out days, and learn nothing from those days."""
 
-from datetime import timedelta
+import random
+from collections import defaultdict
+from datetime import date, timedelta
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -143,6 +146,50 @@ def test_recommendations(lines, sales, cutoff):
     assert result.bought_later.sum() >= 1.5 * popular_hits
 
 
+def test_recommendations_equal_scoring_every_product_from_every_pair(spark):
+    rng = random.Random(0)
+    baskets = {("wholesaler", 1): range(300)}
+    for customer, day in product(range(40), range(1, 4)):
+        baskets[str(customer), day] = {int(330 * rng.random() ** 2) for _ in range(customer + 1)}
+    together, days = np.zeros((330, 330)), defaultdict(lambda: np.zeros(330))
+    for (customer, _), items in baskets.items():
+        together[np.ix_(list(items), list(items))] += 1
+        days[customer][list(items)] += 1
+    sizes = np.sqrt(together.diagonal() + 5)
+    expected = []
+    for customer, bought in days.items():
+        scores = (bought[:, None] * (together / np.outer(sizes, sizes))).max(axis=0) * (bought == 0)
+        best = np.argsort(-scores, kind="stable")[:10]
+        expected += [(customer, pos, f"{at:03}", scores[at]) for pos, at in enumerate(best, 1)]
+
+    lines = [
+        Line(stock_code=f"{item:03}", invoice_date=f"0{day}/01/2023 10:00", customer_id=customer)
+        for (customer, day), items in baskets.items()
+        for item in items
+    ]
+    result = product_recommendations(clean_lines(raw_frame(spark, [*lines, Line()])))
+    assert rows(result.drop("bought_later")) == rows(expected)
+
+
+def test_the_forecast_learns_from_every_earlier_week_and_unit(spark, monkeypatch):
+    def learn(examples, features, target, **_):
+        learned.extend(units for (units,) in rows(examples.select(target)))
+        return F.lit(0.0)
+
+    learned, units = [], [2] * 20 + [90_000] + [2] * 83
+    sundays = [f"{date(2022, 1, 2) + timedelta(weeks=week):%d/%m/%Y} 10:00" for week in range(104)]
+    lines = [Line(quantity=str(n), invoice_date=sunday) for n, sunday in zip(units, sundays)]
+    monkeypatch.setattr("tillroll.plans.models.demand.fit_linear", learn)
+    product_demand_forecast(clean_lines(raw_frame(spark, lines)))
+    # The first four weeks have no past to be forecast from, and the last four are the test.
+    assert learned == sorted(units[4:-4])
+
+
+def test_a_model_that_cannot_be_fitted_says_so(spark, caplog):
+    churn_prediction(clean_lines(raw_frame(spark, [Line(), Line(invoice_date="01/01/2023 10:00")])))
+    assert "follow a fixed rule" in caplog.text
+
+
 def test_recommendations_run_out_only_with_the_products(spark):
     bought = {"all": "ABC", "one": "A"}
     early = [Line(stock_code=code, customer_id=who) for who in bought for code in bought[who]]
@@ -213,7 +260,7 @@ def test_planted_errors_are_up_for_review_with_their_reason(spark, lines, sales)
     assert not ranked.needs_review[ranked.invoice_no.str.startswith("ok")].any()
     found = ranked[ranked.invoice_no == "odd"].set_index("customer_id")
     assert found.reason.to_dict() == {reason: reason for reason in planted}
-    assert found.needs_review[["price", "quantity", "breadth"]].all()
+    assert found.needs_review.all()
     assert list(found.stock_code[["price", "quantity"]]) == [codes[0]] * 2
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tests.support import rows
 from tillroll.operators.as_of import join_as_of
-from tillroll.operators.baskets import chained_pairs, frequent_pairs, frequent_sets
+from tillroll.operators.baskets import frequent_pairs, frequent_sets
 from tillroll.operators.components import smallest_connected
 from tillroll.operators.deviations import with_deviations
 from tillroll.operators.lookup import Lookup
@@ -194,12 +194,10 @@ class TestBaskets:
         expected = [(list(subset), count) for subset, count in subsets.items() if count >= 7]
         assert rows(frequent_sets(self.entries(spark, baskets), 7)) == rows(expected)
 
-    def test_chained_links_are_mutual_and_grow_with_the_size_not_its_square(self, spark):
-        linked = chained_pairs(self.entries(spark, [{-1, -2, -3}, {-1, -2}, range(100)]), reach=2)
-        links = {(item, other): count for item, other, count in linked.collect()}
-        assert (links[-1, -2], links[-1, -3]) == (2, 1)
-        assert all(links[other, item] == count for (item, other), count in links.items())
-        assert sum(count for (item, _), count in links.items() if item >= 0) == 2 * (99 + 98)
+    def test_pruning_by_share_loses_no_pair(self, spark, baskets):
+        entries = self.entries(spark, baskets)
+        expected = [row for row in rows(frequent_pairs(entries, 3)) if row[2] / max(row[3:]) >= 0.25]
+        assert rows(frequent_pairs(entries, 3, block_size=4, min_share=0.25)) == expected != []
 
 
 class TestSampling:

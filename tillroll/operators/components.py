@@ -7,7 +7,9 @@ collapse whatever is connected within their own batches of links, which saves mo
 
 from collections.abc import Iterator
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,21 +60,19 @@ def _all_stars(links: DataFrame) -> bool:
 
 
 def _collapse_batches(links: DataFrame) -> DataFrame:
-    """Union-find within each Arrow batch, whose size Spark bounds."""
-
-    def collapse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def find(parents: dict, node):
-            while node in parents:
-                parents[node] = parents.get(parents[node], parents[node])
-                node = parents[node]
-            return node
+    """Hook roots together and jump pointers, on whole arrays, within each bounded Arrow batch."""
 
+    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parents = {}
-            for one, other in zip(batch["node"], batch["root"]):
-                low, high = sorted((find(parents, one), find(parents, other)))
-                if low != high:
-                    parents[high] = low
-            yield pd.DataFrame({"node": list(parents), "root": [find(parents, n) for n in parents]})
-
-    return links.mapInPandas(collapse, links.schema.toNullable())
+            nodes = pa.concat_arrays(batch.columns).unique().sort()
+            ends = np.array([pc.index_in(column, nodes) for column in batch.columns], np.intp)
+            parents = np.arange(len(nodes))
+            while (parents[ends[0]] != parents[ends[1]]).any():
+                low, high = np.sort(parents[ends], axis=0)
+                np.minimum.at(parents, high, low)
+                while (parents[parents] != parents).any():
+                    parents = parents[parents]
+            linked = pa.record_batch({"node": nodes, "root": nodes.take(parents)})
+            yield linked.filter(parents != np.arange(len(nodes)))
+
+    return links.mapInArrow(collapse, links.schema.toNullable())

@@ -4,6 +4,7 @@ Fitting is a handful of passes that each reduce to a small matrix. The coefficie
 because their last bits depend on the order in which tasks finish and predictions should not.
 """
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.ml.functions import array_to_vector
@@ -11,6 +12,8 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 RIDGE = 1e-3
 COEFFICIENT_DIGITS = 6
 
@@ -52,6 +55,11 @@ def _fit(
     )
     count, lowest, highest = rows.agg(F.count("*"), F.min("label"), F.max("label")).first()
     if count <= len(features) or lowest == highest:
+        log.warning(
+            "no model can be fitted to %d examples with outcomes from %s to %s; "
+            "the estimates follow a fixed rule instead",
+            *(count, lowest, highest),
+        )
         return None
     model = estimator.setParams(regParam=RIDGE, weightCol="weight").fit(rows)
     terms = [

@@ -14,8 +14,6 @@ from tillroll.plans.models.holdout import HORIZON_DAYS, daily_with_cutoff
 from tillroll.sources.folders import materialize
 
 YEAR_DAYS = 365
-# Far beyond any real ln(1 + spend); it only keeps a wild extrapolation finite.
-MAX_LOG_SPEND = 50.0
 
 
 def churn_prediction(lines: DataFrame) -> DataFrame:
@@ -48,7 +46,7 @@ def customer_spend_prediction(lines: DataFrame) -> DataFrame:
         "customer_id",
         "previous_spend",
         "actual_spend",
-        F.expm1(F.least(log_spend, F.lit(MAX_LOG_SPEND))).alias("predicted_spend"),
+        F.expm1(log_spend).alias("predicted_spend"),
     )
 
 

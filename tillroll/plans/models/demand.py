@@ -1,26 +1,23 @@
 """Weekly units per product, forecast for the last four whole weeks from the weeks before.
 
 One regression serves all products, so a product costs a few sums and needs no model of its own.
-It learns from earlier four-week stretches how to weigh a product's short, medium and long-term
+It learns from all earlier four-week stretches how to weigh a product's short, medium and long-term
 selling rates and the way it moved at this time last year.
 """
 
-from math import ceil, exp, sqrt
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import day_number
-from tillroll.functions.money import sum_where
+from tillroll.functions.money import ratio, sum_where
 from tillroll.operators.regression import fit_linear
 from tillroll.plans.cleaning.lines import clean_history, coded, dated
 from tillroll.sources.folders import materialize, materialize_with
 
 TEST_WEEKS = 4
-TRAINING_STRETCHES = 6
 SHORT, MEDIUM, LONG, YEAR = 2, 8, 26, 52
-# A line is a one-off bulk order beyond this many standard deviations of ln(quantity).
-BULK_DEVIATIONS = 4
+# A week whose largest line is this many times the code's usual one counts half in the fit.
+BULK_FACTOR = 30
 # Week 0 starts on Monday, 29 December 1969.
 FIRST_MONDAY = -3
 
@@ -44,13 +41,15 @@ def product_demand_forecast(lines: DataFrame) -> DataFrame:
     )
     seasonal_rate = usual_rate * last_years_move
     features = [_weekly_units(SHORT), usual_rate, _weekly_units(LONG), seasonal_rate]
+    bulk = F.col("largest_line") / F.col("units_per_line") / BULK_FACTOR
     forecast = fit_linear(
         outlooks.filter(F.col("origin") < first_test_week),
         [*features, (seasonal_rate - usual_rate) * F.col("ahead")],
-        F.col("ordinary_units"),
+        F.col("actual_units"),
         untrained=usual_rate,
-        # Sales scatter more the higher they are; unweighted, a few bestsellers would decide all.
-        weight=1 / (1 + usual_rate),
+        # Sales scatter more the higher they are, and most with a bulk order. Unweighted, a few
+        # bestsellers and wholesalers would decide all.
+        weight=1 / (1 + usual_rate) / (1 + bulk**2),
         intercept=False,
     )
     monday = (F.col("origin") + F.col("ahead")) * 7 + FIRST_MONDAY
@@ -64,29 +63,35 @@ def product_demand_forecast(lines: DataFrame) -> DataFrame:
 
 def _outlooks(sales: DataFrame, first_test_week: int) -> DataFrame:
     """Per code, ``origin`` week and week ``ahead``: what was known before, and what then sold."""
-    origins = [first_test_week - TEST_WEEKS * back for back in range(TRAINING_STRETCHES + 1)]
-    bulk_limit = _bulk_limit(sales.filter(F.col("week") < first_test_week))
     weekly = sales.groupBy("stock_code", "week").agg(
         F.sum("lines").alias("lines"),
         F.sum(F.col("lines") * F.col("quantity")).alias("actual_units"),
-        F.sum(F.col("lines") * F.least("quantity", F.lit(bulk_limit))).alias("ordinary_units"),
+        # As decimals, so that the sum doesn't depend on the order of the rows.
+        F.sum(F.col("lines") * F.log("quantity").cast("decimal(9,6)")).alias("log_units"),
+        F.max("quantity").alias("largest_line"),
     )
+    # Origins lie whole stretches before the test. A week matters to that of its own stretch and to
+    # those that look back on it; the test's origin gets every code.
+    own = F.col("week") - F.pmod(F.col("week") - first_test_week, F.lit(TEST_WEEKS))
+    near = F.sequence(own, own + YEAR + MEDIUM, F.lit(TEST_WEEKS))
+    origins = F.array_append(F.filter(near, lambda week: week < first_test_week), first_test_week)
     offset = F.col("week") - F.col("origin")
 
     def total(measure: str, start: int, weeks: int) -> Column:
         return sum_where(offset.between(start, start + weeks - 1), F.col(measure)).alias(measure)
 
     coming_weeks = [
-        F.struct(total("actual_units", ahead, 1), total("ordinary_units", ahead, 1))
+        F.struct(total("actual_units", ahead, 1), total("largest_line", ahead, 1))
         for ahead in range(TEST_WEEKS)
     ]
-    units_per_line = F.try_divide(total("ordinary_units", -YEAR, YEAR), total("lines", -YEAR, YEAR))
+    # The geometric mean takes in every line, yet a bulk order hardly moves it.
+    units_per_line = F.exp(ratio(total("log_units", -YEAR, YEAR), total("lines", -YEAR, YEAR)))
     per_origin = (
-        weekly.withColumn("origin", F.explode(F.lit(origins)))
+        weekly.withColumn("origin", F.explode(origins))
         .groupBy("stock_code", "origin")
         .agg(
             F.min("week").alias("first_week"),
-            F.coalesce(units_per_line, F.lit(0.0)).alias("units_per_line"),
+            F.coalesce(units_per_line, F.lit(1.0)).alias("units_per_line"),
             *[total("lines", -span, span).alias(f"lines_{span}") for span in (SHORT, MEDIUM, LONG)],
             total("lines", -YEAR - MEDIUM, MEDIUM).alias("lines_year_back"),
             total("lines", -YEAR, TEST_WEEKS).alias("lines_year_ahead"),
@@ -103,13 +108,6 @@ def _weekly_units(span: int) -> Column:
     return F.col(f"lines_{span}") / span * F.col("units_per_line")
 
 
-def _bulk_limit(sales: DataFrame) -> int:
-    log_quantity, lines = F.log("quantity"), F.col("lines")
-    moments = [F.sum(lines * log_quantity**power) / F.sum(lines) for power in (1, 2)]
-    mean, mean_square = (moment or 0.0 for moment in sales.agg(*moments).first())
-    return ceil(exp(mean + BULK_DEVIATIONS * sqrt(max(mean_square - mean**2, 0.0))))
-
-
 def run_product_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each product's units in the history's last four whole weeks."""
     return product_demand_forecast(clean_history(spark, data_dir))

@@ -10,7 +10,9 @@ Each signal is a distance from such a norm in standard deviations:
 ``country``   an established customer orders from a country for the only time
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from math import log1p
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.choices import first_match
@@ -19,9 +21,12 @@ from tillroll.operators.deviations import with_deviations
 from tillroll.operators.lookup import Lookup
 from tillroll.operators.ordering import with_position
 from tillroll.plans.cleaning.lines import clean_history
-from tillroll.sources.folders import materialize
+from tillroll.sources.folders import computed_apart, materialize
 
 REVIEW_SCORE = 6.0
+# With so many other orders for each of a customer's countries, a new one is enough for a review.
+SETTLED_ORDERS = 20
+UNKNOWN_COUNTRY = "not stated"
 
 
 def unusual_orders(lines: DataFrame, review_score: float = REVIEW_SCORE) -> DataFrame:
@@ -31,13 +36,15 @@ def unusual_orders(lines: DataFrame, review_score: float = REVIEW_SCORE) -> Data
     two signals about a line, ``stock_code`` says which one to look at.
     """
     orders = _with_customer_norms(_orders_with_product_norms(lines))
-    first_country = (F.col("orders_there") == 1) & F.col("country").isNotNull()
+    first_country = (F.col("orders_there") == 1) & (F.col("country") != UNKNOWN_COUNTRY)
+    orders_per_country = F.col("peers") / F.greatest(F.col("countries") - 1, F.lit(1))
+    settled = F.sqrt(F.log1p(orders_per_country) / log1p(SETTLED_ORDERS))
     signals = {
         "price": F.col("oddest_price.z"),
         "quantity": F.least("bulk", "bulk_z"),
         "value": F.col("log_value_z"),
         "breadth": F.col("log_lines_z"),
-        "country": F.when(first_country, F.sqrt(2 * F.log1p("peers"))),
+        "country": F.when(first_country, REVIEW_SCORE * settled),
     }
     strongest = first_match((F.col(name) == F.greatest(*signals), name) for name in signals)
     suspect_code = first_match(
@@ -86,11 +93,13 @@ def _with_customer_norms(orders: DataFrame) -> DataFrame:
         "bulk": F.col("oddest_quantity.z"),
     }
     place = ["customer_id", "country"]
-    countries = Lookup(orders.groupBy(*place).agg(F.count("*").alias("orders_there")), place)
+    known = F.count_if(F.col("country") != UNKNOWN_COUNTRY).over(Window.partitionBy("customer_id"))
+    visits = orders.groupBy(*place).agg(F.count("*").alias("orders_there"))
+    countries = Lookup(visits.withColumn("countries", known), place)
     judged = with_deviations(orders.withColumns(habits), "customer_id", list(habits))
     return countries.attach(judged)
 
 
 def run_unusual_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the history's orders by how far they are from their products' and customers' norms."""
-    return as_doubles(unusual_orders(clean_history(spark, data_dir)))
+    return as_doubles(computed_apart(spark, unusual_orders, clean_history(spark, data_dir)))

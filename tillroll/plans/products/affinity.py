@@ -18,9 +18,16 @@ MIN_SUPPORT = Fraction(5, 1000)
 
 def product_pair_affinity(lines: DataFrame, min_baskets: int = MIN_BASKETS) -> DataFrame:
     """The pairs of codes that share at least ``min_baskets`` baskets, with confidence and lift."""
-    entries, all_baskets = _basket_entries(lines)
+    return affinity_of_entries(_basket_entries(lines), min_baskets)
+
+
+def affinity_of_entries(
+    entries: DataFrame, min_baskets: int = MIN_BASKETS, min_confidence: float = 0
+) -> DataFrame:
+    """The same from stored, distinct entries, for pairs with ``min_confidence`` both ways."""
+    all_baskets = _count_baskets(entries)
     both, with_a, with_b = F.col("baskets"), F.col("baskets_a"), F.col("baskets_b")
-    return frequent_pairs(entries, min_baskets).select(
+    return frequent_pairs(entries, min_baskets, min_share=min_confidence).select(
         F.col("item_a").alias("code_a"),
         F.col("item_b").alias("code_b"),
         both,
@@ -36,7 +43,8 @@ def frequent_itemsets(
     lines: DataFrame, min_support: Fraction = MIN_SUPPORT, min_baskets: int = MIN_BASKETS
 ) -> DataFrame:
     """All sets of codes in at least ``min_support`` of the baskets and at least ``min_baskets``."""
-    entries, all_baskets = _basket_entries(lines)
+    entries = _basket_entries(lines)
+    all_baskets = _count_baskets(entries)
     return frequent_sets(entries, max(min_baskets, ceil(min_support * all_baskets))).select(
         F.col("items").alias("stock_codes"),
         F.size("items").alias("set_size"),
@@ -45,11 +53,14 @@ def frequent_itemsets(
     )
 
 
-def _basket_entries(lines: DataFrame) -> tuple[DataFrame, int]:
-    """The stored pairs of basket and item, and the number of baskets; repeats don't matter."""
+def _basket_entries(lines: DataFrame) -> DataFrame:
+    """The stored pairs of basket and item; repeats don't matter."""
     pairs = lines.select(F.col("invoice_no").alias("basket"), F.col("stock_code").alias("item"))
-    entries = materialize(pairs.dropna().distinct())
-    return entries, entries.select("basket").distinct().count()
+    return materialize(pairs.dropna().distinct())
+
+
+def _count_baskets(entries: DataFrame) -> int:
+    return entries.select("basket").distinct().count()
 
 
 def run_product_pair_affinity(spark: SparkSession, data_dir: str) -> DataFrame:

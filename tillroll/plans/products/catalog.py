@@ -7,8 +7,8 @@ from tillroll.functions.money import as_doubles
 from tillroll.operators.components import smallest_connected
 from tillroll.operators.lookup import Lookup
 from tillroll.plans.cleaning.lines import clean_history, coded
-from tillroll.plans.products.affinity import product_pair_affinity
-from tillroll.sources.folders import materialize
+from tillroll.plans.products.affinity import affinity_of_entries
+from tillroll.sources.folders import computed_apart, materialize
 
 COLLECTION_CONFIDENCE = 0.2
 COLLECTION_LIFT = 2
@@ -76,11 +76,11 @@ def product_collections(
     Two codes are linked if each is in at least ``min_confidence`` of the other's baskets, and
     links chain. ``min_lift`` keeps bestsellers that merely meet everywhere from joining them all.
     """
-    sales = materialize(
-        coded(lines).select("invoice_no", "stock_code", F.col("total_price").alias("revenue"))
-    )
-    is_mutual = F.least("confidence_ab", "confidence_ba") >= min_confidence
-    links = product_pair_affinity(sales).filter(is_mutual & (F.col("lift") >= min_lift))
+    revenue = F.sum("total_price").alias("revenue")
+    sales = materialize(coded(lines).groupBy("invoice_no", "stock_code").agg(revenue))
+    entries = sales.select("invoice_no", "stock_code").dropna().toDF("basket", "item")
+    mutual = affinity_of_entries(entries, min_confidence=min_confidence)
+    links = mutual.filter(F.col("lift") >= min_lift)
     return _linked_groups(sales, links.select("code_a", "code_b"))
 
 
@@ -106,9 +106,11 @@ def run_product_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_product_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history's stock codes grouped into products, with each group's revenue."""
-    return as_doubles(product_identity_groups(clean_history(spark, data_dir)))
+    lines = clean_history(spark, data_dir)
+    return as_doubles(computed_apart(spark, product_identity_groups, lines))
 
 
 def run_product_collections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history's stock codes grouped into the sets that are bought together."""
-    return as_doubles(product_collections(clean_history(spark, data_dir)))
+    lines = clean_history(spark, data_dir)
+    return as_doubles(computed_apart(spark, product_collections, lines))
