@@ -1,5 +1,6 @@
 """Reports that look for patterns find what is planted in a small shop, and nothing else."""
 
+import random
 from datetime import date, datetime, timedelta
 
 import pytest
@@ -11,10 +12,11 @@ from tillroll.plans.cleaning.repair import repaired_lines
 from tillroll.plans.customers.aliases import customer_id_aliases
 from tillroll.plans.customers.rfm import rfm_measures
 from tillroll.plans.customers.second_purchase import second_purchase_curve
+from tillroll.plans.maintenance.history import history_store, merge_feed, store_history
 from tillroll.plans.products.catalog import run_product_collections
 from tillroll.plans.products.specialties import country_specialties, seasonal_peaks
 from tillroll.plans.products.stockouts import suspected_stockouts
-from tillroll.plans.quality.volumes import unusual_trading_days
+from tillroll.plans.quality.volumes import unusual_counts, unusual_trading_days
 from tillroll.plans.returns.cancellations import unbacked_cancellations
 from tillroll.plans.sales.bridge import revenue_bridge
 
@@ -46,17 +48,34 @@ class TestRepairs:
         hopeless = Line(None, quantity="2,5", invoice_date="2024-02-31 10:00", unit_price="£NaN")
         damaged = [Line(None, **{field: text}) for field, text, _ in readings]
         expected = [(*Line(None, **{field: read}), 2, field) for field, _, read in readings]
-        assert rows(repaired_lines(raw_frame(spark, [*damaged, hopeless] * 2))) == rows(expected)
-
-    def test_gaps_are_filled_only_where_the_invoice_agrees(self, spark):
-        gaps = {"description": "", "invoice_date": "####", "customer_id": None, "country": None}
-        agreeing = [Line("1"), Line("1", invoice_date="15/03/2024 10:31"), Line("1", **gaps)]
-        divided = [Line("2"), on(0, invoice_no="2", customer_id="8"), Line("2", **gaps)]
-        assert rows(repaired_lines(raw_frame(spark, agreeing + divided))) == [
+        repaired = rows(repaired_lines(raw_frame(spark, [*damaged, hopeless] * 2)))
+        assert [row[:10] for row in repaired] == rows(expected)
+        assert rows([row[11:] for row in repaired]) == rows([line[2:] for line in damaged])
+
+    def test_gaps_are_filled_only_from_an_invoice_without_any_conflict(self, spark):
+        gaps = {"invoice_date": "####", "customer_id": None, "country": None}
+        lines = [Line("1"), Line("1", invoice_date="15/03/2024 10:31")]
+        lines += [Line("2"), Line("2", customer_id="8")]
+        lines += [Line(number, description="", **gaps) for number in "12"]
+        # Numbers that a guest's order uses again, on another day or in another country.
+        lines += [Line("3"), Line("3", invoice_date="2023-01-25 09:00", customer_id=None)]
+        lines += [Line("4"), Line("4", customer_id=None, country="Elsewhere")]
+        assert [row[:10] for row in rows(repaired_lines(raw_frame(spark, lines)))] == [
             (*Line("1"), 1, "description, invoice_date, customer_id, country"),
-            (*Line("2", invoice_date="####", customer_id=None), 1, "description, country"),
+            (*Line("2", **gaps), 1, "description"),
+            (*Line("3", invoice_date="25/01/2023 09:00", customer_id=None), 1, "invoice_date"),
         ]
 
+    def test_sending_the_additions_in_again_counts_no_line_twice(self, spark, tmp_path):
+        lines = [Line(), Line(stock_code="B", country=None), Line(stock_code="C", quantity="2 pcs")]
+        raw = raw_frame(spark, [*lines, Line(stock_code="B", customer_id=None)])
+        repaired, store = repaired_lines(raw), history_store(spark, str(tmp_path))
+        actions = [("B", "replace"), ("B", "replace"), ("C", "add")]
+        assert rows(repaired.select("stock_code", "action")) == actions
+        store_history(raw, store)
+        merge_feed(repaired.filter("action = 'add'"), store)
+        assert rows(store.read().select("stock_code")) == [("300001",), ("B",), ("C",)]
+
 
 def test_spellings_of_one_number_are_aliases(cleaned):
     ids = ["120", "0120", "120,0", " 120 ", "12", "1200", "120,5", "x120"]
@@ -90,9 +109,31 @@ def test_the_bridge_tells_volume_price_and_range_apart(cleaned):
 
 def test_a_pause_is_a_stockout_only_while_the_shop_trades(cleaned):
     open_days = [*range(70), *range(100, 110)]
-    lines = [on(number, stock_code="steady") for number in open_days]
+    lines = [on(number, stock_code=f"steady {n}") for number in open_days for n in range(3)]
     lines += [on(number, stock_code="gone") for number in open_days if not 25 <= number < 55]
-    assert rows(suspected_stockouts(cleaned(lines))) == [("gone", day(24), day(55), 15.0, 75.0)]
+    assert rows(suspected_stockouts(cleaned(lines))) == [("gone", day(24), day(55), 22.5, 112.5)]
+
+
+def test_seasons_and_chance_are_no_stockouts_but_a_gap_in_one_year_is(cleaned):
+    rng, days = random.Random(0), range(780)
+    sells = {f"random {n}": [at for at in days if rng.random() < 0.05 + n / 50] for n in range(40)}
+    sells["seasonal"] = [at for at in days if not 120 <= at % 365 < 210]
+    sells["gap"] = [at for at in days if not 120 <= at < 210]
+    found = suspected_stockouts(cleaned([on(at, stock_code=of) for of in sells for at in sells[of]]))
+    assert [row[:3] for row in rows(found)] == [("gap", day(119), day(210))]
+
+
+@pytest.mark.parametrize("level", [100, 10_000])
+def test_growth_is_usual_at_any_size_but_a_missing_or_doubled_day_is_not(spark, level):
+    planted = {"smooth": {}, "eventful": {80: 0, 101: 2}}
+    counts = [
+        (country, day(number), round(level * 1.012 ** (number / 7) * factors.get(number, 1)))
+        for country, factors in planted.items()
+        for number in range(140)
+    ]
+    daily = spark.createDataFrame(counts, ["country", "day", "orders"]).filter("orders > 0")
+    found = unusual_counts(daily).select("country", "sale_day")
+    assert rows(found) == [("eventful", day(80)), ("eventful", day(101))]
 
 
 def test_a_missing_day_is_unusual_but_a_quiet_weekend_is_not(cleaned):

@@ -1,15 +1,18 @@
 """Propose repairs for lines that cleaning would drop, or keep without a date or a country.
 
-Nothing is guessed. A field is mended only if its text has a single reading, if the other lines of
-its invoice agree on it, or if it is the name that its stock code usually goes by. The result is in
-the export's own format, ready to be reviewed and sent in again.
+Nothing is guessed. A field is mended only if its text has a single reading, if it is the name that
+its stock code usually goes by, or if the other lines of its invoice have it. Numbers get reused, so
+an invoice vouches for a field only if its lines agree on day, customer and country alike.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.choices import first_match
 from tillroll.functions.parsing import PARSERS, empty_to_null
 from tillroll.operators.lookup import Lookup
+from tillroll.plans.cleaning.lines import rejection_reason
+from tillroll.sources.folders import materialize
 from tillroll.sources.schema import LINE_COLUMNS
 from tillroll.sources.tables import read_history
 
@@ -37,9 +40,14 @@ REPAIRABLE = [name for name in LINE_COLUMNS if name not in ("invoice_no", "stock
 def repaired_lines(raw: DataFrame) -> DataFrame:
     """The distinct raw lines that can be mended, as mended, with their number of ``copies``.
 
-    ``repaired`` lists the fields that changed. Fields beyond repair stay as they came.
+    ``repaired`` lists the fields that changed, and the ``original_`` columns have them as they came.
+    Fields beyond repair stay as they are. The ``action`` says what to do with a line:
+
+    * ``add``: cleaning dropped it and would now keep it, so it can be sent in again;
+    * ``replace``: it counts already in a damaged form, which has to go if this one is stored;
+    * ``none``: cleaning would drop it even so.
     """
-    damaged = (
+    damaged = materialize(
         raw.filter(F.greatest(*[_usable(name).isNull() for name in REPAIRABLE]))
         .groupBy(*LINE_COLUMNS)
         .agg(F.count("*").alias("copies"))
@@ -47,51 +55,67 @@ def repaired_lines(raw: DataFrame) -> DataFrame:
     with_hints = _usual_names(raw).attach(_invoice_hints(raw).attach(damaged, "left"), "left")
     repairs = {name: _repair(name) for name in REPAIRABLE}
     changed = F.concat_ws(", ", *[F.when(new.isNotNull(), name) for name, new in repairs.items()])
+    originals = {f"original_{name}": F.col(name) for name in REPAIRABLE}
+    # Two damaged forms may mend to one line. If either counts already, neither may be added.
+    same_line = Window.partitionBy(*[_parsed(name) for name in LINE_COLUMNS])
+    actions = [(F.max("counted").over(same_line), "replace"), (_is_accepted(), "add")]
     return (
-        with_hints.withColumn("repaired", changed)
+        with_hints.withColumns({**originals, "repaired": changed, "counted": _is_accepted()})
         .withColumns({name: F.coalesce(new, name) for name, new in repairs.items()})
         .filter(F.col("repaired") != "")
-        .select(*LINE_COLUMNS, "copies", "repaired")
+        .withColumn("action", first_match(actions, "none"))
+        .select(*LINE_COLUMNS, "copies", "repaired", "action", *originals)
     )
 
 
+def _parsed(name: str) -> Column:
+    return PARSERS.get(name, empty_to_null)(F.col(name))
+
+
+def _is_accepted() -> Column:
+    return rejection_reason(_parsed("quantity"), _parsed("unit_price")).isNull()
+
+
 def _usable(name: str, text: Column | None = None) -> Column:
     """The text of the field ``name``, or null if it is missing or unreadable."""
     text = F.col(name) if text is None else text
     return F.when(PARSERS.get(name, empty_to_null)(text).isNotNull(), text)
 
 
+def _respelled(name: str) -> Column:
+    """The field in the export's own spelling; null if that doesn't make it readable."""
+    text = F.col(name)
+    for pattern, replacement in RESPELLINGS[name]:
+        text = F.regexp_replace(text, pattern, replacement)
+    return _usable(name, text)
+
+
 def _repair(name: str) -> Column:
     """The new text of a field; null if it needs no repair or there is none."""
-    candidates = []
-    if name in RESPELLINGS:
-        respelled = F.col(name)
-        for pattern, replacement in RESPELLINGS[name]:
-            respelled = F.regexp_replace(respelled, pattern, replacement)
-        candidates.append(_usable(name, respelled))
+    candidates = [_respelled(name)] if name in RESPELLINGS else []
     if name in (*INVOICE_FIELDS, "description"):
         candidates.append(F.col(f"hinted_{name}"))
     return F.when(_usable(name).isNull(), F.coalesce(*candidates))
 
 
 def _invoice_hints(raw: DataFrame) -> Lookup:
-    """For invoices with a gap: the customer, country and first moment that their lines agree on."""
+    """For invoices with a gap and no conflict: their customer, country and first moment."""
+    readings = {name: _usable(name) for name in INVOICE_FIELDS}
+    readings["invoice_date"] = F.coalesce(readings["invoice_date"], _respelled("invoice_date"))
     variants = (
         raw.filter(F.col("invoice_no") != "")
         .select("invoice_no", *INVOICE_FIELDS)
         .distinct()
-        .withColumns({name: _usable(name) for name in INVOICE_FIELDS})
+        .withColumns(readings)
     )
-
-    def if_agreed(name: str) -> Column:
-        compared = F.substring_index(name, " ", 1) if name == "invoice_date" else F.col(name)
-        return F.when(F.min(compared) == F.max(compared), F.min(name)).alias(f"hinted_{name}")
-
+    compared = [F.substring_index("invoice_date", " ", 1), F.col("customer_id"), F.col("country")]
+    conflict = F.greatest(F.lit(False), *[F.min(value) != F.max(value) for value in compared])
     has_gap = F.some(F.greatest(*[F.col(name).isNull() for name in INVOICE_FIELDS]))
     invoices = variants.groupBy("invoice_no").agg(
-        *map(if_agreed, INVOICE_FIELDS), has_gap.alias("has_gap")
+        *[F.min(name).alias(f"hinted_{name}") for name in INVOICE_FIELDS],
+        (has_gap & ~conflict).alias("helps"),
     )
-    return Lookup(invoices.filter("has_gap").drop("has_gap"), ["invoice_no"])
+    return Lookup(invoices.filter("helps").drop("helps"), ["invoice_no"])
 
 
 def _usual_names(raw: DataFrame) -> Lookup:

@@ -1,15 +1,21 @@
 -- uses: parsed_lines
 WITH history AS (
-    SELECT * FROM parsed_lines WHERE origin = 'history'
+    SELECT
+        *,
+        try_strptime(raw.invoice_date, [
+            '%d/%m/%Y %H:%M', '%d/%m/%Y %H:%M:%S', '%d/%m/%Y',
+            '%Y-%m-%d %H:%M', '%Y-%m-%d %H:%M:%S', '%Y-%m-%d']) AS other_date
+    FROM parsed_lines
+    WHERE origin = 'history'
 ),
 invoices AS (
     SELECT
-        invoice_no,
-        if(count(DISTINCT invoice_date::DATE) = 1, min(invoice_date), NULL) AS agreed_date,
-        if(count(DISTINCT customer_id) = 1, min(customer_id), NULL) AS agreed_customer,
-        if(count(DISTINCT country) = 1, min(country), NULL) AS agreed_country
+        invoice_no, min(other_date) AS agreed_date, min(customer_id) AS agreed_customer,
+        min(country) AS agreed_country
     FROM history
     GROUP BY invoice_no
+    HAVING greatest(
+        count(DISTINCT other_date::DATE), count(DISTINCT customer_id), count(DISTINCT country)) <= 1
 ),
 names AS (
     SELECT stock_code, description AS usual_name
@@ -24,10 +30,7 @@ readings AS (
         regexp_extract(raw.quantity, '^ *([+-]?[0-9]+) *pcs *$', 1) AS bare_quantity,
         regexp_replace(
             regexp_replace(raw.unit_price, '^ *£', ''),
-            '^(-?[0-9]{1,3})\.([0-9]{3},[0-9]+)$', '\1\2') AS bare_price,
-        try_strptime(raw.invoice_date, [
-            '%d/%m/%Y %H:%M', '%d/%m/%Y %H:%M:%S', '%d/%m/%Y',
-            '%Y-%m-%d %H:%M', '%Y-%m-%d %H:%M:%S', '%Y-%m-%d']) AS other_date
+            '^(-?[0-9]{1,3})\.([0-9]{3},[0-9]+)$', '\1\2') AS bare_price
     FROM history
     LEFT JOIN invoices USING (invoice_no)
     LEFT JOIN names USING (stock_code)
@@ -43,6 +46,16 @@ repairs AS (
             bare_price, NULL) AS new_price,
         if(customer_id IS NULL, agreed_customer, NULL) AS new_customer,
         if(country IS NULL, agreed_country, NULL) AS new_country,
+        coalesce(NOT is_cancelled AND customer_id IS NOT NULL AND description IS NOT NULL
+            AND quantity > 0 AND unit_price > 0, false) AS counted,
+        struct_pack(
+            invoice_no, stock_code, is_cancelled,
+            description := coalesce(description, usual_name),
+            quantity := coalesce(quantity, try_cast(bare_quantity AS INTEGER)),
+            moment := strftime(coalesce(other_date, agreed_date), '%d/%m/%Y %H:%M'),
+            price := coalesce(unit_price, replace(new_price, ',', '.')::DOUBLE),
+            customer := coalesce(customer_id, agreed_customer),
+            country := coalesce(country, agreed_country)) AS mended,
         count(*) AS copies
     FROM readings
     GROUP BY ALL
@@ -63,6 +76,18 @@ SELECT
         if(new_date IS NULL, NULL, 'invoice_date'),
         if(new_price IS NULL, NULL, 'unit_price'),
         if(new_customer IS NULL, NULL, 'customer_id'),
-        if(new_country IS NULL, NULL, 'country')) AS repaired
+        if(new_country IS NULL, NULL, 'country')) AS repaired,
+    CASE
+        WHEN bool_or(counted) OVER (PARTITION BY mended) THEN 'replace'
+        WHEN NOT mended.is_cancelled AND mended.customer IS NOT NULL
+            AND mended.description IS NOT NULL AND mended.quantity > 0 AND mended.price > 0 THEN 'add'
+        ELSE 'none'
+    END AS action,
+    raw.description AS original_description,
+    raw.quantity AS original_quantity,
+    raw.invoice_date AS original_invoice_date,
+    raw.unit_price AS original_unit_price,
+    raw.customer_id AS original_customer_id,
+    raw.country AS original_country
 FROM repairs
 WHERE repaired <> ''

@@ -1,9 +1,9 @@
 """Spells in which a product was probably out of stock. The shop records sales, but no stock."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import utc_day
+from tillroll.functions.dates import day_number
 from tillroll.functions.money import ratio
 from tillroll.operators.lookup import Lookup
 from tillroll.operators.ordering import with_running_totals
@@ -11,37 +11,88 @@ from tillroll.plans.cleaning.lines import clean_history, coded, dated
 from tillroll.sources.folders import materialize
 
 RATE_DAYS = 20
-# Selling nothing where this many lines are due happens by chance about once in 20,000 times.
-MIN_MISSED_LINES = 10
+# How likely it may be that a code which sells at random is ever suspected.
+FALSE_ALARM_CHANCE = 0.001
+# A year in whole weeks, so that weekdays stay aligned.
+YEAR_DAYS = 364
+# Without another year to compare with, a longer pause could just as well be the off season.
+SEASON_DAYS = 42
 
 
 def suspected_stockouts(
-    lines: DataFrame, rate_days: int = RATE_DAYS, min_missed_lines: float = MIN_MISSED_LINES
+    lines: DataFrame, rate_days: int = RATE_DAYS, false_alarm_chance: float = FALSE_ALARM_CHANCE
 ) -> DataFrame:
-    """The pauses in a stock code's sales that are too long to be chance, and what they cost.
+    """The pauses in a stock code's sales that are neither chance nor season, and what they cost.
 
     Time is measured in lines sold by the whole shop, so weekends and slow seasons raise no alarm.
-    ``missed_lines`` and ``missed_revenue`` are what the code would have sold had it kept the share
-    of its last ``rate_days`` selling days. A code that never sells again was dropped, not missing.
+    ``missed_lines`` and ``missed_revenue`` are what the code would have sold at its share of the
+    trade in its last ``rate_days`` selling days, or in the same weeks of its other years if that
+    is lower. A code that stays away for a year or for good was dropped, not missing.
     """
     daily = materialize(
         coded(dated(lines))
-        .groupBy("stock_code", utc_day().alias("day"))
+        .groupBy("stock_code", day_number().alias("day"))
         .agg(F.count("*").alias("lines"), F.sum("total_price").alias("revenue"))
     )
-    selling_days = Window.partitionBy("stock_code").orderBy("day")
-    recent = selling_days.rowsBetween(1 - rate_days, 0)
-    trade_before = F.col("closing") - F.lag("opening", rate_days - 1).over(selling_days)
-    trade_in_pause = F.lead("opening").over(selling_days) - F.col("closing")
-    scale = ratio(trade_in_pause, trade_before)
-    pauses = _shop_clock(daily).attach(daily).select(
+    clock = _shop_clock(daily)
+    code = Window.partitionBy("stock_code")
+    in_order = code.orderBy("day")
+    recent = in_order.rowsBetween(1 - rate_days, 0)
+    trade_before = F.col("closing") - F.lag("closing", rate_days).over(in_order)
+    pauses = clock.attach(daily).select(
         "stock_code",
         F.col("day").alias("last_sold"),
-        F.lead("day").over(selling_days).alias("sold_again"),
-        (scale * F.sum("lines").over(recent)).alias("missed_lines"),
-        (scale * F.sum("revenue").over(recent)).alias("missed_revenue"),
+        F.lead("day").over(in_order).alias("sold_again"),
+        (F.lead("opening").over(in_order) - F.col("closing")).alias("trade"),
+        ratio(F.sum("lines").over(recent), trade_before).alias("share"),
+        ratio(F.sum("revenue").over(recent), F.sum("lines").over(recent)).alias("line_value"),
+        F.min("day").over(code).alias("first_day"),
+        F.max("day").over(code).alias("last_day"),
+        F.count("*").over(code).alias("selling_days"),
+    )
+
+    def beyond_chance(missed_lines: Column) -> Column:
+        # The share is only an estimate from so many days, which makes a pause far likelier than
+        # at a known rate. And every selling day of the code was one more occasion for it.
+        chance = F.pow(1 + missed_lines / rate_days, -rate_days)
+        return chance * F.col("selling_days") <= false_alarm_chance
+
+    length = F.col("sold_again") - F.col("last_sold")
+    suspects = pauses.filter(beyond_chance(F.col("share") * F.col("trade")) & (length <= YEAR_DAYS))
+    missed = F.least("share", "seasonal_share") * F.col("trade")
+    return (
+        _with_seasonal_share(materialize(suspects), daily, clock)
+        .filter(F.col("seasonal_share").isNotNull() | (length <= SEASON_DAYS))
+        .filter(beyond_chance(missed))
+        .select(
+            "stock_code",
+            *[F.date_from_unix_date(day).alias(day) for day in ("last_sold", "sold_again")],
+            missed.alias("missed_lines"),
+            (missed * F.col("line_value")).alias("missed_revenue"),
+        )
+    )
+
+
+def _with_seasonal_share(pauses: DataFrame, daily: DataFrame, clock: Lookup) -> DataFrame:
+    """Add the code's share of the trade on a pause's days in the other years of its life.
+
+    It is null unless these years cover at least half as many days as the pause has.
+    """
+    quiet, first = F.col("quiet"), F.col("first_day")
+    every_year = F.sequence(first + (quiet - first) % YEAR_DAYS, "last_day", F.lit(YEAR_DAYS))
+    days = (
+        pauses.withColumn("quiet", F.explode(F.sequence("last_sold", "sold_again")))
+        .filter(~quiet.isin(F.col("last_sold"), F.col("sold_again")))
+        .withColumn("day", F.explode_outer(F.array_remove(every_year, quiet)))
+    )
+    share = ratio(F.sum(F.coalesce("lines", F.lit(0))), F.sum(F.col("closing") - F.col("opening")))
+    is_covered = 2 * F.count("day") >= F.col("sold_again") - F.col("last_sold") - 1
+    return (
+        clock.attach(days, "left")
+        .join(daily, ["stock_code", "day"], "left")
+        .groupBy(*pauses.columns)
+        .agg(F.when(is_covered, share).alias("seasonal_share"))
     )
-    return pauses.filter(F.col("missed_lines") >= min_missed_lines)
 
 
 def _shop_clock(daily: DataFrame) -> Lookup:

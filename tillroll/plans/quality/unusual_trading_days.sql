@@ -15,13 +15,24 @@ filled AS (
     SELECT country, sale_day, max(orders) AS orders
     FROM (FROM daily UNION ALL FROM calendar)
     GROUP BY ALL
+),
+compared AS (
+    SELECT
+        *,
+        median(orders) OVER weeks_before AS usual_orders,
+        list(orders) OVER weeks_before AS earlier
+    FROM filled
+    WINDOW weeks_before AS (
+        PARTITION BY country, isodow(sale_day) ORDER BY sale_day
+        ROWS BETWEEN 8 PRECEDING AND 1 PRECEDING)
+    QUALIFY count(*) OVER weeks_before = 8
 )
 SELECT
-    *,
-    median(orders) OVER weeks_before AS usual_orders,
-    2 * (sqrt(orders) - sqrt(usual_orders)) AS deviation
-FROM filled
-WINDOW weeks_before AS (
-    PARTITION BY country, isodow(sale_day) ORDER BY sale_day
-    ROWS BETWEEN 8 PRECEDING AND 1 PRECEDING)
-QUALIFY count(*) OVER weeks_before = 8 AND abs(deviation) >= 4
+    country, sale_day, orders, usual_orders,
+    (sqrt(orders) - sqrt(usual_orders))
+        / greatest(1.4826 * ((distances[4] + distances[5]) / 2), 0.5) AS deviation
+FROM (
+    SELECT *, list_sort([abs(sqrt(n) - sqrt(usual_orders)) FOR n IN earlier]) AS distances
+    FROM compared
+)
+WHERE abs(deviation) >= 4 AND abs(orders - usual_orders) >= 0.5 * usual_orders

@@ -1,6 +1,6 @@
 """Whether as much data arrives as usual, and how long it takes to be complete."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import utc_day
@@ -12,19 +12,31 @@ from tillroll.sources.tables import read_feed, read_history
 
 BASELINE_WEEKS = 8
 ALERT_DEVIATIONS = 4.0
+MIN_CHANGE = 0.5
+# By chance alone, the square root of a count scatters this much at any level.
+CHANCE_SPREAD = 0.5
+# Turns a median distance from the median into a standard deviation.
+SPREAD_PER_DISTANCE = 1.4826
 
 
-def unusual_trading_days(lines: DataFrame, deviations: float = ALERT_DEVIATIONS) -> DataFrame:
-    """The days on which a country has far fewer or more orders than usual: a gap, or a rush.
+def unusual_trading_days(lines: DataFrame) -> DataFrame:
+    """The days on which a country has far fewer or more orders than usual: a gap, or a rush."""
+    days = dated(lines).groupBy("country", utc_day().alias("day"))
+    return unusual_counts(days.agg(F.countDistinct("invoice_no").alias("orders")))
+
+
+def unusual_counts(
+    orders_per_day: DataFrame, deviations: float = ALERT_DEVIATIONS, min_change: float = MIN_CHANGE
+) -> DataFrame:
+    """``unusual_trading_days`` from rows of ``country``, ``day`` and ``orders``.
 
     ``usual_orders`` is the median of the same weekday in the eight weeks before, so the first
-    eight weeks are not judged. The square root of a count scatters by about a half at any level,
-    which gives one ``deviation`` scale for small and large countries.
+    eight weeks are not judged. ``deviation`` is the distance from it, in square roots, over the
+    spread that the country showed in those weeks or else over that of chance. A day must also
+    differ by the share ``min_change``, since in a large country any small drift is beyond chance.
     """
     daily, span = materialize_with(
-        dated(lines)
-        .groupBy("country", utc_day().alias("day"))
-        .agg(F.countDistinct("invoice_no").alias("orders")),
+        orders_per_day,
         first=F.min(F.unix_date("day")) + 7 * BASELINE_WEEKS,
         last=F.max(F.unix_date("day")),
     )
@@ -32,18 +44,26 @@ def unusual_trading_days(lines: DataFrame, deviations: float = ALERT_DEVIATIONS)
     # nothing for the empty centuries before a mistyped year.
     weeks = list(range(BASELINE_WEEKS + 1))
     own, *earlier = (sum_where(F.col("weeks_on") == week, F.col("orders")) for week in weeks)
-    in_order = F.sort_array(F.array(*earlier))
-    median = (in_order[(BASELINE_WEEKS - 1) // 2] + in_order[BASELINE_WEEKS // 2]) / 2
+    orders, usual = F.col("orders"), F.col("usual_orders")
+    distances = F.transform("earlier", lambda count: F.abs(F.sqrt(count) - F.sqrt(usual)))
+    spread = F.greatest(SPREAD_PER_DISTANCE * _median(distances), F.lit(CHANCE_SPREAD))
     return (
         daily.withColumn("weeks_on", F.explode(F.lit(weeks)))
         .groupBy("country", F.date_add("day", 7 * F.col("weeks_on")).alias("sale_day"))
-        .agg(own.alias("orders"), median.alias("usual_orders"))
+        .agg(own.alias("orders"), F.array(*earlier).alias("earlier"))
         .filter(F.unix_date("sale_day").between(span["first"], span["last"]))
-        .withColumn("deviation", 2 * (F.sqrt("orders") - F.sqrt("usual_orders")))
-        .filter(F.abs("deviation") >= deviations)
+        .withColumn("usual_orders", _median(F.col("earlier")))
+        .withColumn("deviation", (F.sqrt(orders) - F.sqrt(usual)) / spread)
+        .filter((F.abs(orders - usual) >= min_change * usual) & (F.abs("deviation") >= deviations))
+        .drop("earlier")
     )
 
 
+def _median(weeks: Column) -> Column:
+    in_order = F.sort_array(weeks)
+    return (in_order[(BASELINE_WEEKS - 1) // 2] + in_order[BASELINE_WEEKS // 2]) / 2
+
+
 def feed_completeness(lines: DataFrame) -> DataFrame:
     """What share of the feed's new revenue is in after ``delay`` days: when a period can be closed.
 
