@@ -4,6 +4,7 @@ import csv
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.support import (
     FILE_FIELDS,
@@ -159,10 +160,24 @@ def test_filters_on_the_fields_do_not_split_the_lines_again(spark, shop_dir):
     assert 0 < splits[1] == splits[0]
 
 
+def test_the_bytes_are_read_once_for_the_records_and_twice_for_a_validation(
+    spark, shop_dir, monkeypatch
+):
+    def scans(frame):
+        plan = plan_of(frame).splitlines()
+        return sum("FileScan" in line and "file_bytes#" in line for line in plan)
+
+    written, create = [], DataFrameWriter.__init__
+    monkeypatch.setattr(
+        DataFrameWriter, "__init__", lambda self, df: written.append(scans(df)) or create(self, df)
+    )
+    assert scans(scan.records(read_deliveries(spark, shop_dir))) == 1
+    assert scans(run_validate_csv_files(spark, shop_dir)) + sum(written) == 2
+
+
 def test_a_huge_file_is_shared_between_tasks(spark, tmp_path):
     count = 100_000
     huge = "\n".join([HEADER, *[";".join(Line(str(n))) for n in range(count)]]).encode()
-    assert len(huge) > scan.LARGE_FILE_BYTES
     lines = scan.lines_by_header(read_deliveries(spark, write_shop(tmp_path, files=[huge])))
     landed = lines.selectExpr("int(invoice_no)", "spark_partition_id() AS task").toPandas()
     assert sorted(landed.invoice_no) == list(range(count))

@@ -26,33 +26,25 @@ def file_checks(files: DataFrame) -> DataFrame:
     """Per file its header status, its records, the short and long ones, and what it copies.
 
     ``copy_of`` is the first earlier file with the same bytes. Files are compared by their SHA-256
-    digests, so no content is shuffled for it.
+    digests. All of this comes from one pass over the bytes.
     """
-    headed = with_header(files).withColumn("width", F.size("header"))
-    shapes = (
-        records(headed, "file_id", "width")
-        .groupBy("file_id")
+    described = {"width": F.size("header"), "digest": F.sha2("file_bytes", 256)}
+    headed = with_header(files).withColumns(described)
+    checks = materialize(
+        records(headed, "header_status", *described, keep_empty=True)
+        .groupBy("file_id", "header_status", "digest")
         .agg(
-            F.count("*").alias("records"),
-            F.count_if(F.size("fields") < F.col("width")).alias("short_records"),
-            F.count_if(F.size("fields") > F.col("width")).alias("long_records"),
+            F.count("fields").alias("records"),
+            F.count_if(F.array_size("fields") < F.col("width")).alias("short_records"),
+            F.count_if(F.array_size("fields") > F.col("width")).alias("long_records"),
         )
     )
-    digests = materialize(
-        headed.select("file_id", "header_status", F.sha2("file_bytes", 256).alias("digest"))
-    )
-    originals = digests.groupBy("digest").agg(
+    originals = checks.groupBy("digest").agg(
         F.min("file_id").alias("original"), F.count("*").alias("copies")
     )
     copy_of = F.when(F.col("original") < F.col("file_id"), F.col("original"))
-    counts = ["records", "short_records", "long_records"]
-    return (
-        Lookup(originals.filter(F.col("copies") > 1), ["digest"])
-        .attach(digests, "left")
-        .join(shapes, "file_id", "left")
-        .fillna(0, counts)
-        .select("file_id", "header_status", *counts, copy_of.alias("copy_of"))
-    )
+    compared = Lookup(originals.filter(F.col("copies") > 1), ["digest"]).attach(checks, "left")
+    return compared.select(*checks.drop("digest").columns, copy_of.alias("copy_of"))
 
 
 def quarantine_files(files: DataFrame, output_root: str | None) -> DataFrame:

@@ -17,7 +17,6 @@ from tillroll.sources.schema import CSV_NAMES, LINE_COLUMNS
 EXPECTED_HEADER = [name.lower() for name in CSV_NAMES.values()]
 FIRST_LINE = r"( *+[^ \r\n][^\r\n]*+)"
 
-LARGE_FILE_BYTES = 4 * 1024 * 1024
 LINES_PER_BLOCK = 10_000
 
 EMPTY, OK, BY_NAME, UNUSABLE = "empty", "ok", "by_name", "unusable"
@@ -51,30 +50,23 @@ def has_usable_header() -> Column:
     return F.col("header_status").isin(OK, BY_NAME)
 
 
-def records(files: DataFrame, *carried: str, large_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
-    """The ``fields`` of every line after a file's first, with the file's ``carried`` columns.
+def records(files: DataFrame, *carried: str, keep_empty: bool = False) -> DataFrame:
+    """The ``fields`` of every line after a file's first, with its id and ``carried`` columns.
 
-    Ordinary files are split where they are read. Those over ``large_bytes`` are cut into blocks
-    of lines and dealt out, so that one huge delivery doesn't hold up a single task.
+    The bytes are read once. Every file is cut into blocks of lines, which are dealt out, so that
+    one huge delivery doesn't hold up a single task. With ``keep_empty``, a file without such lines
+    has one row with null fields.
     """
-    is_large = F.octet_length("file_bytes") > large_bytes
-    lines = _once(non_blank_lines(_text())).alias("lines")
-    whole = (
-        files.filter(~is_large)
-        .select(*carried, lines)
-        .select(*carried, F.explode(F.slice("lines", 2, F.size("lines"))).alias("line"))
-    )
-    starts = F.sequence(F.lit(2), F.size("lines") + 2, F.lit(LINES_PER_BLOCK))
+    kept = ["file_id", *carried]
+    starts = F.sequence(F.lit(2), F.greatest(F.size("lines"), F.lit(2)), F.lit(LINES_PER_BLOCK))
     blocks = F.transform(starts, lambda start: F.slice("lines", start, LINES_PER_BLOCK))
-    dealt_out = (
-        files.filter(is_large)
-        .select(*carried, lines)
-        .select(*carried, F.posexplode(blocks).alias("block", "lines"))
-        .repartition(shuffle_partitions(files.sparkSession), *carried, "block")
-        .select(*carried, F.explode("lines").alias("line"))
+    return (
+        files.select(*kept, _once(non_blank_lines(_text())).alias("lines"))
+        .select(*kept, F.posexplode(blocks).alias("block", "lines"))
+        .repartition(shuffle_partitions(files.sparkSession), "file_id", "block")
+        .select(*kept, (F.explode_outer if keep_empty else F.explode)("lines").alias("line"))
+        .select(*kept, _once(split_fields(F.col("line"))).alias("fields"))
     )
-    fields = _once(split_fields(F.col("line"))).alias("fields")
-    return whole.unionByName(dealt_out).select(*carried, fields)
 
 
 def lines_by_header(files: DataFrame) -> DataFrame:
@@ -83,14 +75,14 @@ def lines_by_header(files: DataFrame) -> DataFrame:
         F.lit(EXPECTED_HEADER), lambda name: F.array_position("header", name).cast("int") - 1
     )
     usable = with_header(files).filter(has_usable_header()).withColumn("places", places)
-    return records(usable, "file_id", "places").select(
+    return records(usable, "places").select(
         "file_id", *[_field(name, F.get("places", at)) for at, name in enumerate(LINE_COLUMNS)]
     )
 
 
 def lines_by_position(files: DataFrame) -> DataFrame:
     """The lines after each file's first under the fixed schema, whatever that first line says."""
-    return records(files, "file_id").select(
+    return records(files).select(
         "file_id", *[_field(name, F.lit(at)) for at, name in enumerate(LINE_COLUMNS)]
     )
 
