@@ -130,14 +130,17 @@ class TestCommandLine:
         append_csv_lines(raw_frame(spark, lines), str(tmp_path / "export"))
         return tmp_path / "export"
 
-    def test_send_chunks_and_run_everything(self, call, export, tmp_path):
-        folders = f"--export {export} --watch {tmp_path}/watched"
-        call(f"send {folders} --chunks 2 --lines 3 --interval 0")
-        assert len(list(tmp_path.glob("watched/*.csv"))) == 2
-        printed = call(f"run {folders} --output {tmp_path}/out --drain --save-charts")
+    def test_run_prints_the_schema_the_reports_and_the_live_totals(self, call, export, tmp_path):
+        folders = f"--export {export} --watch {export} --output {tmp_path}/out"
+        printed = call(f"run {folders} --drain --save-charts")
         assert "chart_feeds" in names_in(tmp_path / "out")
+        assert "|-- quantity: integer" in printed and "|-- total_price: double" in printed
         assert "£2,000.00" in printed
-        assert "|Côte|3000.0|6|" in printed.replace(" ", "")
+        assert "|Côte|2000.0|4|" in printed.partition("live_revenue_by_country")[2].replace(" ", "")
+
+    def test_rows_limits_what_is_printed(self, call, awkward_dir):
+        printed = call(f"report order_totals --tables {awkward_dir} --rows 3")
+        assert sum(line.startswith("|") for line in printed.splitlines()) == 1 + 3
 
     def test_ingest_a_folder(self, call, export, tmp_path):
         printed = call(f"ingest --deliveries {export} --output {tmp_path}/out")

@@ -3,7 +3,6 @@
 import argparse
 import inspect
 import logging
-import secrets
 from collections.abc import Sequence
 from functools import partial
 
@@ -13,11 +12,10 @@ from tillroll.catalog import reports
 from tillroll.functions.money import as_doubles
 from tillroll.plans.deliveries.intake import ingest_files, stored_months
 from tillroll.plans.jobs.batch import BatchResults
-from tillroll.plans.jobs.exports import CHUNK_LINES, send_sample_chunks
 from tillroll.plans.jobs.shop import shop_job
 from tillroll.plans.sales.kpis import kpi_report
 from tillroll.session import build_session
-from tillroll.sources.csv_files import FEED_FORMAT, CsvFormat, read_csv_lines, read_delivered_folder
+from tillroll.sources.csv_files import FEED_FORMAT, CsvFormat, read_delivered_folder
 from tillroll.sources.folders import publish
 from tillroll.streaming.running import DRAIN, LIVE, Pace
 
@@ -68,14 +66,6 @@ def build_parser() -> argparse.ArgumentParser:
     charts.add_argument("--save-charts", action="store_true", help="publish them as chart_feeds")
     run.add_argument("--drain", action="store_true", help="stream the files present, then stop")
 
-    send = add_command("send", _send, encoded)
-    send.add_argument("--export", required=True, help="CSV file or folder to draw lines from")
-    send.add_argument("--watch", required=True, help="folder to put the chunks in")
-    send.add_argument("--lines", type=int, default=CHUNK_LINES, help="lines per chunk")
-    send.add_argument("--chunks", type=int, default=12, help="how many chunks to send")
-    send.add_argument("--interval", type=float, default=LIVE.interval_seconds, help="in seconds")
-    send.add_argument("--seed", type=int, default=secrets.randbits(31), help="random by default")
-
     ingest = add_command("ingest", _ingest, shown)
     ingest.add_argument("--deliveries", required=True, help="folder with the delivered files")
     ingest.add_argument("--output", required=True, help="folder for the results")
@@ -113,20 +103,6 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     )
 
 
-def _send(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """Feed a watched folder with random chunks of an export, to try a stream."""
-    csv_format = CsvFormat(arguments.encoding)
-    send_sample_chunks(
-        read_csv_lines(spark, arguments.export, csv_format),
-        arguments.watch,
-        chunks=arguments.chunks,
-        interval_seconds=arguments.interval,
-        seed=arguments.seed,
-        lines=arguments.lines,
-        csv_format=csv_format,
-    )
-
-
 def _ingest(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Store the clean lines of a folder of CSV files that each have their own header."""
     store = ingest_files(read_delivered_folder(spark, arguments.deliveries), arguments.output)

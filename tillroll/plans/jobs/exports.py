@@ -1,37 +1,15 @@
-"""Hand raw lines on as CSV files: all of them, or random chunks to try a stream with."""
-
-import time
+"""Hand raw lines on: a random draw of them, or all of them as CSV files."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillroll.operators.sampling import independent_samples, sample_with_replacement
-from tillroll.sources.csv_files import FEED_FORMAT, CsvFormat, append_csv_lines, read_csv_lines
-from tillroll.sources.folders import materialize, output_folder
+from tillroll.operators.sampling import sample_with_replacement
+from tillroll.sources.csv_files import append_csv_lines, read_csv_lines
+from tillroll.sources.folders import output_folder
 from tillroll.sources.tables import read_history
 
 CHUNK_LINES = 200
 
 
-def send_sample_chunks(
-    raw: DataFrame,
-    watched_folder: str,
-    *,
-    chunks: int,
-    interval_seconds: float,
-    seed: int,
-    lines: int = CHUNK_LINES,
-    csv_format: CsvFormat = FEED_FORMAT,
-) -> None:
-    """Draw chunks of lines with replacement, and add them to a watched folder file by file."""
-    drawn = materialize(independent_samples(raw, chunks, lines, seed))
-    for number in range(1, chunks + 1):
-        if number > 1:
-            time.sleep(interval_seconds)
-        chunk = drawn.filter(F.col("sample_no") == number)
-        append_csv_lines(chunk.coalesce(1), watched_folder, csv_format)
-
-
 def run_sample_with_replacement(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Draw 200 raw lines of the history uniformly, with replacement."""
     return sample_with_replacement(read_history(spark, data_dir), CHUNK_LINES, seed)
