@@ -1,11 +1,14 @@
 """The shop's headline figures."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import as_doubles, display_count, display_money, mean_in_cents
+from tillroll.operators.grains import aggregate_at_grains
 from tillroll.plans.cleaning.lines import clean_history
-from tillroll.plans.sales.rollups import ORDERS, roll_up
+from tillroll.plans.sales.rollups import ORDERS
 
 DISPLAYED = {
     "revenue": display_money,
@@ -21,17 +24,24 @@ def global_kpis(lines: DataFrame) -> DataFrame:
 
     For the mean order value the lines without an invoice number are one more order.
     """
-    return kpis_of_rollups(roll_up(lines, ["invoice_no", "customer_id"], ["stock_code"]))
+    grains = {ORDERS: ["invoice_no"], "customers": ["customer_id"], "products": ["stock_code"]}
+    sums = F.sum("total_price").alias("total_price"), F.count("*").alias("line_count")
+    # Every order, customer and product is now one row, so plain counts are distinct counts.
+    return _kpis(aggregate_at_grains(lines, grains, *sums), F.count)
 
 
 def kpis_of_rollups(rollups: DataFrame) -> DataFrame:
     """``global_kpis`` from the rollups. Three distinct counts would quadruple the lines."""
+    return _kpis(rollups, F.countDistinct)
+
+
+def _kpis(rollups: DataFrame, count: Callable[[str], Column]) -> DataFrame:
     is_order = F.col("grain") == ORDERS
     totals = rollups.agg(
         F.sum(F.when(is_order, F.col("total_price"))).alias("revenue"),
-        F.countDistinct("invoice_no").alias("orders"),
-        F.countDistinct("customer_id").alias("customers"),
-        F.countDistinct("stock_code").alias("products"),
+        count("invoice_no").alias("orders"),
+        count("customer_id").alias("customers"),
+        count("stock_code").alias("products"),
         F.sum(F.when(is_order, F.col("line_count"))).alias("lines"),
         F.some(is_order & F.col("invoice_no").isNull()).cast("int").alias("unnumbered_orders"),
     )

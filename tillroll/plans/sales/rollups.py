@@ -17,15 +17,11 @@ ORDER_KEYS = ("invoice_no", "customer_id", "country", "invoice_date")
 PRODUCT_KEYS = ("stock_code", "description", "country")
 
 
-def roll_up(
-    lines: DataFrame,
-    order_keys: Sequence[str] = ORDER_KEYS,
-    product_keys: Sequence[str] = PRODUCT_KEYS,
-) -> DataFrame:
+def roll_up(lines: DataFrame) -> DataFrame:
     """Both rollups from one pass over the lines; ``grain`` says to which a row belongs."""
     return aggregate_at_grains(
         lines,
-        {ORDERS: order_keys, PRODUCTS: product_keys},
+        {ORDERS: ORDER_KEYS, PRODUCTS: PRODUCT_KEYS},
         F.sum("total_price").alias("total_price"),
         F.sum("quantity").alias("quantity"),
         F.count("*").alias("line_count"),

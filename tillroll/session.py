@@ -20,10 +20,8 @@ START_SETTINGS = {
 }
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    # A megabyte of Parquet holds about 100,000 lines. That is worth a task, and three million
-    # are what a task can search for repeats without spilling.
+    # A megabyte of Parquet holds about 100,000 lines, which is worth a task.
     "spark.sql.files.openCostInBytes": "1m",
-    "spark.sql.files.maxPartitionBytes": "32m",
     # The small first-level hash map of an aggregation only costs time when most keys are distinct.
     "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
 }
