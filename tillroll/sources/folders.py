@@ -76,7 +76,9 @@ def materialize_with(frame: DataFrame, **figures: Column) -> tuple[DataFrame, di
     return table, found.asDict()
 
 
-def computed_apart(spark: SparkSession, job: Callable[..., DataFrame], *arguments: Any) -> DataFrame:
+def computed_apart(
+    spark: SparkSession, job: Callable[..., DataFrame], *arguments: Any
+) -> DataFrame:
     """The result of ``job(*arguments)`` as a work table; those that it needed on the way go now."""
     with short_lived_work_tables(spark):
         result = materialize(job(*arguments))
@@ -99,6 +101,17 @@ def short_lived_work_tables(spark: SparkSession) -> Iterator[None]:
             file_system.delete(located, True)
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A fresh shared folder that is removed at the end of the block."""
+    own_folder = fresh_folder(spark, label)
+    try:
+        yield own_folder
+    finally:
+        file_system, located = hadoop_path(spark, own_folder)
+        file_system.delete(located, True)
+
+
 def own_staging() -> dict[str, int]:
     """A write option that keeps an append from publishing what a killed one left behind.
 
