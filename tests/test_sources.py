@@ -7,12 +7,19 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.support import Line, raw_frame, rows, write_shop
+from tests.support import AS_IF_LARGE, Line, raw_frame, rows, write_shop
 from tillroll.plans.cleaning.lines import clean_lines
 from tillroll.plans.jobs.exports import run_csv_chunk_export
 from tillroll.session import overridden
+from tillroll.sources.bucketed import BucketedTable
 from tillroll.sources.csv_files import LOSSLESS_FORMAT, append_csv_lines, read_csv_lines
-from tillroll.sources.folders import materialize, publish, shared_root, short_lived_work_tables
+from tillroll.sources.folders import (
+    computed_apart,
+    materialize,
+    publish,
+    shared_root,
+    short_lived_work_tables,
+)
 from tillroll.sources.line_store import LineStore
 from tillroll.sources.schema import CSV_NAMES
 from tillroll.sources.tables import read_history
@@ -99,6 +106,12 @@ class TestFolders:
             assert passing.exists()
         assert not passing.parent.exists() and lasting.count() == 5
 
+    def test_a_job_computed_apart_leaves_only_its_result(self, spark):
+        shared = Path(shared_root(spark))
+        before = set(shared.iterdir())
+        result = computed_apart(spark, lambda n: materialize(materialize(spark.range(n))), 5)
+        assert len(set(shared.iterdir()) - before) == 1 and result.count() == 5
+
     def test_a_cluster_never_falls_back_to_a_local_folder(self):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
         with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -142,6 +155,30 @@ class TestVersionedTable:
         for version in range(1, 6):
             table.replace(self.row(spark, "a", version), version)
         assert sorted(int(path.name[-2:]) for path in tmp_path.iterdir()) == [0, 3, 4, 5]
+        assert table.superseded() == [f"{tmp_path}/full-0000000000"]
+
+
+class TestBucketedTable:
+    @pytest.fixture
+    def table(self, spark, tmp_path):
+        table = BucketedTable(spark, str(tmp_path), "id long", ["id"])
+        table.replace(spark.range(100))
+        return table
+
+    def test_a_repeated_batch_gets_the_same_rows_and_stores_each_once(self, spark, table, tmp_path):
+        assert rows(table.admit(spark.range(99, 101), 1)) == [(100,)]
+        with overridden(spark, AS_IF_LARGE):
+            assert rows(table.admit(spark.range(98, 102), 1)) == [(100,), (101,)]
+            assert rows(table.admit(spark.range(98, 103), 2)) == [(102,)]
+        assert rows(table.read()) == rows(spark.range(103))
+        assert len(list(tmp_path.glob("bucket=*-of-8"))) == len(list(tmp_path.glob("bucket=*")))
+
+    def test_other_buckets_are_not_opened(self, spark, table, tmp_path):
+        (needed,) = {Path(path).parent.name for path in table.near(spark.range(1)).inputFiles()}
+        for path in tmp_path.glob("*/*.parquet"):
+            if path.parent.name != needed:
+                path.write_text("made unreadable for this test")
+        assert rows(table.admit(spark.range(1), 1)) == []
 
 
 class TestLineStore:

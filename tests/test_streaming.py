@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support import (
     FEED_FIELDS,
+    FEED_START,
     Line,
     add_part,
     assert_same_result,
@@ -21,6 +22,7 @@ from tests.support import (
 from tillroll.catalog import reports, sql_files, sql_statement
 from tillroll.plans.cleaning.lines import clean_history
 from tillroll.plans.customers.rfm import customer_totals
+from tillroll.sources.bucketed import BucketedTable
 from tillroll.sources.csv_files import append_csv_lines, watch_csv_lines
 from tillroll.sources.tables import stream_feed
 from tillroll.sources.versioned import VersionedTable
@@ -75,7 +77,9 @@ def test_a_batch_that_fails_after_writing_counts_once(
         if batch_id == failing_batch:
             raise OSError("power cut")
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
+    # The customers' first table is written before the stream starts.
+    failure = pytest.raises((StreamingQueryException, OSError), match="power cut")
+    with monkeypatch.context() as patch, failure:
         patch.setattr(VersionedTable, write, write_and_fail)
         reports()[name](spark, shop, str(tmp_path))
     deliver_the_rest(shop)
@@ -140,5 +144,34 @@ def test_a_live_run_takes_even_old_files_and_ends_at_its_time_limit(spark, tmp_p
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
+def test_a_batch_that_outlasts_the_time_limit_is_committed(spark, tmp_path):
+    append_csv_lines(raw_frame(spark, [Line()]), str(tmp_path / "watched"))
+    feed = watch_csv_lines(spark, str(tmp_path / "watched"))
+    totals = track_revenue_by_country(feed, str(tmp_path), Pace(10, 0.01), lambda _: time.sleep(1))
+    assert rows(totals) == [("Brevonia", 5.0, 1)]
+    assert (tmp_path / "checkpoint" / "commits" / "0").exists()
+
+
+@pytest.mark.parametrize(
+    "name", ["stream_customer_upsert", "stream_clean_lines", "stream_revenue_by_segment"]
+)
+def test_a_small_batch_opens_one_bucket_per_table_and_has_no_state(
+    spark, shop, tmp_path, monkeypatch, name
+):
+    def near(table, *arguments, **options):
+        found = really_near(table, *arguments, **options)
+        opened.append({os.path.dirname(path) for path in found.inputFiles()})
+        return found
+
+    reports()[name](spark, shop, str(tmp_path))
+    add_part(shop, "feed_lines", [(9, FEED_START, *Line("new"))], FEED_FIELDS)
+    opened, really_near = [], BucketedTable.near
+    monkeypatch.setattr(BucketedTable, "near", near)
+    result = reports()[name](spark, shop, str(tmp_path))
+    assert_same_result(result, query_shop(shop, sql_statement(name)))
+    assert {len(folders) for folders in opened} == {1} and len(list(tmp_path.rglob("bucket=*"))) > 4
+    assert not list(tmp_path.glob("*/checkpoint/state"))
+
+
 def test_live_runs_look_every_ten_seconds_for_two_minutes():
     assert (LIVE.interval_seconds, LIVE.time_limit_seconds, LIVE.drain) == (10, 120, False)

@@ -25,7 +25,6 @@ from tillroll.functions.parsing import (
     empty_to_null,
     is_cancellation,
 )
-from tillroll.operators.repeats import without_repeats
 from tillroll.sources.schema import LINE_COLUMNS
 from tillroll.sources.tables import read_history
 
@@ -86,12 +85,12 @@ def accepted_lines(raw: DataFrame, dates: bool = True) -> DataFrame:
 
 
 def clean_lines(raw: DataFrame) -> DataFrame:
-    """The distinct accepted lines with their ``total_price``; works on streams as well.
+    """The distinct accepted lines with their ``total_price``.
 
     Lines are compared once parsed, so the prices ``2,5`` and ``2.50`` are equal. A missing
     invoice number, stock code, date or country doesn't reject a line.
     """
-    return with_total_price(without_repeats(accepted_lines(raw.select(*LINE_COLUMNS))))
+    return with_total_price(accepted_lines(raw.select(*LINE_COLUMNS)).distinct())
 
 
 def clean_together(raw_history: DataFrame, raw_feed: DataFrame) -> DataFrame:

@@ -25,13 +25,6 @@ def read_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(DELIVERY_SCHEMA).parquet(f"{data_dir}/csv_files.parquet")
 
 
-def stream_history(
-    spark: SparkSession, data_dir: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """``read_history`` as a stream, for jobs whose state starts from the history."""
-    return _stream(spark, data_dir, "invoice_lines", RAW_LINE_SCHEMA, files_per_batch)
-
-
 def stream_feed(
     spark: SparkSession, data_dir: str, files_per_batch: int | None = None
 ) -> DataFrame:

@@ -20,6 +20,7 @@ from tillroll.operators.lookup import join_nulls_equal
 from tillroll.sources.folders import MARK_SUCCESS, hadoop_path, materialize
 
 FULL, CHANGES = "full", "changes"
+KEPT_TABLES = 3
 
 
 class Version(NamedTuple):
@@ -81,6 +82,14 @@ class VersionedTable:
         else:
             self.replace(self._overlay(self.read(before=version), materialize(rows)), version)
 
+    def superseded(self) -> list[str]:
+        """The folders before the last ``KEPT_TABLES`` whole tables, which no reader needs any more.
+
+        A job removes only those that it wrote itself. Each earlier run leaves a few, for whoever
+        looks after the storage.
+        """
+        return [self._folder(version) for version in _superseded(self._versions())]
+
     def _overlay(self, stored: DataFrame, changed: DataFrame) -> DataFrame:
         untouched = join_nulls_equal(stored, changed.select(*self.keys), self.keys, "left_anti")
         return untouched.unionByName(changed)
@@ -104,13 +113,16 @@ class VersionedTable:
         stamped.write.mode("overwrite").options(**MARK_SUCCESS).parquet(self._folder(version))
         self._written_here.append(version)
 
-    def _remove_own_superseded(self, keep: int = 3) -> None:
-        """Remove the folders that this object wrote before its last ``keep`` whole tables."""
-        fulls = [version for version in self._written_here if version.kind == FULL]
-        while len(fulls) > keep and self._written_here[0] < fulls[-keep]:
-            own_folder = self._folder(self._written_here.pop(0))
-            file_system, located = hadoop_path(self.spark, own_folder)
-            file_system.delete(located, True)
+    def _remove_own_superseded(self) -> None:
+        for version in _superseded(self._written_here):
+            file_system, own_folder = hadoop_path(self.spark, self._folder(version))
+            file_system.delete(own_folder, True)
+            self._written_here.remove(version)
+
+
+def _superseded(versions: list[Version]) -> list[Version]:
+    fulls = [version for version in versions if version.kind == FULL]
+    return [old for old in versions if len(fulls) > KEPT_TABLES and old < fulls[-KEPT_TABLES]]
 
 
 def _since_last_full(versions: list[Version]) -> list[Version]:

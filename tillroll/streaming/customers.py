@@ -4,16 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import MONEY_TYPE, as_doubles
-from tillroll.operators.repeats import without_repeats
-from tillroll.plans.cleaning.lines import accepted_lines, with_total_price
-from tillroll.sources.folders import output_folder, watching
-from tillroll.sources.schema import LINE_COLUMNS, RAW_LINE_SCHEMA
-from tillroll.sources.tables import stream_feed, stream_history
+from tillroll.plans.cleaning.lines import clean_lines
+from tillroll.plans.customers.rfm import customer_totals
+from tillroll.session import side_by_side
+from tillroll.sources.bucketed import BucketedTable
+from tillroll.sources.folders import materialize, output_folder, short_lived_work_tables
+from tillroll.sources.line_store import CLEAN_LINE_SCHEMA
+from tillroll.sources.schema import LINE_COLUMNS
+from tillroll.sources.tables import read_history, stream_feed
 from tillroll.sources.versioned import VersionedTable
-from tillroll.streaming.running import BULK_STATE, DRAIN, LARGE_STATE, LIVE, Pace, for_each_batch
+from tillroll.streaming.running import DRAIN, LIVE, Pace, for_each_batch
 
 COLUMNS = f"customer_id string, last_purchase timestamp, frequency bigint, monetary {MONEY_TYPE}"
 ORDER = ["customer_id", "invoice_no"]
+ORDER_COLUMNS = "customer_id string, invoice_no string"
 
 
 def customer_table(spark: SparkSession, job_dir: str) -> VersionedTable:
@@ -26,42 +30,60 @@ def track_customers(
 ) -> DataFrame:
     """Keep each customer's last purchase, order count and spend, by the batch cleaning rules.
 
-    The feed replays lines of any age, so the job must remember the whole history. Searching a
-    stored table for them would scan that table on every trigger. Instead ``history`` is a stream
-    too, which the first start drains on its own, filling both the table and the state store.
-    From then on a batch costs a few state lookups per line, whatever the size of the history.
+    The feed replays lines of any age, so the job must remember the whole history. It does so in
+    stored tables of the lines, orders and totals seen, not in stream state. The first start fills
+    them from the raw ``history`` in a batch; after that a batch opens only the buckets it touches.
     """
     spark = feed.sparkSession
     table = customer_table(spark, job_dir)
+    lines = BucketedTable(spark, f"{job_dir}/lines", CLEAN_LINE_SCHEMA, LINE_COLUMNS)
+    orders = BucketedTable(spark, f"{job_dir}/orders", ORDER_COLUMNS, ORDER)
+    totals = BucketedTable(spark, f"{job_dir}/totals", COLUMNS, ["customer_id"])
     if table.next_version() == 0:
-        # A checkpoint fixes the number of sources, so an empty one holds the feed's place.
-        no_feed = watching(spark).schema(RAW_LINE_SCHEMA).parquet(f"{job_dir}/no_feed/*")
-        start = _running_totals(history, no_feed)
-        for_each_batch(start, "update", table.upsert, job_dir, DRAIN, BULK_STATE)
-    totals = _running_totals(history, feed)
-    for_each_batch(totals, "update", table.upsert, job_dir, pace, LARGE_STATE)
+        with short_lived_work_tables(spark):
+            lines.replace(clean_lines(history))
+            start = materialize(customer_totals(lines.read()))
+            loads = {
+                "orders": lambda: orders.replace(_orders(lines.read())),
+                "totals": lambda: totals.replace(start),
+            }
+            side_by_side(spark, loads)
+            table.upsert(start, 0)
+
+    def update(raw: DataFrame, batch_id: int) -> None:
+        version = batch_id + 1
+        new_lines = lines.admit(clean_lines(raw), version)
+        new_orders = orders.admit(_orders(new_lines), version)
+        # Totals only grow, so a customer's greatest figures are their latest.
+        earlier = (
+            totals.near(new_lines, before=version)
+            .join(new_lines.select("customer_id").distinct(), "customer_id", "left_semi")
+            .groupBy("customer_id")
+            .agg(*[F.max(name).alias(name) for name in ("last_purchase", "frequency", "monetary")])
+        )
+        changed = materialize(_added_up(earlier, new_lines, new_orders))
+        totals.append(changed, version)
+        table.upsert(changed, version)
+
+    for_each_batch(feed.select(*LINE_COLUMNS), "append", update, job_dir, pace)
     return as_doubles(table.read())
 
 
-def _running_totals(history: DataFrame, feed: DataFrame) -> DataFrame:
-    """A stream cannot count distinct orders, so every line also enters as its bare order.
+def _orders(lines: DataFrame) -> DataFrame:
+    return lines.select(*ORDER).dropna().distinct()
 
-    Removing repeats then lets each line and each order through once, and plain sums do the rest.
-    """
-    is_line = F.col("is_line")
-    details = {name: F.when(is_line, F.col(name)) for name in LINE_COLUMNS if name not in ORDER}
-    lines_and_orders = (
-        accepted_lines(history.unionByName(feed.select(*LINE_COLUMNS)))
-        .withColumn("is_line", F.explode(F.lit([True, False])))
-        .withColumns(details)
-    )
+
+def _added_up(earlier: DataFrame, new_lines: DataFrame, new_orders: DataFrame) -> DataFrame:
+    spent = new_lines.select("customer_id", "invoice_date", F.lit(0), "total_price")
+    ordered = new_orders.select("customer_id", F.lit(None), F.lit(1), F.lit(0))
     return (
-        with_total_price(without_repeats(lines_and_orders))
+        earlier.union(spent)
+        .union(ordered)
         .groupBy("customer_id")
         .agg(
-            F.max("invoice_date").alias("last_purchase"),
-            F.count_if(~is_line & F.col("invoice_no").isNotNull()).alias("frequency"),
-            F.sum("total_price").alias("monetary"),
+            F.max("last_purchase").alias("last_purchase"),
+            F.sum("frequency").alias("frequency"),
+            F.sum("monetary").alias("monetary"),
         )
     )
 
@@ -71,5 +93,5 @@ def run_stream_customer_upsert(
 ) -> DataFrame:
     """Start a customer table from the history and stream the feed table into it."""
     job_dir = output_folder(spark, output_root, "live_customers")
-    feed, history = stream_feed(spark, data_dir), stream_history(spark, data_dir)
+    feed, history = stream_feed(spark, data_dir), read_history(spark, data_dir)
     return track_customers(feed, history, job_dir, pace)

@@ -5,9 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.functions.money import as_doubles
 from tillroll.plans.cleaning.lines import clean_lines, stream_counted_lines
 from tillroll.plans.deliveries.scan import lines_by_position
+from tillroll.sources.bucketed import BucketedTable
 from tillroll.sources.folders import output_folder
+from tillroll.sources.line_store import CLEAN_LINE_SCHEMA
+from tillroll.sources.schema import LINE_COLUMNS
 from tillroll.sources.tables import stream_deliveries, stream_feed
-from tillroll.streaming.running import DRAIN, LARGE_STATE, LIVE, Pace, append_to_folder
+from tillroll.streaming.running import DRAIN, LIVE, Pace, append_to_folder, for_each_batch
 
 
 def land_files(files: DataFrame, job_dir: str, pace: Pace = LIVE) -> DataFrame:
@@ -21,8 +24,17 @@ def land_valid_lines(feed: DataFrame, job_dir: str, pace: Pace = LIVE) -> DataFr
 
 
 def land_clean_lines(feed: DataFrame, job_dir: str, pace: Pace = LIVE) -> DataFrame:
-    """Append every line that the batch cleaning keeps, once, however much later a copy comes."""
-    return append_to_folder(as_doubles(clean_lines(feed)), job_dir, pace, LARGE_STATE)
+    """Append every line that the batch cleaning keeps, once, however much later a copy comes.
+
+    The stream has no state: each batch is compared with the buckets of the table that it falls in.
+    """
+    table = BucketedTable(feed.sparkSession, f"{job_dir}/table", CLEAN_LINE_SCHEMA, LINE_COLUMNS)
+
+    def land(raw: DataFrame, batch_id: int) -> None:
+        table.admit(clean_lines(raw), batch_id)
+
+    for_each_batch(feed.select(*LINE_COLUMNS), "append", land, job_dir, pace)
+    return as_doubles(table.read())
 
 
 def run_stream_scan_csv(

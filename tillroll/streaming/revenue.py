@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import utc_day
 from tillroll.functions.money import to_cents
-from tillroll.operators.lookup import Lookup
 from tillroll.plans.cleaning.lines import clean_history, stream_counted_lines
 from tillroll.plans.customers.rfm import rfm_segments
+from tillroll.sources.bucketed import BucketedTable
 from tillroll.sources.folders import materialize, output_folder
 from tillroll.sources.tables import stream_feed
 from tillroll.sources.versioned import VersionedTable
@@ -34,7 +34,7 @@ def daily_table(spark: SparkSession, job_dir: str) -> VersionedTable:
 
 def segment_table(spark: SparkSession, job_dir: str) -> VersionedTable:
     """The table that ``track_revenue_by_segment`` publishes; ``amount`` is the unrounded sum."""
-    columns = f"segment string, {TOTALS}, amount decimal(38,6)"
+    columns = f"segment string, {TOTALS}, amount decimal(38,10)"
     return VersionedTable(spark, f"{job_dir}/table", columns)
 
 
@@ -77,17 +77,19 @@ def track_revenue_by_segment(
     """Split live revenue by the segments of a stored ``rfm_segments`` table.
 
     Lines without a customer are "Guest", customers without a segment "Unsegmented". A join of the
-    stream with a large customer table would shuffle that table on every trigger. So each batch is
-    added up per customer, searched for in the table, and added to the totals published before it.
+    stream with a large customer table would read that table on every trigger. So the segments are
+    stored by customer bucket when the job starts, and a batch reads only its buyers' buckets.
     """
-    table = segment_table(feed.sparkSession, job_dir)
+    spark = feed.sparkSession
+    table, columns = segment_table(spark, job_dir), "customer_id string, segment string"
+    stored = BucketedTable(spark, f"{job_dir}/segments", columns, ["customer_id"])
+    stored.replace(segments)
     sums = [F.sum("amount").alias("amount"), F.sum("transactions").alias("transactions")]
     no_segment = F.when(F.col("customer_id").isNull(), GUEST).otherwise(UNSEGMENTED)
 
     def publish(lines: DataFrame, batch_id: int) -> None:
-        buyers = Lookup(lines.groupBy("customer_id").agg(*sums), ["customer_id"])
-        known = buyers.matching(segments.select("customer_id", "segment"))
-        added = buyers.table.join(known, "customer_id", "left").select(
+        buyers = lines.groupBy("customer_id").agg(*sums)
+        added = buyers.join(stored.near(lines), "customer_id", "left").select(
             F.coalesce("segment", no_segment).alias("segment"), "amount", "transactions"
         )
         earlier = table.read(before=batch_id).select(*added.columns)
@@ -117,6 +119,6 @@ def run_stream_revenue_by_segment(
     spark: SparkSession, data_dir: str, output_root: str | None = None, pace: Pace = DRAIN
 ) -> DataFrame:
     """Stream the feed table into revenue per segment that the history gives each customer."""
-    segments = materialize(rfm_segments(clean_history(spark, data_dir)))
+    segments = rfm_segments(clean_history(spark, data_dir))
     job_dir = output_folder(spark, output_root, "live_revenue_by_segment")
     return track_revenue_by_segment(stream_feed(spark, data_dir), segments, job_dir, pace)

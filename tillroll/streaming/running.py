@@ -1,16 +1,20 @@
 """Start a stream, wait for it as long as asked, and always stop it."""
 
+import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillroll.session import is_local, overridden, shuffle_partitions
 from tillroll.sources.folders import short_lived_work_tables
 
+log = logging.getLogger(__name__)
+
 OnPublish = Callable[[DataFrame], None]
+POLL_SECONDS = 0.1
 
 # For state with one entry per country, day or hour. The tasks that read the files add up their
 # own lines first, so a state store per shuffle partition would mostly write empty files.
@@ -26,16 +30,14 @@ LARGE_STATE = {
     f"{ROCKSDB}.trackTotalNumberOfRows": "false",
 }
 
-# For filling such a state in one go, which the next start should load instead of replaying it.
-BULK_STATE = {**LARGE_STATE, f"{ROCKSDB}.changelogCheckpointing.enabled": "false"}
-
 
 @dataclass(frozen=True)
 class Pace:
     """How a stream runs.
 
     It looks for new files every ``interval_seconds`` and stops after ``time_limit_seconds``, or
-    never if that is None. With ``drain`` it takes what is there already and then stops.
+    never if that is None; a batch that is under way by then is finished first. With ``drain`` it
+    takes what is there already and then stops.
     """
 
     interval_seconds: float = 10
@@ -100,5 +102,24 @@ def _run(
         query = writer.option("checkpointLocation", f"{job_dir}/checkpoint").start()
     try:
         query.awaitTermination(pace.time_limit_seconds)
+        _finish_batch(query)
     finally:
         query.stop()
+
+
+def _finish_batch(query: StreamingQuery) -> None:
+    """Wait for the batch that is under way, or one longer than the limit would never be done."""
+
+    def last_report() -> str | None:
+        return (query.lastProgress or {}).get("timestamp")
+
+    def is_busy() -> bool:
+        status = query.status
+        return status["isTriggerActive"] or status["message"].startswith("Initializing")
+
+    at_limit = last_report()
+    while not query.awaitTermination(POLL_SECONDS):
+        if not is_busy() or last_report() != at_limit:
+            if is_busy() and query.status["isDataAvailable"]:
+                log.warning("the time limit is reached; files may be left for the next run")
+            return
