@@ -18,6 +18,7 @@ from tillroll.plans.cleaning.lines import clean_history, clean_lines
 from tillroll.plans.models.clusters import customer_clusters
 from tillroll.plans.models.customer_value import churn_prediction, customer_spend_prediction
 from tillroll.plans.models.demand import product_demand_forecast
+from tillroll.plans.models.elasticity import price_elasticity
 from tillroll.plans.models.recommendations import product_recommendations
 from tillroll.plans.models.unusual import unusual_orders
 from tillroll.sources.folders import materialize
@@ -185,6 +186,23 @@ def test_the_forecast_learns_from_every_earlier_week_and_unit(spark, monkeypatch
     assert learned == sorted(units[4:-4])
 
 
+def test_planted_elasticities_are_found_despite_season_bulk_and_typing_errors(spark):
+    rng, planted, lines = np.random.default_rng(0), {"keen": -2, "mild": -0.7, "deaf": 0}, []
+    for day in range(500):
+        moment = f"{date(2023, 1, 1) + timedelta(day):%d/%m/%Y} 10:00"
+        price = (11 if day > 300 else 10) * (0.75 if day % 47 < 12 else 1)
+        season = 1 + 0.6 * np.sin(day / 58)
+        sales = [(code, 6 * season * (price / 10) ** power, price) for code, power in planted.items()]
+        for code, rate, listed in [*sales, ("fixed", 200, 5)]:
+            for order in range(rng.poisson(rate * (0.3 if day % 7 > 4 else 1))):
+                units, factor = [(2, 1), (60, 0.85), (2, 100)][rng.choice(3, p=[0.89, 0.1, 0.01])]
+                lines.append(Line(str(order), code, code, str(units), moment, str(listed * factor)))
+    found = price_elasticity(clean_lines(raw_frame(spark, lines))).toPandas().set_index("stock_code")
+    assert found.elasticity.isna().to_dict() == {**dict.fromkeys(planted, False), "fixed": True}
+    for code, power in planted.items():
+        assert abs(found.elasticity[code] - power) < 3 * found.std_error[code] < 0.6
+
+
 def test_a_model_that_cannot_be_fitted_says_so(spark, caplog):
     churn_prediction(clean_lines(raw_frame(spark, [Line(), Line(invoice_date="01/01/2023 10:00")])))
     assert "follow a fixed rule" in caplog.text

@@ -34,7 +34,7 @@ def suspected_stockouts(
         .groupBy("stock_code", day_number().alias("day"))
         .agg(F.count("*").alias("lines"), F.sum("total_price").alias("revenue"))
     )
-    clock = _shop_clock(daily)
+    clock = shop_clock(daily)
     code = Window.partitionBy("stock_code")
     in_order = code.orderBy("day")
     recent = in_order.rowsBetween(1 - rate_days, 0)
@@ -95,7 +95,7 @@ def _with_seasonal_share(pauses: DataFrame, daily: DataFrame, clock: Lookup) ->
     )
 
 
-def _shop_clock(daily: DataFrame) -> Lookup:
+def shop_clock(daily: DataFrame) -> Lookup:
     """How many lines the shop had sold in all at the ``opening`` and ``closing`` of each day."""
     days = daily.groupBy("day").agg(F.sum("lines").alias("lines"))
     clock = with_running_totals(days, ["lines"], ["day"]).select(
