@@ -21,11 +21,18 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.arrays import changes, gather, list_array, merge_spans, ranges, scatter
-from tillroll.llm.columns import DOCUMENT_KEY, text_hash, text_or_empty, with_findings, words_of
+from tillroll.llm.columns import (
+    DOCUMENT_KEY,
+    let,
+    text_hash,
+    text_or_empty,
+    with_findings,
+    words_of,
+)
 from tillroll.llm.tables import read_table
 from tillroll.llm.words import Words, chunks, mix, split_words, window_hashes
 from tillroll.operators.lookup import Lookup
@@ -82,8 +89,9 @@ def remove_repeats(docs: DataFrame, repeats: DataFrame) -> DataFrame:
     The rest of a text keeps its white space, and a null text stays null. Other columns are passed
     on, but for one that is itself called ``n_removed``.
     """
-    spans = repeats.groupBy(*DOCUMENT_KEY).agg(F.collect_list(F.array("start", "end")).alias("cuts"))
-    marked = with_findings(docs, Lookup(spans, DOCUMENT_KEY), None)
+    spans = F.sort_array(F.collect_list(F.struct("start", "end")))
+    cuts = repeats.groupBy(*DOCUMENT_KEY).agg(let(spans, _united).alias("cuts"))
+    marked = with_findings(docs, Lookup(cuts, DOCUMENT_KEY), None)
     # Texts without repeats are not sent to Python.
     to_cut = F.when(F.col("cuts").isNotNull(), F.col("row.text"))
     cut = F.arrow_udf(_cut_out, "text string, n_removed long")(to_cut, "cuts")
@@ -262,6 +270,17 @@ def _plain(start: np.ndarray) -> np.ndarray:
     return np.maximum(start, ~start)
 
 
+def _united(spans: Column) -> Column:
+    """Sorted repeats of one text, none inside another, with those that touch made one."""
+    opening = F.filter(spans, lambda span, at: _has_gap(F.get(spans, at - 1), span))
+    closing = F.filter(spans, lambda span, at: _has_gap(span, F.get(spans, at + 1)))
+    return F.zip_with(opening, closing, lambda first, last: F.array(first["start"], last["end"]))
+
+
+def _has_gap(before: Column, after: Column) -> Column:
+    return F.coalesce(before["end"] < after["start"], F.lit(True))
+
+
 def _cut_out(texts: pa.Array, cuts: pa.Array) -> pa.Array:
     """Each word goes together with the white space after it."""
     results = []
@@ -271,8 +290,6 @@ def _cut_out(texts: pa.Array, cuts: pa.Array) -> pa.Array:
         counts = chunk["cuts"].value_lengths().fill_null(0).to_numpy()
         row = np.repeat(np.arange(len(chunk)), counts)
         start, end = (spans + words.first_words[row, None]).T
-        united, end = merge_spans(start, end, row)
-        row, start = row[united], start[united]
 
         next_word = np.append(words.starts, len(words.data))[end]
         sizes = np.minimum(next_word, words.text_starts[row + 1]) - words.starts[start]
