@@ -65,16 +65,16 @@ def test_text_mask_and_generation_prompt_by_hand(spark):
     turns = frame(spark, [(1, 0, "user", "é</s>"), (1, 1, "assistant", "ok")], "conversations")
     (formatted,) = rows(format_conversations(turns, add_generation_prompt=True))
     text = "<s>[INST] é<\\/s> [/INST][ANSWER] ok</s>[ANSWER] "
-    assert formatted == (1, 0, text, [{"start": 33, "end": 35}])
+    assert formatted == (1, 0, True, text, [{"start": 33, "end": 35}])
 
 
 def test_long_conversations_come_in_parts_that_add_up(spark, as_if_large):
     turns = frame(spark, ODD_TURNS, "conversations")
     whole, parts = format_conversations(turns), format_conversations(turns, part_chars=1000)
     joined, listed = defaultdict(str), rows(parts)
-    for conv_id, _, text, _ in listed:
+    for conv_id, *_, text, _ in listed:
         joined[conv_id] += text
-    assert joined == {conv_id: text for conv_id, _, text, _ in rows(whole)} and len(listed) > 20
+    assert joined == {conv_id: text for conv_id, *_, text, _ in rows(whole)} and len(listed) > 20
     assert rows(conversation_digests(parts)) == rows(conversation_digests(whole))
     with pytest.raises(TemplateError):
         format_conversations(turns, ChatFormat("{{ messages[0].role }}", []), part_chars=1000)

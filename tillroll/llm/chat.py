@@ -9,7 +9,7 @@ from operator import itemgetter
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -99,9 +99,9 @@ def format_conversations(
 ) -> DataFrame:
     """Per conversation its ``text`` and ``loss_spans``, in code points of that text.
 
-    A conversation of more than ``part_chars`` comes in parts of whole turns, which different tasks
-    render; their texts add up in the order of ``first_turn``. That needs a template that uses
-    ``messages`` in one outermost loop only, and any other raises a ``TemplateError`` then.
+    A conversation of more than ``part_chars`` comes not ``whole`` but in parts, cut between turns
+    and rendered by different tasks; their texts add up in the order of ``first_turn``. That needs a
+    template that uses ``messages`` in one outermost loop only; any other raises a ``TemplateError``.
 
     Rows go by ``turn``, null last, and on a tie by role and text. Repeated rows are all rendered.
     A null role or text is empty, and the rows without a ``conv_id`` are one conversation.
@@ -135,12 +135,13 @@ def format_conversations(
         return {"text": done.text, "loss_spans": done.generations}
 
     def render(batch: pa.Array) -> pa.Array:
-        rendered = _record_batches((render_part(part.as_py()) for part in batch), RENDERED)
-        return pa.concat_arrays([done.to_struct_array() for done in rendered])
+        return _struct_array((render_part(part.as_py()) for part in batch), RENDERED)
 
     part = F.struct("messages", "first_turn", "all_turns")
     output = F.arrow_udf(render, from_arrow_schema(RENDERED))(part).alias("output")
-    return parts.select("conv_id", "first_turn", output).select("conv_id", "first_turn", "output.*")
+    whole = (F.size("messages") == F.col("all_turns")).alias("whole")
+    rendered = parts.select("conv_id", "first_turn", whole, output)
+    return rendered.select("conv_id", "first_turn", "whole", "output.*")
 
 
 def read_turns(text: str) -> list[tuple[str, str]]:
@@ -156,17 +157,30 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
     """Read ``INSTRUCT`` output back, to show that nothing was lost, forged or wrongly masked.
 
     ``turns_sha256`` covers each turn's role and text with a line feed after both, ``loss_sha256``
-    the unescaped text under the loss mask. SHA-256 can only be computed in order, so the parts of a
-    conversation pass through one task, one at a time.
+    the unescaped text under the loss mask. A whole conversation is digested where it is. SHA-256
+    can only be computed in order, so the parts of any other pass through one task, one at a time.
     """
 
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (part.as_py() for batch in batches for part in batch.to_struct_array())
-        conversations = groupby(parts, itemgetter("conv_id"))
-        return _record_batches((_digests(*conversation) for conversation in conversations), DIGESTS)
+    def digest_whole(parts: pa.Array) -> pa.Array:
+        return _struct_array((_digests([part.as_py()]) for part in parts), DIGESTS)
 
-    in_order = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
-    return in_order.mapInArrow(digest, from_arrow_schema(DIGESTS))
+    def digest_the_rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (part.as_py() for batch in batches for part in batch.to_struct_array())
+        conversations = groupby(parts, itemgetter("conv_id", "digests"))
+        return _record_batches((known or _digests(of) for (_, known), of in conversations), DIGESTS)
+
+    def output_if(condition: Column) -> list[Column]:
+        return [F.when(condition, F.col(name)).alias(name) for name in RENDERED.names]
+
+    whole = F.col("whole")
+    digests = F.arrow_udf(digest_whole, from_arrow_schema(DIGESTS))
+    early = F.when(whole, digests(F.struct("conv_id", *output_if(whole)))).alias("digests")
+    return (
+        formatted.select("conv_id", "first_turn", early, *output_if(~whole))
+        .repartition("conv_id")
+        .sortWithinPartitions("conv_id", "first_turn")
+        .mapInArrow(digest_the_rest, from_arrow_schema(DIGESTS))
+    )
 
 
 def _whole(rows: DataFrame) -> DataFrame:
@@ -191,16 +205,17 @@ def _in_parts(rows: DataFrame, part_chars: int) -> DataFrame:
     return parts.drop("part")
 
 
-def _digests(conv_id: int | None, parts: Iterable[dict]) -> dict:
+def _digests(parts: Iterable[dict]) -> dict:
     turns, loss = hashlib.sha256(), hashlib.sha256()
     n_turns = loss_chars = formatted_chars = 0
     for part in parts:
-        formatted_chars += len(part["text"])
-        for role, text in read_turns(part["text"]):
+        conv_id, formatted = part["conv_id"], part["text"] or ""
+        formatted_chars += len(formatted)
+        for role, text in read_turns(formatted):
             turns.update(f"{role}\n{text}\n".encode())
             n_turns += 1
-        for span in part["loss_spans"]:
-            learned = INSTRUCT.unescape(part["text"][span["start"] : span["end"]])
+        for span in part["loss_spans"] or ():
+            learned = INSTRUCT.unescape(formatted[span["start"] : span["end"]])
             loss.update(learned.encode())
             loss_chars += len(learned)
     values = conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars
@@ -210,3 +225,7 @@ def _digests(conv_id: int | None, parts: Iterable[dict]) -> dict:
 def _record_batches(rows: Iterator[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     while some := list(islice(rows, ROWS_PER_STEP)):
         yield pa.RecordBatch.from_pylist(some, schema)
+
+
+def _struct_array(rows: Iterator[dict], schema: pa.Schema) -> pa.Array:
+    return pa.concat_arrays([batch.to_struct_array() for batch in _record_batches(rows, schema)])
