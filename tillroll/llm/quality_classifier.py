@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.arrays import list_array
 from tillroll.llm.boosting import Forest, fit_forest
+from tillroll.llm.samples import bounded_sample
 from tillroll.llm.tables import read_table
 from tillroll.llm.text_statistics import text_statistics
 from tillroll.llm.words import map_texts
@@ -38,15 +39,9 @@ def fit_quality_model(
     nothing, and several labels of one id count as their mean. With nothing to learn from, every
     text scores 0.5 and a warning is logged.
     """
-    draw = F.xxhash64("doc_id")
-    sample = (
-        labels.dropna(subset=["doc_id", "quality"])
-        .filter(~is_held_out())
-        .groupBy("doc_id")
-        .agg(F.avg("quality").alias("label"))
-        .orderBy(draw)
-        .limit(max_examples)
-    )
+    usable = labels.dropna(subset=["doc_id", "quality"]).filter(~is_held_out())
+    means = usable.groupBy("doc_id").agg(F.avg("quality").alias("label"))
+    sample = bounded_sample(means, F.col("doc_id"), max_examples, means.count())
     statistics = map_texts(F.col("text"), _statistics_as_lists, "array<double>")
     examples = (
         docs.select("doc_id", "text")
