@@ -97,7 +97,8 @@ def near_copies(docs):
 def odd_documents():
     """Nulls, empty and very long texts, repeated rows and ids, copies and shared passages."""
     shared, copied = prose("shared", 60), prose("copied", 400)
-    texts = [None, "", " \t\r\n\v\f", "one", "One  TWO", "a\u00a0b\u2003c\x1fd\x00e", "É é İ ß 😀 日本"]
+    texts = [None, "", " \t\r\n\v\f", "one", "One  TWO"]
+    texts += ["a\u00a0b\u2003c\x1fd\x00e", "É é İ ß 😀 日本"]
     texts += [prose("long", 60_000), "x" * 100_000, "echo " * 500, "Echo " + "echo " * 40]
     texts += [copied, copied, copied.upper(), copied + " more", copied.replace(" ", "\t ")]
     texts += [f"{prose(n, n)} {shared} {prose(-n - 50, 25)}" for n in range(40)]

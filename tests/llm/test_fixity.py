@@ -34,7 +34,8 @@ def flipped(record):
 
 def test_archived_pages_come_back_whole(spark):
     huge = random.Random(0).randbytes(200_000).hex()
-    pages = [(1, "http://a.example/é x\r\n", "WARC/1.1\r\n\r\né"), (2, "u", huge), (3, "v", "a" * 10**6)]
+    pages = [(1, "http://a.example/é x\r\n", "WARC/1.1\r\n\r\né")]
+    pages += [(2, "u", huge), (3, "v", "a" * 10**6)]
     pages += [(None, None, None)] * 2
     table = with_clashing_columns(frame(spark, pages, "pages"))
     files = rows(archive_pages(table, datetime(2025, 1, 1, tzinfo=UTC), file_bytes=1000))
@@ -49,7 +50,12 @@ def test_archived_pages_come_back_whole(spark):
 
 
 @settings(deadline=None, max_examples=200)
-@given(st.sampled_from([PLAIN, GZIPPED]), st.integers(0, 9000), st.binary(max_size=9), st.integers(0, 9))
+@given(
+    st.sampled_from([PLAIN, GZIPPED]),
+    st.integers(0, 9000),
+    st.binary(max_size=9),
+    st.integers(0, 9),
+)
 def test_any_edit_changes_the_root_and_records_still_cover_the_file(records, at, added, removed):
     content = b"".join(records[:4])
     edited = content[:at] + added + content[at + removed :]
@@ -73,7 +79,8 @@ def test_the_audit_locates_each_kind_of_damage(spark, as_if_large, records):
         ("gap", b"".join(records[:58] + records[59:])),
         ("grown", whole + b"junk"),
     ]
-    found = audit(trees(spark, [*primary, (None, records[0]), ("void", None)]), trees(spark, replica))
+    primary += [(None, records[0]), ("void", None)]
+    found = audit(trees(spark, primary), trees(spark, replica))
     assert rows(found.select("file_name", "offset", "finding", "target_uri", "moved_to")) == [
         ("cut", at(58), "changed", "http://a.example/58", None),
         ("cut", at(59), "missing", "http://a.example/59", None),

@@ -14,6 +14,7 @@ from tillroll.llm.page_outline import PageOutline
 
 STORY = "<p>First paragraph of the story, long enough.</p><p>Second <a href=x>one</a>.</p>"
 TEXT = "First paragraph of the story, long enough. Second one."
+TAGS = "<p> </p> <div> </div> <a> </a> <li> <tr> <td> </b> <b> < x".split()
 LINKS = "<a href=/a>Home</a> <a href=/b>News</a>"
 
 
@@ -27,20 +28,35 @@ def alone(html):
     ("html", "expected"),
     [
         ("a &amp;lt; b&#233;&#x21;&nbsp;\n c < d", "a &lt; bé! c < d"),
-        ("<P>un<B>broken<BR>line<p>next<ul><li>one<li>two</ul>end", "unbroken line next one two end"),
+        (
+            "<P>un<B>broken<BR>line<p>next<ul><li>one<li>two</ul>end",
+            "unbroken line next one two end",
+        ),
         ("<p title='a > b'>x<!-- <p>y -->z<script>'</p>'</script><img alt=no><p class=", "xz"),
-        ("<table><tr><td>a<td>b<tr><td>c</table><p>A caption for them.", "a b c A caption for them."),
+        (
+            "<table><tr><td>a<td>b<tr><td>c</table><p>A caption for them.",
+            "a b c A caption for them.",
+        ),
         (f"<header>Site</header><main>{STORY}</main><aside>More</aside><footer>Legal", TEXT),
         (f"<div>{LINKS}</div><div>{STORY}</div><div><p>Small</p><p>print</p></div>", TEXT),
         (f"<table><tr><td>{LINKS}<td>{STORY}<td>Offer</table>", TEXT),
-        (f"<div class=post><h1>Head</h1><div class=text>{STORY}</div></div><p>Imprint", f"Head {TEXT}"),
+        (
+            f"<div class=post><h1>Head</h1><div class=text>{STORY}</div></div><p>Imprint",
+            f"Head {TEXT}",
+        ),
         (f"<article><header><h1>Head</h1>By someone</header>{STORY}</article>", f"Head {TEXT}"),
         (f"<form><div class=sidebar-left><h1>Head</h1>{STORY}</div></form>", f"Head {TEXT}"),
-        (f"<article><section>{STORY}</section><section>Short.</section></article>", f"{TEXT} Short."),
+        (
+            f"<article><section>{STORY}</section><section>Short.</section></article>",
+            f"{TEXT} Short.",
+        ),
         (f"<article>{STORY}<div class='adSlot'>Buy</div><form>Name</form><p hidden>No</p>", TEXT),
         (f"<article>{STORY}<div id=comments>{STORY * 30}</div></article>", TEXT),
         (f"<div class=story>{STORY}</div><div class=comments>{STORY * 30}</div>", TEXT),
-        (f"<div class=cookie-notice>We use cookies</div><div class='x has-sidebar'>{STORY}</div>", TEXT),
+        (
+            f"<div class=cookie-notice>We use cookies</div><div class='x has-sidebar'>{STORY}</div>",
+            TEXT,
+        ),
         (f"<nav>{LINKS}</nav><div class=ad>Buy<br>now</div><article></article>", ""),
         pytest.param("<div class=a>" * 20_000 + "deep" + "</span>" * 20_000, "deep", id="deep"),
         pytest.param("<p>word " * 50_000, " ".join(["word"] * 50_000), id="long"),
@@ -51,7 +67,7 @@ def test_single_pages(html, expected):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <a> </a> <li> <tr> <td> </b> <b> < x".split())))
+@given(st.lists(st.sampled_from(TAGS)))
 def test_no_order_of_tags_breaks_the_parser(pieces):
     assert set(alone("".join(pieces))) <= set("x< ")
 
@@ -68,7 +84,8 @@ def test_the_sample_pages_give_their_articles(spark, sample_corpus):
 
 def test_the_hosts_vote_overrules_a_misleading_page(spark, as_if_large):
     def page(number, thread):
-        return f"<div class='piece-{number}'>{STORY}</div><div class=talk>{'<p>Me too' * thread}</div>"
+        replies = "<p>Me too" * thread
+        return f"<div class='piece-{number}'>{STORY}</div><div class=talk>{replies}</div>"
 
     pages = [(n, f"https://www.One.example/{n}", page(n, 1)) for n in range(6)]
     pages += [(n, f"http://one.example:80/{n}", f"<main>{STORY}</main>") for n in range(6, 9)]

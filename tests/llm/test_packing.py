@@ -35,7 +35,9 @@ def loads(placed, capacity):
     return list(filled.values())
 
 
-@pytest.mark.parametrize(("name", "by_word"), [(TOKENIZER_NAME, True), ("byte_bpe_50k.json", False)])
+@pytest.mark.parametrize(
+    ("name", "by_word"), [(TOKENIZER_NAME, True), ("byte_bpe_50k.json", False)]
+)
 def test_the_encoder_gives_the_tokenizers_own_ids(monkeypatch, name, by_word):
     monkeypatch.setattr(tokenizing, "CACHED_WORDS", 50)
     plain = Tokenizer.from_file(tokenizer_file(name))

@@ -20,7 +20,9 @@ def test_planted_documents_meet_their_fate_at_their_stage(spark, sample_corpus):
     good = {doc_id for doc_id, quality, _ in read_rows(sample_corpus, "labels") if quality}
     texts = [doc[1] for doc in read_rows(sample_corpus, "documents") if doc[0] in good]
     # In reverse, a text keeps its statistics but shares no passage with the benchmark.
-    turned = ["\n".join(" ".join(line.split()[::-1]) + "." for line in t.split("\n")) for t in texts]
+    turned = [
+        "\n".join(" ".join(line.split()[::-1]) + "." for line in t.split("\n")) for t in texts
+    ]
     fresh = [text for text in dict.fromkeys(turned) if 1500 < len(text) < 4000 and "=" not in text]
     passage = read_rows(sample_corpus, "benchmark")[0][1]
     planted = [fresh[0], "buy$$$ now### " * 80, fresh[0], f"{fresh[1]} {passage}"]

@@ -30,7 +30,8 @@ def test_trees_learn_an_interaction_and_arrays_walk_them_like_a_loop():
             node = 2 * node + (2 if example[features[node]] > thresholds[node] else 1)
         return leaves[node - len(features)]
 
-    sums = [sum(walk(example, *tree) for tree in zip(*forest[1:])) for example in examples[2000:2020]]
+    trees = list(zip(*forest[1:]))
+    sums = [sum(walk(example, *tree) for tree in trees) for example in examples[2000:2020]]
     assert predicted[:20] == pytest.approx(1 / (1 + np.exp(-forest.prior - np.array(sums))))
 
 

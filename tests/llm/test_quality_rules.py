@@ -40,7 +40,7 @@ def test_counts_equal_brute_force_and_need_no_python(spark, corpus, monkeypatch)
     expected = [brute_force(*doc[:2]) for doc in read_rows(corpus, "documents")]
     assert [row[:7] for row in judged] == rows(expected)
     assert not any(failed and kept for *_, failed, kept, _ in judged)
-    assert not any(word in plan for plan in [*plans, plan_of(result)] for word in ("Python", "Arrow"))
+    assert not any("Python" in plan or "Arrow" in plan for plan in [*plans, plan_of(result)])
 
 
 def test_good_documents_stay_and_junk_goes(spark, sample_corpus):
@@ -74,7 +74,9 @@ def test_filtering_keeps_every_column_and_every_copy(spark):
 def test_merged_sketches_give_the_quantiles_of_all_values(spark):
     rng = random.Random(0)
     values = [0.0] * 300 + [rng.lognormvariate(0, 4) for _ in range(1700)]
-    table = spark.createDataFrame([(at % 7, 1, x) for at, x in enumerate(values)], ["day", "g", "x"])
+    table = spark.createDataFrame(
+        [(at % 7, 1, x) for at, x in enumerate(values)], ["day", "g", "x"]
+    )
     daily = quantile_sketch.sketch(table, F.col("x"), ["day", "g"])
     shares = {"p10": 0.1, "p50": 0.5, "p99": 0.99}
     (found,) = rows(quantile_sketch.quantiles(daily, shares, ["g"]))

@@ -85,7 +85,12 @@ def test_the_tagger_finds_secrets_that_no_rule_does_and_leaves_the_rest(tagger):
 
     def planted(n):
         before, secret = rng.choice(
-            [("", f"ghp_{key(36)}"), ("Bearer ", key(40)), ("pwd: ", key(18)), ("", f"hf_{key(34)}")]
+            [
+                ("", f"ghp_{key(36)}"),
+                ("Bearer ", key(40)),
+                ("pwd: ", key(18)),
+                ("", f"hf_{key(34)}"),
+            ]
         )
         lead = f"{prose(n, 30)} {before}"
         return f"{lead}{secret} {prose(-n, 30)}", ("crf", len(lead), len(lead) + len(secret))

@@ -6,7 +6,6 @@ from itertools import combinations
 import pytest
 
 from tests.llm.support import (
-    fingerprint,
     frame,
     near_copies,
     odd_documents,

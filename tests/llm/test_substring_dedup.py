@@ -26,7 +26,7 @@ def test_repeats_are_exact_and_cover_every_repeated_window(spark, as_if_large, s
             if first.setdefault(tuple(text[at : at + size]), doc_id) < doc_id:
                 expected |= {(doc_id, word) for word in range(at, at + size)}
 
-    docs = frame(spark, [(at, " ".join(text)) for at, text in enumerate(texts)], partitions=partitions)
+    docs = frame(spark, enumerate(map(" ".join, texts)), partitions=partitions)
     covered = set()
     for doc_id, _, start, end, source, at in rows(find_repeats(docs, size, bucket_bytes=600)):
         assert source < doc_id and texts[doc_id][start:end] == texts[source][at : at + end - start]
@@ -36,7 +36,8 @@ def test_repeats_are_exact_and_cover_every_repeated_window(spark, as_if_large, s
 
 def test_a_repeat_is_maximal_and_the_rest_keeps_its_layout(spark):
     passage = " ".join(words(prose("passage", 40)))
-    texts = [(1, f"one two three {passage} end"), (2, f"Title\n\n{passage}\n last\tline"), (3, None)]
+    texts = [(1, f"one two three {passage} end"), (2, f"Title\n\n{passage}\n last\tline")]
+    texts.append((3, None))
     docs = with_clashing_columns(frame(spark, texts))
     repeats = find_repeats(docs)
     assert rows(repeats.drop("text_hash")) == [(2, 1, 41, 1, 3)]

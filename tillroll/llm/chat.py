@@ -101,7 +101,7 @@ def format_conversations(
 
     A conversation of more than ``part_chars`` comes not ``whole`` but in parts, cut between turns
     and rendered by different tasks; their texts add up in the order of ``first_turn``. That needs a
-    template that uses ``messages`` in one outermost loop only; any other raises a ``TemplateError``.
+    template that uses ``messages`` in one outermost loop only; any other is refused then.
 
     Rows go by ``turn``, null last, and on a tie by role and text. Repeated rows are all rendered.
     A null role or text is empty, and the rows without a ``conv_id`` are one conversation.

@@ -36,7 +36,8 @@ class ChainModel(NamedTuple):
         opens_run = (np.diff(open_tokens, prepend=-2) > 1) | np.isin(open_tokens, firsts)
         run_firsts = np.append(np.flatnonzero(opens_run), len(open_tokens))
         tags = np.full(len(emissions), OUTSIDE, np.int8)
-        tags[open_tokens] = viterbi(_with_outside(emissions[open_tokens]), run_firsts, self.transitions)
+        scores = _with_outside(emissions[open_tokens])
+        tags[open_tokens] = viterbi(scores, run_firsts, self.transitions)
         return tags
 
 
@@ -101,7 +102,9 @@ def fit_chain(
         scores = _with_outside(model.emissions(features))
         probabilities, counts = expectations(scores, firsts, model.transitions)
         errors = [probabilities[:, tag] - (tags == tag) for tag in (BEGIN, INSIDE)]
-        by_feature = [sum(np.bincount(row, error, len(used)) for row in features) for error in errors]
+        by_feature = [
+            sum(np.bincount(row, error, len(used)) for row in features) for error in errors
+        ]
         slope = np.append(counts - observed, np.column_stack(by_feature)) + ridge * parameters
         momentum += (slope - momentum) / min(done, 3)
         scale += (slope**2 - scale) / min(done, 3)

@@ -156,6 +156,8 @@ def _findings(records: DataFrame) -> DataFrame:
         "record_id",
         "target_uri",
         "primary_length",
-        F.coalesce("replica_length", F.when(moved, F.col("primary_length"))).alias("replica_length"),
+        F.when(moved, F.col("primary_length"))
+        .otherwise(F.col("replica_length"))
+        .alias("replica_length"),
         "moved_to",
     )

@@ -32,7 +32,7 @@ def host_of(url: Column) -> Column:
 
 
 def path_votes(pages: DataFrame) -> DataFrame:
-    """Per ``host`` and ``path``: on how many ``pages`` it has text, and how many ``votes`` for it."""
+    """Per ``host`` and ``path``: the ``pages`` on which it has text, and its ``votes``."""
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, "html"):

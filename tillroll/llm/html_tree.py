@@ -98,7 +98,8 @@ class _Tree:
             return
         number = len(self.elements)
         values = {name.lower(): "".join(value) for name, *value in ATTRIBUTE.findall(attributes)}
-        self.elements.append(Element(tag, values, self.current, number if is_block else self._block()))
+        block = number if is_block else self._block()
+        self.elements.append(Element(tag, values, self.current, block))
         self.open_by_tag[tag].append(number)
         self.current = number
 

@@ -42,7 +42,14 @@ EVIDENT_SECRETS = [
     "<m32-48>",
 ]
 # Forms that only their surroundings make a secret.
-PLAIN_SECRETS = ["<m10-24>", "<l5-9><d2-4>", "<L1><l4-8><d1-4><p1><m3-6>", "<H40>", "<b40>", "<h16>"]
+PLAIN_SECRETS = [
+    "<m10-24>",
+    "<l5-9><d2-4>",
+    "<L1><l4-8><d1-4><p1><m3-6>",
+    "<H40>",
+    "<b40>",
+    "<h16>",
+]
 HARMLESS = [
     "<h8>-<h4>-<h4>-<h4>-<h12>",
     "<l3-14>.<d2>@mail<d1>.example.com",
@@ -65,7 +72,15 @@ HARMLESS = [
     "<d1-18>",
     "true",
 ]
-PLACEHOLDERS = ["${<L3-8>_<L3-8>}", "<<l4-9>>", "[REDACTED]", "********", "none", "null", "{{ <l5> }}"]
+PLACEHOLDERS = [
+    "${<L3-8>_<L3-8>}",
+    "<<l4-9>>",
+    "[REDACTED]",
+    "********",
+    "none",
+    "null",
+    "{{ <l5> }}",
+]
 
 SECRET_NAMES = (
     "password passwd pwd passphrase db_password secret client_secret secret_key token auth_token"

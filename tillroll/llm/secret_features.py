@@ -6,7 +6,14 @@ from string import ascii_letters, digits
 import numpy as np
 import pyarrow as pa
 
-from tillroll.llm.words import ODD_MULTIPLIER, WHITE_SPACE, Words, byte_table, split_words, translate
+from tillroll.llm.words import (
+    ODD_MULTIPLIER,
+    WHITE_SPACE,
+    Words,
+    byte_table,
+    split_words,
+    translate,
+)
 
 FEATURE_BITS = 18
 
@@ -77,7 +84,8 @@ def _feature_values(tokens: Words) -> Iterator[np.ndarray]:
     word = tokens.read(ends - tail, tail) | ANY_CASE
     for distance in range(-REACH, 2):
         yield neighbour(word, distance)
-    touches_before, touches_after = neighbour(ends + 1, -1) == starts + 1, neighbour(starts, 1) == ends
+    touches_before = neighbour(ends + 1, -1) == starts + 1
+    touches_after = neighbour(starts, 1) == ends
     yield neighbour(shape, -1) << 1 | touches_before
     yield neighbour(shape, 1) << 1 | touches_after
     yield held << 2 | touches_before << 1 | touches_after

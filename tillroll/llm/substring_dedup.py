@@ -109,7 +109,7 @@ class _AnchorSearch:
     buckets: int
 
     def probes(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Every rolling window, by the bucket of its words; those at a block's start are anchors."""
+        """Every rolling window, by the bucket of its words; those on a block are anchors."""
         for chunk, words in _distinct_texts(batches):
             long_enough = words.counts >= self.min_words
             counts = np.where(long_enough, words.counts - self.block_words + 1, 0)

@@ -244,7 +244,8 @@ def _compile_statement(statement: Statement) -> Step:
             value = _compile_expression(expression)
             return lambda variables, _: operator.setitem(variables, name, value(variables))
         case Branch(test, then, otherwise):
-            holds, yes, no = _compile_expression(test), _compile_body(then), _compile_body(otherwise)
+            holds = _compile_expression(test)
+            yes, no = _compile_body(then), _compile_body(otherwise)
             return lambda variables, page: (yes if holds(variables) else no)(variables, page)
         case Loop(name, items, body):
             return _compile_loop(name, _compile_expression(items), _compile_body(body))

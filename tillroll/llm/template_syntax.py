@@ -168,7 +168,8 @@ class _Tag:
         return Operation("if", (test, value, otherwise))
 
     def _binary(self, outer_strength: int) -> Expression:
-        left = Operation("not", (self._binary(NOT_STRENGTH),)) if self.accept("not") else self._term()
+        is_negated = self.accept("not")
+        left = Operation("not", (self._binary(NOT_STRENGTH),)) if is_negated else self._term()
         while STRENGTHS.get(self.tokens[-1], 0) > outer_strength:
             operator = self.take()
             if operator == "not":
@@ -220,7 +221,8 @@ class _Tag:
             return Constant(LITERALS[self.take()])
         if len(token) > 1 and token[0] in "'\"":
             quoted = self.take()[1:-1]
-            return Constant(re.sub(r"(?s)\\(.)", lambda pair: ESCAPES.get(pair[1], pair[1]), quoted))
+            text = re.sub(r"(?s)\\(.)", lambda pair: ESCAPES.get(pair[1], pair[1]), quoted)
+            return Constant(text)
         return Name(self.name())
 
     def _listed(self, closing: str) -> tuple[Expression, ...]:

@@ -28,11 +28,13 @@ PROBES = [
     "It's  here,\tSee:\n\nA.B., c...d,5 e.'s  'll x,\u0301 É e\u0301 ΟΔΟΣ. Σ",
     " 12 3 <a> 日本 語. 😀 Quizzically JUMPING camelCase Größe ÀÇÊÑØÞ àçíñøÿ ",
 ]
-# A word of Latin-1 letters is in its normal form once it is in lower case, and has nowhere to split.
+# A word of Latin-1 letters has nowhere to split, and its normal form is its lower case.
 PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 # Byte-level models write the unprintable bytes, in their order, as the characters from U+0100 on.
 UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
-BYTE_SYMBOLS = "".join(chr(256 + UNPRINTABLE.index(b) if b in UNPRINTABLE else b) for b in range(256))
+BYTE_SYMBOLS = "".join(
+    chr(256 + UNPRINTABLE.index(b) if b in UNPRINTABLE else b) for b in range(256)
+)
 
 
 class Encoder:
