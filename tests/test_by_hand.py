@@ -110,7 +110,10 @@ EXPECTED = {
         ("C6", "A", "ann", datetime(2024, 2, 12, 10), 1, "3", datetime(2024, 2, 9, 10), 3)
     ],
     "inconsistent_invoices": [("2", 2, 1, 1, 2)],
-    "batch_stream_reconciliation": [("North", 100, 10, 0, 10, 0, 80), ("South", 27, 0, 7, 0, 0, 20)],
+    "batch_stream_reconciliation": [
+        ("North", 100, 10, 0, 10, 0, 80),
+        ("South", 27, 0, 7, 0, 0, 20),
+    ],
     "feed_completeness": [(0, 1, 30, 0.75), (2, 1, 10, 1)],
     "stream_customer_upsert": [
         ("ann", datetime(2024, 5, 1, 10), 3, 100),
@@ -144,8 +147,18 @@ def test_rolling_windows_end_after_seven_and_thirty_days(spark, shop):
 
 def test_the_segment_of_every_combination_of_scores(spark):
     # A row per recency score, a group per frequency score, a letter per monetary score.
-    table = ["LLL. LL.. L.RR ..RR", "LL.. L... ..RR ..RC", "L... .... ...C ..CC", ".... ...C ..CC .CCC"]
-    names = {"C": "Champions", "R": "Clients a risque", "L": "Clients perdus", ".": "Clients reguliers"}
+    table = [
+        "LLL. LL.. L.RR ..RR",
+        "LL.. L... ..RR ..RC",
+        "L... .... ...C ..CC",
+        ".... ...C ..CC .CCC",
+    ]
+    names = {
+        "C": "Champions",
+        "R": "Clients a risque",
+        "L": "Clients perdus",
+        ".": "Clients reguliers",
+    }
     letters = "".join(table).replace(" ", "")
     assert Counter(letters) == {"C": 10, "R": 7, "L": 10, ".": 37}
 

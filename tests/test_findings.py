@@ -119,7 +119,8 @@ def test_seasons_and_chance_are_no_stockouts_but_a_gap_in_one_year_is(cleaned):
     sells = {f"random {n}": [at for at in days if rng.random() < 0.05 + n / 50] for n in range(40)}
     sells["seasonal"] = [at for at in days if not 120 <= at % 365 < 210]
     sells["gap"] = [at for at in days if not 120 <= at < 210]
-    found = suspected_stockouts(cleaned([on(at, stock_code=of) for of in sells for at in sells[of]]))
+    lines = [on(at, stock_code=code) for code in sells for at in sells[code]]
+    found = suspected_stockouts(cleaned(lines))
     assert [row[:3] for row in rows(found)] == [("gap", day(119), day(210))]
 
 

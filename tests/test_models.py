@@ -192,12 +192,15 @@ def test_planted_elasticities_are_found_despite_season_bulk_and_typing_errors(sp
         moment = f"{date(2023, 1, 1) + timedelta(day):%d/%m/%Y} 10:00"
         price = (11 if day > 300 else 10) * (0.75 if day % 47 < 12 else 1)
         season = 1 + 0.6 * np.sin(day / 58)
-        sales = [(code, 6 * season * (price / 10) ** power, price) for code, power in planted.items()]
+        sales = [
+            (code, 6 * season * (price / 10) ** power, price) for code, power in planted.items()
+        ]
         for code, rate, listed in [*sales, ("fixed", 200, 5)]:
             for order in range(rng.poisson(rate * (0.3 if day % 7 > 4 else 1))):
                 units, factor = [(2, 1), (60, 0.85), (2, 100)][rng.choice(3, p=[0.89, 0.1, 0.01])]
                 lines.append(Line(str(order), code, code, str(units), moment, str(listed * factor)))
-    found = price_elasticity(clean_lines(raw_frame(spark, lines))).toPandas().set_index("stock_code")
+    estimates = price_elasticity(clean_lines(raw_frame(spark, lines)))
+    found = estimates.toPandas().set_index("stock_code")
     assert found.elasticity.isna().to_dict() == {**dict.fromkeys(planted, False), "fixed": True}
     for code, power in planted.items():
         assert abs(found.elasticity[code] - power) < 3 * found.std_error[code] < 0.6

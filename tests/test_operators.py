@@ -196,7 +196,8 @@ class TestBaskets:
 
     def test_pruning_by_share_loses_no_pair(self, spark, baskets):
         entries = self.entries(spark, baskets)
-        expected = [row for row in rows(frequent_pairs(entries, 3)) if row[2] / max(row[3:]) >= 0.25]
+        pairs = rows(frequent_pairs(entries, 3))
+        expected = [pair for pair in pairs if pair[2] / max(pair[3:]) >= 0.25]
         assert rows(frequent_pairs(entries, 3, block_size=4, min_share=0.25)) == expected != []
 
 

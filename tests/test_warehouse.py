@@ -35,7 +35,9 @@ FROM merge_feed_into_history
 """
 
 
-def test_a_stopped_load_is_completed_with_the_keys_it_gave(spark, awkward_dir, tmp_path, monkeypatch):
+def test_a_stopped_load_is_completed_with_the_keys_it_gave(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
     def append_some_facts(star, name, added):
         really_append(star, name, added.filter("quantity = 1") if name == SALES else added)
         if name == SALES:
@@ -66,7 +68,9 @@ class TestCompaction:
     def files(self, archive):
         return rows(archive.read().groupBy("arrival_day", "stored_file", "stored_bytes").count())
 
-    def test_all_lines_come_back_and_a_second_run_changes_no_file(self, spark, awkward_dir, tmp_path):
+    def test_all_lines_come_back_and_a_second_run_changes_no_file(
+        self, spark, awkward_dir, tmp_path
+    ):
         stored = rows(run_compact_feed_files(spark, awkward_dir, str(tmp_path)))
         expected = [(*line, line[1].date()) for line in awkward_feed()]
         assert [row[:11] for row in stored] == rows(expected)
@@ -80,7 +84,9 @@ class TestCompaction:
         sizes = [size for _, _, size, _ in self.files(archive)]
         assert 1 < len(sizes) <= 1 + 4 * sum(sizes) / target and max(sizes) <= 2 * target
 
-    def test_a_late_chunk_is_folded_in_also_after_a_faulty_write(self, spark, tmp_path, monkeypatch):
+    def test_a_late_chunk_is_folded_in_also_after_a_faulty_write(
+        self, spark, tmp_path, monkeypatch
+    ):
         first = FeedArchive(spark, str(tmp_path))
         first.store(self.chunks(spark, [1, 2]).union(self.chunks(spark, [3], day=1)))
         first.compact()

@@ -40,7 +40,7 @@ REPAIRABLE = [name for name in LINE_COLUMNS if name not in ("invoice_no", "stock
 def repaired_lines(raw: DataFrame) -> DataFrame:
     """The distinct raw lines that can be mended, as mended, with their number of ``copies``.
 
-    ``repaired`` lists the fields that changed, and the ``original_`` columns have them as they came.
+    ``repaired`` lists the fields that changed; the ``original_`` columns have them as they came.
     Fields beyond repair stay as they are. The ``action`` says what to do with a line:
 
     * ``add``: cleaning dropped it and would now keep it, so it can be sent in again;

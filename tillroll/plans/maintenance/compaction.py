@@ -80,7 +80,7 @@ class FeedArchive:
     def superseded(self) -> list[str]:
         """The day folders that no longer count, or never came to.
 
-        A job removes those that it wrote itself; the others are for whoever looks after the storage.
+        A job removes those that it wrote itself, and leaves the others to the storage's owner.
         """
         current = set(chain(*self._current().values()))
         return [folder for folder in self._listed("*-*/arrival_day=*") if folder not in current]

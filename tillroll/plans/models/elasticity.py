@@ -49,7 +49,8 @@ def price_elasticity(lines: DataFrame, bulk_units: int = BULK_UNITS) -> DataFram
                 centred = price - np.bincount(stretch, shares * price)[stretch]
                 information = expected @ centred**2 + PRIOR_DEVIATION**-2
                 slope += np.clip((sold @ centred - slope / PRIOR_DEVIATION**2) / information, -1, 1)
-            scatter = ((sold - expected) ** 2 / expected).sum() / max(len(sold) - stretch[-1] - 2, 1)
+            free_days = max(len(sold) - stretch[-1] - 2, 1)
+            scatter = ((sold - expected) ** 2 / expected).sum() / free_days
             error = np.sqrt(max(scatter, 1) / information)
         estimates = {"elasticity": slope, "std_error": error}
         return pa.table(
@@ -67,7 +68,7 @@ def price_elasticity(lines: DataFrame, bulk_units: int = BULK_UNITS) -> DataFram
 
 
 def _selling_days(lines: DataFrame, bulk_units: int) -> DataFrame:
-    """Per code and day with sales: its ``lines``, ``log_price``, and the shop's ``trade`` around it.
+    """Per code and selling day: its ``lines``, ``log_price``, and the shop's ``trade`` around it.
 
     A price is seen only when something sells, so each such day stands for half of the pauses
     before and after it.

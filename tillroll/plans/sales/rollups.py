@@ -4,8 +4,6 @@ A job with several reports reads the lines and shuffles their orders once instea
 report. The sums keep the column names of lines, so a report can be given either.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
