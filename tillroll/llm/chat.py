@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tillroll.llm.columns import text_or_empty
 from tillroll.llm.template_compiler import Stretch, Template
 from tillroll.llm.template_syntax import TemplateError
+from tillroll.llm.words import in_small_batches
 from tillroll.operators.lookup import Lookup
 from tillroll.operators.ordering import with_running_totals
 
@@ -109,7 +110,7 @@ def format_conversations(
     constants = {**chat_format.constants, "add_generation_prompt": add_generation_prompt}
     template = Template(chat_format.template, constants)
     role, text = text_or_empty("role"), text_or_empty()
-    rows = turns.select(
+    rows = in_small_batches(turns).select(
         "conv_id",
         F.struct(F.col("turn").isNull().alias("unnumbered"), "turn", role, text).alias("message"),
         (F.length(role).cast("long") + F.length(text) + TURN_CHARS).alias("chars"),

@@ -19,6 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillroll.functions.choices import first_match
 from tillroll.llm.warc import scan_records
+from tillroll.llm.words import in_small_batches
 from tillroll.operators.lookup import Lookup
 from tillroll.sources.folders import materialize
 
@@ -94,7 +95,7 @@ def merkle_trees(archives: DataFrame) -> DataFrame:
                 stored = memoryview(content.as_buffer() or b"").cast("B")
                 yield pa.record_batch(list(zip(*merkle_tree(name, stored))), schema=NODES)
 
-    files = archives.select("file_name", "content")
+    files = in_small_batches(archives).select("file_name", "content")
     return materialize(files.mapInArrow(hash_files, from_arrow_schema(NODES)), ["level"])
 
 

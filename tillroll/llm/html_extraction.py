@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillroll.llm.columns import text_or_empty
 from tillroll.llm.page_outline import PageOutline
 from tillroll.llm.tables import read_table
-from tillroll.llm.words import chunks
+from tillroll.llm.words import chunks, in_small_batches
 from tillroll.operators.lookup import Lookup
 from tillroll.sources.folders import materialize
 
@@ -45,7 +45,7 @@ def path_votes(pages: DataFrame) -> DataFrame:
                 columns = zip(*[(*key, count, votes[key]) for key, count in seen.items()])
                 yield pa.record_batch([*map(pa.array, columns)], ["host", "path", "pages", "votes"])
 
-    hosted = pages.select(host_of(F.col("url")), "html").dropna()
+    hosted = in_small_batches(pages).select(host_of(F.col("url")), "html").dropna()
     counts = hosted.mapInArrow(vote, "host string, path string, pages long, votes long")
     return counts.groupBy("host", "path").agg(*[F.sum(n).alias(n) for n in ("pages", "votes")])
 
@@ -83,7 +83,7 @@ def extract_articles(pages: DataFrame, winners: DataFrame | None = None) -> Data
 
     host = host_of(F.col("url"))
     hosted = pages.select(F.col("page_id").cast("long"), "url", text_or_empty("html"), host)
-    guided = Lookup(winners, ["host"]).attach(hosted, "left")
+    guided = Lookup(winners, ["host"]).attach(in_small_batches(hosted), "left")
     return guided.mapInArrow(
         extract, "page_id long, url string, text string, path string, agreed boolean"
     )

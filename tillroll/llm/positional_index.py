@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.arrays import gather, list_array, merge_spans, offsets_of, portions, ranges
 from tillroll.llm.columns import ascii_lower, text_hash, words_of
-from tillroll.llm.words import byte_table, chunks, split_words
+from tillroll.llm.words import byte_table, chunks, in_small_batches, split_words
 from tillroll.operators.lookup import Lookup
 from tillroll.sources.folders import materialize
 
@@ -56,7 +56,7 @@ def build_index(docs: DataFrame, segment_bytes: int = SEGMENT_BYTES) -> DataFram
             yield _index_segment(segment, chunk)
 
     keyed = docs.select(F.col("doc_id").cast("long"), text_hash(), "text")
-    return keyed.mapInArrow(index_segments, INDEX_SCHEMA)
+    return in_small_batches(keyed).mapInArrow(index_segments, INDEX_SCHEMA)
 
 
 def indexed_documents(index: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from tillroll.llm.boosting import Forest, fit_forest
 from tillroll.llm.samples import bounded_sample
 from tillroll.llm.tables import read_table
 from tillroll.llm.text_statistics import text_statistics
-from tillroll.llm.words import map_texts
+from tillroll.llm.words import in_small_batches, map_texts
 
 log = logging.getLogger(__name__)
 
@@ -44,7 +44,8 @@ def fit_quality_model(
     sample = bounded_sample(means, F.col("doc_id"), max_examples, means.count())
     statistics = map_texts(F.col("text"), _statistics_as_lists, "array<double>")
     examples = (
-        docs.select("doc_id", "text")
+        in_small_batches(docs)
+        .select("doc_id", "text")
         .join(F.broadcast(sample), "doc_id")
         .select("doc_id", "label", statistics.alias("statistics"))
         .groupBy("doc_id", "label")
@@ -65,7 +66,7 @@ def quality_score(model: Forest, text: Column) -> Column:
 
 def keep_good(docs: DataFrame, model: Forest, min_score: float = MIN_SCORE) -> DataFrame:
     """The rows that score at least ``min_score``, each judged alone, with all their columns."""
-    return docs.filter(quality_score(model, F.col("text")) >= min_score)
+    return in_small_batches(docs).filter(quality_score(model, F.col("text")) >= min_score)
 
 
 def _statistics(texts: pa.Array) -> np.ndarray:

@@ -29,6 +29,7 @@ from tillroll.llm.columns import (
     words_of,
 )
 from tillroll.llm.tables import read_table
+from tillroll.llm.words import in_small_batches
 from tillroll.operators.components import smallest_connected
 from tillroll.operators.lookup import Lookup
 from tillroll.operators.ordering import whole_quotient
@@ -64,7 +65,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
             yield batch.set_column(2, "fingerprint", _majority_bits(batch["hashes"]))
 
     hashes = let(words_of(ascii_lower(text_or_empty())), shingle_hashes).alias("hashes")
-    hashed = docs.select(F.col("doc_id").cast("long"), text_hash(), hashes)
+    hashed = in_small_batches(docs).select(F.col("doc_id").cast("long"), text_hash(), hashes)
     return hashed.mapInArrow(vote, "doc_id long, text_hash long, fingerprint long")
 
 

@@ -34,7 +34,7 @@ from tillroll.llm.columns import (
     words_of,
 )
 from tillroll.llm.tables import read_table
-from tillroll.llm.words import Words, chunks, mix, split_words, window_hashes
+from tillroll.llm.words import Words, chunks, in_small_batches, mix, split_words, window_hashes
 from tillroll.operators.lookup import Lookup
 from tillroll.session import FREE_SHUFFLES_EARLY, overridden
 from tillroll.sources.folders import materialize
@@ -74,7 +74,7 @@ def find_repeats(
     search = _AnchorSearch(min_words, (min_words + 1) // 2, buckets)
 
     with overridden(spark, FREE_SHUFFLES_EARLY):
-        probes = texts.mapInArrow(search.probes, _bucket_schema(PROBE_COLUMNS))
+        probes = in_small_batches(texts).mapInArrow(search.probes, _bucket_schema(PROBE_COLUMNS))
         hits = _per_bucket(probes, search.hits, _bucket_schema(HIT_COLUMNS))
         stretches = Lookup(_per_bucket(hits, search.stretches, STRETCH_SCHEMA), ["doc_id"])
         around_hits = stretches.attach(texts, stored_keys=docs.select(doc_id).dropna())
@@ -91,7 +91,7 @@ def remove_repeats(docs: DataFrame, repeats: DataFrame) -> DataFrame:
     """
     spans = F.sort_array(F.collect_list(F.struct("start", "end")))
     cuts = repeats.groupBy(*DOCUMENT_KEY).agg(let(spans, _united).alias("cuts"))
-    marked = with_findings(docs, Lookup(cuts, DOCUMENT_KEY), None)
+    marked = with_findings(in_small_batches(docs), Lookup(cuts, DOCUMENT_KEY), None)
     # Texts without repeats are not sent to Python.
     to_cut = F.when(F.col("cuts").isNotNull(), F.col("row.text"))
     cut = F.arrow_udf(_cut_out, "text string, n_removed long")(to_cut, "cuts")

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from tillroll.llm.arrays import list_array, offsets_of, ranges
 from tillroll.llm.columns import text_or_empty
-from tillroll.llm.words import chunks, split_words
+from tillroll.llm.words import chunks, in_small_batches, split_words
 
 ID_TYPE = np.dtype("<u4")
 ID_LISTS = pa.list_(pa.uint32())
@@ -123,7 +123,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id:
             yield _cut(chunk["doc_id"], encoder.encode(chunk["text"]), max_tokens, end_id)
 
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty())
-    return texts.mapInArrow(tokenize, PIECE_SCHEMA)
+    return in_small_batches(texts).mapInArrow(tokenize, PIECE_SCHEMA)
 
 
 def _cut(doc_ids: pa.Array, encoded: pa.ListArray, max_tokens: int, end_id: int) -> pa.RecordBatch:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.columns import text_or_empty
-from tillroll.llm.words import chunks
+from tillroll.llm.words import chunks, in_small_batches
 from tillroll.sources.folders import hadoop_path
 
 ARCHIVE_SCHEMA = "file_name string, content binary"
@@ -72,7 +72,7 @@ def archive_pages(
             yield pa.record_batch({"file_name": [name], "content": [content]})
 
     rows = pages.select("page_id", text_or_empty("url"), text_or_empty("html"))
-    return rows.mapInArrow(fill_files, ARCHIVE_SCHEMA)
+    return in_small_batches(rows).mapInArrow(fill_files, ARCHIVE_SCHEMA)
 
 
 def record_bytes(page_id: int | None, url: str, html: str, date: str) -> bytes:

@@ -6,13 +6,15 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.arrays import portions, ranges
 
 # Tasks work on so many bytes of text at a time, or on one longer text, in some 30 times the memory.
 CHUNK_BYTES = 2 * 1024**2
+# Just under two chunks, since Spark ends a batch only after it has passed the limit.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
 WHITE_SPACE = b" \t\n\v\f\r"
 
 LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
@@ -122,6 +124,18 @@ def window_hashes(word_hashes: np.ndarray, size: int) -> np.ndarray:
     return mix(windows)
 
 
+def in_small_batches(texts: DataFrame) -> DataFrame:
+    """The same frame, with ``BATCH_SETTING`` lowered in its session unless the user has set it.
+
+    The JVM and Python each hold several copies of a batch outside the heap, which at Spark's
+    64 MB comes to hundreds of megabytes per task.
+    """
+    settings = texts.sparkSession.conf
+    if settings.get(BATCH_SETTING, None) is None:
+        settings.set(BATCH_SETTING, BATCH_BYTES)
+    return texts
+
+
 def chunks(
     batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = CHUNK_BYTES
 ) -> Iterator[pa.RecordBatch]:
@@ -129,6 +143,8 @@ def chunks(
     for batch in batches:
         for rows in portions(_byte_sizes(batch[column]), limit):
             yield batch[rows]
+        # A worker serves task after task, and would otherwise stay as large as it ever was.
+        pa.default_memory_pool().release_unused()
 
 
 def map_texts(text: Column, compute: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
