@@ -6,6 +6,7 @@ result is handed out.
 """
 
 from decimal import Decimal
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,10 +22,12 @@ def times(units: Column, price: Column) -> Column:
 
     Digits beyond the tenth decimal are cut and not rounded, so rounding to cents stays exact.
     """
-    units, millionths = units.cast("decimal(10,0)"), F.rint(price * 1e6)
-    # Usual prices skip the detour over text that casting a double to a decimal takes.
-    is_usual = (millionths / 1e6 == price) & (F.abs(price) < 1e9)
-    usual = units * millionths.cast("long").cast("decimal(15,0)") * Decimal("0.000001")
+    # Usual prices are whole millionths whose product with any units fits a long. They skip the
+    # detour over text that casting a double to a decimal takes.
+    millionths = F.rint(price * 1e6)
+    is_usual = (millionths / 1e6 == price) & (F.abs(price) < 4000)
+    usual = (units * millionths.cast("long")) * Decimal("0.000001")
+    units = units.cast("decimal(10,0)")
     fine = units * price.cast("decimal(27,20)")
     return (
         F.when(is_usual, usual.cast(AMOUNT_TYPE))
@@ -33,6 +36,7 @@ def times(units: Column, price: Column) -> Column:
     )
 
 
+@cache
 def line_amount(units: str = "quantity") -> Column:
     """Units times price, not rounded."""
     return times(F.col(units), F.col("unit_price"))

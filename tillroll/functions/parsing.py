@@ -18,6 +18,8 @@ PRICE_LIMIT = 1e15
 WHOLE_NUMBER = r"^ *+[+-]?+\d++ *+\z"
 DECIMAL_NUMBER = r"^ *+[+-]?+(?:\d++[.,]?+\d*+|[.,]\d++)(?:[eE][+-]?0*\d{1,3})? *+\z"
 MOMENT = r"^\d\d/\d\d/(?!0000)\d\d\d\d (?:[01]\d|2[0-3]):[0-5]\d\z"
+# Nearly all prices look like this, and need no other check.
+USUAL_PRICE = r"^\d{1,9}+,\d++\z"
 
 CANCELLATION_PREFIX = "C"
 
@@ -37,10 +39,10 @@ def parse_price(text: Column) -> Column:
 
     One of ``PRICE_LIMIT`` or more is no amount of money; its line is rejected as a bad price.
     """
-    with_point = F.replace(text, F.lit(","), F.lit("."))
-    number = F.when(text.rlike(DECIMAL_NUMBER), with_point.try_cast(PRICE_TYPE))
+    number = F.replace(text, F.lit(","), F.lit(".")).try_cast(PRICE_TYPE)
+    is_price = text.rlike(DECIMAL_NUMBER) & (F.abs(number) < PRICE_LIMIT)
     # Adding 0 turns the price "-0,00" into a plain zero.
-    return F.when(F.abs(number) < PRICE_LIMIT, number + 0.0)
+    return F.when(text.rlike(USUAL_PRICE) | is_price, number + 0.0)
 
 
 def parse_moment(text: Column) -> Column:
