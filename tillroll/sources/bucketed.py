@@ -40,7 +40,8 @@ class BucketedTable:
         No other bucket is opened. ``before`` leaves out what that batch and later ones added.
         """
         stored = self._stored_buckets()
-        touched = rows.agg(F.collect_set(self._bucket(stored))).first()[0] if stored else []
+        bucket = self._bucket(self._bucket_count(stored))
+        touched = rows.agg(F.collect_set(bucket)).first()[0] if stored else []
         found = self._scan(sorted(set(stored) & set(touched)))
         return found if before is None else found.filter(F.col("batch") < before)
 
@@ -62,30 +63,37 @@ class BucketedTable:
         return new.drop("batch")
 
     def append(self, rows: DataFrame, batch: int) -> None:
-        """Add rows, whatever is stored."""
-        self._write(rows, batch, "append", self._stored_buckets())
+        """Add rows, whatever is stored. A small batch is written by few tasks."""
+        count = self._bucket_count(self._stored_buckets())
+        self._write(self._labelled(rows, batch, count).hint("rebalance", "bucket"), "append")
 
     def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content, as batch 0."""
-        self._write(rows, 0, "overwrite", [])
+        """Make ``rows`` the whole content, as batch 0. Each bucket has a task of its own."""
+        count = self._bucket_count([])
+        number = F.substring_index("bucket", "-", 1).cast("int")
+        self._write(self._labelled(rows, 0, count).repartitionById(count, number), "overwrite")
 
     def _stored_buckets(self) -> list[str]:
         file_system, folders = hadoop_path(self.spark, f"{self.path}/bucket=*")
         found = file_system.globStatus(folders)
         return [folder.getPath().getName().removeprefix("bucket=") for folder in found]
 
-    def _bucket(self, stored: Sequence[str]) -> Column:
+    def _bucket_count(self, stored: Sequence[str]) -> int:
         configured = self.spark.conf.get(BUCKETS_SETTING, None) or shuffle_partitions(self.spark)
-        count = int(stored[0].rpartition("-")[2] if stored else configured)
+        return int(stored[0].rpartition("-")[2] if stored else configured)
+
+    def _bucket(self, count: int) -> Column:
         return F.concat(F.pmod(F.xxhash64(*self.keys), F.lit(count)), F.lit(f"-of-{count}"))
 
     def _scan(self, buckets: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(StructType(list(self.schema)).add("batch", "long"))
         return reader.parquet(*[f"{self.path}/bucket={bucket}" for bucket in buckets])
 
-    def _write(self, rows: DataFrame, batch: int, mode: str, stored: Sequence[str]) -> None:
+    def _labelled(self, rows: DataFrame, batch: int, count: int) -> DataFrame:
         typed = rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema])
-        added = {"batch": F.lit(batch).cast("long"), "bucket": self._bucket(stored)}
-        writer = typed.withColumns(added).hint("rebalance", "bucket").write.partitionBy("bucket")
+        labels = {"batch": F.lit(batch).cast("long"), "bucket": self._bucket(count)}
+        return typed.withColumns(labels)
+
+    def _write(self, labelled: DataFrame, mode: str) -> None:
         options = {**own_staging(), "partitionOverwriteMode": "static"}
-        writer.mode(mode).options(**options).parquet(self.path)
+        labelled.write.partitionBy("bucket").mode(mode).options(**options).parquet(self.path)

@@ -69,16 +69,14 @@ def for_each_batch(
     _run(stream.sparkSession, writer, job_dir, pace, settings or {})
 
 
-def append_to_folder(
-    stream: DataFrame, job_dir: str, pace: Pace, settings: Mapping[str, str] | None = None
-) -> DataFrame:
+def append_to_folder(stream: DataFrame, job_dir: str, pace: Pace) -> DataFrame:
     """Append a stream's rows to the job's Parquet folder ``table``, and return its content.
 
     Spark's file sink logs the files of each finished batch, and readers go by that log.
     """
     spark, folder = stream.sparkSession, f"{job_dir}/table"
     writer = stream.writeStream.format("parquet").option("path", folder)
-    _run(spark, writer, job_dir, pace, settings or {})
+    _run(spark, writer, job_dir, pace, {})
     return spark.read.schema(stream.schema).parquet(folder)
 
 
@@ -93,8 +91,9 @@ def _run(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{pace.interval_seconds} seconds")
-    if is_local(spark):
-        # Every partition is a state store to commit on every trigger; one per core is enough.
+    if settings and is_local(spark):
+        # Streams with state come with settings for it. Each of their partitions is a state store
+        # to commit on every trigger, and one per core is enough.
         tasks = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
         settings = {"spark.sql.shuffle.partitions": str(tasks), **settings}
     # A stream takes its own copy of the settings when it starts; two must not mix theirs up.
