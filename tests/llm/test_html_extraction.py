@@ -16,6 +16,9 @@ STORY = "<p>First paragraph of the story, long enough.</p><p>Second <a href=x>on
 TEXT = "First paragraph of the story, long enough. Second one."
 TAGS = "<p> </p> <div> </div> <a> </a> <li> <tr> <td> </b> <b> < x".split()
 LINKS = "<a href=/a>Home</a> <a href=/b>News</a>"
+OPINION = "<p>An opinion that is a good deal longer than the story that it is about.</p>"
+SIGNED = f"<div class=c><span class=user>someone</span>{OPINION}</div>" * 6
+UNSIGNED = f"<div class=c><b>someone</b>{OPINION}</div>" * 6
 
 
 def alone(html):
@@ -66,6 +69,54 @@ def test_single_pages(html, expected):
     assert alone(html) == expected
 
 
+@pytest.mark.parametrize(
+    "furniture",
+    [
+        f"<section class=discussion>{OPINION}</section>",
+        f"<div id=x7>{SIGNED}</div>",
+        f"<section><h2>12 Comments</h2>{OPINION}</section>",
+        f"<div><h3>Kommentare (3)</h3>{OPINION}</div>",
+        f"<section id=related-articles><h2>Related articles</h2>{OPINION}</section>",
+        f"<div itemprop=comment>{OPINION}</div>",
+        f"<section aria-label=Comments>{OPINION}</section>",
+        f"<section><article>{OPINION}</article><article>{OPINION}</article></section>",
+        "<div class=cookiebar>a</div><div class=commentbox>b</div><div id=leftsidebar>c</div>",
+        "<div data-ad-slot=4>Buy</div><div class='alert alert-info'>Closed today</div>",
+    ],
+)
+def test_furniture_inside_the_article_is_left_out(furniture):
+    assert alone(f"<article><h1>Head</h1>{STORY}{furniture}</article>") == f"Head {TEXT}"
+
+
+@pytest.mark.parametrize(
+    ("part", "expected"),
+    [
+        ("<pre><code>x = 1 <span class='token comment'># one</span></code></pre>", "x = 1 # one"),
+        ("<table><thead><tr class=header><th>Year</thead><tr><td>2020</table>", "Year 2020"),
+        ("<h2 id=side-effects>Risks</h2><h3 class=section-header>More</h3>", "Risks More"),
+        ("<section id=social-life><h2>Social life</h2><p>Busy.</section>", "Social life Busy."),
+        ("<section id=discussion><h2>Discussion</h2><p>Unclear.</section>", "Discussion Unclear."),
+        ("<div class=commentary data-address=4>Our view.</div>", "Our view."),
+        ("<div class=step><b>Step</b><p>Stir.</div>" * 2, "Step Stir. Step Stir."),
+        ("<article><h2>Part</h2><p>More.</article>" * 2, "Part More. Part More."),
+    ],
+)
+def test_text_that_only_resembles_furniture_stays(part, expected):
+    assert alone(f"<article><h1>Head</h1>{STORY}{part}</article>") == f"Head {TEXT} {expected}"
+
+
+@pytest.mark.parametrize("heading", ["h1", "h2"])
+def test_a_long_thread_without_any_telling_name_does_not_outweigh_the_article(heading):
+    piece = f"<div class=b><{heading}>Head</{heading}>{STORY}</div>"
+    assert alone(f"<div class=a>{piece}<div class=d>{UNSIGNED}</div></div>") == f"Head {TEXT}"
+
+
+def test_rows_of_a_grid_are_no_thread_even_if_two_name_the_author():
+    signed = f"<div class=row><span class=author>By us</span>{STORY}</div>"
+    page = f"<main><div class=row><h1>Head</h1></div>{signed * 2}</main>"
+    assert alone(page) == f"Head By us {TEXT} By us {TEXT}"
+
+
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.sampled_from(TAGS)))
 def test_no_order_of_tags_breaks_the_parser(pieces):

@@ -1,54 +1,25 @@
 """One page's text without its furniture, filed under the generalised paths of its containers."""
 
-import re
 from collections import Counter, defaultdict
 from itertools import groupby
-from typing import NamedTuple
-
-from tillroll.llm.html_tree import CONTAINERS, HEADINGS, Element, Run, parse_html
-
-# Tags, ARIA roles and words of class names or ids that mark what is not part of an article.
-FURNITURE_TAGS = set(
-    "aside audio button canvas datalist dialog footer label menu nav object select svg template"
-    " video".split()
-)
-FURNITURE_ROLES = set(
-    "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation"
-    " search".split()
-)
-FURNITURE_WORDS = set(
-    "ad adbox ads adsbygoogle advert advertisement advertising adverts aside banner breadcrumb"
-    " breadcrumbs comment commentlist comments consent cookie cookies copyright disqus foot footer"
-    " gdpr header login masthead menu modal nav navbar navigation newsletter notice pager"
-    " pagination popup promo recommended related replies reply respond share sharing side sidebar"
-    " signup social sponsor sponsored subscribe toolbar topbar widget".split()
-)
+
+from tillroll.llm.furniture import Furniture
+from tillroll.llm.html_tree import CONTAINERS, HEADINGS, parse_html
+from tillroll.llm.page_contents import Names, PageContents
+
+# Words of class names or ids that mark an article.
 CONTENT_WORDS = set("article articlebody content entry main post story".split())
-# Class names that describe a page's state or subject instead of its layout.
-INCIDENTAL_CLASS = re.compile(r"(?:has|no|with|is|tag|category|author|status|format)[-_]")
-HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 BODY = "body"
 # Containers below this depth count as part of their ancestor, which keeps paths short.
 MAX_DEPTH = 40
-# Such an element is a menu if it has several links and this share of its text lies in them.
-MENU_TAGS, MENU_LINK_SHARE = {"div", "ol", "td", "ul"}, 0.8
 # How much of a child's text counts for its parent, if that has other text too and if not.
 SHARED, WRAPPED = 0.5, 0.99
+# How much text counts that may be a reader's comment.
+DOUBTFUL = 0.1
 HEADLINE_BONUS, ARTICLE_BONUS, CONTENT_BONUS = 2.5, 2.5, 1.25
 
 
-class _Amounts(NamedTuple):
-    """What lies in each element, its descendants included."""
-
-    prose: list[int]
-    link_text: list[int]
-    links: list[int]
-    lines: list[int]
-    headlines: list[int]
-    mains: list[int]
-
-
 class PageOutline:
     """Scores a page's containers and gives the text of any of them.
 
@@ -58,11 +29,12 @@ class PageOutline:
 
     def __init__(self, html: str):
         self._elements, runs = parse_html(html)
-        self._in_link = [False] * len(self._elements)
+        self._page = PageContents(self._elements, runs)
+        self._furniture = Furniture(self._page)
+        self._weights = [1.0] * len(self._elements)
         for number, element in enumerate(self._elements):
-            is_link = element.tag == "a" and "href" in element.attributes
-            self._in_link[number] = is_link or self._in_link[element.parent]
-        self._amounts = self._add_up(runs)
+            is_doubtful = number in self._furniture.doubtful
+            self._weights[number] = DOUBTFUL if is_doubtful else self._weights[element.parent]
         self._bonus = {BODY: 1.0}
         self._paths = self._name_containers()
         self._runs = [run for run in runs if self._paths[run.element]]
@@ -78,10 +50,10 @@ class PageOutline:
         with_headline = set()
         for run in self._runs:
             if size := len(run.text.strip()):
-                path = self._paths[run.element]
-                mass[path] += 0 if self._in_link[run.element] else size
+                path, in_link = self._paths[run.element], self._page.in_link[run.element]
+                mass[path] += 0 if in_link else size * self._weights[run.element]
                 block = self._elements[self._elements[run.element].block]
-                if block.tag == "h1" and not self._in_link[run.element]:
+                if block.tag == "h1" and not in_link:
                     with_headline.add(path)
         children: dict[str, list[float]] = defaultdict(list)
         scores = {}
@@ -105,24 +77,6 @@ class PageOutline:
         lines = ("".join(run.text for run in line) for _, line in groupby(runs, lambda r: r.line))
         return " ".join(" ".join(lines).split())
 
-    def _add_up(self, runs: list[Run]) -> _Amounts:
-        amounts = _Amounts(*([0] * len(self._elements) for _ in _Amounts._fields))
-        last_line = -1
-        for run in runs:
-            if size := len(run.text.strip()):
-                sizes = amounts.link_text if self._in_link[run.element] else amounts.prose
-                sizes[run.element] += size
-                amounts.lines[run.element] += run.line != last_line
-                last_line = run.line
-        for number in range(len(self._elements) - 1, 0, -1):
-            tag, _, parent, _ = self._elements[number]
-            amounts.links[number] += tag == "a"
-            amounts.headlines[number] += tag == "h1"
-            amounts.mains[number] += tag == "main"
-            for amount in amounts:
-                amount[parent] += amount[number]
-        return amounts
-
     def _name_containers(self) -> list[str | None]:
         """The path of each element's innermost container, or None inside furniture."""
         paths: list[str | None] = [BODY]
@@ -130,20 +84,19 @@ class PageOutline:
         for_headings: dict[int, str] = {}
         unnamed: Counter[int] = Counter()
         for number, element in enumerate(self._elements[1:], 1):
-            outer, names = paths[element.parent], _names(element)
-            words = set(re.findall("[a-z]+", " ".join(names))) if names else set()
+            outer, names = paths[element.parent], self._page.names[number]
             if outer is None:
                 path = for_headings.get(element.parent)
                 if path and element.tag not in HEADINGS:
                     for_headings[number], path = path, None
-            elif self._is_furniture(number, words):
+            elif number in self._furniture:
                 path = None
-                if (element.tag == "header" or "header" in words) and self._bonus[outer] > 1:
+                if (element.tag == "header" or "header" in names.words) and self._bonus[outer] > 1:
                     for_headings[number] = outer
-            elif self._is_container(number, names) and outer.count(">") < MAX_DEPTH:
-                unnamed[element.parent] += not names
-                path = f"{outer}>{_step(element.tag, names, unnamed[element.parent])}"
-                is_content = element.tag == "main" or words & CONTENT_WORDS
+            elif self._is_container(number) and outer.count(">") < MAX_DEPTH:
+                unnamed[element.parent] += not _label(names)
+                path = f"{outer}>{_step(element.tag, _label(names), unnamed[element.parent])}"
+                is_content = element.tag == "main" or names.words & CONTENT_WORDS
                 bonus = CONTENT_BONUS if is_content else 1.0
                 self._bonus.setdefault(path, ARTICLE_BONUS if element.tag == "article" else bonus)
             else:
@@ -151,54 +104,17 @@ class PageOutline:
             paths.append(path)
         return paths
 
-    def _is_container(self, number: int, names: list[str]) -> bool:
+    def _is_container(self, number: int) -> bool:
         tag = self._elements[number].tag
-        is_paragraph = tag == "div" and not names and self._amounts.lines[number] <= 1
-        return tag in CONTAINERS and not is_paragraph
-
-    def _is_furniture(self, number: int, words: set[str]) -> bool:
-        tag, attributes, _, _ = self._elements[number]
-        if tag in FURNITURE_TAGS or attributes and _is_hidden_or_landmark(attributes):
-            return True
-        if tag in ("form", "header") or words & FURNITURE_WORDS:
-            return tag == "header" or not self._wraps_page(number)
-        amounts = self._amounts
-        if tag not in MENU_TAGS or amounts.links[number] < 2 or amounts.headlines[number]:
-            return False
-        linked = amounts.link_text[number]
-        return linked > MENU_LINK_SHARE * (linked + amounts.prose[number])
-
-    def _wraps_page(self, number: int) -> bool:
-        """Some sites put the whole page into a form, or into a class such as ``sidebar-left``."""
-        prose, _, _, lines, headlines, mains = self._amounts
-        is_only_form = self._elements[number].tag == "form" and not (headlines[0] or mains[0])
-        leads = headlines[number] or is_only_form and lines[number] > 1
-        return bool(mains[number] or leads and 2 * prose[number] > prose[0])
-
-
-def _names(element: Element) -> list[str]:
-    """The sorted classes as ``.name``, then the id as ``#name``, in lower case with hyphens."""
-    if not element.attributes or element.attributes.keys().isdisjoint(("class", "id")):
-        return []
-
-    def plain(attribute: str) -> list[str]:
-        spaced = re.sub(r"(?<=[a-z])(?=[A-Z])|>", "-", element.attributes.get(attribute, ""))
-        return re.sub(r"\d+", "#", spaced.lower()).split()
-
-    classes = sorted({f".{name}" for name in plain("class") if not INCIDENTAL_CLASS.match(name)})
-    return classes + [f"#{name}" for name in plain("id")[:1]]
-
-
-def _step(tag: str, names: list[str], place: int) -> str:
-    """A tag with its classes or else its id; a bare div or cell has its place among such ones."""
-    label = "".join(name for name in names if name[0] == ".") or "".join(names)
-    return f"{tag}[{place}]" if not label and tag in ("div", "td") else tag + label
+        is_bare_div = tag == "div" and not _label(self._page.names[number])
+        return tag in CONTAINERS and not (is_bare_div and self._page.lines[number] <= 1)
+
 
+def _label(names: Names) -> str:
+    """The classes as ``.name``, or else the id as ``#name``; empty if there is neither."""
+    return "".join(f".{name}" for name in names.classes) or names.id and f"#{names.id}"
 
-def _is_hidden_or_landmark(attributes: dict[str, str]) -> bool:
-    return bool(
-        "hidden" in attributes
-        or attributes.get("aria-hidden") == "true"
-        or attributes.get("role") in FURNITURE_ROLES
-        or HIDING_STYLE.search(attributes.get("style", ""))
-    )
+
+def _step(tag: str, label: str, place: int) -> str:
+    """A tag with its label; a bare div or cell has its place among such ones instead."""
+    return f"{tag}[{place}]" if not label and tag in ("div", "td") else tag + label
