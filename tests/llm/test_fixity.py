@@ -2,18 +2,24 @@
 
 import gzip
 import random
+import tracemalloc
 from datetime import UTC, datetime
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.support import frame, prose, with_clashing_columns
 from tests.support import rows
-from tillroll.llm.fixity import RECORDS, audit, merkle_tree, merkle_trees
+from tillroll.llm.fixity import RECORDS, audit, merkle_tree, merkle_trees, merkle_trees_of_folder
 from tillroll.llm.warc import (
     ARCHIVE_SCHEMA,
+    BLOCK_BYTES,
+    STEP_BYTES,
+    StoredBytes,
     archive_pages,
+    open_stored,
     read_archives,
     record_bytes,
     scan_records,
@@ -109,3 +115,39 @@ def test_folders_of_equal_files_and_empty_tables_have_no_findings(spark, tmp_pat
     assert rows(other.select("file_name")) == [("crawl/a.warc.gz",)]
     assert audit(merkle_trees(one), merkle_trees(other)).isEmpty()
     assert audit(trees(spark, []), trees(spark, [])).isEmpty()
+
+
+@pytest.mark.parametrize("records", [PLAIN, GZIPPED], ids=["plain", "gzipped"])
+@pytest.mark.parametrize("gap", range(STEP_BYTES - 9, STEP_BYTES + 2))
+def test_reading_in_blocks_finds_a_record_that_starts_on_the_edge_of_a_step(records, gap):
+    content = records[0] + bytes(gap) + b"".join(records[1:])
+    in_blocks = merkle_tree("f", StoredBytes(pa.BufferReader(content), block_bytes=1000))
+    assert in_blocks == merkle_tree("f", content)
+    assert sum(node.record_id is not None for node in in_blocks) == len(records)
+
+
+def test_a_file_is_hashed_in_far_less_memory_than_its_size(tmp_path):
+    hole = 20 * BLOCK_BYTES
+    with open(tmp_path / "large.warc", "wb") as file:
+        file.seek(hole)
+        file.write(PLAIN[0])
+    tracemalloc.start()
+    with open_stored(f"file:{tmp_path}/large.warc") as content:
+        nodes = merkle_tree("f", content)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert [node.offset for node in nodes if node.level == RECORDS] == [0, hole]
+    assert peak < 4 * BLOCK_BYTES
+
+
+def test_folders_hashed_in_place_give_the_same_trees_and_show_damage(spark, tmp_path):
+    sides = {"one": GZIPPED, "other side 5%é": [*GZIPPED[:-1], flipped(GZIPPED[-1])], "none": []}
+    for side, records in sides.items():
+        (tmp_path / side).mkdir()
+        if records:
+            (tmp_path / side / "a b.warc.gz").write_bytes(b"".join(records))
+    one, other, none = (merkle_trees_of_folder(spark, str(tmp_path / side)) for side in sides)
+    assert rows(one) == rows(merkle_trees(read_archives(spark, str(tmp_path / "one"))))
+    found = audit(one, other).select("file_name", "finding", "target_uri")
+    assert rows(found) == [("a b.warc.gz", "changed", "http://a.example/59")]
+    assert none.isEmpty()

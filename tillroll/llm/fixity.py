@@ -7,18 +7,18 @@ roots, and then level by level only the children of the nodes that differ: an in
 comparison, and its bytes are never read again.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from hashlib import sha256
-from itertools import groupby
+from itertools import batched, groupby
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillroll.functions.choices import first_match
-from tillroll.llm.warc import scan_records
+from tillroll.llm.warc import STEP_BYTES, Content, open_stored, read_archives, scan_records
 from tillroll.llm.words import in_small_batches
 from tillroll.operators.lookup import Lookup
 from tillroll.sources.folders import materialize
@@ -27,6 +27,7 @@ from tillroll.sources.folders import materialize
 RANGE_BYTES = (64 * 1024, 8 * 1024**2)
 RECORDS, ROOT = 0, len(RANGE_BYTES) + 1
 PRIMARY, REPLICA, BOTH = 1, 2, 3
+NODES_PER_BATCH = 10_000
 
 NODES = pa.schema(
     {
@@ -58,21 +59,28 @@ class Node(NamedTuple):
     target_uri: str | None = None
 
 
-def merkle_tree(file_name: str | None, content: bytes | memoryview) -> list[Node]:
+def merkle_tree(file_name: str | None, content: Content) -> list[Node]:
     """All nodes of one file. A hash begins with its level, so that no leaf can pass for a range."""
 
-    def node(level: int, offset: int, length: int, hashed: bytes, *labels: str | None) -> Node:
+    def stored(offset: int, length: int) -> Iterator[bytes]:
+        end = offset + length
+        return (content[at : min(at + STEP_BYTES, end)] for at in range(offset, end, STEP_BYTES))
+
+    def node(
+        level: int, offset: int, length: int, hashed: Iterable[bytes], *labels: str | None
+    ) -> Node:
         digest = sha256(bytes([level]))
-        digest.update(hashed)
+        for piece in hashed:
+            digest.update(piece)
         parent = offset - offset % RANGE_BYTES[level] if level < len(RANGE_BYTES) else 0
         return Node(file_name, level, offset, parent, length, digest.digest(), *labels)
 
     def above(level: int, offset: int, children: list[Node]) -> Node:
-        hashed = b"".join(child.offset.to_bytes(8) + child.digest for child in children)
+        hashed = (child.offset.to_bytes(8) + child.digest for child in children)
         return node(level, offset, sum(child.length for child in children), hashed)
 
     below = [
-        node(RECORDS, offset, length, content[offset : offset + length], *labels)
+        node(RECORDS, offset, length, stored(offset, length), *labels)
         for offset, length, *labels in scan_records(content)
     ]
     nodes = list(below)
@@ -93,12 +101,29 @@ def merkle_trees(archives: DataFrame) -> DataFrame:
         for batch in batches:
             for name, content in zip(batch["file_name"].to_pylist(), batch["content"]):
                 stored = memoryview(content.as_buffer() or b"").cast("B")
-                yield pa.record_batch(list(zip(*merkle_tree(name, stored))), schema=NODES)
+                yield from _in_batches(merkle_tree(name, stored))
 
     files = in_small_batches(archives).select("file_name", "content")
     return materialize(files.mapInArrow(hash_files, from_arrow_schema(NODES)), ["level"])
 
 
+def merkle_trees_of_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """``merkle_trees`` of the WARC files below a folder, however large files and records are.
+
+    Spark lists the files and deals them out by size. Each task reads its own block by block, so
+    the storage must be one that Arrow can open too. A folder without such files has no nodes.
+    """
+
+    def hash_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, location in zip(*[column.to_pylist() for column in batch.columns]):
+                with open_stored(location) as content:
+                    yield from _in_batches(merkle_tree(name, content))
+
+    files = read_archives(spark, folder).select("file_name", "location")
+    return materialize(files.mapInArrow(hash_files, from_arrow_schema(NODES)), ["level"])
+
+
 def audit(primary: DataFrame, replica: DataFrame) -> DataFrame:
     """The records in which two tables of ``merkle_trees`` differ; none if the replicas are equal.
 
@@ -122,6 +147,11 @@ def audit(primary: DataFrame, replica: DataFrame) -> DataFrame:
     return _findings(differing)
 
 
+def _in_batches(nodes: list[Node]) -> Iterator[pa.RecordBatch]:
+    for some in batched(nodes, NODES_PER_BATCH):
+        yield pa.record_batch(list(zip(*some)), schema=NODES)
+
+
 def _on_one_side(nodes: DataFrame) -> DataFrame:
     compared = nodes.groupBy(*NODES.names).agg(F.bit_or("sides").alias("sides"))
     return compared.filter(F.col("sides") != BOTH)

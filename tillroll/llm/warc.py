@@ -8,11 +8,13 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
 from typing import NamedTuple
 from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +33,11 @@ HEADER = re.compile(rb"WARC/1\.\d\r\n((?:[^\r\n]++\r\n)++)\r\n")
 FIELD = re.compile(rb"(?im)^(warc-record-id|warc-target-uri|content-length):[ \t]*([^\r\n]*)")
 # A compressed record is inflated in steps of this size, and its header must end within the first.
 STEP_BYTES = 64 * 1024
+BLOCK_BYTES = 8 * 1024**2
+
+LOCATION = re.compile(r"(\w+):(?://([^/]*))?(.*)", re.DOTALL)
+# Hadoop's names for file systems that Arrow calls otherwise.
+ARROW_SCHEMES = {"s3a": "s3"}
 
 
 class Record(NamedTuple):
@@ -42,15 +49,49 @@ class Record(NamedTuple):
     target_uri: str | None = None
 
 
+class StoredBytes:
+    """An open file that is sliced like bytes, while only the block last read is in memory."""
+
+    def __init__(self, file: pa.NativeFile, block_bytes: int = BLOCK_BYTES):
+        self._file, self._size, self._block_bytes = file, file.size(), block_bytes
+        self._start, self._block = 0, memoryview(b"")
+
+    def __len__(self) -> int:
+        return self._size
+
+    def __getitem__(self, part: slice) -> memoryview:
+        start, stop, _ = part.indices(self._size)
+        if start < self._start or stop > self._start + len(self._block):
+            size = min(max(stop - start, self._block_bytes), self._size - start)
+            self._start, self._block = start, memoryview(self._file.read_at(size, start))
+        return self._block[start - self._start : stop - self._start]
+
+
+Content = bytes | memoryview | StoredBytes
+
+
+@contextmanager
+def open_stored(location: str) -> Iterator[StoredBytes]:
+    """The file at a ``location`` of ``read_archives``, opened through Arrow's file systems."""
+    scheme, host, path = LOCATION.fullmatch(location).groups("")
+    uri = f"{ARROW_SCHEMES.get(scheme, scheme)}://{host}{quote(path)}"
+    file_system, inside = FileSystem.from_uri(uri)
+    with file_system.open_input_file(inside) as file:
+        yield StoredBytes(file)
+
+
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """The WARC files below a folder, each named by its path from there. A task holds one whole."""
+    """The WARC files below a folder, each named by its path from there, with its ``location``.
+
+    A task that uses ``content`` holds a file whole; without that column no file is opened.
+    """
     file_system, located = hadoop_path(spark, folder)
     prefix = file_system.makeQualified(located).toString().rstrip("/")
     reader = spark.read.format("binaryFile").options(
         recursiveFileLookup=True, pathGlobFilter="*.{warc,warc.gz}"
     )
     name = F.substr("path", F.lit(len(prefix) + 2)).alias("file_name")
-    return reader.load(folder).select(name, "content")
+    return reader.load(folder).select(name, "content", F.col("path").alias("location"))
 
 
 def archive_pages(
@@ -91,17 +132,21 @@ def record_bytes(page_id: int | None, url: str, html: str, date: str) -> bytes:
     return "\r\n".join(header).encode() + BLANK_LINE + block + BLANK_LINE
 
 
-def scan_records(content: bytes | memoryview) -> Iterator[Record]:
+def scan_records(content: Content) -> Iterator[Record]:
     """Records that cover every byte of a file once, plain or gzipped one by one.
 
     After damage the scan resumes at the next intact record, and reports what lies between as one
     unreadable record. An empty file is one such record too.
     """
     reached = search_from = 0
-    while start := RECORD_START.search(content, search_from):
+    while search_from < len(content):
+        if not (start := RECORD_START.search(content[search_from : search_from + STEP_BYTES])):
+            search_from += STEP_BYTES - len(PLAIN_START)
+            continue
         read = _gzipped_record if start[0] == GZIP_START else _plain_record
-        search_from = start.start() + 1
-        if record := read(content, start.start()):
+        offset = search_from + start.start()
+        search_from = offset + 1
+        if record := read(content, offset):
             if record.offset > reached:
                 yield Record(reached, record.offset - reached)
             yield record
@@ -110,13 +155,13 @@ def scan_records(content: bytes | memoryview) -> Iterator[Record]:
         yield Record(reached, len(content) - reached)
 
 
-def _plain_record(content: bytes | memoryview, offset: int) -> Record | None:
+def _plain_record(content: Content, offset: int) -> Record | None:
     fields, size = _header(content, offset)
     is_whole = size and content[offset + size - len(BLANK_LINE) : offset + size] == BLANK_LINE
     return _record(offset, size, fields) if is_whole else None
 
 
-def _gzipped_record(content: bytes | memoryview, offset: int) -> Record | None:
+def _gzipped_record(content: Content, offset: int) -> Record | None:
     inflater, at, head, inflated = zlib.decompressobj(GZIP), offset, b"", 0
     while not inflater.eof:
         fed = content[at : at + STEP_BYTES // 4]
@@ -133,14 +178,14 @@ def _gzipped_record(content: bytes | memoryview, offset: int) -> Record | None:
     return _record(offset, at - offset, fields) if 0 < size <= inflated else None
 
 
-def _header(content: bytes | memoryview, offset: int) -> tuple[dict[bytes, bytes], int]:
+def _header(content: Content, offset: int) -> tuple[dict[bytes, bytes], int]:
     """The header's fields and the size of its whole record, which is 0 if it isn't a header."""
-    header = HEADER.match(content, offset, offset + STEP_BYTES)
+    header = HEADER.match(content[offset : offset + STEP_BYTES])
     fields = {name.lower(): value for name, value in FIELD.findall(header[1])} if header else {}
     length = fields.get(b"content-length", b"").strip()
     if not length.isdigit() or len(length) > 18:
         return {}, 0
-    return fields, header.end() - offset + int(length) + len(BLANK_LINE)
+    return fields, header.end() + int(length) + len(BLANK_LINE)
 
 
 def _record(offset: int, length: int, fields: dict[bytes, bytes]) -> Record:
