@@ -46,8 +46,8 @@ class LineStore:
 
     def read_months_of(self, lines: DataFrame) -> DataFrame:
         """The stored lines of the months in which ``lines`` fall; other months aren't opened."""
-        months = lines.agg(F.collect_set(_month_number(*year_and_month()))).first()[0]
-        return self.read().filter(_month_number(F.col("year"), F.col("month")).isin(months))
+        months = lines.agg(F.collect_set(month_number(*year_and_month()))).first()[0]
+        return self.read().filter(month_number(F.col("year"), F.col("month")).isin(months))
 
     def unseen(self, lines: DataFrame) -> DataFrame:
         """Those of the clean ``lines`` that equal no stored line, fixed in a work table.
@@ -80,5 +80,6 @@ class LineStore:
         writer.mode(mode).options(**options).parquet(self.path)
 
 
-def _month_number(year: Column, month: Column) -> Column:
+def month_number(year: Column, month: Column) -> Column:
+    """A month as a number such as 202301; 0 for the undated one."""
     return F.coalesce(year * 100 + month, F.lit(0))

@@ -70,7 +70,7 @@ class VersionedTable:
     def replace(self, rows: DataFrame, version: int) -> None:
         """Make ``rows`` the whole table."""
         self._write(rows, Version(version, FULL))
-        self._remove_own_superseded()
+        self._remove_own(_superseded(self._written_here))
 
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Insert or update ``rows``, one per key, and leave all other rows as they are stored."""
@@ -90,6 +90,14 @@ class VersionedTable:
         """
         return [self._folder(version) for version in _superseded(self._versions())]
 
+    def purge(self) -> list[str]:
+        """Remove what this run wrote before the last whole table; returns other runs' folders."""
+        versions = self._versions()
+        earlier = set(versions) - set(_since_last_full(versions))
+        of_earlier_runs = sorted(earlier.difference(self._written_here))
+        self._remove_own([version for version in self._written_here if version in earlier])
+        return [self._folder(version) for version in of_earlier_runs]
+
     def _overlay(self, stored: DataFrame, changed: DataFrame) -> DataFrame:
         untouched = join_nulls_equal(stored, changed.select(*self.keys), self.keys, "left_anti")
         return untouched.unionByName(changed)
@@ -113,8 +121,8 @@ class VersionedTable:
         stamped.write.mode("overwrite").options(**MARK_SUCCESS).parquet(self._folder(version))
         self._written_here.append(version)
 
-    def _remove_own_superseded(self) -> None:
-        for version in _superseded(self._written_here):
+    def _remove_own(self, written_here: list[Version]) -> None:
+        for version in written_here:
             file_system, own_folder = hadoop_path(self.spark, self._folder(version))
             file_system.delete(own_folder, True)
             self._written_here.remove(version)
