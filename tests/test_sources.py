@@ -171,7 +171,27 @@ class TestBucketedTable:
             assert rows(table.admit(spark.range(98, 102), 1)) == [(100,), (101,)]
             assert rows(table.admit(spark.range(98, 103), 2)) == [(102,)]
         assert rows(table.read()) == rows(spark.range(103))
-        assert len(list(tmp_path.glob("bucket=*-of-8"))) == len(list(tmp_path.glob("bucket=*")))
+        assert len(list(tmp_path.rglob("bucket=*-of-8"))) == len(list(tmp_path.rglob("bucket=*")))
+
+    def test_batches_are_folded_and_only_own_folders_removed(self, spark, table, tmp_path):
+        started_with = sorted(tmp_path.rglob("*.parquet"))
+        table.append(spark.range(100, 101), 1)
+        restarted = BucketedTable(spark, str(tmp_path), "id long", ["id"], folders_per_fold=2)
+        for batch, ids in {2: (101, 103), 3: (0, 0), 4: (103, 104), 5: (104, 105)}.items():
+            restarted.append(spark.range(*ids), batch)
+        assert rows(restarted.admit(spark.range(99, 105), 5)) == [(104,)]
+        assert rows(restarted.read()) == rows(spark.range(105))
+        folders = sorted(path.name for path in tmp_path.glob("batches-*"))
+        assert folders == ["batches-1-1", "batches-1-4", "batches-5-5"]
+        assert restarted.superseded() == [f"{tmp_path}/batches-1-1"]
+        assert sorted(tmp_path.glob("bucket=*/*.parquet")) == started_with
+
+    def test_a_batch_that_was_not_finished_does_not_count(self, spark, table, tmp_path):
+        (written,) = tmp_path.glob("bucket=0-of-8/*.parquet")
+        unfinished = tmp_path / "batches-1-1" / "bucket=0-of-8"
+        unfinished.mkdir(parents=True)
+        (unfinished / written.name).write_bytes(written.read_bytes())
+        assert rows(table.read()) == rows(spark.range(100))
 
     def test_other_buckets_are_not_opened(self, spark, table, tmp_path):
         (needed,) = {Path(path).parent.name for path in table.near(spark.range(1)).inputFiles()}

@@ -160,7 +160,7 @@ def test_a_small_batch_opens_one_bucket_per_table_and_has_no_state(
 ):
     def near(table, *arguments, **options):
         found = really_near(table, *arguments, **options)
-        opened.append({os.path.dirname(path) for path in found.inputFiles()})
+        opened.append({path.split("/")[-2] for path in found.inputFiles()})
         return found
 
     reports()[name](spark, shop, str(tmp_path))
@@ -169,7 +169,7 @@ def test_a_small_batch_opens_one_bucket_per_table_and_has_no_state(
     monkeypatch.setattr(BucketedTable, "near", near)
     result = reports()[name](spark, shop, str(tmp_path))
     assert_same_result(result, query_shop(shop, sql_statement(name)))
-    assert {len(folders) for folders in opened} == {1} and len(list(tmp_path.rglob("bucket=*"))) > 4
+    assert {len(buckets) for buckets in opened} == {1} and len(list(tmp_path.rglob("bucket=*"))) > 4
     assert not list(tmp_path.glob("*/checkpoint/state"))
 
 

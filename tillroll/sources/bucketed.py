@@ -1,10 +1,17 @@
 """Large tables in which a small batch of keys is looked up without reading the rest.
 
 Rows lie in one Parquet folder per hash bucket of their key, and carry the number of the batch that
-added them. A repeated batch therefore finds the table as it first did.
+added them. A batch counts once Spark has marked its folder with ``_SUCCESS``::
+
+    bucket=3-of-200/                 what the table started with; never rewritten
+    batches-1-8/bucket=3-of-200/     eight batches, folded together
+    batches-9-9/bucket=3-of-200/     the latest batch, which a repeat writes again
+
+Folded folders are folded in turn, so their number grows with the logarithm of the batches.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +19,22 @@ from pyspark.sql.types import StructType
 
 from tillroll.operators.lookup import BYTES_PER_FIELD, fits_broadcast, join_nulls_equal
 from tillroll.session import shuffle_partitions
-from tillroll.sources.folders import hadoop_path, materialize, materialize_with, own_staging
+from tillroll.sources.folders import MARK_SUCCESS, hadoop_path, materialize, materialize_with
 
 BUCKETS_SETTING = "spark.tillroll.tableBuckets"
+FOLDERS_PER_FOLD = 8
+
+
+class Batches(NamedTuple):
+    """The batches that one folder holds, both ends included."""
+
+    first: int
+    last: int
+
+    @property
+    def size(self) -> int:
+        """How many they are."""
+        return self.last - self.first + 1
 
 
 class BucketedTable:
@@ -24,11 +44,22 @@ class BucketedTable:
     the shuffle partitions. It is part of every folder's name, as in ``bucket=3-of-200``.
     """
 
-    def __init__(self, spark: SparkSession, path: str, columns: str, keys: Sequence[str]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        columns: str,
+        keys: Sequence[str],
+        folders_per_fold: int = FOLDERS_PER_FOLD,
+    ):
+        if folders_per_fold < 2:
+            raise ValueError("a fold needs two or more folders")
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(columns)
         self.keys = list(keys)
+        self.folders_per_fold = folders_per_fold
+        self._written_here: set[Batches] = set()
 
     def read(self) -> DataFrame:
         """All rows."""
@@ -41,42 +72,81 @@ class BucketedTable:
         """
         stored = self._stored_buckets()
         bucket = self._bucket(self._bucket_count(stored))
-        touched = rows.agg(F.collect_set(bucket)).first()[0] if stored else []
-        found = self._scan(sorted(set(stored) & set(touched)))
+        touched = set(rows.agg(F.collect_set(bucket)).first()[0] if stored else [])
+        found = self._scan([folder for folder in stored if folder.rpartition("=")[2] in touched])
         return found if before is None else found.filter(F.col("batch") < before)
 
     def admit(self, rows: DataFrame, batch: int) -> DataFrame:
         """Store those of the distinct ``rows`` whose key no earlier batch had, and return them.
 
-        If the batch is repeated, it returns the same rows and stores only what is still missing.
+        If the batch is repeated, it returns the same rows, and each is still stored once.
         """
         arrivals, measured = materialize_with(rows, rows=F.count("*"))
-        seen = self.near(arrivals).select(*self.keys, "batch")
+        seen = self.near(arrivals, before=batch).select(*self.keys)
         if fits_broadcast(self.spark, measured["rows"] * BYTES_PER_FIELD):
             key_hash = F.xxhash64(*self.keys)
             hashes = F.broadcast(arrivals.select(key_hash.alias("arrived")))
             seen = seen.join(hashes, key_hash == F.col("arrived"), "left_semi")
-        is_missing = F.col("batch").isNull()
-        compared = join_nulls_equal(arrivals, seen, self.keys, "left")
-        new = materialize(compared.filter(is_missing | (F.col("batch") >= batch)))
-        self.append(new.filter(is_missing), batch)
-        return new.drop("batch")
+        new = materialize(join_nulls_equal(arrivals, seen, self.keys, "left_anti"))
+        self.append(new, batch)
+        return new
 
     def append(self, rows: DataFrame, batch: int) -> None:
-        """Add rows, whatever is stored. A small batch is written by few tasks."""
+        """Make ``rows`` the latest batch, whatever is stored. A small one needs few tasks."""
         count = self._bucket_count(self._stored_buckets())
-        self._write(self._labelled(rows, batch, count).hint("rebalance", "bucket"), "append")
+        self._store(self._stamped(rows, batch), Batches(batch, batch), count)
+        while due := self._due_for_folding(before=batch):
+            folded = self._scan(self._buckets_in(map(self._folder, due)))
+            self._store(folded, Batches(due[0].first, due[-1].last), count)
+            for batches in self._written_here.intersection(due):
+                file_system, own_folder = hadoop_path(self.spark, self._folder(batches))
+                file_system.delete(own_folder, True)
+                self._written_here.remove(batches)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content, as batch 0. Each bucket has a task of its own."""
         count = self._bucket_count([])
+        labelled = self._stamped(rows, 0).withColumn("bucket", self._bucket(count))
         number = F.substring_index("bucket", "-", 1).cast("int")
-        self._write(self._labelled(rows, 0, count).repartitionById(count, number), "overwrite")
+        _write(labelled.repartitionById(count, number), self.path)
+
+    def superseded(self) -> list[str]:
+        """Folders of earlier runs that were folded since; a job removes only those it wrote."""
+        return [self._folder(old) for old in sorted(set(self._finished()) - set(self._current()))]
+
+    def _folder(self, batches: Batches) -> str:
+        return f"{self.path}/batches-{batches.first}-{batches.last}"
+
+    def _finished(self) -> list[Batches]:
+        file_system, markers = hadoop_path(self.spark, f"{self.path}/batches-*/_SUCCESS")
+        names = [found.getPath().getParent().getName() for found in file_system.globStatus(markers)]
+        return [Batches(*map(int, name.split("-")[1:])) for name in names]
+
+    def _current(self) -> list[Batches]:
+        """The finished folders that no larger one contains, the oldest first."""
+        current: list[Batches] = []
+        for batches in sorted(self._finished(), key=lambda found: (found.first, -found.last)):
+            if not current or batches.last > current[-1].last:
+                current.append(batches)
+        return current
+
+    def _due_for_folding(self, before: int) -> list[Batches]:
+        """The latest folders that can't be repeated any more, if enough of them are of a size."""
+        latest = [found for found in self._current() if found.last < before]
+        latest = latest[-self.folders_per_fold :]
+        is_enough = len(latest) == self.folders_per_fold
+        return latest if is_enough and latest[0].size < len(latest) * latest[-1].size else []
 
     def _stored_buckets(self) -> list[str]:
-        file_system, folders = hadoop_path(self.spark, f"{self.path}/bucket=*")
-        found = file_system.globStatus(folders)
-        return [folder.getPath().getName().removeprefix("bucket=") for folder in found]
+        return self._buckets_in([self.path, *map(self._folder, self._current())])
+
+    def _buckets_in(self, folders: Iterable[str]) -> list[str]:
+        buckets = []
+        for folder in folders:
+            file_system, pattern = hadoop_path(self.spark, f"{folder}/bucket=*")
+            names = [found.getPath().getName() for found in file_system.globStatus(pattern)]
+            buckets += [f"{folder}/{name}" for name in names]
+        return buckets
 
     def _bucket_count(self, stored: Sequence[str]) -> int:
         configured = self.spark.conf.get(BUCKETS_SETTING, None) or shuffle_partitions(self.spark)
@@ -87,13 +157,18 @@ class BucketedTable:
 
     def _scan(self, buckets: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(StructType(list(self.schema)).add("batch", "long"))
-        return reader.parquet(*[f"{self.path}/bucket={bucket}" for bucket in buckets])
+        return reader.parquet(*buckets)
+
+    def _stamped(self, rows: DataFrame, batch: int) -> DataFrame:
+        typed = [F.col(field.name).cast(field.dataType) for field in self.schema]
+        return rows.select(*typed, F.lit(batch).cast("long").alias("batch"))
+
+    def _store(self, stamped: DataFrame, batches: Batches, count: int) -> None:
+        labelled = stamped.withColumn("bucket", self._bucket(count))
+        _write(labelled.hint("rebalance", "bucket"), self._folder(batches))
+        self._written_here.add(batches)
 
-    def _labelled(self, rows: DataFrame, batch: int, count: int) -> DataFrame:
-        typed = rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema])
-        labels = {"batch": F.lit(batch).cast("long"), "bucket": self._bucket(count)}
-        return typed.withColumns(labels)
 
-    def _write(self, labelled: DataFrame, mode: str) -> None:
-        options = {**own_staging(), "partitionOverwriteMode": "static"}
-        labelled.write.partitionBy("bucket").mode(mode).options(**options).parquet(self.path)
+def _write(labelled: DataFrame, folder: str) -> None:
+    writer = labelled.write.partitionBy("bucket").mode("overwrite")
+    writer.options(**MARK_SUCCESS, partitionOverwriteMode="static").parquet(folder)
