@@ -5,6 +5,7 @@ Every credential in this file is made up for the tests.
 
 import random
 import re
+from base64 import b64encode
 from itertools import product
 from string import ascii_letters, digits
 
@@ -107,6 +108,30 @@ def test_the_tagger_finds_secrets_that_no_rule_does_and_leaves_the_rest(tagger):
     assert not any(find_secrets(tagger, pa.array(harmless)))
 
 
+def test_every_line_of_a_private_key_and_passwords_in_addresses_are_tagged(tagger):
+    rng = random.Random("held out too")
+
+    def is_covered(before, secret, after):
+        lead = f"{prose(rng.random(), 20)} {before}"
+        (spans,) = find_secrets(tagger, pa.array([f"{lead}{secret}{after} and so on"]))
+        covered = {at for span in spans for at in range(span.start, span.end)}
+        return all(at in covered for at, char in enumerate(secret, len(lead)) if char not in "\n=")
+
+    def private_key():
+        body = b64encode(rng.randbytes(rng.randint(200, 1200))).decode()
+        lines = "\n".join(re.findall(".{1,70}", body))
+        return "-----BEGIN DSA PRIVATE KEY-----\n", lines, "\n-----END DSA PRIVATE KEY-----"
+
+    def login():
+        password = rng.choice(["sunshine", "Hunter", "dragonfly"]) + str(rng.randint(10, 999))
+        return "sftp://deploy:", password, "@files.example.net"
+
+    for planted in (private_key, login):
+        assert np.mean([is_covered(*planted()) for _ in range(100)]) > 0.9
+    harmless = ["see mailto:hunter22@example.net", "ssh://deploy@files.example.net:2222/shop"]
+    assert not any(find_secrets(tagger, pa.array(harmless)))
+
+
 def test_the_scan_keeps_every_base_span_and_spares_clean_documents(spark, corpus):
     def listed(spans):
         return ",".join(":".join(map(str, span)) for span in spans)

@@ -6,6 +6,7 @@ passages of the corpus and in small configuration files. All values here are dra
 
 import random
 import re
+from base64 import b64encode
 from collections.abc import Iterator, Sequence
 from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
@@ -54,6 +55,8 @@ HARMLESS = [
     "<h8>-<h4>-<h4>-<h4>-<h12>",
     "<l3-14>.<d2>@mail<d1>.example.com",
     "<l3-9>.<l3-9>@example.org",
+    "mailto:<l3-9><d2>@example.org",
+    "http://<l3-9>.example.com:<d4>/<l3-8>",
     "+<d1-2> (<d3>) <d3>-<d4>",
     "<d1-3>.<d1-3>.<d1-3>.<d1-3>",
     "<d4>-<d2>-<d2>T<d2>:<d2>:<d2>Z",
@@ -90,15 +93,28 @@ OTHER_NAMES = (
     "host port user username name email url path version id request_id timeout color date region"
     " mode phone"
 ).split()
-# Where a name and a value stand; the value takes the place of the @.
-SETTINGS = ["NAME=@", "NAME = @", 'NAME = "@"', "NAME: @", "NAME: '@'", '"NAME": "@",', "--NAME @"]
+# Where a name and a value stand; the value takes the place of the first @.
+SETTINGS = [
+    "NAME=@",
+    "NAME = @",
+    'NAME = "@"',
+    "NAME: @",
+    "NAME: '@'",
+    '"NAME": "@",',
+    "'NAME' => '@',",
+    "<NAME>@</NAME>",
+    "--NAME @",
+]
 SECRET_PLACES = [
     "Authorization: Bearer @",
     "the password is @ now",
     "my token is @.",
     "use the key @ to log in",
-    "-----BEGIN PRIVATE KEY-----\n@\n-----END PRIVATE KEY-----",
 ]
+# Addresses that carry a password, and what people choose as one.
+LOGINS = ["https://<l3-9>:@@<l3-9>.example.com/<l3-8>", "<l3-10>://<l3-9>:@@<l2-9>:<d4>"]
+PASSWORDS = ["<m6-20>", "<l5-9><d1-4>", "<L1><l4-8><d1-4>"]
+KEY_KINDS = ["", "EC ", "ENCRYPTED ", "OPENSSH ", "RSA "]
 SENTENCES = [
     "The password is wrong, so reset the password and try again.",
     "Keep your token safe: a secret is something that nobody else knows.",
@@ -153,13 +169,25 @@ def _setting(rng: random.Random) -> list[str]:
     return [before, value, after]
 
 
+def _private_key(rng: random.Random) -> list[str]:
+    """A PEM block, whose last line may be too short to look random by itself."""
+    label = f"{rng.choice(KEY_KINDS)}PRIVATE KEY"
+    lines = re.findall(".{1,64}", b64encode(rng.randbytes(rng.randint(49, 200))).decode())
+    return [f"-----BEGIN {label}-----\n", _Secret("\n".join(lines)), f"\n-----END {label}-----"]
+
+
 def _insert(rng: random.Random) -> list[str]:
     chance = rng.random()
     if chance < 0.25:
         return _setting(rng)
-    if chance < 0.4:
+    if chance < 0.27:
+        return _private_key(rng)
+    if chance < 0.34:
+        before, after = _draw(rng, LOGINS).split("@", 1)
+        return [before, _Secret(_draw(rng, PASSWORDS)), after]
+    if chance < 0.45:
         before, after = rng.choice(SECRET_PLACES).split("@")
         return [before, _Secret(_draw(rng, EVIDENT_SECRETS + PLAIN_SECRETS)), after]
-    value = _Secret(_draw(rng, EVIDENT_SECRETS)) if chance < 0.65 else _draw(rng, HARMLESS)
+    value = _Secret(_draw(rng, EVIDENT_SECRETS)) if chance < 0.67 else _draw(rng, HARMLESS)
     before, after = rng.choice(["@", "@", "@", "@.", "@,", "(@)", '"@"']).split("@")
     return [before, value, after]
