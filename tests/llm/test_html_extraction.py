@@ -111,6 +111,25 @@ def test_a_long_thread_without_any_telling_name_does_not_outweigh_the_article(he
     assert alone(f"<div class=a>{piece}<div class=d>{UNSIGNED}</div></div>") == f"Head {TEXT}"
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<div class=a><div class=b><h3>Advertisement</h3>Buy</div><div class=c>{STORY}</div>",
+        f"<div class=a><aside><h3>Related posts</h3>More</aside>{STORY}</div>",
+        f"<div data-ad-zone=news><main>{STORY}</main></div>",
+        f"<article data-ad-targeting=sport>{STORY}</article>",
+    ],
+)
+def test_a_wrapper_is_not_taken_for_the_advert_that_it_holds(page):
+    assert alone(page) == TEXT
+
+
+def test_steps_right_below_the_headline_weigh_as_the_article():
+    steps = f"<div class=step><b>Step</b>{STORY}</div>" * 6
+    page = f"<div class=a><h1>Head</h1>{steps}</div><div class=b>{OPINION}</div>"
+    assert alone(page) == " ".join(["Head", *[f"Step {TEXT}"] * 6])
+
+
 def test_rows_of_a_grid_are_no_thread_even_if_two_name_the_author():
     signed = f"<div class=row><span class=author>By us</span>{STORY}</div>"
     page = f"<main><div class=row><h1>Head</h1></div>{signed * 2}</main>"

@@ -3,7 +3,7 @@
 import re
 from functools import lru_cache
 
-from tillroll.llm.html_tree import CONTAINERS, HEADINGS
+from tillroll.llm.html_tree import HEADINGS
 from tillroll.llm.page_contents import PageContents
 
 # Tags, ARIA roles and words of class names or ids that mark what is not part of an article.
@@ -37,7 +37,7 @@ FURNITURE_TITLE = re.compile(
     r"|related (?:articles|posts|stories)|share this(?: \w+)?|cookie (?:consent|notice))[\W\d]*",
     re.IGNORECASE,
 )
-MAX_TITLE_CHARS = 80
+BOX_TAGS, MAX_TITLE_CHARS = {"div", "section", "td"}, 80
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Such an element is a menu if it has several links and this share of its text lies in them.
 MENU_TAGS, MENU_LINK_SHARE = {"div", "ol", "td", "ul"}, 0.8
@@ -62,12 +62,14 @@ class Furniture:
             elif first.tag == "article" and page.in_article[first.parent]:
                 # The HTML standard nests comments like this; parts of one piece have headings.
                 self._comments.update(number for number in group if not self._title(number))
-            elif are_posts:
+            elif are_posts and not self._opens_with(first.parent, {"h1"}):
                 self.doubtful.update(group)
 
     def __contains__(self, number: int) -> bool:
         tag, attributes, _, _ = self._page.elements[number]
-        if tag in FURNITURE_TAGS or number in self._comments or _says_so_itself(attributes):
+        if tag in FURNITURE_TAGS or number in self._comments:
+            return True
+        if attributes and (_is_hidden_or_landmark(attributes) or self._is_declared_so(number)):
             return True
         if self._page.in_verbatim[number]:
             return False
@@ -80,16 +82,33 @@ class Furniture:
         tag, names = self._page.elements[number].tag, self._page.names[number]
         if tag in HEADINGS:
             return _has_furniture_name(names.class_words - {"header"})
-        title = self._title(number) if tag in CONTAINERS else ""
+        title = self._title(number) if tag in BOX_TAGS else ""
         if FURNITURE_TITLE.fullmatch(title) and not self._page.headlines[number]:
             return True
         is_anchor = "-" in names.id and names.id.split("-") == re.findall(r"\w+", title.lower())
         words = names.class_words if is_anchor else names.words
         return _has_furniture_name(words) or not THREAD_CLASSES.isdisjoint(names.class_words)
 
+    def _is_declared_so(self, number: int) -> bool:
+        """By an attribute that labels a comment or a place for adverts, but not the article."""
+        tag, attributes, _, _ = self._page.elements[number]
+        if self._page.headlines[number] or self._page.mains[number]:
+            return False
+        label = attributes.get("aria-label", "")
+        return bool(
+            attributes.get("itemprop") == "comment"
+            or (len(label) <= MAX_TITLE_CHARS and FURNITURE_TITLE.fullmatch(label))
+            or (tag != "article" and any(f"{name}-".startswith("data-ad-") for name in attributes))
+        )
+
+    def _opens_with(self, number: int, tags: set[str]) -> bool:
+        """Whether the first line is in such a tag, and the element's own rather than a child's."""
+        opening = self._page.openings[number]
+        return opening is not None and opening.owner == number and opening.tag in tags
+
     def _title(self, number: int) -> str:
         opening = self._page.openings[number]
-        is_title = opening and opening.tag in HEADINGS and len(opening.text) <= MAX_TITLE_CHARS
+        is_title = self._opens_with(number, HEADINGS) and len(opening.text) <= MAX_TITLE_CHARS
         return " ".join(opening.text.split()) if is_title else ""
 
     def _is_mostly_links(self, number: int) -> bool:
@@ -111,17 +130,10 @@ def _has_furniture_name(words: frozenset[str]) -> bool:
     return any(map(FURNITURE_NAME.fullmatch, words))
 
 
-def _says_so_itself(attributes: dict[str, str]) -> bool:
-    """Whether an element is hidden, or declared a landmark, a comment or a place for adverts."""
-    if not attributes:
-        return False
-    label = attributes.get("aria-label", "")
+def _is_hidden_or_landmark(attributes: dict[str, str]) -> bool:
     return bool(
         "hidden" in attributes
         or attributes.get("aria-hidden") == "true"
         or attributes.get("role") in FURNITURE_ROLES
-        or attributes.get("itemprop") == "comment"
         or HIDING_STYLE.search(attributes.get("style", ""))
-        or (len(label) <= MAX_TITLE_CHARS and FURNITURE_TITLE.fullmatch(label))
-        or any(f"{name}-".startswith("data-ad-") for name in attributes)
     )

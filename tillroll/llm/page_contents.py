@@ -27,10 +27,11 @@ class Names(NamedTuple):
 
 
 class Line(NamedTuple):
-    """The text between two block boundaries, and the tag of its block."""
+    """The text between two block boundaries, its block's tag, and the element around that block."""
 
     text: str
     tag: str
+    owner: int
 
 
 class PageContents:
@@ -89,7 +90,9 @@ class PageContents:
             number = shown[0].element
             self.lines[number] += 1
             block = self.elements[self.elements[number].block]
-            line = Line("".join(run.text for run in parts).strip(), block.tag)
+            around = self.elements[block.parent]
+            owner = around.parent if around.tag in ("header", "hgroup") else block.parent
+            line = Line("".join(run.text for run in parts).strip(), block.tag, owner)
             while self.openings[number] is None:
                 self.openings[number], number = line, self.elements[number].parent
 
