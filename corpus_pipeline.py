@@ -3,17 +3,23 @@
 A stage takes the session, the documents that the stage before it kept, and the folder of the
 corpus' tables. All but the last return the columns of ``documents``. Every stage accepts nulls,
 empty texts, repeated rows and an empty table, with the results that its operator states.
+
+    spark-submit corpus_pipeline.py --corpus corpus --output out/sequences
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.decontamination import drop_contaminated
-from tillroll.llm.packing import packing_plan
+from tillroll.llm.packing import assemble_sequences, pack_documents
 from tillroll.llm.quality_classifier import fit_quality_model, keep_good
 from tillroll.llm.secret_scan import fit_secret_tagger, redact_secrets
 from tillroll.llm.simhash import keep_one_per_group, near_copy_groups
 from tillroll.llm.tables import read_table
+from tillroll.session import build_session
 from tillroll.sources.folders import computed_apart
 
 
@@ -40,8 +46,8 @@ def redact_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of the tokenized documents its place in a training sequence."""
-    return packing_plan(docs)
+    """Tokenize the documents, and give each piece of their ids its place in a training sequence."""
+    return pack_documents(docs)
 
 
 STAGES = [
@@ -54,8 +60,28 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet and read by the next."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = computed_apart(spark, stage, spark, docs, sf_dir)
-    return docs
+    """Apply the stages to ``documents``, and return the packed pieces with their token ids.
+
+    Each result is written as Parquet, read by the next stage, and removed once that is through.
+    """
+
+    def result_of(count: int) -> DataFrame:
+        if not count:
+            return read_table(spark, sf_dir, "documents")
+        _, stage = STAGES[count - 1]
+        return computed_apart(spark, lambda: stage(spark, result_of(count - 1), sf_dir))
+
+    return result_of(len(STAGES))
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Write a corpus as training sequences, one per row, into a Parquet folder that is new."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("--corpus", required=True, help="holds documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="the folder to create")
+    options = parser.parse_args(arguments)
+    assemble_sequences(run(build_session(), options.corpus)).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()

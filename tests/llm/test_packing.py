@@ -18,6 +18,7 @@ from tests.llm.support import frame, prose, read_rows, with_clashing_columns
 from tests.support import rows
 from tillroll.llm import tokenizing
 from tillroll.llm.packing import TOKENIZER_NAME, Packer, assemble_sequences, best_fit, run_packing
+from tillroll.sources.folders import materialize
 
 PIECES = [*"aZéÀíßÿ×'.,!5 \n\u00a0\u0301\x1cΣ😀", "'ll", "<|endoftext|>", "word"]
 
@@ -84,6 +85,29 @@ def test_leftovers_of_many_groups_are_merged_up_the_tree(spark, as_if_large):
     assert sequences() < 1.035 < sequences(full_share=0)
 
 
+def test_bins_that_stay_behind_leave_no_two_sequences_that_would_fit_together(spark):
+    # Almost every piece needs a bin of its own, so most underfull bins can't go up.
+    rng = random.Random(1)
+    lengths = [rng.randint(51, 90) for _ in range(1200)] + [rng.randint(35, 50) for _ in range(90)]
+    pieces = spark.createDataFrame([(length,) for length in lengths], "length int")
+    packed = Packer(capacity=100, group_items=100, fan_in=4).pack(pieces)
+    sizes = sorted(loads(rows(packed.select("sequence_id", "offset", "length")), 100))
+    assert sum(sizes) == sum(lengths) and sizes[0] + sizes[1] > 100
+
+
+def test_only_numbers_and_sizes_reach_the_tasks_that_pack(spark, monkeypatch):
+    def noting(items):
+        stored.append(dict(items.dtypes))
+        return materialize(items)
+
+    stored, pieces = [], [(3, b"abc")] * 9 + [(4, b"wxyz")] * 3
+    monkeypatch.setattr("tillroll.llm.packing.materialize", noting)
+    packer = Packer(capacity=10, group_items=8, fan_in=2)
+    packed = packer.pack(spark.createDataFrame(pieces, "length int, ids binary"))
+    assert rows(packed.select("length", "ids")) == pieces
+    assert len(stored) == 2 and all(set(level.values()) == {"bigint"} for level in stored)
+
+
 @pytest.mark.parametrize("length", [None, 0, 11])
 def test_a_length_that_fits_no_sequence_is_refused(spark, length):
     with pytest.raises(ValueError):

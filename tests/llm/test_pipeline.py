@@ -1,10 +1,18 @@
 """Each stage's decisions take effect. The planted documents are made up for the tests."""
 
+import os
+from pathlib import Path
+
+import numpy as np
+import pyarrow.parquet as pq
+from tokenizers import Tokenizer
+
 import corpus_pipeline
 from tests.llm.support import (
     fingerprint,
     frame,
     near_copies,
+    prose,
     query_corpus,
     read_rows,
     with_clashing_columns,
@@ -12,8 +20,9 @@ from tests.llm.support import (
 )
 from tests.support import rows
 from tillroll.catalog import sql_statement
+from tillroll.llm.packing import END_ID, TOKENIZER_NAME
 from tillroll.llm.tables import read_table
-from tillroll.sources.folders import materialize
+from tillroll.sources.folders import materialize, shared_root
 
 
 def test_planted_documents_meet_their_fate_at_their_stage(spark, sample_corpus):
@@ -48,3 +57,25 @@ def test_the_pipeline_packs_what_brute_force_leaves_of_the_good_documents(spark,
     clean = f"SELECT doc_id FROM ({sql_statement('contamination')}) WHERE NOT contaminated"
     packed = corpus_pipeline.run(spark, corpus).filter("piece = 0").select("doc_id")
     assert rows(packed) == rows(query_corpus(tmp_path, clean))
+
+
+def test_the_command_writes_the_redacted_texts_tokens_and_keeps_no_earlier_stage(spark, tmp_path):
+    def work_tables():
+        return set(Path(shared_root(spark)).glob("work-*"))
+
+    # The password is made up for the test. Without labels, every text is good enough.
+    story, setting = prose("story", 80), f"{prose('setting', 60)}\npassword = "
+    documents = [(1, story), (2, story), (3, f"{setting}Zq81xxTr5LmW")]
+    corpus, output = write_corpus(tmp_path, documents=documents), str(tmp_path / "sequences")
+    earlier = work_tables()
+    corpus_pipeline.main(["--corpus", corpus, "--output", output])
+    assert len(work_tables() - earlier) == 1
+
+    ((_, ids, doc_ids, offsets),) = rows(pq.read_table(output))
+    found = dict(zip(doc_ids, map(list, np.split(np.frombuffer(ids, "<u4"), offsets[1:]))))
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_NAME))
+    kept = {1: story, 3: f"{setting}[REDACTED]"}
+    assert found == {
+        doc_id: [*tokenizer.encode(text, add_special_tokens=False).ids, END_ID]
+        for doc_id, text in kept.items()
+    }

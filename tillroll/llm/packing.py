@@ -3,7 +3,8 @@
 Best-fit decreasing is sequential, so it is run as a tree. The pieces are dealt into groups of a
 fixed size, which are packed independently. Nearly full bins are final. The others go up as items
 of their own: the leftovers of several groups meet and are best-fitted again, until one group
-remains. No task sees more than a group's worth of items, however large the corpus is.
+remains. No task sees more than a group's worth of items, however large the corpus is, and of an
+item only its number and size: the tokens wait in a work table until their places are known.
 """
 
 import os
@@ -26,6 +27,9 @@ SEQUENCE_TOKENS = 4096
 END_ID = 1
 TOKENIZER_NAME = "word_bpe_49k.json"
 
+LEVEL_SCHEMA = "item long, size long, group long, bin long, offset long, leftover long"
+PLAN_COLUMNS = ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
+
 
 def best_fit(sizes: list[int], capacity: int) -> tuple[list[int], list[int]]:
     """Put each item in turn into the fullest bin that has room; returns their bins and offsets."""
@@ -55,7 +59,8 @@ class Packer:
 
     A group has about ``group_items`` items, and ``fan_in`` groups pass their leftovers to one. Each
     passes its emptiest bins, as many as keep that group within its size. Any other bin is a
-    sequence as it is, so every piece is always placed.
+    sequence as it is, and is not missed: two bins fit together only if one is at most half full,
+    best fit leaves one such bin per group at most, and emptier partners for it have gone up.
     """
 
     capacity: int = SEQUENCE_TOKENS
@@ -73,17 +78,24 @@ class Packer:
         These replace columns of the same names; all others are passed on. Each row is an item,
         repeated or not, and its ``length`` must be from 1 to the capacity.
         """
-        item = F.struct("*").dropFields("sequence_id", "offset").alias("item")
-        items, found = materialize_with(
-            pieces.select(item, F.col("length").cast("long").alias("size")),
+        row = F.struct("*").dropFields("sequence_id", "offset").alias("row")
+        item = F.monotonically_increasing_id().alias("item")
+        stored, found = materialize_with(
+            pieces.select(row, item, F.col("length").cast("long").alias("size")),
             count=F.count("*"),
             fitting=F.count_if(F.col("size").between(1, self.capacity)),
         )
         if found["fitting"] < found["count"]:
             raise ValueError(f"every length must be from 1 to {self.capacity}")
-        groups = max(ceil(found["count"] / self.group_items), 1)
-        # Dealing by place in the stored table mixes lengths, and spreads even equal rows.
-        dealt = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups))
+        places = self._places(stored.select("item", "size"), found["count"])
+        placed = stored.join(places, "item")
+        return placed.select("row.*", F.col("bin").alias("sequence_id"), "offset")
+
+    def _places(self, items: DataFrame, count: int) -> DataFrame:
+        """Every ``item`` with its final ``bin`` and its ``offset`` there."""
+        groups = max(ceil(count / self.group_items), 1)
+        # Dealing by number mixes lengths, and spreads even equal rows.
+        dealt = F.pmod(F.xxhash64("item"), F.lit(groups))
         levels = [self._pack_groups(items.withColumn("group", dealt))]
         while groups > 1:
             groups = ceil(groups / self.fan_in)
@@ -102,7 +114,7 @@ class Packer:
                 F.coalesce("outer", "bin").alias("bin"),
                 (F.col("offset") + F.coalesce("shift", F.lit(0))).alias("offset"),
             )
-        return placed.select("item.*", F.col("bin").alias("sequence_id"), "offset")
+        return placed
 
     def _pack_groups(self, items: DataFrame, level: int = 0) -> DataFrame:
         """Each item's ``bin`` and ``offset``. The first of a bin that goes up has its size too."""
@@ -122,10 +134,7 @@ class Packer:
             added = {"bin": first_bin + bins, "offset": offsets, "leftover": leftover}
             return pa.table({**dict(zip(group.column_names, group.columns)), **added})
 
-        schema = items.schema.toNullable()
-        for name in ("bin", "offset", "leftover"):
-            schema = schema.add(name, "long")
-        return materialize(items.groupBy("group").applyInArrow(pack_group, schema))
+        return materialize(items.groupBy("group").applyInArrow(pack_group, LEVEL_SCHEMA))
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -147,17 +156,29 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def packing_plan(
+def pack_documents(
     docs: DataFrame, tokenizer_file: str | None = None, packer: Packer = Packer()
 ) -> DataFrame:
-    """Where each piece of every document goes, with a checksum in place of its ids.
+    """Each piece of every document with its place in a sequence, its ``ids`` and their checksum.
 
     The tokenizer is by default ``TOKENIZER_NAME`` in the folder that ``TOKENIZER_DIR`` names.
-    Odd rows are treated as by ``token_pieces``, and an empty table gives an empty plan.
+    Odd rows are treated as by ``token_pieces``, and an empty table has no pieces.
     """
+    pieces = _checked_pieces(docs, tokenizer_file, packer.capacity)
+    return packer.pack(pieces).select(*PLAN_COLUMNS, "ids")
+
+
+def packing_plan(
+    docs: DataFrame, tokenizer_file: str | None = None, packer: Packer = Packer()
+) -> DataFrame:
+    """``pack_documents`` without the ``ids``, which then are neither stored nor shuffled."""
+    return packer.pack(_checked_pieces(docs, tokenizer_file, packer.capacity).drop("ids"))
+
+
+def _checked_pieces(docs: DataFrame, tokenizer_file: str | None, max_tokens: int) -> DataFrame:
     tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
-    pieces = token_pieces(docs, tokenizer_file, packer.capacity, END_ID)
-    return packer.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    pieces = token_pieces(docs, tokenizer_file, max_tokens, END_ID)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def run_packing(spark: SparkSession, data_dir: str) -> DataFrame:
