@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import Line, query_shop, raw_frame, rows
+from tests.support import AS_IF_LARGE, Line, query_shop, raw_frame, rows
 from tillroll.catalog import self_contained, sql_statement
 from tillroll.functions.dates import utc_day
 from tillroll.functions.money import as_doubles
@@ -21,6 +21,7 @@ from tillroll.plans.models.demand import product_demand_forecast
 from tillroll.plans.models.elasticity import price_elasticity
 from tillroll.plans.models.recommendations import product_recommendations
 from tillroll.plans.models.unusual import unusual_orders
+from tillroll.session import overridden
 from tillroll.sources.folders import materialize
 
 DATED_SALES = """
@@ -147,7 +148,8 @@ def test_recommendations(lines, sales, cutoff):
     assert result.bought_later.sum() >= 1.5 * popular_hits
 
 
-def test_recommendations_equal_scoring_every_product_from_every_pair(spark):
+@pytest.mark.parametrize("settings", [{}, AS_IF_LARGE], ids=["broadcast", "salted"])
+def test_recommendations_equal_scoring_every_product_from_every_pair(spark, settings):
     rng = random.Random(0)
     baskets = {("wholesaler", 1): range(300)}
     for customer, day in product(range(40), range(1, 4)):
@@ -168,8 +170,9 @@ def test_recommendations_equal_scoring_every_product_from_every_pair(spark):
         for (customer, day), items in baskets.items()
         for item in items
     ]
-    result = product_recommendations(clean_lines(raw_frame(spark, [*lines, Line()])))
-    assert rows(result.drop("bought_later")) == rows(expected)
+    with overridden(spark, settings):
+        result = product_recommendations(clean_lines(raw_frame(spark, [*lines, Line()])))
+        assert rows(result.drop("bought_later")) == rows(expected)
 
 
 def test_the_forecast_learns_from_every_earlier_week_and_unit(spark, monkeypatch):

@@ -37,6 +37,7 @@ class Lookup:
 
     It is broadcast if its decoded size is within ``spark.tillroll.broadcastBytes``. Beyond that
     both sides are shuffled, and the keys with many rows are salted. Null is a key like any other.
+    Where the table has a key several times, a row is joined to each of them.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
