@@ -46,8 +46,8 @@ def redact_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents, and give each piece of their ids its place in a training sequence."""
-    return pack_documents(docs)
+    """Tokenize the documents into 16-bit ids, and give each piece its place in a sequence."""
+    return pack_documents(docs, id_bytes=2)
 
 
 STAGES = [

@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
 from tests.llm.support import frame, prose, read_rows, with_clashing_columns
@@ -114,6 +115,17 @@ def test_a_length_that_fits_no_sequence_is_refused(spark, length):
         Packer(capacity=10).pack(spark.createDataFrame([(length,)], "length int"))
 
 
+def test_narrower_ids_keep_their_values_and_checksum_or_are_refused(spark):
+    def piece(id_bytes):
+        docs = frame(spark, [(1, prose(1, 20))], partitions=1)
+        found = tokenizing.token_pieces(docs, tokenizer_file(), 4096, 1, id_bytes).first()
+        return found.ids_crc32, np.frombuffer(found.ids, f"<u{id_bytes}").tolist()
+
+    assert piece(2) == piece(4)
+    with pytest.raises(PythonException, match="needs more than 1 bytes"):
+        piece(1)
+
+
 def test_sequences_hold_the_documents_tokens(spark):
     texts = {n: prose(n, n) for n in range(12)}
     pieces = tokenizing.token_pieces(frame(spark, texts.items()), tokenizer_file(), 64, 1)

@@ -72,7 +72,7 @@ def test_the_command_writes_the_redacted_texts_tokens_and_keeps_no_earlier_stage
     assert len(work_tables() - earlier) == 1
 
     ((_, ids, doc_ids, offsets),) = rows(pq.read_table(output))
-    found = dict(zip(doc_ids, map(list, np.split(np.frombuffer(ids, "<u4"), offsets[1:]))))
+    found = dict(zip(doc_ids, map(list, np.split(np.frombuffer(ids, "<u2"), offsets[1:]))))
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_NAME))
     kept = {1: story, 3: f"{setting}[REDACTED]"}
     assert found == {

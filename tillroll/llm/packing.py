@@ -157,14 +157,14 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer_file: str | None = None, packer: Packer = Packer()
+    docs: DataFrame, tokenizer_file: str | None = None, packer: Packer = Packer(), id_bytes: int = 4
 ) -> DataFrame:
     """Each piece of every document with its place in a sequence, its ``ids`` and their checksum.
 
     The tokenizer is by default ``TOKENIZER_NAME`` in the folder that ``TOKENIZER_DIR`` names.
-    Odd rows are treated as by ``token_pieces``, and an empty table has no pieces.
+    Ids and odd rows are treated as by ``token_pieces``, and an empty table has no pieces.
     """
-    pieces = _checked_pieces(docs, tokenizer_file, packer.capacity)
+    pieces = token_pieces(docs, _or_default(tokenizer_file), packer.capacity, END_ID, id_bytes)
     return packer.pack(pieces).select(*PLAN_COLUMNS, "ids")
 
 
@@ -172,13 +172,12 @@ def packing_plan(
     docs: DataFrame, tokenizer_file: str | None = None, packer: Packer = Packer()
 ) -> DataFrame:
     """``pack_documents`` without the ``ids``, which then are neither stored nor shuffled."""
-    return packer.pack(_checked_pieces(docs, tokenizer_file, packer.capacity).drop("ids"))
+    pieces = token_pieces(docs, _or_default(tokenizer_file), packer.capacity, END_ID)
+    return packer.pack(pieces.drop("ids"))
 
 
-def _checked_pieces(docs: DataFrame, tokenizer_file: str | None, max_tokens: int) -> DataFrame:
-    tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
-    pieces = token_pieces(docs, tokenizer_file, max_tokens, END_ID)
-    return pieces.withColumn("ids_crc32", F.crc32("ids"))
+def _or_default(tokenizer_file: str | None) -> str:
+    return tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
 
 
 def run_packing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,9 @@
 
 from codecs import charmap_decode
 from collections.abc import Iterator
-from itertools import batched
+from itertools import batched, pairwise
 from pathlib import Path
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from tillroll.llm.words import chunks, in_small_batches, split_words
 
 ID_TYPE = np.dtype("<u4")
 ID_LISTS = pa.list_(pa.uint32())
-PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
+PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary"
 
 CACHED_WORDS = 1_000_000
 WORDS_PER_CALL = 2_000
@@ -106,39 +107,50 @@ class Encoder:
             yield list_array(offsets_of(counts), np.array(tokens.ids, ID_TYPE))
 
 
-def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id: int) -> DataFrame:
+def token_pieces(
+    docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id: int, id_bytes: int = 4
+) -> DataFrame:
     """Each row's ids and ``end_id``, in pieces of ``max_tokens``; only the last may be shorter.
 
     A piece has its number, its ``start`` and ``length`` in tokens, and its ``ids`` as little-endian
-    unsigned 32-bit integers. A null or empty text is just the end id. Rows that are repeated or
+    unsigned integers of ``id_bytes``; an id that doesn't fit fails the job. ``ids_crc32`` is always
+    that of their four-byte form. A null or empty text is just the end id. Rows that are repeated or
     have no id are tokenized like any other. The file is read here and sent to the executors.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    stored_as = np.dtype(f"<u{id_bytes}")
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
         for chunk in chunks(batches):
             encoder = encoder or Encoder(definition)
-            yield _cut(chunk["doc_id"], encoder.encode(chunk["text"]), max_tokens, end_id)
+            encoded = encoder.encode(chunk["text"])
+            yield _cut(chunk["doc_id"], encoded, max_tokens, end_id, stored_as)
 
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty())
     return in_small_batches(texts).mapInArrow(tokenize, PIECE_SCHEMA)
 
 
-def _cut(doc_ids: pa.Array, encoded: pa.ListArray, max_tokens: int, end_id: int) -> pa.RecordBatch:
+def _cut(
+    doc_ids: pa.Array, encoded: pa.ListArray, max_tokens: int, end_id: int, stored_as: np.dtype
+) -> pa.RecordBatch:
     sizes = encoded.value_lengths().to_numpy().astype(np.int64)
     ids = np.insert(encoded.flatten().to_numpy(), np.cumsum(sizes), end_id).astype(ID_TYPE)
+    if ids.max() > np.iinfo(stored_as).max:
+        raise ValueError(f"token id {ids.max()} needs more than {stored_as.itemsize} bytes")
     counts = sizes // max_tokens + 1
     row, piece = np.repeat(np.arange(len(sizes)), counts), ranges(np.zeros_like(counts), counts)
     length = np.minimum(sizes[row] + 1 - piece * max_tokens, max_tokens)
-    offsets = (offsets_of(length) * ID_TYPE.itemsize).astype(np.int32)
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(ids)]
+    bounds = offsets_of(length)
+    offsets = (bounds * stored_as.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(ids.astype(stored_as, copy=False))]
     return pa.record_batch(
         {
             "doc_id": doc_ids.take(row),
             "piece": piece.astype(np.int32),
             "start": piece * max_tokens,
             "length": length,
+            "ids_crc32": pa.array([crc32(ids[start:end]) for start, end in pairwise(bounds)]),
             "ids": pa.Array.from_buffers(pa.binary(), len(row), buffers),
         }
     )
