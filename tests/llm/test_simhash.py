@@ -12,7 +12,7 @@ from tests.llm.support import (
     read_rows,
     with_clashing_columns,
 )
-from tests.support import rows
+from tests.support import plan_of, rows
 from tillroll.llm.simhash import (
     keep_one_per_group,
     near_copy_groups,
@@ -54,3 +54,8 @@ def test_exactly_one_row_of_each_group_stays(spark, as_if_large):
     assert kept.columns == docs.columns
     expected = [(first_id(group), "mine") for group in near_copies(odd_documents())]
     assert rows(kept.select("doc_id", "root")) == rows(expected)
+
+
+def test_the_cells_of_a_small_table_are_not_broadcast(spark):
+    points = spark.range(1_000).toDF("fingerprint")
+    assert "Broadcast" not in plan_of(near_fingerprints(points))

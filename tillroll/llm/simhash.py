@@ -80,8 +80,9 @@ def near_fingerprints(
     one = _cells_around(points, ceil(max_distance / 2), segments).toDF("one", "cell")
     other = _cells_around(points, max_distance // 2, segments).toDF("other", "cell")
     near = F.bit_count(F.col("one").bitwiseXOR(F.col("other"))) <= max_distance
-    met = one.join(other, "cell").filter((F.col("one") < F.col("other")) & near)
-    return met.select("one", "other").distinct()
+    # Spark takes the cells to be as few as the points, and would broadcast them all.
+    met = one.join(other.hint("merge"), "cell")
+    return met.filter((F.col("one") < F.col("other")) & near).select("one", "other").distinct()
 
 
 def near_copy_groups(
