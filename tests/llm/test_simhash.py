@@ -19,6 +19,8 @@ from tillroll.llm.simhash import (
     near_fingerprints,
     run_simhash_groups,
 )
+from tillroll.operators.lookup import BROADCAST_SETTING
+from tillroll.session import overridden
 
 
 def first_id(group):
@@ -59,3 +61,12 @@ def test_exactly_one_row_of_each_group_stays(spark, as_if_large):
 def test_the_cells_of_a_small_table_are_not_broadcast(spark):
     points = spark.range(1_000).toDF("fingerprint")
     assert "Broadcast" not in plan_of(near_fingerprints(points))
+
+
+def test_the_tables_of_copies_share_one_broadcast_allowance(spark):
+    docs = frame(spark, [(doc_id, f"text number {doc_id // 2}") for doc_id in range(200)])
+    room_for_one = {BROADCAST_SETTING: "10000", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with overridden(spark, room_for_one):
+        kept = keep_one_per_group(docs, near_copy_groups(docs))
+        assert "Broadcast" not in plan_of(kept)
+        assert rows(kept.select("doc_id")) == [(doc_id,) for doc_id in range(0, 200, 2)]
