@@ -30,7 +30,7 @@ BASE = [("assign", ASSIGN, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[
 
 def base_spans(text):
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, least in BASE
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -78,6 +78,11 @@ def test_rules_are_applied_exactly(tagger):
         assert [span for span in spans if span.kind != "crf"] == base_spans(text) != []
 
 
+def test_an_assignment_spans_from_its_name_to_the_end_of_its_value(tagger):
+    (spans,) = find_secrets(tagger, pa.array([f'é Token = "{"0f" * 12}" secret=short']))
+    assert [span for span in spans if span.kind != "crf"] == [("assign", 2, 35), ("hex", 11, 35)]
+
+
 def test_the_tagger_finds_secrets_that_no_rule_does_and_leaves_the_rest(tagger):
     rng = random.Random("held out")
 
