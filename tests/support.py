@@ -10,6 +10,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from tillroll.operators.grouping import ROWS_SETTING
 from tillroll.operators.lookup import BROADCAST_SETTING
 from tillroll.sources.schema import LINE_COLUMNS
 
@@ -26,6 +27,7 @@ FEED_START = datetime(2024, 12, 31, 21, 30)
 # Small data takes the paths of large data: many slices, no broadcasts, salted joins.
 AS_IF_LARGE = {
     BROADCAST_SETTING: "0",
+    ROWS_SETTING: "300",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.shuffle.partitions": "3",

@@ -19,6 +19,7 @@ from tests.support import (
     rows,
 )
 from tillroll.catalog import reports
+from tillroll.operators.grouping import ROWS_SETTING
 from tillroll.operators.lookup import Lookup
 from tillroll.operators.ordering import with_position
 from tillroll.plans.cleaning.lines import clean_history
@@ -56,6 +57,7 @@ def run_without_broadcasts(shop, event_log):
         **TEST_SETTINGS,
         **AS_IF_LARGE,
         "spark.sql.shuffle.partitions": "16",
+        ROWS_SETTING: str(LINES // 16),
         "spark.eventLog.enabled": "true",
         "spark.eventLog.dir": event_log,
         "spark.eventLog.compress": "false",

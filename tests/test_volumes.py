@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from tests.support import Line, raw_frame, rows
 from tillroll.operators.baskets import CosineLinks
 from tillroll.operators.grouping import ROWS_SETTING
-from tillroll.plans.cleaning.lines import accepted_lines
+from tillroll.operators.lookup import BROADCAST_SETTING, not_stored
+from tillroll.plans.cleaning.lines import accepted_lines, clean_lines
 from tillroll.plans.models.recommendations import product_recommendations
 from tillroll.session import overridden
 
@@ -74,3 +75,34 @@ def test_the_best_new_links_of_many_tasks_equal_brute_force(spark, small_tasks):
         scores = [(-max(score(item, new) for item in own), new) for new in set(held) - set(own)]
         best = sorted((minus, item) for holder, item, minus in found if holder == at)
         assert best[:3] == [pick for pick in sorted(scores)[:3] if pick[0]]
+
+
+def invoices(count=100):
+    """Invoices of ten lines each, of ten customers in turn."""
+    return [
+        Line(str(number), str(code), customer_id=str(number % 10))
+        for number in range(count)
+        for code in range(10)
+    ]
+
+
+def test_cleaning_keeps_invoices_together_in_tasks_of_a_bounded_size(spark, small_tasks):
+    lines = clean_lines(raw_frame(spark, invoices())).withColumn("task", F.spark_partition_id())
+    places = rows(lines.select("invoice_no", "task"))
+    assert (len(places), len(set(places))) == (1_000, 100)
+    assert max(Counter(task for _, task in places).values()) <= 200
+
+
+def test_crowded_invoices_lose_their_repeats_like_any_other(spark, small_tasks):
+    lines = invoices(10) + [Line(number, str(code)) for number in ("x", "") for code in range(200)]
+    cleaned = clean_lines(raw_frame(spark, [*lines, *lines, Line(None, "0")]))
+    expected = [(line.invoice_no or None, line.stock_code) for line in lines]
+    assert rows(cleaned.select("invoice_no", "stock_code")) == rows(expected)
+
+
+def test_few_stored_keys_are_shuffled_even_if_the_arrivals_exceed_a_broadcast(spark):
+    little_room = {BROADCAST_SETTING: "12000", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with overridden(spark, little_room), shuffled_rows(spark) as counts:
+        new = rows(not_stored(spark.range(-2, 998), spark.range(50_000), ["id"]))
+    assert new == [(-2,), (-1,)]
+    assert max(counts) < 5_000
