@@ -14,9 +14,12 @@ from tillroll.operators.baskets import CosineLinks
 from tillroll.operators.grouping import ROWS_SETTING
 from tillroll.operators.lookup import BROADCAST_SETTING, not_stored
 from tillroll.plans.cleaning.lines import accepted_lines, clean_lines
+from tillroll.plans.maintenance import history
 from tillroll.plans.models.recommendations import product_recommendations
 from tillroll.session import overridden
 
+LITTLE_ROOM = {BROADCAST_SETTING: "12000", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 @pytest.fixture
 def small_tasks(spark):
@@ -101,8 +104,24 @@ def test_crowded_invoices_lose_their_repeats_like_any_other(spark, small_tasks):
 
 
 def test_few_stored_keys_are_shuffled_even_if_the_arrivals_exceed_a_broadcast(spark):
-    little_room = {BROADCAST_SETTING: "12000", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with overridden(spark, little_room), shuffled_rows(spark) as counts:
+    with overridden(spark, LITTLE_ROOM), shuffled_rows(spark) as counts:
         new = rows(not_stored(spark.range(-2, 998), spark.range(50_000), ["id"]))
     assert new == [(-2,), (-1,)]
     assert max(counts) < 5_000
+
+
+def test_storing_the_history_shuffles_it_once(spark, small_tasks, tmp_path):
+    store = history.history_store(spark, str(tmp_path))
+    with shuffled_rows(spark) as counts:
+        history.store_history(raw_frame(spark, invoices() * 2), store)
+    assert store.read().count() == 1_000
+    assert [count for count in counts if count >= 1_000] == [2_000]
+
+
+def test_merging_a_large_feed_does_not_shuffle_the_history(spark, tmp_path):
+    store = history.history_store(spark, str(tmp_path))
+    history.store_history(raw_frame(spark, invoices(500)), store)
+    with overridden(spark, LITTLE_ROOM), shuffled_rows(spark) as counts:
+        history.merge_feed(raw_frame(spark, invoices(510)[-600:]), store)
+    assert rows(store.read().groupBy("origin").count()) == [("feed", 100), ("history", 5_000)]
+    assert max(counts) < 1_000

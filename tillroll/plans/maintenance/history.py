@@ -28,7 +28,8 @@ def monthly_table(spark: SparkSession, root: str) -> VersionedTable:
 
 def store_history(raw_history: DataFrame, store: LineStore) -> None:
     """Start the stored history afresh from an export."""
-    store.replace(clean_lines(raw_history).withColumn("origin", F.lit("history")))
+    lines = clean_lines(raw_history, by_date=True)
+    store.replace(lines.withColumn("origin", F.lit("history")), arranged=True)
 
 
 def new_feed_lines(raw_feed: DataFrame, store: LineStore) -> DataFrame:

@@ -8,14 +8,8 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import year_and_month
 from tillroll.functions.money import MONEY_TYPE
 from tillroll.functions.parsing import PRICE_TYPE
-from tillroll.operators.lookup import BYTES_PER_FIELD, fits_broadcast, join_nulls_equal
-from tillroll.sources.folders import (
-    MARK_SUCCESS,
-    hadoop_path,
-    materialize,
-    materialize_with,
-    own_staging,
-)
+from tillroll.operators.lookup import not_stored
+from tillroll.sources.folders import MARK_SUCCESS, hadoop_path, materialize, own_staging
 from tillroll.sources.schema import LINE_COLUMNS
 
 CLEAN_LINE_SCHEMA = f"""
@@ -52,30 +46,25 @@ class LineStore:
     def unseen(self, lines: DataFrame) -> DataFrame:
         """Those of the clean ``lines`` that equal no stored line, fixed in a work table.
 
-        As long as the hashes of the arrivals can be broadcast, only the stored lines with such a
-        hash are shuffled for the comparison. Both sides hold each line once, so it has no hot key.
+        Both sides hold each line once, so the comparison has no hot key.
         """
-        arrivals, measured = materialize_with(lines, rows=F.count("*"))
-        stored = self.read_months_of(arrivals).select(*LINE_COLUMNS)
-        if fits_broadcast(self.spark, measured["rows"] * BYTES_PER_FIELD):
-            line_hash = F.xxhash64(*LINE_COLUMNS)
-            hashes = F.broadcast(arrivals.select(line_hash.alias("arrived")))
-            stored = stored.join(hashes, line_hash == F.col("arrived"), "left_semi")
-        return materialize(join_nulls_equal(arrivals, stored, LINE_COLUMNS, "left_anti"))
-
-    def replace(self, lines: DataFrame) -> None:
-        """Make the clean ``lines`` the whole content."""
-        self._write(lines, "overwrite")
+        arrivals = materialize(lines)
+        return materialize(not_stored(arrivals, self.read_months_of(arrivals), LINE_COLUMNS))
+
+    def replace(self, lines: DataFrame, arranged: bool = False) -> None:
+        """Make the clean ``lines`` the whole content; if ``arranged`` by date they don't move."""
+        self._write(lines, "overwrite", arranged)
 
     def append(self, lines: DataFrame) -> None:
         """Add lines that ``unseen`` has returned."""
         self._write(lines, "append")
 
-    def _write(self, lines: DataFrame, mode: str) -> None:
+    def _write(self, lines: DataFrame, mode: str, arranged: bool = False) -> None:
         total_price = F.col("total_price").cast(MONEY_TYPE)
         rows = lines.select(*LINE_COLUMNS, total_price, *self.labels, *year_and_month())
         # Rebalancing splits a large month between tasks and gives a small one a single file.
-        writer = rows.hint("rebalance", "year", "month").write.partitionBy("year", "month")
+        by_month = rows if arranged else rows.hint("rebalance", "year", "month")
+        writer = by_month.write.partitionBy("year", "month")
         options = {**MARK_SUCCESS, **own_staging(), "partitionOverwriteMode": "static"}
         writer.mode(mode).options(**options).parquet(self.path)
 
