@@ -17,6 +17,7 @@ from tillroll.plans.cleaning.lines import accepted_lines, clean_lines
 from tillroll.plans.maintenance import history
 from tillroll.plans.models.recommendations import product_recommendations
 from tillroll.session import overridden
+from tillroll.sources.bucketed import BucketedTable
 
 LITTLE_ROOM = {BROADCAST_SETTING: "12000", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -125,3 +126,11 @@ def test_merging_a_large_feed_does_not_shuffle_the_history(spark, tmp_path):
         history.merge_feed(raw_frame(spark, invoices(510)[-600:]), store)
     assert rows(store.read().groupBy("origin").count()) == [("feed", 100), ("history", 5_000)]
     assert max(counts) < 1_000
+
+
+def test_a_large_batch_does_not_shuffle_the_buckets_that_it_touches(spark, tmp_path):
+    table = BucketedTable(spark, str(tmp_path), "id long", ["id"])
+    table.replace(spark.range(50_000))
+    with overridden(spark, LITTLE_ROOM), shuffled_rows(spark) as counts:
+        assert rows(table.admit(spark.range(-1, 999), 1)) == [(-1,)]
+    assert max(counts) < 5_000

@@ -12,11 +12,11 @@ from tillroll.operators.lookup import not_stored
 from tillroll.sources.folders import MARK_SUCCESS, hadoop_path, materialize, own_staging
 from tillroll.sources.schema import LINE_COLUMNS
 
-CLEAN_LINE_SCHEMA = f"""
+PARSED_LINE_SCHEMA = f"""
     invoice_no string, stock_code string, description string, quantity int,
-    invoice_date timestamp, unit_price {PRICE_TYPE}, customer_id string, country string,
-    total_price {MONEY_TYPE}
+    invoice_date timestamp, unit_price {PRICE_TYPE}, customer_id string, country string
 """
+CLEAN_LINE_SCHEMA = f"{PARSED_LINE_SCHEMA}, total_price {MONEY_TYPE}"
 
 
 class LineStore:

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from tillroll.functions.money import MONEY_TYPE, as_doubles
 from tillroll.plans.cleaning.lines import clean_lines
 from tillroll.plans.customers.rfm import customer_totals
-from tillroll.session import side_by_side
+from tillroll.session import UNSORTED_WRITES, overridden, side_by_side
 from tillroll.sources.bucketed import BucketedTable
 from tillroll.sources.folders import materialize, output_folder, short_lived_work_tables
-from tillroll.sources.line_store import CLEAN_LINE_SCHEMA
+from tillroll.sources.line_store import PARSED_LINE_SCHEMA
 from tillroll.sources.schema import LINE_COLUMNS
 from tillroll.sources.tables import read_history, stream_feed
 from tillroll.sources.versioned import VersionedTable
@@ -36,15 +36,17 @@ def track_customers(
     """
     spark = feed.sparkSession
     table = customer_table(spark, job_dir)
-    lines = BucketedTable(spark, f"{job_dir}/lines", CLEAN_LINE_SCHEMA, LINE_COLUMNS)
+    lines = BucketedTable(spark, f"{job_dir}/lines", PARSED_LINE_SCHEMA, LINE_COLUMNS)
     orders = BucketedTable(spark, f"{job_dir}/orders", ORDER_COLUMNS, ORDER)
     totals = BucketedTable(spark, f"{job_dir}/totals", COLUMNS, ["customer_id"])
     if table.next_version() == 0:
-        with short_lived_work_tables(spark):
-            lines.replace(clean_lines(history))
-            start = materialize(customer_totals(lines.read()))
+        with short_lived_work_tables(spark), overridden(spark, UNSORTED_WRITES):
+            # The buckets scatter an order's lines; here they still lie together and add up early.
+            cleaned = materialize(clean_lines(history))
+            start = materialize(customer_totals(cleaned))
             loads = {
-                "orders": lambda: orders.replace(_orders(lines.read())),
+                "lines": lambda: lines.replace(cleaned),
+                "orders": lambda: orders.replace(_orders(cleaned)),
                 "totals": lambda: totals.replace(start),
             }
             side_by_side(spark, loads)
