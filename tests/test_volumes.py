@@ -134,3 +134,14 @@ def test_a_large_batch_does_not_shuffle_the_buckets_that_it_touches(spark, tmp_p
     with overridden(spark, LITTLE_ROOM), shuffled_rows(spark) as counts:
         assert rows(table.admit(spark.range(-1, 999), 1)) == [(-1,)]
     assert max(counts) < 5_000
+
+
+def test_refreshing_a_month_shuffles_its_orders_and_not_its_lines(spark, tmp_path):
+    root = str(tmp_path)
+    store, table = history.history_store(spark, root), history.monthly_table(spark, root)
+    history.store_history(raw_frame(spark, invoices(500)), store)
+    feed = raw_frame(spark, invoices(510)[-600:])
+    with overridden(spark, LITTLE_ROOM), shuffled_rows(spark) as counts:
+        months = rows(history.refresh_monthly_revenue(feed, store, table))
+    assert months == [(2024, 3, 25_500.0, 510, "inserted")]
+    assert max(counts) < 1_000
