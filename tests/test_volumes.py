@@ -18,6 +18,7 @@ from tillroll.plans.maintenance import history
 from tillroll.plans.models.recommendations import product_recommendations
 from tillroll.session import overridden
 from tillroll.sources.bucketed import BucketedTable
+from tillroll.sources.csv_files import LOSSLESS_FORMAT, append_csv_lines, read_csv_lines
 
 LITTLE_ROOM = {BROADCAST_SETTING: "12000", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -145,3 +146,10 @@ def test_refreshing_a_month_shuffles_its_orders_and_not_its_lines(spark, tmp_pat
         months = rows(history.refresh_monthly_revenue(feed, store, table))
     assert months == [(2024, 3, 25_500.0, 510, "inserted")]
     assert max(counts) < 1_000
+
+
+def test_compressed_csv_files_read_back_whole(spark, tmp_path):
+    lines = [*invoices(), Line(description='TWO\r\nLINES; 9" É')]
+    append_csv_lines(raw_frame(spark, lines), str(tmp_path), LOSSLESS_FORMAT, compression="lz4")
+    assert rows(read_csv_lines(spark, str(tmp_path), LOSSLESS_FORMAT)) == rows(lines)
+    assert sum(path.stat().st_size for path in tmp_path.glob("part-*")) < 20 * len(lines)

@@ -63,9 +63,16 @@ def watch_csv_lines(
     return reader.options(**csv_format.options).csv(folder)
 
 
-def append_csv_lines(raw: DataFrame, folder: str, csv_format: CsvFormat = FEED_FORMAT) -> None:
+def append_csv_lines(
+    raw: DataFrame,
+    folder: str,
+    csv_format: CsvFormat = FEED_FORMAT,
+    compression: str = "none",
+) -> None:
     """Add raw lines to a folder as CSV files, each with the header.
 
+    The readers know a ``compression`` such as "gzip" or "lz4" by the file's ending.
+
     Spark writes into a hidden folder and moves finished files into place under unique names. A
     watching stream therefore never sees half a file, nor a name that it takes for already read.
     """
@@ -77,7 +84,8 @@ def append_csv_lines(raw: DataFrame, folder: str, csv_format: CsvFormat = FEED_F
                 for header, value in fields.items()
             }
     named = raw.select(*[value.alias(header) for header, value in fields.items()])
-    named.write.mode("append").options(**csv_format.options, **own_staging()).csv(folder)
+    writer = named.write.mode("append").options(**csv_format.options, **own_staging())
+    writer.csv(folder, compression=compression)
 
 
 def read_delivered_folder(spark: SparkSession, folder: str) -> DataFrame:
