@@ -13,6 +13,7 @@ from tests.support import Line, raw_frame, rows
 from tillroll.operators.baskets import CosineLinks
 from tillroll.operators.grouping import ROWS_SETTING
 from tillroll.operators.lookup import BROADCAST_SETTING, not_stored
+from tillroll.plans.cleaning import audit
 from tillroll.plans.cleaning.lines import accepted_lines, clean_lines
 from tillroll.plans.maintenance import history
 from tillroll.plans.models.recommendations import product_recommendations
@@ -153,3 +154,11 @@ def test_compressed_csv_files_read_back_whole(spark, tmp_path):
     append_csv_lines(raw_frame(spark, lines), str(tmp_path), LOSSLESS_FORMAT, compression="lz4")
     assert rows(read_csv_lines(spark, str(tmp_path), LOSSLESS_FORMAT)) == rows(lines)
     assert sum(path.stat().st_size for path in tmp_path.glob("part-*")) < 20 * len(lines)
+
+
+def test_a_cleaned_export_is_stored_invoice_by_invoice(spark, small_tasks, tmp_path):
+    append_csv_lines(raw_frame(spark, invoices()), str(tmp_path))
+    export = audit.clean_export(spark, str(tmp_path))
+    places = set(rows(export.lines.select("invoice_no", F.input_file_name())))
+    assert export.counts["clean_lines"] == 1_000
+    assert (len(places), len({file for _, file in places})) == (100, 10)

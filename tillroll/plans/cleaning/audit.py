@@ -10,12 +10,12 @@ from tillroll.functions.money import as_doubles, sum_where
 from tillroll.functions.parsing import parse_price, parse_quantity
 from tillroll.plans.cleaning.lines import (
     accepted_lines,
-    parse_lines,
     rejection_reason,
+    with_copies,
     with_total_price,
 )
 from tillroll.sources.csv_files import FEED_FORMAT, CsvFormat, read_csv_lines
-from tillroll.sources.folders import materialize_with, publish
+from tillroll.sources.folders import computed_apart, materialize, publish
 from tillroll.sources.schema import LINE_COLUMNS
 from tillroll.sources.tables import read_history
 
@@ -33,8 +33,9 @@ def clean_export(
     spark: SparkSession, path: str, csv_format: CsvFormat = FEED_FORMAT
 ) -> CleanExport:
     """Load a CSV export, clean it and report its row counts, all in one pass over the files."""
-    tally = with_total_price(_tally(read_csv_lines(spark, path, csv_format)))
-    stored, counts = materialize_with(tally, **_funnel_counts())
+    raw = read_csv_lines(spark, path, csv_format)
+    stored = computed_apart(spark, lambda: with_total_price(_tally(materialize(raw))))
+    counts = _funnel(stored).first().asDict()
     log.info(
         "%(raw_lines)d raw lines, %(not_cancelled)d after cancellations, %(clean_lines)d clean",
         counts,
@@ -44,7 +45,7 @@ def clean_export(
 
 def cleaning_funnel(raw: DataFrame) -> DataFrame:
     """One row that counts the lines left after each cleaning rule."""
-    return _tally(raw).agg(*[count.alias(name) for name, count in _funnel_counts().items()])
+    return _funnel(_tally(raw))
 
 
 def rejected_lines(raw: DataFrame) -> DataFrame:
@@ -67,15 +68,12 @@ def duplicate_lines(raw: DataFrame) -> DataFrame:
 
 def _tally(raw: DataFrame) -> DataFrame:
     """Each clean line with its number of ``copies``, and one blank row per rejection ``reason``."""
-    reason = rejection_reason(F.col("quantity"), F.col("unit_price"))
-    accepted = F.col("reason").isNull()
-    if_accepted = [F.when(accepted, F.col(name)).alias(name) for name in LINE_COLUMNS]
-    return (
-        parse_lines(raw)
-        .withColumn("reason", reason)
-        .groupBy("reason", *if_accepted)
-        .agg(F.count("*").alias("copies"))
-    )
+    rejected = rejected_lines(raw).groupBy("reason").agg(F.count("*").alias("copies"))
+    return with_copies(accepted_lines(raw), raw).unionByName(rejected, allowMissingColumns=True)
+
+
+def _funnel(tally: DataFrame) -> DataFrame:
+    return tally.agg(*[count.alias(name) for name, count in _funnel_counts().items()])
 
 
 def _funnel_counts() -> dict[str, Column]:
