@@ -16,6 +16,7 @@ from tillroll.operators.lookup import BROADCAST_SETTING, not_stored
 from tillroll.plans.cleaning import audit
 from tillroll.plans.cleaning.lines import accepted_lines, clean_lines
 from tillroll.plans.maintenance import history
+from tillroll.plans.maintenance.retention import CustomerRecords
 from tillroll.plans.models.recommendations import product_recommendations
 from tillroll.session import overridden
 from tillroll.sources.bucketed import BucketedTable
@@ -162,3 +163,13 @@ def test_a_cleaned_export_is_stored_invoice_by_invoice(spark, small_tasks, tmp_p
     places = set(rows(export.lines.select("invoice_no", F.input_file_name())))
     assert export.counts["clean_lines"] == 1_000
     assert (len(places), len({file for _, file in places})) == (100, 10)
+
+
+def test_erasing_rewrites_months_without_shuffling_their_lines(spark, tmp_path):
+    records = CustomerRecords(spark, str(tmp_path))
+    latest = Line(invoice_date="01/01/2026 10:00")
+    records.store(clean_lines(raw_frame(spark, [*invoices(), latest])))
+    with shuffled_rows(spark) as counts:
+        assert records.erase_lapsed(raw_frame(spark, []))[:2] == (9, 900)
+    assert rows(records.history.read().groupBy("customer_id").count()) == [("7", 101), (None, 900)]
+    assert max(counts) < 100

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import day_number
 from tillroll.functions.money import as_doubles
 from tillroll.operators.lookup import Lookup
-from tillroll.plans.cleaning.lines import accepted_lines, clean_history
+from tillroll.plans.cleaning.lines import accepted_lines, clean_lines
 from tillroll.plans.customers.rfm import rfm_segments
 from tillroll.sources.folders import materialize_with, output_folder, short_lived_work_tables
 from tillroll.sources.revised_lines import RevisedLines, period
-from tillroll.sources.tables import read_feed
+from tillroll.sources.tables import read_feed, read_history
 from tillroll.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -72,10 +72,10 @@ class CustomerRecords:
         self.history = RevisedLines(spark, f"{root}/clean_lines")
         self.segments = VersionedTable(spark, f"{root}/rfm_segments", SEGMENT_COLUMNS)
 
-    def store(self, lines: DataFrame) -> None:
+    def store(self, lines: DataFrame, arranged: bool = False) -> None:
         """Store clean lines and their customers' segments; a table that exists stays as it is."""
         if not self.history.exists():
-            self.history.replace_months(lines)
+            self.history.replace_months(lines, arranged)
         if self.segments.next_version() == 0:
             with short_lived_work_tables(self.spark):
                 self.segments.replace(rfm_segments(self.history.read()), 0)
@@ -115,7 +115,7 @@ class CustomerRecords:
         marks = Lookup(lapsed.select("customer_id", F.lit(True).alias("lapsed")), ["customer_id"])
         marked = marks.attach(self.history.read(months.first()[0]), "left")
         kept_id = F.when(F.col("lapsed").isNull(), F.col("customer_id"))
-        self.history.replace_months(marked.withColumn("customer_id", kept_id))
+        self.history.replace_months(marked.withColumn("customer_id", kept_id), marks.is_small)
 
 
 def run_erase_lapsed_customers(
@@ -126,6 +126,6 @@ def run_erase_lapsed_customers(
 ) -> DataFrame:
     """Store the history and its segments unless they are stored, and erase lapsed customers."""
     records = CustomerRecords(spark, output_folder(spark, output_root, "customer_records"))
-    records.store(clean_history(spark, data_dir))
+    records.store(clean_lines(read_history(spark, data_dir), by_date=True), arranged=True)
     records.erase_lapsed(read_feed(spark, data_dir), retention_days)
     return as_doubles(records.lines_with_segments())

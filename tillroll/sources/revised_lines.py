@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import year_and_month
 from tillroll.functions.money import MONEY_TYPE
+from tillroll.session import UNSORTED_WRITES, overridden
 from tillroll.sources.folders import MARK_SUCCESS, hadoop_path
 from tillroll.sources.line_store import CLEAN_LINE_SCHEMA, month_number
 from tillroll.sources.schema import LINE_COLUMNS
@@ -44,14 +45,17 @@ class RevisedLines:
         folders = [self._part_folder(latest[month], month) for month in wanted]
         return self.spark.read.schema(CLEAN_LINE_SCHEMA).parquet(*folders)
 
-    def replace_months(self, lines: DataFrame) -> None:
-        """Make ``lines`` the content of the months in which they fall, all at once."""
+    def replace_months(self, lines: DataFrame, arranged: bool = False) -> None:
+        """Make ``lines`` the content of the months in which they fall, all at once.
+
+        Lines that are ``arranged`` by date, or as ``read`` gave them, aren't shuffled.
+        """
         revision = max(self._revisions(), default=-1) + 1
         rows = lines.select(*LINE_COLUMNS, F.col("total_price").cast(MONEY_TYPE), period())
-        writer = rows.hint("rebalance", "period").write.partitionBy("period")
-        writer.mode("overwrite").options(**MARK_SUCCESS, partitionOverwriteMode="static").parquet(
-            self._revision_folder(revision)
-        )
+        writer = (rows if arranged else rows.hint("rebalance", "period")).write.mode("overwrite")
+        writer = writer.options(**MARK_SUCCESS, partitionOverwriteMode="static")
+        with overridden(self.spark, UNSORTED_WRITES):
+            writer.partitionBy("period").parquet(self._revision_folder(revision))
         self._written_here.add(revision)
 
     def purge(self) -> list[str]:
