@@ -173,3 +173,9 @@ def test_erasing_rewrites_months_without_shuffling_their_lines(spark, tmp_path):
         assert records.erase_lapsed(raw_frame(spark, []))[:2] == (9, 900)
     assert rows(records.history.read().groupBy("customer_id").count()) == [("7", 101), (None, 900)]
     assert max(counts) < 100
+
+
+def test_no_csv_file_grows_with_the_task_that_writes_it(spark, tmp_path):
+    append_csv_lines(raw_frame(spark, invoices()).coalesce(1), str(tmp_path), lines_per_file=250)
+    assert [path.read_text().count("\n") for path in tmp_path.glob("*.csv")] == [251] * 4
+    assert rows(read_csv_lines(spark, str(tmp_path))) == rows(invoices())

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from tillroll.sources.folders import own_staging, watching
 from tillroll.sources.schema import CSV_NAMES, RAW_LINE_SCHEMA
 
+# A file with quoted line breaks, or a compressed one, is read whole by a single task.
+LINES_PER_FILE = 250_000
+
 
 @dataclass(frozen=True)
 class CsvFormat:
@@ -68,8 +71,9 @@ def append_csv_lines(
     folder: str,
     csv_format: CsvFormat = FEED_FORMAT,
     compression: str = "none",
+    lines_per_file: int = LINES_PER_FILE,
 ) -> None:
-    """Add raw lines to a folder as CSV files, each with the header.
+    """Add raw lines to a folder as CSV files, each with the header and a bounded number of lines.
 
     The readers know a ``compression`` such as "gzip" or "lz4" by the file's ending.
 
@@ -85,7 +89,7 @@ def append_csv_lines(
             }
     named = raw.select(*[value.alias(header) for header, value in fields.items()])
     writer = named.write.mode("append").options(**csv_format.options, **own_staging())
-    writer.csv(folder, compression=compression)
+    writer.option("maxRecordsPerFile", lines_per_file).csv(folder, compression=compression)
 
 
 def read_delivered_folder(spark: SparkSession, folder: str) -> DataFrame:
