@@ -3,14 +3,14 @@
 import random
 from collections import Counter
 from contextlib import contextmanager
-from itertools import permutations
+from itertools import combinations, permutations
 from math import sqrt
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import Line, raw_frame, rows
-from tillroll.operators.baskets import CosineLinks
+from tillroll.operators.baskets import CosineLinks, frequent_pairs
 from tillroll.operators.grouping import ROWS_SETTING
 from tillroll.operators.lookup import BROADCAST_SETTING, not_stored
 from tillroll.plans.cleaning import audit
@@ -179,3 +179,13 @@ def test_no_csv_file_grows_with_the_task_that_writes_it(spark, tmp_path):
     append_csv_lines(raw_frame(spark, invoices()).coalesce(1), str(tmp_path), lines_per_file=250)
     assert [path.read_text().count("\n") for path in tmp_path.glob("*.csv")] == [251] * 4
     assert rows(read_csv_lines(spark, str(tmp_path))) == rows(invoices())
+
+
+def test_frequent_pairs_are_counted_in_many_tasks_without_shuffling_pairs(spark, small_tasks):
+    baskets = random_baskets()
+    held = Counter(item for basket in baskets for item in basket)
+    shared = Counter(pair for basket in baskets for pair in combinations(sorted(basket), 2))
+    expected = [(a, b, n, held[a], held[b]) for (a, b), n in shared.items() if n >= 2]
+    with shuffled_rows(spark) as counts:
+        assert rows(frequent_pairs(entries_of(spark, baskets), 2)) == rows(expected)
+    assert max(counts) <= held.total()
