@@ -1,6 +1,7 @@
 """Wide steps keep their tasks small and move little, without changing a result."""
 
 import random
+import re
 from collections import Counter
 from contextlib import contextmanager
 from itertools import combinations, permutations
@@ -9,12 +10,13 @@ from math import sqrt
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import Line, raw_frame, rows
+from tests.support import Line, plan_of, raw_frame, rows
 from tillroll.operators.baskets import CosineLinks, frequent_pairs
 from tillroll.operators.grouping import ROWS_SETTING
 from tillroll.operators.lookup import BROADCAST_SETTING, not_stored
 from tillroll.plans.cleaning import audit
 from tillroll.plans.cleaning.lines import accepted_lines, clean_lines
+from tillroll.plans.customers.segments import top_products_by_segment
 from tillroll.plans.maintenance import history
 from tillroll.plans.maintenance.retention import CustomerRecords
 from tillroll.plans.models.recommendations import product_recommendations
@@ -189,3 +191,14 @@ def test_frequent_pairs_are_counted_in_many_tasks_without_shuffling_pairs(spark,
     with shuffled_rows(spark) as counts:
         assert rows(frequent_pairs(entries_of(spark, baskets), 2)) == rows(expected)
     assert max(counts) <= held.total()
+
+
+def shuffle_keys(frame):
+    """The columns and the number of tasks of each hash shuffle in a plan, the last one first."""
+    found = re.findall(r"Exchange hashpartitioning\((.*?)\), [A-Z]", plan_of(frame))
+    return [re.sub(r"#\d+L?", "", keys) for keys in found]
+
+
+def test_a_segments_buyers_are_counted_in_one_shuffle_by_product(spark, small_tasks):
+    best = top_products_by_segment(clean_lines(raw_frame(spark, invoices())))
+    assert shuffle_keys(best) == ["segment, 8", "stock_code, 10"]

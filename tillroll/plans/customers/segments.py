@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import as_doubles, sum_where
+from tillroll.operators.grouping import per_key
 from tillroll.operators.lookup import Lookup
 from tillroll.operators.top import top_ranks
 from tillroll.plans.cleaning.lines import clean_history, clean_together
@@ -63,15 +64,15 @@ def top_products_by_segment(lines: DataFrame, n: int = 5) -> DataFrame:
         lines.select("customer_id", "invoice_no", "invoice_date", *PRODUCT, "total_price")
     )
     segments = Lookup(rfm_segments(stored).select("customer_id", "segment"), ["customer_id"])
-    spend = (
-        segments.attach(stored.select("customer_id", *PRODUCT, "total_price", "invoice_no"))
-        .groupBy("segment", *PRODUCT)
-        .agg(
+    labelled = segments.attach(stored.select("customer_id", *PRODUCT, "total_price", "invoice_no"))
+
+    def spend(sales: DataFrame) -> DataFrame:
+        return sales.groupBy("segment", *PRODUCT).agg(
             F.sum("total_price").alias("revenue"),
             F.countDistinct("customer_id").alias("customers"),
         )
-    )
-    return top_ranks(spend, n, "revenue", ["segment"])
+
+    return top_ranks(per_key(labelled, "stock_code", spend, stored), n, "revenue", ["segment"])
 
 
 def _stored_orders(lines: DataFrame, split_by: str) -> DataFrame:
