@@ -19,10 +19,12 @@ from tillroll.plans.cleaning.lines import accepted_lines, clean_lines
 from tillroll.plans.customers.segments import top_products_by_segment
 from tillroll.plans.maintenance import history
 from tillroll.plans.maintenance.retention import CustomerRecords
+from tillroll.plans.models import unusual
 from tillroll.plans.models.recommendations import product_recommendations
 from tillroll.session import overridden
 from tillroll.sources.bucketed import BucketedTable
 from tillroll.sources.csv_files import LOSSLESS_FORMAT, append_csv_lines, read_csv_lines
+from tillroll.sources.folders import materialize
 
 LITTLE_ROOM = {BROADCAST_SETTING: "12000", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -202,3 +204,21 @@ def shuffle_keys(frame):
 def test_a_segments_buyers_are_counted_in_one_shuffle_by_product(spark, small_tasks):
     best = top_products_by_segment(clean_lines(raw_frame(spark, invoices())))
     assert shuffle_keys(best) == ["segment, 8", "stock_code, 10"]
+
+
+def shuffles_of_work_tables(monkeypatch, module):
+    """A list that gets the ``shuffle_keys`` of every work table that a module writes."""
+    found = []
+
+    def noted(frame):
+        found.append(shuffle_keys(frame))
+        return materialize(frame)
+
+    monkeypatch.setattr(module, "materialize", noted)
+    return found
+
+
+def test_orders_are_judged_in_tasks_of_a_bounded_size(spark, small_tasks, monkeypatch):
+    shuffles = shuffles_of_work_tables(monkeypatch, unusual)
+    assert unusual.unusual_orders(clean_lines(raw_frame(spark, invoices()))).count() == 100
+    assert shuffles == [["invoice_no, 10"]] * 2

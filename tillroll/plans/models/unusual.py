@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.choices import first_match
 from tillroll.functions.money import as_doubles
 from tillroll.operators.deviations import with_deviations
+from tillroll.operators.grouping import per_key
 from tillroll.operators.lookup import Lookup
 from tillroll.operators.ordering import with_position
 from tillroll.plans.cleaning.lines import clean_history
@@ -70,10 +71,11 @@ def unusual_orders(lines: DataFrame, review_score: float = REVIEW_SCORE) -> Data
 
 def _orders_with_product_norms(lines: DataFrame) -> DataFrame:
     logs = {"log_price": F.log("unit_price"), "log_quantity": F.log("quantity")}
-    numbered = lines.filter(F.col("invoice_no").isNotNull()).drop("description")
-    judged = with_deviations(materialize(numbered).withColumns(logs), "stock_code", list(logs))
-    return materialize(
-        judged.groupBy("invoice_no", "customer_id").agg(
+    numbered = materialize(lines.filter(F.col("invoice_no").isNotNull()).drop("description"))
+    judged = with_deviations(numbered.withColumns(logs), "stock_code", list(logs))
+
+    def orders(some: DataFrame) -> DataFrame:
+        return some.groupBy("invoice_no", "customer_id").agg(
             F.min("invoice_date").alias("order_date"),
             F.count("*").alias("line_count"),
             F.sum("total_price").alias("order_total"),
@@ -83,7 +85,8 @@ def _orders_with_product_norms(lines: DataFrame) -> DataFrame:
                 "oddest_quantity"
             ),
         )
-    )
+
+    return materialize(per_key(judged, "invoice_no", orders, stored_keys=numbered))
 
 
 def _with_customer_norms(orders: DataFrame) -> DataFrame:
