@@ -17,6 +17,7 @@ from tillroll.operators.lookup import BROADCAST_SETTING, not_stored
 from tillroll.plans.cleaning import audit
 from tillroll.plans.cleaning.lines import accepted_lines, clean_lines
 from tillroll.plans.customers.segments import top_products_by_segment
+from tillroll.plans.estimates import sketches
 from tillroll.plans.maintenance import history
 from tillroll.plans.maintenance.retention import CustomerRecords
 from tillroll.plans.models import unusual
@@ -222,3 +223,8 @@ def test_orders_are_judged_in_tasks_of_a_bounded_size(spark, small_tasks, monkey
     shuffles = shuffles_of_work_tables(monkeypatch, unusual)
     assert unusual.unusual_orders(clean_lines(raw_frame(spark, invoices()))).count() == 100
     assert shuffles == [["invoice_no, 10"]] * 2
+
+
+def test_distinct_sketches_get_their_lines_in_tasks_of_a_bounded_size(spark, small_tasks):
+    summaries = sketches.monthly_summaries(clean_lines(raw_frame(spark, invoices(200))))
+    assert shuffle_keys(summaries)[1:] == ["invoice_no, 20"]
