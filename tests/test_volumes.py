@@ -228,3 +228,8 @@ def test_orders_are_judged_in_tasks_of_a_bounded_size(spark, small_tasks, monkey
 def test_distinct_sketches_get_their_lines_in_tasks_of_a_bounded_size(spark, small_tasks):
     summaries = sketches.monthly_summaries(clean_lines(raw_frame(spark, invoices(200))))
     assert shuffle_keys(summaries)[1:] == ["invoice_no, 20"]
+
+
+def test_quantile_sketches_get_their_lines_in_tasks_of_a_bounded_size(spark, small_tasks):
+    quantiles = sketches.approx_line_amount_quantiles(clean_lines(raw_frame(spark, invoices(300))))
+    assert shuffle_keys(quantiles)[1:] == ["invoice_no, 30"]
