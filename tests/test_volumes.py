@@ -20,7 +20,7 @@ from tillroll.plans.customers.segments import top_products_by_segment
 from tillroll.plans.estimates import sketches
 from tillroll.plans.maintenance import history
 from tillroll.plans.maintenance.retention import CustomerRecords
-from tillroll.plans.models import unusual
+from tillroll.plans.models import demand, unusual
 from tillroll.plans.models.recommendations import product_recommendations
 from tillroll.session import overridden
 from tillroll.sources.bucketed import BucketedTable
@@ -233,3 +233,9 @@ def test_distinct_sketches_get_their_lines_in_tasks_of_a_bounded_size(spark, sma
 def test_quantile_sketches_get_their_lines_in_tasks_of_a_bounded_size(spark, small_tasks):
     quantiles = sketches.approx_line_amount_quantiles(clean_lines(raw_frame(spark, invoices(300))))
     assert shuffle_keys(quantiles)[1:] == ["invoice_no, 30"]
+
+
+def test_a_products_weeks_are_summed_up_in_one_shuffle(spark, small_tasks, monkeypatch):
+    shuffles = shuffles_of_work_tables(monkeypatch, demand)
+    demand.product_demand_forecast(clean_lines(raw_frame(spark, invoices())))
+    assert shuffles == [["stock_code, 10"]]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import day_number
 from tillroll.functions.money import ratio, sum_where
+from tillroll.operators.grouping import per_key
 from tillroll.operators.regression import fit_linear
 from tillroll.plans.cleaning.lines import clean_history, coded, dated
 from tillroll.sources.folders import materialize, materialize_with
@@ -24,16 +25,14 @@ FIRST_MONDAY = -3
 
 def product_demand_forecast(lines: DataFrame) -> DataFrame:
     """Forecast and actual units of each test week, for every code that sold before those weeks."""
-    day = day_number()
-    week = F.floor((day - FIRST_MONDAY) / 7).cast("int").alias("week")
-    sales, overall = materialize_with(
-        coded(dated(lines))
-        .groupBy("stock_code", week, "quantity")
-        .agg(F.count("*").alias("lines"), F.max(day).alias("last_day")),
-        last_day=F.max("last_day"),
+    sold, overall = materialize_with(
+        coded(dated(lines)).select("stock_code", day_number().alias("day"), "quantity"),
+        last_day=F.max("day"),
     )
     first_test_week = ((overall["last_day"] or 0) + 1 - FIRST_MONDAY) // 7 - TEST_WEEKS
-    outlooks = _outlooks(sales, first_test_week)
+    per_origin = per_key(sold, "stock_code", lambda some: _outlooks(some, first_test_week))
+    weeks = materialize(per_origin).select("*", F.posexplode("coming_weeks").alias("ahead", "sold"))
+    outlooks = weeks.select("*", "sold.*")
 
     usual_rate = _weekly_units(MEDIUM)
     last_years_move = (F.col("lines_year_ahead") / TEST_WEEKS + 1) / (
@@ -61,8 +60,10 @@ def product_demand_forecast(lines: DataFrame) -> DataFrame:
     )
 
 
-def _outlooks(sales: DataFrame, first_test_week: int) -> DataFrame:
-    """Per code, ``origin`` week and week ``ahead``: what was known before, and what then sold."""
+def _outlooks(sold: DataFrame, first_test_week: int) -> DataFrame:
+    """Per code and ``origin`` week: what was known before, and what sold in the coming weeks."""
+    week_sold = F.floor((F.col("day") - FIRST_MONDAY) / 7).cast("int").alias("week")
+    sales = sold.groupBy("stock_code", week_sold, "quantity").agg(F.count("*").alias("lines"))
     weekly = sales.groupBy("stock_code", "week").agg(
         F.sum("lines").alias("lines"),
         F.sum(F.col("lines") * F.col("quantity")).alias("actual_units"),
@@ -86,7 +87,7 @@ def _outlooks(sales: DataFrame, first_test_week: int) -> DataFrame:
     ]
     # The geometric mean takes in every line, yet a bulk order hardly moves it.
     units_per_line = F.exp(ratio(total("log_units", -YEAR, YEAR), total("lines", -YEAR, YEAR)))
-    per_origin = (
+    return (
         weekly.withColumn("origin", F.explode(origins))
         .groupBy("stock_code", "origin")
         .agg(
@@ -99,8 +100,6 @@ def _outlooks(sales: DataFrame, first_test_week: int) -> DataFrame:
         )
         .filter(F.col("first_week") < F.col("origin"))
     )
-    weeks = materialize(per_origin).select("*", F.posexplode("coming_weeks").alias("ahead", "sold"))
-    return weeks.select("*", "sold.*")
 
 
 def _weekly_units(span: int) -> Column:
