@@ -22,6 +22,7 @@ from tillroll.plans.maintenance import history
 from tillroll.plans.maintenance.retention import CustomerRecords
 from tillroll.plans.models import demand, unusual
 from tillroll.plans.models.recommendations import product_recommendations
+from tillroll.plans.sales.revenue import revenue_cube
 from tillroll.session import overridden
 from tillroll.sources.bucketed import BucketedTable
 from tillroll.sources.csv_files import LOSSLESS_FORMAT, append_csv_lines, read_csv_lines
@@ -239,3 +240,10 @@ def test_a_products_weeks_are_summed_up_in_one_shuffle(spark, small_tasks, monke
     shuffles = shuffles_of_work_tables(monkeypatch, demand)
     demand.product_demand_forecast(clean_lines(raw_frame(spark, invoices())))
     assert shuffles == [["stock_code, 10"]]
+
+
+def test_the_cube_does_not_shuffle_an_order_once_per_grain(spark):
+    lines = materialize(clean_lines(raw_frame(spark, invoices())))
+    with shuffled_rows(spark) as counts:
+        assert rows(revenue_cube(lines).select("orders", "customers")) == [(100, 10)] * 6
+    assert max(counts) == 100 + 10

@@ -4,9 +4,10 @@ Distinct counts are exact. Spark spreads them by the counted value as well as by
 home market with most of the lines doesn't end up in one task.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.choices import first_match
 from tillroll.functions.dates import utc_day, year_and_month
 from tillroll.functions.money import as_doubles, sum_where
 from tillroll.operators.grains import aggregate_at_grains
@@ -64,7 +65,8 @@ def revenue_cube(lines: DataFrame) -> DataFrame:
     """Revenue, orders and customers at every grain of ``CUBE_GRAINS``.
 
     Orders and customers are first reduced to one row per country and month, so the six grains
-    multiply those rows and not the lines.
+    multiply those rows and not the lines. In each group one row of an order or customer is marked
+    to stand for it. That makes the distinct counts plain sums, which add up before they move.
     """
     is_order = F.col("kind") == "invoice_no"
     members = (
@@ -73,19 +75,30 @@ def revenue_cube(lines: DataFrame) -> DataFrame:
         .groupBy("country", "year", "month", "kind", "member")
         .agg(F.sum(F.when(is_order, F.col("total_price"))).alias("revenue"))
     )
+    marks = {grain: f"in_{grain}" for grain in CUBE_GRAINS}
     per_kind = aggregate_at_grains(
-        members,
+        members.withColumns({mark: _is_first_in(grain) for grain, mark in marks.items()}),
         {grain: [*columns, "kind"] for grain, columns in CUBE_GRAINS.items()},
         F.sum("revenue").alias("revenue"),
-        F.countDistinct("member").alias("members"),
+        *[F.count_if(mark).alias(mark) for mark in marks.values()],
     )
+    own_count = first_match((F.col("grain") == of, F.col(mark)) for of, mark in marks.items())
     return per_kind.groupBy("grain", "country", "year", "month").agg(
         F.sum("revenue").alias("revenue"),
-        sum_where(is_order, F.col("members")).alias("orders"),
-        sum_where(~is_order, F.col("members")).alias("customers"),
+        sum_where(is_order, own_count).alias("orders"),
+        sum_where(~is_order, own_count).alias("customers"),
     )
 
 
+def _is_first_in(grain: str) -> Column:
+    """Whether no earlier row has the same member in the same group; two sorts serve all grains."""
+    columns = CUBE_GRAINS[grain]
+    order = ["country", "year", "month"] if "country" in columns else ["year", "month"]
+    group = F.struct("kind", *columns)
+    before = F.lag(group).over(Window.partitionBy("member", "kind").orderBy(*order))
+    return F.col("member").isNotNull() & ~group.eqNullSafe(before)
+
+
 def run_monthly_revenue(
     spark: SparkSession, data_dir: str, output_root: str | None = None
 ) -> DataFrame:
