@@ -22,6 +22,7 @@ from tillroll.plans.maintenance import history
 from tillroll.plans.maintenance.retention import CustomerRecords
 from tillroll.plans.models import demand, unusual
 from tillroll.plans.models.recommendations import product_recommendations
+from tillroll.plans.products import catalog
 from tillroll.plans.sales.revenue import revenue_cube
 from tillroll.session import overridden
 from tillroll.sources.bucketed import BucketedTable
@@ -247,3 +248,9 @@ def test_the_cube_does_not_shuffle_an_order_once_per_grain(spark):
     with shuffled_rows(spark) as counts:
         assert rows(revenue_cube(lines).select("orders", "customers")) == [(100, 10)] * 6
     assert max(counts) == 100 + 10
+
+
+def test_collections_form_their_baskets_where_the_lines_are_cleaned(spark, small_tasks, monkeypatch):
+    shuffles = shuffles_of_work_tables(monkeypatch, catalog)
+    assert catalog.product_collections(clean_lines(raw_frame(spark, invoices()))).count() == 10
+    assert shuffles[0] == ["invoice_no, 10"]
