@@ -24,6 +24,7 @@ from tillroll.plans.models import demand, unusual
 from tillroll.plans.models.recommendations import product_recommendations
 from tillroll.plans.products import catalog
 from tillroll.plans.sales.revenue import revenue_cube
+from tillroll.plans.sales.rollups import stored_rollups
 from tillroll.session import overridden
 from tillroll.sources.bucketed import BucketedTable
 from tillroll.sources.csv_files import LOSSLESS_FORMAT, append_csv_lines, read_csv_lines
@@ -254,3 +255,10 @@ def test_collections_form_their_baskets_where_the_lines_are_cleaned(spark, small
     shuffles = shuffles_of_work_tables(monkeypatch, catalog)
     assert catalog.product_collections(clean_lines(raw_frame(spark, invoices()))).count() == 10
     assert shuffles[0] == ["invoice_no, 10"]
+
+
+def test_the_rollups_shuffle_each_order_once(spark, as_if_large):
+    lines = materialize(clean_lines(raw_frame(spark, invoices(600))))
+    with shuffled_rows(spark) as counts:
+        stored_rollups(lines)
+    assert max(counts) <= 600 + 10 * len(lines.inputFiles())
