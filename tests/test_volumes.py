@@ -262,3 +262,9 @@ def test_the_rollups_shuffle_each_order_once(spark, as_if_large):
     with shuffled_rows(spark) as counts:
         stored_rollups(lines)
     assert max(counts) <= 600 + 10 * len(lines.inputFiles())
+
+
+def test_the_funnel_compares_lines_in_tasks_of_a_bounded_size(spark, small_tasks):
+    funnel = audit.cleaning_funnel(raw_frame(spark, invoices(50) * 2 + [Line("C1")]))
+    assert shuffle_keys(funnel) == ["invoice_no, 11", "reason, 8"]
+    assert rows(funnel) == [(1_001, 1_000, 1_000, 1_000, 500, 0)]
