@@ -23,6 +23,7 @@ from tillroll.plans.maintenance.retention import CustomerRecords
 from tillroll.plans.models import demand, unusual
 from tillroll.plans.models.recommendations import product_recommendations
 from tillroll.plans.products import catalog
+from tillroll.plans.quality import consistency
 from tillroll.plans.sales.revenue import revenue_cube
 from tillroll.plans.sales.rollups import stored_rollups
 from tillroll.session import overridden
@@ -268,3 +269,8 @@ def test_the_funnel_compares_lines_in_tasks_of_a_bounded_size(spark, small_tasks
     funnel = audit.cleaning_funnel(raw_frame(spark, invoices(50) * 2 + [Line("C1")]))
     assert shuffle_keys(funnel) == ["invoice_no, 11", "reason, 8"]
     assert rows(funnel) == [(1_001, 1_000, 1_000, 1_000, 500, 0)]
+
+
+@pytest.mark.parametrize("report", [audit.duplicate_lines, consistency.batch_stream_reconciliation])
+def test_copies_are_counted_in_tasks_of_a_bounded_size(spark, small_tasks, report):
+    assert shuffle_keys(report(raw_frame(spark, invoices())))[-1] == "invoice_no, 10"

@@ -16,7 +16,6 @@ from tillroll.plans.cleaning.lines import (
 )
 from tillroll.sources.csv_files import FEED_FORMAT, CsvFormat, read_csv_lines
 from tillroll.sources.folders import computed_apart, materialize, publish
-from tillroll.sources.schema import LINE_COLUMNS
 from tillroll.sources.tables import read_history
 
 log = logging.getLogger(__name__)
@@ -56,12 +55,7 @@ def rejected_lines(raw: DataFrame) -> DataFrame:
 
 def duplicate_lines(raw: DataFrame) -> DataFrame:
     """The accepted lines that occur more than once, and the revenue that their removal takes."""
-    repeated = (
-        accepted_lines(raw)
-        .groupBy(*LINE_COLUMNS)
-        .agg(F.count("*").alias("copies"))
-        .filter(F.col("copies") > 1)
-    )
+    repeated = with_copies(accepted_lines(raw), raw).filter(F.col("copies") > 1)
     removed = F.col("total_price") * (F.col("copies") - 1)
     return with_total_price(repeated).withColumn("removed_amount", removed).drop("total_price")
 
