@@ -274,3 +274,10 @@ def test_the_funnel_compares_lines_in_tasks_of_a_bounded_size(spark, small_tasks
 @pytest.mark.parametrize("report", [audit.duplicate_lines, consistency.batch_stream_reconciliation])
 def test_copies_are_counted_in_tasks_of_a_bounded_size(spark, small_tasks, report):
     assert shuffle_keys(report(raw_frame(spark, invoices())))[-1] == "invoice_no, 10"
+
+
+def test_invoices_are_checked_in_one_shuffle_of_bounded_tasks(spark, small_tasks):
+    odd = [Line("1", country="Falvenia", customer_id=""), Line("2", country="", customer_id="2")]
+    found = consistency.inconsistent_invoices(raw_frame(spark, invoices() + odd))
+    assert shuffle_keys(found) == ["invoice_no, 11"]
+    assert rows(found) == [("1", 11, 1, 2, 1)]
