@@ -159,6 +159,26 @@ def test_refreshing_a_month_shuffles_its_orders_and_not_its_lines(spark, tmp_pat
     assert max(counts) < 1_000
 
 
+def test_arrivals_of_several_broadcasts_still_screen_the_stored_keys(spark):
+    with overridden(spark, LITTLE_ROOM), shuffled_rows(spark) as counts:
+        new = rows(not_stored(spark.range(-2, 3_998), spark.range(100_000), ["id"]))
+    assert new == [(-2,), (-1,)]
+    assert max(counts) < 8_000
+
+
+def test_lines_of_a_month_that_is_not_stored_are_not_compared(spark, tmp_path):
+    store = history.history_store(spark, str(tmp_path))
+    undated = Line("undated", invoice_date=None)
+    history.store_history(raw_frame(spark, [*invoices(), undated]), store)
+    april = [line._replace(invoice_date="01/04/2024 00:00") for line in invoices()]
+    new = [*april, Line("late"), Line("also undated", invoice_date=None)]
+    feed = materialize(clean_lines(raw_frame(spark, [*invoices(2), undated, *new])))
+    with overridden(spark, LITTLE_ROOM), shuffled_rows(spark) as counts:
+        unseen = store.unseen(feed)
+    assert rows(unseen.select("invoice_no", "stock_code")) == rows([line[:2] for line in new])
+    assert max(counts) < 100
+
+
 def test_compressed_csv_files_read_back_whole(spark, tmp_path):
     lines = [*invoices(), Line(description='TWO\r\nLINES; 9" É')]
     append_csv_lines(raw_frame(spark, lines), str(tmp_path), LOSSLESS_FORMAT, compression="lz4")

@@ -46,10 +46,15 @@ class LineStore:
     def unseen(self, lines: DataFrame) -> DataFrame:
         """Those of the clean ``lines`` that equal no stored line, fixed in a work table.
 
-        Both sides hold each line once, so the comparison has no hot key.
+        Both sides hold each line once, so the comparison has no hot key. Lines of a month that
+        isn't stored yet have nothing to be compared with, and stay where they are.
         """
         arrivals = materialize(lines)
-        return materialize(not_stored(arrivals, self.read_months_of(arrivals), LINE_COLUMNS))
+        stored = self.read_months_of(arrivals)
+        months = stored.agg(F.collect_set(month_number(F.col("year"), F.col("month")))).first()[0]
+        in_stored_month = month_number(*year_and_month()).isin(months)
+        late = not_stored(arrivals.filter(in_stored_month), stored, LINE_COLUMNS)
+        return materialize(late.unionByName(arrivals.filter(~in_stored_month)))
 
     def replace(self, lines: DataFrame, arranged: bool = False) -> None:
         """Make the clean ``lines`` the whole content; if ``arranged`` by date they don't move."""
