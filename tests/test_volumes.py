@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import Line, plan_of, raw_frame, rows
+from tillroll.operators import baskets as basket_operators
 from tillroll.operators.baskets import CosineLinks, frequent_pairs
 from tillroll.operators.grouping import ROWS_SETTING
 from tillroll.operators.lookup import BROADCAST_SETTING, not_stored
@@ -22,7 +23,7 @@ from tillroll.plans.maintenance import history
 from tillroll.plans.maintenance.retention import CustomerRecords
 from tillroll.plans.models import demand, unusual
 from tillroll.plans.models.recommendations import product_recommendations
-from tillroll.plans.products import catalog
+from tillroll.plans.products import affinity, catalog
 from tillroll.plans.quality import consistency
 from tillroll.plans.sales.revenue import revenue_cube
 from tillroll.plans.sales.rollups import stored_rollups
@@ -243,6 +244,15 @@ def shuffles_of_work_tables(monkeypatch, module):
     return found
 
 
+def test_baskets_are_formed_in_tasks_of_a_bounded_size(spark, small_tasks, monkeypatch):
+    entries = shuffles_of_work_tables(monkeypatch, affinity)
+    counting = shuffles_of_work_tables(monkeypatch, basket_operators)
+    pairs = affinity.product_pair_affinity(accepted_lines(raw_frame(spark, invoices() * 2)))
+    assert rows(pairs.select("baskets", "lift")) == [(100, 1.0)] * 45
+    assert entries == [["basket, 20"]]
+    assert counting == [["basket, block, 10"]]
+
+
 def test_orders_are_judged_in_tasks_of_a_bounded_size(spark, small_tasks, monkeypatch):
     shuffles = shuffles_of_work_tables(monkeypatch, unusual)
     assert unusual.unusual_orders(clean_lines(raw_frame(spark, invoices()))).count() == 100

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.money import ratio
 from tillroll.operators.baskets import frequent_pairs, frequent_sets
+from tillroll.operators.grouping import per_key
 from tillroll.plans.cleaning.lines import accepted_lines
 from tillroll.sources.folders import materialize
 from tillroll.sources.tables import read_history
@@ -54,9 +55,9 @@ def frequent_itemsets(
 
 
 def _basket_entries(lines: DataFrame) -> DataFrame:
-    """The stored pairs of basket and item; repeats don't matter."""
+    """The pairs of basket and item, stored basket by basket; repeats don't matter."""
     pairs = lines.select(F.col("invoice_no").alias("basket"), F.col("stock_code").alias("item"))
-    return materialize(pairs.dropna().distinct())
+    return materialize(per_key(pairs.dropna(), "basket", lambda some: some.distinct()))
 
 
 def _count_baskets(entries: DataFrame) -> int:
