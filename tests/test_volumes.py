@@ -10,7 +10,7 @@ from math import sqrt
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import Line, plan_of, raw_frame, rows
+from tests.support import Line, plan_of, raw_frame, rows, write_shop
 from tillroll.operators import baskets as basket_operators
 from tillroll.operators.baskets import CosineLinks, frequent_pairs
 from tillroll.operators.grouping import ROWS_SETTING
@@ -288,6 +288,27 @@ def test_collections_form_their_baskets_where_the_lines_are_cleaned(spark, small
     assert shuffles[0] == ["invoice_no, 10"]
 
 
+def test_many_unnumbered_lines_do_not_scatter_the_other_baskets(spark, small_tasks, tmp_path):
+    unnumbered = [Line(None, "0", quantity=str(units)) for units in range(1, 201)]
+    shop = write_shop(tmp_path, invoices(300) + unnumbered)
+    with shuffled_rows(spark) as counts:
+        groups = rows(catalog.run_product_collections(spark, shop))
+    assert groups == [("0", "0", 1, 51_750.0), *[(code, code, 1, 1_500.0) for code in "123456789"]]
+    # The lines move to be cleaned, their entries to be listed, and the lists to be counted.
+    # One invoice shares the hash bucket of the unnumbered lines, and is cleaned with them.
+    assert [count for count in counts if count > 1_000] == [2_990, 3_000, 2_700]
+
+
+def test_items_too_common_for_a_share_are_not_sent_along(spark, small_tasks):
+    # Item 0 is in all baskets, item 1 in exactly a fifth of them and each other one in five.
+    baskets = [[0, 1]] * 200 + [[0, 2 + at // 5] for at in range(800)]
+    pairs = basket_operators.PairCounts(entries_of(spark, baskets), 5)
+    with shuffled_rows(spark) as counts:
+        assert rows(pairs.frequent(min_share=0.2)) == [(0, 1, 200, 1_000, 200)]
+    assert sum(counts) < 2_000 + 300
+    assert [count for count in counts if count >= 300] == [2_000]
+
+
 def test_the_rollups_shuffle_each_order_once(spark, as_if_large):
     lines = materialize(clean_lines(raw_frame(spark, invoices(600))))
     with shuffled_rows(spark) as counts:

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from tillroll.functions.money import as_doubles
 from tillroll.operators.components import smallest_connected
 from tillroll.operators.lookup import Lookup
-from tillroll.plans.cleaning.lines import clean_history, coded
+from tillroll.plans.cleaning.lines import clean_history, clean_lines, coded
 from tillroll.plans.products.affinity import affinity_of_entries
 from tillroll.sources.folders import computed_apart, materialize
+from tillroll.sources.tables import read_history
 
 COLLECTION_CONFIDENCE = 0.2
 COLLECTION_LIFT = 2
@@ -66,18 +67,25 @@ def product_identity_groups(lines: DataFrame) -> DataFrame:
     return _linked_groups(names, first_codes.attach(named).select("stock_code", "first"))
 
 
+def basket_sales(lines: DataFrame) -> DataFrame:
+    """The ``revenue`` of each stock code on each invoice."""
+    revenue = F.sum("total_price").alias("revenue")
+    return coded(lines).groupBy("invoice_no", "stock_code").agg(revenue)
+
+
 def product_collections(
     lines: DataFrame,
     min_confidence: float = COLLECTION_CONFIDENCE,
     min_lift: float = COLLECTION_LIFT,
+    summed: bool = False,
 ) -> DataFrame:
     """Group the stock codes that sell as a set, which gives the range its categories.
 
     Two codes are linked if each is in at least ``min_confidence`` of the other's baskets, and
     links chain. ``min_lift`` keeps bestsellers that merely meet everywhere from joining them all.
+    ``summed`` says that the lines are ``basket_sales`` already.
     """
-    revenue = F.sum("total_price").alias("revenue")
-    sales = materialize(coded(lines).groupBy("invoice_no", "stock_code").agg(revenue))
+    sales = materialize(lines if summed else basket_sales(lines))
     entries = sales.select("invoice_no", "stock_code").dropna().toDF("basket", "item")
     mutual = affinity_of_entries(entries, min_confidence=min_confidence)
     links = mutual.filter(F.col("lift") >= min_lift)
@@ -112,5 +120,5 @@ def run_product_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame
 
 def run_product_collections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history's stock codes grouped into the sets that are bought together."""
-    lines = clean_history(spark, data_dir)
-    return as_doubles(computed_apart(spark, product_collections, lines))
+    sales = clean_lines(read_history(spark, data_dir), then=basket_sales)
+    return as_doubles(computed_apart(spark, lambda: product_collections(sales, summed=True)))
