@@ -25,6 +25,7 @@ from tillroll.plans.models import demand, unusual
 from tillroll.plans.models.recommendations import product_recommendations
 from tillroll.plans.products import affinity, catalog
 from tillroll.plans.quality import consistency
+from tillroll.plans.sales.charts import run_chart_feeds
 from tillroll.plans.sales.revenue import revenue_cube
 from tillroll.plans.sales.rollups import stored_rollups
 from tillroll.session import overridden
@@ -316,6 +317,14 @@ def test_the_rollups_shuffle_each_order_once(spark, as_if_large):
     assert max(counts) <= 600 + 10 * len(lines.inputFiles())
 
 
+def test_the_charts_do_not_shuffle_a_product_once_per_country(spark, small_tasks, tmp_path):
+    shop = write_shop(tmp_path, [line._replace(country=line.invoice_no) for line in invoices()])
+    with shuffled_rows(spark) as counts:
+        bars = rows(run_chart_feeds(spark, shop).filter("chart = 'top_products'").select("amount"))
+    assert bars == [(500.0,)] * 10
+    assert [count for count in counts if count > 500] == [1_000]
+
+
 def test_the_funnel_compares_lines_in_tasks_of_a_bounded_size(spark, small_tasks):
     funnel = audit.cleaning_funnel(raw_frame(spark, invoices(50) * 2 + [Line("C1")]))
     assert shuffle_keys(funnel) == ["invoice_no, 11", "reason, 8"]

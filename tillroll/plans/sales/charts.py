@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import month_label
 from tillroll.plans.cleaning.lines import clean_history
 from tillroll.plans.customers.rfm import rfm_segment_summary, rfm_segments
-from tillroll.plans.products.bestsellers import top_products_by_revenue
+from tillroll.plans.products.bestsellers import PRODUCT, top_products_by_revenue
 from tillroll.plans.sales.revenue import monthly_revenue, revenue_by_country
 from tillroll.plans.sales.rollups import order_rows, product_rows, stored_rollups
 
@@ -45,7 +45,7 @@ def _series(
 
 def run_chart_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four chart series of the history."""
-    rollups = stored_rollups(clean_history(spark, data_dir))
+    rollups = stored_rollups(clean_history(spark, data_dir), product_keys=PRODUCT)
     orders = order_rows(rollups)
     return chart_feeds(
         monthly_revenue(orders),

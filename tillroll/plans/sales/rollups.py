@@ -4,6 +4,8 @@ A job with several reports reads the lines and shuffles their orders once instea
 report. The sums keep the column names of lines, so a report can be given either.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,20 +17,24 @@ ORDER_KEYS = ("invoice_no", "customer_id", "country", "invoice_date")
 PRODUCT_KEYS = ("stock_code", "description", "country")
 
 
-def roll_up(lines: DataFrame) -> DataFrame:
-    """Both rollups from one pass over the lines; ``grain`` says to which a row belongs."""
+def roll_up(lines: DataFrame, product_keys: Sequence[str] = PRODUCT_KEYS) -> DataFrame:
+    """Both rollups from one pass over the lines; ``grain`` says to which a row belongs.
+
+    Every task shuffles a row for each value of the ``product_keys`` that it meets, so a job
+    without a report on products by country should leave the country out.
+    """
     return aggregate_at_grains(
         lines,
-        {ORDERS: ORDER_KEYS, PRODUCTS: PRODUCT_KEYS},
+        {ORDERS: ORDER_KEYS, PRODUCTS: product_keys},
         F.sum("total_price").alias("total_price"),
         F.sum("quantity").alias("quantity"),
         F.count("*").alias("line_count"),
     )
 
 
-def stored_rollups(lines: DataFrame) -> DataFrame:
+def stored_rollups(lines: DataFrame, product_keys: Sequence[str] = PRODUCT_KEYS) -> DataFrame:
     """``roll_up`` in a work table, from which each grain can be read without the other."""
-    return materialize(roll_up(lines), partition_by=["grain"])
+    return materialize(roll_up(lines, product_keys), partition_by=["grain"])
 
 
 def order_rows(rollups: DataFrame) -> DataFrame:
@@ -37,7 +43,7 @@ def order_rows(rollups: DataFrame) -> DataFrame:
 
 
 def product_rows(rollups: DataFrame) -> DataFrame:
-    """The sums per product and country."""
+    """The sums per product, and by default per country."""
     return rollups.filter(F.col("grain") == PRODUCTS)
 
 
